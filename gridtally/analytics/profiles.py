@@ -9,6 +9,7 @@ from gridtally.functions import money
 from gridtally.functions.market_time import clock_hour, is_weekend, market_date, market_month
 from gridtally.operators.marts import hourly_prices
 from gridtally.operators.ordering import exact_percentiles, top_per_group
+from gridtally.operators.staging import readable
 
 # On-peak hours start at these clock hours, both included, from Monday to Friday.
 ON_PEAK_HOURS = (7, 22)
@@ -73,7 +74,7 @@ def component_breakdown(staged: DataFrame) -> DataFrame:
     The subtotals are added up from the finest totals, so raw rows are not multiplied by the four grains.
     """
     totals = (
-        staged.dropna(subset=["market_timestamp_utc", *COMPONENT_MEANS])
+        readable(staged, "market_timestamp_utc", *COMPONENT_MEANS)
         .groupBy(F.trunc("market_date", "month").alias("month_start"), "location_type")
         .agg(F.count("*").alias("rows"), *[F.try_sum(name).alias(name) for name in COMPONENT_MEANS])
     )

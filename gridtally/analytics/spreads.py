@@ -35,10 +35,11 @@ def hourly_basis(prices: DataFrame, hub: str = HUB_NAME) -> DataFrame:
     The hub holds a large share of the raw rows, but here it is already down to one row per hour.
     """
     is_hub = F.col("location_name") == hub
-    hub_prices = prices.where(is_hub).select("window_start", F.col("price").alias("hub_price"))
+    hub_prices = prices.where(is_hub).select(F.col("window_start").alias("hub_hour"), F.col("price").alias("hub_price"))
+    # Hours are never null. A plain equality would add a null check that parses every raw time again.
     return (
         prices.where(~is_hub)
-        .join(hub_prices, "window_start")
+        .join(hub_prices, F.col("window_start").eqNullSafe(F.col("hub_hour")))
         .select(
             *HOURLY_KEY,
             F.col("price").alias("location_price"),

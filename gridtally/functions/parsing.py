@@ -26,4 +26,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real calendar day written as month/day/year, padded or not."""
-    return F.when(text.rlike(DATE_FORMAT), F.try_to_date(text, "M/d/yyyy"))
+    # Nearly all dates are padded, and casting their ISO form costs half as much as the date parser.
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    day = F.when(F.octet_length(text) == 10, iso.try_cast("date")).otherwise(F.try_to_date(text, "M/d/yyyy"))
+    return F.when(text.rlike(DATE_FORMAT), day)

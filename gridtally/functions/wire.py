@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.fences import computed_once
+from gridtally.schemas import text_schema
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 UTC_OFFSET = "+00:00"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -39,12 +42,13 @@ def encode_json(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.coalesce(field, F.lit("")).alias(field) for field in fields]))
 
 
-def decode_json(payload: Column, fields: Sequence[str]) -> Column:
-    """The named fields of a payload as a struct of text; null unless it is one complete JSON object.
+def with_json_body(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``body``, these fields of ``payload`` as a struct of text; null unless it is one complete object.
 
     ``from_json`` stops after the first value and would accept anything behind it. Parsing the payload
     as the first of two array elements makes trailing text an error, or a different number of elements.
     """
-    element = ", ".join(f"{field}: string" for field in fields)
-    values = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), f"array<struct<{element}>>", STRICT_JSON)
-    return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]
+    wrapped = F.concat(F.lit("["), "payload", F.lit(",{}]"))
+    values = F.from_json(wrapped, f"array<struct<{text_schema(*fields)}>>", STRICT_JSON)
+    body = F.when(F.size("_values") == 2, F.get("_values", 0))
+    return messages.withColumn("_values", values).withColumn("body", computed_once(body)).drop("_values")

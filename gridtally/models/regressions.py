@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import money
+from gridtally.operators.staging import readable
 from gridtally.scratch import materialize
 
 
 def loss_factors(staged: DataFrame, min_rows: int = 24) -> DataFrame:
     """The line through each location's loss components as a function of its energy components."""
     energy, loss = F.col("energy"), F.col("loss")
-    both = F.col("energy_component").isNotNull() & F.col("marginal_loss_component").isNotNull()
-    pairs = staged.where(F.col("location_name").isNotNull()).select(
+    pairs = readable(staged.dropna(subset="location_name"), "energy_component", "marginal_loss_component").select(
         "location_name",
-        F.when(both, F.col("energy_component")).alias("energy"),
-        F.when(both, F.col("marginal_loss_component")).alias("loss"),
+        F.col("energy_component").cast("double").alias("energy"),
+        F.col("marginal_loss_component").cast("double").alias("loss"),
     )
     lines = pairs.groupBy("location_name").agg(
         F.count(energy).alias("rows_used"),
@@ -45,8 +44,8 @@ def location_premiums(daily: DataFrame, passes: int = 10) -> DataFrame:
     by_location = values.select("*", price.cast("double").alias("y")).repartition("location_name").persist()
 
     def fit_levels(rows: DataFrame) -> DataFrame:
-        levels: pa.Table = rows.groupBy("market_date").agg(F.avg(F.col("y") - F.col("premium")).alias("level")).toArrow()
-        return spark.createDataFrame(levels)
+        levels = rows.groupBy("market_date").agg(F.avg(F.col("y") - F.col("premium")).alias("level"))
+        return spark.createDataFrame(levels.toArrow())
 
     try:
         levels = fit_levels(by_location.withColumn("premium", F.lit(0.0)))

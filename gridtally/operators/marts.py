@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import money
 from gridtally.functions.market_time import HOUR, add_seconds, hour_number, market_date
+from gridtally.operators.staging import readable
 
 HOURLY_KEY = ("location_name", "window_start")
 DAILY_KEY = ("market_date", "location_name")
@@ -53,7 +54,7 @@ def summarize_days(hourly: DataFrame, day_mean: Column) -> DataFrame:
     start = F.col("window_start")
     peak = F.max(F.struct(F.col("max_lmp_total").alias("price"), (-F.unix_seconds(start)).alias("earliness")))
     days = (
-        hourly.where(F.col("location_name").isNotNull() & start.isNotNull())
+        readable(hourly, *HOURLY_KEY)
         .groupBy(market_date(start).alias("market_date"), "location_name")
         .agg(
             day_mean.alias("avg_lmp_total_day"),
@@ -80,15 +81,10 @@ def hourly_prices(staged: DataFrame, measure: str = "lmp_total") -> DataFrame:
     Hours without a value are left out. A location has at most one row per hour, so the length of its
     series is bounded by the calendar (8,784 rows a year), however many raw rows carry its name.
     """
-    start = F.col("market_timestamp_utc")
-    # As a filter, this condition would be pushed below the typing and parse every row a second time.
-    usable = F.when(start.isNotNull(), F.col(measure))
     return (
-        staged.where(F.col("location_name").isNotNull())
-        .select("location_name", start.alias("window_start"), usable.alias("price"))
-        .groupBy(*HOURLY_KEY)
-        .agg(money.mean(F.col("price")).alias("price"))
-        .where(F.col("price").isNotNull())
+        readable(staged.dropna(subset="location_name"), "market_timestamp_utc", measure)
+        .groupBy("location_name", F.col("market_timestamp_utc").alias("window_start"))
+        .agg(money.mean(F.col(measure)).alias("price"))
     )
 
 

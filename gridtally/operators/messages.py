@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import wire
+from gridtally.functions.fences import where_parsed
 from gridtally.functions.market_time import add_seconds
 from gridtally.functions.parsing import parse_number
 from gridtally.schemas import CONTROL_FIELD, EVENT_FIELDS, FLUSH_MARKER
@@ -45,19 +46,13 @@ def replay_manifest(events: DataFrame, flush_offset_seconds: int) -> DataFrame:
     return totals.withColumns(fields).select("input_rows", payload.alias("payload"))
 
 
-def with_body(messages: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Add ``body``, a struct with these fields of the payload as text; null if the payload is malformed."""
-    # Filters do not sink below a generator, so the JSON is parsed once however often ``body`` is used.
-    return messages.select("*", F.explode(F.array(wire.decode_json(F.col("payload"), fields))).alias("body"))
-
-
 def decode_messages(messages: DataFrame, *extra_fields: str) -> DataFrame:
     """Add ``event_time``, ``location_name``, ``lmp_total``, the control marker and ``message_kind``.
 
     The kind is the first that applies of ``malformed``, ``no_time``, ``flush``, ``no_name`` and ``price``.
     This works on a stream as well as on a stored topic.
     """
-    decoded = with_body(messages, (*CONSUMED_FIELDS, *extra_fields)).withColumns(
+    decoded = wire.with_json_body(messages, (*CONSUMED_FIELDS, *extra_fields)).withColumns(
         {
             "event_time": wire.event_time(F.col("body.market_timestamp_utc")),
             "lmp_total": parse_number(F.col("body.lmp_total")),
@@ -77,3 +72,8 @@ def decode_messages(messages: DataFrame, *extra_fields: str) -> DataFrame:
 def is_price_event() -> Column:
     """Whether a decoded message carries a price for a location, readable or not."""
     return F.col("message_kind") == "price"
+
+
+def price_events(messages: DataFrame) -> DataFrame:
+    """The decoded price events among ``messages``, for jobs that keep no watermark."""
+    return where_parsed(decode_messages(messages), is_price_event())

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.fences import computed_once
 from gridtally.schemas import REPORT_VALUES, VENDOR_COLUMNS, text_schema
 from gridtally.scratch import materialize
 from gridtally.sources.reports import file_columns
@@ -44,7 +45,7 @@ def data_records(records: DataFrame) -> DataFrame:
     identity = [*file_columns(records), "record_number"]
     fields = F.from_csv("record_text", text_schema("tag", *REPORT_VALUES), {"escape": '"'})
     values = [F.coalesce(f"fields.{name}", F.lit("")).alias(name) for name in REPORT_VALUES]
-    return records.where(_is_data()).select(*identity, fields.alias("fields")).select(*identity, *values)
+    return records.where(_is_data()).withColumn("fields", computed_once(fields)).select(*identity, *values)
 
 
 def bad_width_records(records: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.functions import money
 from gridtally.operators.connected import linked_groups
-from gridtally.operators.staging import LANDING_ORDER
+from gridtally.operators.staging import LANDING_ORDER, readable
 from gridtally.schemas import LOCATION_COLUMNS
 from gridtally.scratch import materialize
 
@@ -24,8 +24,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return rows.groupBy(*keys).agg(last).select(*keys, *[F.col("last")[name].alias(name) for name in values])
 
 
-def _has_price_key() -> Column:
-    return F.col("market_timestamp_utc").isNotNull() & (F.col("location_id") != "")
+def _with_price_key(typed: DataFrame) -> DataFrame:
+    return readable(typed.where(F.col("location_id") != ""), "market_timestamp_utc")
 
 
 def _changes(rows: DataFrame, window: WindowSpec, *columns: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _changes(rows: DataFrame, window: WindowSpec, *columns: str) -> DataFrame:
 
 def current_prices(typed: DataFrame, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """Name and price of the last row by ``order`` for every location id and delivery hour."""
-    return last_per_key(typed.where(_has_price_key()), PRICE_KEY, order, ["location_name", "lmp_total"])
+    return last_per_key(_with_price_key(typed), PRICE_KEY, order, ["location_name", "lmp_total"])
 
 
 def merge_prices(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def price_versions(staged: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
     Repeats are first collapsed within blocks of one load, so a record that was landed very often
     reaches its key's window once per block rather than once per copy.
     """
-    rows = staged.where(_has_price_key()).select(*PRICE_KEY, *LANDING_ORDER, "lmp_total")
+    rows = _with_price_key(staged).select(*PRICE_KEY, *LANDING_ORDER, "lmp_total")
     block = F.floor(F.col("source_row_number") / records_per_block)
     in_block = Window.partitionBy(*PRICE_KEY, "load_id", block).orderBy(*LANDING_ORDER)
     in_key = Window.partitionBy(*PRICE_KEY).orderBy(*LANDING_ORDER)
@@ -83,7 +83,7 @@ def price_versions(staged: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
 
 def location_periods(staged: DataFrame) -> DataFrame:
     """For each location id, the periods in which it kept one name and type. Gaps in the data end none."""
-    described = staged.where(F.col("market_date").isNotNull())
+    described = readable(staged, "market_date")
     for column in LOCATION_COLUMNS:
         described = described.where(F.col(column) != "")
     description = ["location_name", "location_type"]

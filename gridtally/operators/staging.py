@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import wire
+from gridtally.functions.fences import where_parsed
 from gridtally.functions.market_time import hour_start
 from gridtally.functions.parsing import parse_date, parse_integer, parse_number
 from gridtally.schemas import COMPONENTS, EVENT_FIELDS, LOCATION_COLUMNS, MARKET_TYPE, PRICE
@@ -44,6 +48,11 @@ def stage_prices(raw: DataFrame, *carried: str | Column) -> DataFrame:
     return typed_values(raw, "source_file", row_number, "load_id", "row_id", *carried)
 
 
+def readable(staged: DataFrame, *columns: str) -> DataFrame:
+    """The typed rows in which all of these parsed columns have a value."""
+    return where_parsed(staged, reduce(operator.and_, [F.col(column).isNotNull() for column in columns]))
+
+
 def normalize_records(values: DataFrame, run_id: str) -> DataFrame:
     """Turn data records into price events. The date keeps its text; empty values become null."""
     day = parse_date(F.col("market_date"))

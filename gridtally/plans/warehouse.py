@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.fences import where_parsed
 from gridtally.functions.market_time import market_date, utc_date
 from gridtally.operators import dashboard
 from gridtally.operators.marts import daily_mart, hourly_mart
@@ -117,7 +118,7 @@ class Warehouse:
 
         # A UTC day holds hours of the market day of the same date and of the one before.
         candidates = raw.where(_is_dated({day - back for day in utc_days for back in (dt.timedelta(), ONE_DAY)}))
-        staged = stage_prices(candidates).where(utc_date(start).isin(utc_days))
+        staged = where_parsed(stage_prices(candidates), utc_date(start).isin(utc_days))
         if (None, None) in touched:
             # Rows without a valid hour share one partition and may be anywhere in the raw table.
             staged = staged.unionByName(stage_prices(raw).where(start.isNull()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import money
 from gridtally.functions.market_time import HOUR, add_seconds, clock_instant, hour_number, hours_in_day, market_date
 from gridtally.operators.marts import DAILY_KEY, HOURLY_KEY
-from gridtally.operators.staging import LANDING_ORDER
+from gridtally.operators.staging import LANDING_ORDER, readable
 from gridtally.schemas import COMPONENTS
 from gridtally.scratch import materialize
 from gridtally.sources.reports import report_date
@@ -31,15 +31,11 @@ def component_faults(staged: DataFrame, allowance: Decimal = ROUNDING_ALLOWANCE)
     for component in COMPONENTS:
         residual = money.minus(residual, F.col(component))
         missing |= F.col(component).isNull()
-    # Unpacking through a generator keeps the filters above the parsing, which they would otherwise repeat.
-    figures = F.inline(F.array(F.struct("lmp_total", residual.alias("residual"), missing.alias("missing"))))
-    fault = F.when(F.col("missing"), "missing_component").when(F.abs("residual") > allowance, "wrong_sum")
-    return (
-        staged.select("row_id", "location_name", "source_file", figures)
-        .withColumn("fault", fault)
-        .dropna(subset=["lmp_total", "fault"])
-        .drop("missing")
+    fault = F.when(missing, "missing_component").when(F.abs("residual") > allowance, "wrong_sum")
+    checked = staged.withColumn("residual", residual).select(
+        "row_id", "location_name", "source_file", "lmp_total", "residual", fault.alias("fault")
     )
+    return readable(checked, "lmp_total", "fault")
 
 
 def load_lineage(staged: DataFrame) -> DataFrame:
@@ -64,7 +60,7 @@ def repeat_impact(staged: DataFrame) -> DataFrame:
     """
     price = F.col("lmp_total")
     records = (
-        staged.where(F.col("location_name").isNotNull())
+        readable(staged.dropna(subset="location_name"), "market_timestamp_utc")
         .groupBy("location_name", F.col("market_timestamp_utc").alias("window_start"), "hour_ending", "location_id")
         .agg(
             F.count("*").alias("copies"),
@@ -88,9 +84,8 @@ def repeat_impact(staged: DataFrame) -> DataFrame:
         weighted = F.try_sum(money.times(F.col(f"avg_{version}"), rows))
         return money.divide(weighted, F.sum(rows)).alias(f"avg_{version}")
 
-    surplus = F.when(F.col("window_start").isNotNull(), F.col("rows_all") - F.col("rows_latest"))
     days = hours.groupBy(market_date(F.col("window_start")).alias("market_date"), "location_name").agg(
-        F.sum(surplus).alias("surplus_rows"),
+        F.sum(F.col("rows_all") - F.col("rows_latest")).alias("surplus_rows"),
         day_mean("all"),
         day_mean("latest"),
         F.max("peak_all").alias("peak_all"),
@@ -108,7 +103,7 @@ def incomplete_days(staged: DataFrame) -> DataFrame:
     day, one = F.col("market_date"), F.lit(1)
     hour_index = (hour_number(F.col("market_timestamp_utc")) - hour_number(clock_instant(day, 0))).cast("int")
     days = (
-        staged.where(F.col("location_name").isNotNull())
+        readable(staged.dropna(subset="location_name"), "market_timestamp_utc")
         .withColumn("hour_bit", F.call_function("shiftleft", one, hour_index))
         .groupBy(*DAILY_KEY)
         .agg(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.operators.staging import readable
 from gridtally.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -23,34 +24,25 @@ DRAW_RANGE_BITS = 10
 
 def price_quantiles(staged: DataFrame) -> DataFrame:
     """Estimated price quantiles per market date and location type, from mergeable summaries."""
-    price = F.when(F.col("market_timestamp_utc").isNotNull(), F.col("lmp_total").cast("double"))
-    groups = (
-        staged.withColumn("price", price)
+    summary = F.percentile_approx(F.col("lmp_total").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        readable(staged, "market_timestamp_utc", "lmp_total")
         .groupBy("market_date", "location_type")
-        .agg(
-            F.count("price").alias("price_count"),
-            F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
-        )
+        .agg(F.count("*").alias("price_count"), *[summary[index].alias(name) for index, name in enumerate(QUANTILES)])
     )
-    estimates = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
-    return groups.where(F.col("price_count") > 0).withColumns(estimates).drop("estimates")
 
 
 def coverage_sketches(staged: DataFrame) -> DataFrame:
     """Per market date: the row count, and HyperLogLog sketches of the locations and location-hours."""
-    start = F.col("market_timestamp_utc")
     # Names are hashed first because a sketch ignores the empty string, which is a name here.
-    location = F.when(start.isNotNull(), F.xxhash64("location_name"))
-    location_hour = F.when(start.isNotNull(), F.xxhash64("location_name", start))
     return (
-        staged.where(F.col("location_name").isNotNull())
+        readable(staged.dropna(subset="location_name"), "market_timestamp_utc")
         .groupBy("market_date")
         .agg(
-            F.count(start).alias("row_count"),
-            F.hll_sketch_agg(location, SKETCH_BITS).alias("locations"),
-            F.hll_sketch_agg(location_hour, SKETCH_BITS).alias("location_hours"),
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(F.xxhash64("location_name"), SKETCH_BITS).alias("locations"),
+            F.hll_sketch_agg(F.xxhash64("location_name", "market_timestamp_utc"), SKETCH_BITS).alias("location_hours"),
         )
-        .where(F.col("row_count") > 0)
     )
 
 

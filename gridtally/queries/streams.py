@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.parsing import parse_number
+from gridtally.functions.wire import with_json_body
 from gridtally.operators.lateness import late_events
-from gridtally.operators.messages import decode_messages, with_body
+from gridtally.operators.messages import decode_messages
 from gridtally.plans.paths import run_stream_path
 from gridtally.plans.replay import publish_events
 from gridtally.quality.reconcile import window_profile
@@ -35,7 +36,8 @@ def replay_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the normalized events in order with a final flush record, and return the messages read back."""
     topic = FolderTopic(spark, work_folder(spark, "topic"))
     publish_events(read_table(spark, data_dir, "normalized_prices"), topic)
-    return with_body(topic.read_with_positions(), (*EVENT_FIELDS, CONTROL_FIELD)).select("publish_position", "body.*")
+    messages = with_json_body(topic.read_with_positions(), (*EVENT_FIELDS, CONTROL_FIELD))
+    return messages.select("publish_position", "body.*")
 
 
 def reports_to_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,20 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
 from gridtally.functions.market_time import utc_date
+from gridtally.session import default_settings
 from gridtally.sources import folders
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Writing many small day folders costs per file rather than per byte, so few bytes still deserve all cores.
+SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class Table(Protocol):
     """A destination for a load. Both writes return the number of rows that they stored."""
@@ -174,11 +178,11 @@ class DayTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the whole table from ``rows``."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        self._overwrite(rows, "static")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Rewrite the partitions that occur in ``rows`` and leave the others untouched."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._overwrite(rows, "dynamic")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -186,7 +190,7 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(column_names(self.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
         day = self.day_column
         rows = rows.select(column_names(self.schema))
         if day != self.day_field:
@@ -194,13 +198,10 @@ class DayTable:
         # The layout travels in the Parquet footers, so the stored table describes itself.
         layout = {"partition_field": self.day_field, "cluster_field": self.cluster_field}
         order = [day, *self.subfolders, self.cluster_field]
-        return (
-            rows.withMetadata(self.cluster_field, layout)
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(day, *self.subfolders)
-            .mode("overwrite")
-        )
+        clustered = rows.withMetadata(self.cluster_field, layout).repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = clustered.write.partitionBy(day, *self.subfolders).option("partitionOverwriteMode", mode)
+        with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+            writer.parquet(self.path, mode="overwrite")
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtally.analytics.spreads import hourly_basis
 from gridtally.functions import money
 from gridtally.operators.marts import HOURLY_KEY
-from gridtally.operators.messages import decode_messages, is_price_event
+from gridtally.operators.messages import decode_messages, is_price_event, price_events
 from gridtally.operators.ordering import exact_percentiles
 from gridtally.schemas import HUB_NAME, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
 from gridtally.scratch import materialize
@@ -107,8 +107,7 @@ def alert_on_unusual_prices(messages: DataFrame, staged: DataFrame, path: str, *
     price = F.col("lmp_total")
     direction = F.when(price < F.col("low_limit"), "low").when(price > F.col("high_limit"), "high")
     alerts = (
-        decode_messages(messages)
-        .where(is_price_event())
+        price_events(messages)
         .join(materialize(usual_ranges(staged)), "location_name")
         .select("message_id", "location_name", "event_time", price, "low_limit", "high_limit")
         .withColumn("direction", direction)

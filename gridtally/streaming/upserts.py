@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gridtally.functions.market_time import HOUR, add_seconds, floor_to_hour, market_date, utc_date
 from gridtally.operators.lateness import is_late, with_arrival_watermark
 from gridtally.operators.marts import HOURLY_KEY, summarize_days
-from gridtally.operators.messages import decode_messages, is_price_event
+from gridtally.operators.messages import decode_messages, is_price_event, price_events
+from gridtally.operators.staging import readable
 from gridtally.schemas import DAILY_SCHEMA, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_SCHEMA
 from gridtally.scratch import materialize
 from gridtally.sources.tables import BatchTable, DayTable, FolderTable
@@ -31,8 +32,8 @@ PARTITION_PROGRESS_SCHEMA = "topic_partition bigint, event_time timestamp, dropp
 BOARD_SCHEMA = "location_name string, event_time timestamp, lmp_total double, message_id bigint, priced_events bigint"
 
 
-def _batch_totals(price_events: DataFrame, batch_id: int) -> DataFrame:
-    hours = price_events.groupBy("location_name", floor_to_hour(F.col("event_time")).alias("window_start"))
+def _batch_totals(events: DataFrame, batch_id: int) -> DataFrame:
+    hours = events.groupBy("location_name", floor_to_hour(F.col("event_time")).alias("window_start"))
     return hours.agg(*price_totals(), F.lit(batch_id).alias("batch_id"))
 
 
@@ -70,7 +71,7 @@ class LiveDailySummary:
 
     def add_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Upsert the location-days that one batch changes."""
-        totals = _batch_totals(decode_messages(messages).where(is_price_event()), batch_id)
+        totals = _batch_totals(price_events(messages), batch_id)
         totals = materialize(totals.withColumn("market_date", market_date(F.col("window_start"))))
         days = totals.agg(F.collect_set("market_date")).first()[0]
         if days:
@@ -154,8 +155,7 @@ def keep_price_board(messages: DataFrame, path: str, *, every: str | None = None
     board = FolderTable(messages.sparkSession, f"{path}/rows", BOARD_SCHEMA)
     newest = F.max(F.struct("event_time", "published_at", "message_id", F.col("lmp_total").cast("double").alias("price")))
     latest = (
-        decode_messages(messages)
-        .where(is_price_event() & F.col("lmp_total").isNotNull())
+        readable(price_events(messages), "lmp_total")
         .groupBy("location_name")
         .agg(newest.alias("newest"), F.count("*").alias("priced_events"))
         .select(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import money
+from gridtally.functions.fences import where_parsed
 from gridtally.operators.messages import is_price_event
 from gridtally.schemas import SPIKE_PRICE, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
 
@@ -20,8 +21,8 @@ SESSION_GAP_MINUTES = 90
 def watermarked(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """The messages with an event time, under a watermark. Only price events keep their name."""
     return (
-        decoded.withColumn("location_name", F.when(is_price_event(), F.col("location_name")))
-        .where(F.col("event_time").isNotNull())
+        where_parsed(decoded, F.col("event_time").isNotNull())
+        .withColumn("location_name", F.when(is_price_event(), F.col("location_name")))
         .withWatermark("event_time", f"{delay_seconds} seconds")
     )
 
