@@ -63,7 +63,7 @@ def clock_hour_profile(prices: DataFrame) -> DataFrame:
 
 def duration_curve(prices: DataFrame) -> DataFrame:
     """The exact percentiles 0 to 100 of all locations' hourly prices in each month."""
-    monthly = prices.select(market_month(F.col("window_start")).alias("month_start"), "price")
+    monthly = materialize(prices.select(market_month(F.col("window_start")).alias("month_start"), "price"))
     curve = exact_percentiles(monthly, ["month_start"], "price", range(101))
     return curve.withColumnRenamed("value_count", "price_count")
 

@@ -40,6 +40,11 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
+def listing_defaults(spark: SparkSession) -> dict[str, str]:
+    """List many paths with one task per core. Spark would start one per path, up to 10,000."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``defaults`` that the session does not set itself."""

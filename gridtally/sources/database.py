@@ -105,7 +105,7 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     home = folders.qualified(spark, work_folder(spark, "database")).removeprefix("file:")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
     try:
-        yield Database(spark, f"jdbc:derby:{home}/prices;create=true", connections=2)
+        yield Database(spark, f"jdbc:derby:{home}/prices;create=true", connections=1)
     finally:
         # Derby reports a successful shutdown as an error.
         with suppress(Py4JJavaError):

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.scratch import materialize
+from gridtally.session import default_settings, listing_defaults
 from gridtally.sources import folders
 
 RECORD_COLUMNS = ("record_number", "record_text")
@@ -124,7 +125,7 @@ class ReportFolder:
 
     def empty_files(self) -> DataFrame:
         """The ``file_path`` of every file of zero bytes."""
-        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        files = _files(self.spark, [self.path], {"recursiveFileLookup": "true"})
         listed = _listing(files).select(_location(F.col("uri")).alias("path"))
         return listed.join(files, "path", "left_anti").select(self._file_path(F.col("path")).alias("file_path"))
 
@@ -139,6 +140,11 @@ def _location(uri: Column) -> Column:
     return unescape(F.regexp_replace(uri, r"\Afile:///", "file:/"))
 
 
+def _files(spark: SparkSession, paths: list[str], options: dict[str, str]) -> DataFrame:
+    with default_settings(spark, listing_defaults(spark)):
+        return spark.read.format("binaryFile").options(**options).load(paths)
+
+
 def _listing(files: DataFrame) -> DataFrame:
     """The ``uri`` of every file behind a scan. The scan itself skips files of zero bytes."""
     return files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
@@ -149,7 +155,7 @@ def _scan(
 ) -> DataFrame:
     uri = F.col("_metadata.file_path").alias("uri")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    files = spark.read.format("binaryFile").options(**options).load(paths)
+    files = _files(spark, paths, options)
 
     small = files.where(~is_large).select(uri, F.col("content").cast("string"))
     records = split_records(small.select(file_path, "content"))

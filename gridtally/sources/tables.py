@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
 from gridtally.functions.market_time import utc_date
-from gridtally.session import default_settings
+from gridtally.session import default_settings, listing_defaults
 from gridtally.sources import folders
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -188,7 +188,8 @@ class DayTable:
         if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(column_names(self.schema))
+        with default_settings(self.spark, listing_defaults(self.spark)):
+            return reader.parquet(*paths).select(column_names(self.schema))
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         day = self.day_column

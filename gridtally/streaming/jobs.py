@@ -93,9 +93,9 @@ def alert_on_spikes(messages: DataFrame, path: str, *, every: str | None = None)
 
 def usual_ranges(staged: DataFrame) -> DataFrame:
     """``low_limit`` and ``high_limit`` of every location with enough history in the warehouse."""
-    named = staged.where(F.col("location_name").isNotNull())
+    history = materialize(staged.dropna(subset="location_name").select("location_name", "lmp_total"))
     return (
-        exact_percentiles(named, ["location_name"], "lmp_total", USUAL_PERCENTILES)
+        exact_percentiles(history, ["location_name"], "lmp_total", USUAL_PERCENTILES)
         .where(F.col("value_count") >= MIN_HISTORY)
         .groupBy("location_name")
         .agg(F.min("lmp_total").alias("low_limit"), F.max("lmp_total").alias("high_limit"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridtally.session import default_settings, is_local
+from gridtally.session import default_settings, is_local, listing_defaults
 
 # Used where the session says nothing else. A query keeps the settings that it started with.
 STREAM_DEFAULTS = {
@@ -43,7 +43,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     none of its messages is late.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = dict(STREAM_DEFAULTS)
+    defaults = STREAM_DEFAULTS | listing_defaults(spark)
     if is_local(spark):
         # Stateful queries cannot coalesce partitions, and 200 state stores swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
