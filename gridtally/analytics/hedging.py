@@ -23,7 +23,7 @@ from gridtally.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SHARED_HOURS = 48
-SERIES_PER_TILE = 128
+SERIES_PER_TILE = 256
 
 # Correlations that agree to this many decimals are a tie, which goes to the least zone name.
 COMPARED_DECIMALS = 9
@@ -52,10 +52,10 @@ def best_hedges(
     rows, columns = (max(1, math.ceil(count / series_per_tile)) for count in counts)
 
     # A location lies in every tile of one row of the grid, and a zone in every tile of one column.
-    own_row, own_column = (F.pmod(F.xxhash64("location_name"), F.lit(size)) for size in (rows, columns))
-    tiles = F.when(is_zone, F.sequence(own_column, F.lit(rows * columns - 1), F.lit(columns).cast("bigint"))).otherwise(
-        F.sequence(own_row * columns, own_row * columns + columns - 1)
-    )
+    row, column = (F.pmod(F.hash("location_name"), F.lit(size)) for size in (rows, columns))
+    whole_row = F.sequence(row * columns, (row + 1) * columns - 1)
+    whole_column = F.sequence(column, F.lit(rows * columns - 1), F.lit(columns))
+    tiles = F.when(is_zone, whole_column).otherwise(whole_row)
     tasks = min(rows * columns, 4 * staged.sparkSession.sparkContext.defaultParallelism)
     candidates = (
         series.withColumn("tile", F.explode(tiles))
@@ -68,30 +68,49 @@ def best_hedges(
 
 
 def _best_in_tile(tile: pd.DataFrame, min_shared_hours: int) -> pd.DataFrame:
-    zones = tile[tile["is_zone"]].sort_values("location_name")
+    tile = tile.sort_values("location_name")
     calendar = np.unique(np.concatenate(tile["hours"].to_list()))
-    zone_prices = np.full((len(zones), len(calendar)), np.nan)
-    for row, hours, values in zip(zone_prices, zones["hours"], zones["values"]):
+    prices = np.full((len(tile), len(calendar)), np.nan)
+    for row, hours, values in zip(prices, tile["hours"], tile["values"]):
         row[np.searchsorted(calendar, hours)] = values
+    names, is_zone = tile["location_name"].to_numpy(), tile["is_zone"].to_numpy()
+    locations, zones, zone_names = prices[~is_zone], prices[is_zone], names[is_zone]
 
     found = []
-    locations = tile[~tile["is_zone"]]
-    for name, hours, values in zip(locations["location_name"], locations["hours"], locations["values"]):
-        shared, correlation, ratio = _compare(values, zone_prices[:, np.searchsorted(calendar, hours)])
-        correlation[shared < min_shared_hours] = np.nan
+    for name, own, chosen in zip(names[~is_zone], locations, _contenders(locations, zones, min_shared_hours)):
+        shared, correlation, ratio = _compare(own, zones[chosen])
         if not np.isnan(correlation).all():
             best = np.nanargmax(correlation.round(COMPARED_DECIMALS))
-            found.append((name, zones["location_name"].iloc[best], shared[best], correlation[best], ratio[best]))
+            found.append((name, zone_names[chosen][best], shared[best], correlation[best], ratio[best]))
     return pd.DataFrame(found, columns=HEDGE_COLUMNS)
 
 
+def _contenders(locations: np.ndarray, zones: np.ndarray, min_shared_hours: int) -> np.ndarray:
+    """For each location, a mask of the zones that may be its best one.
+
+    Matrix products give all correlations at once, but lose digits where a series barely moves over the
+    shared hours. Such pairs always stay in the running, and so does every pair close to the best.
+    """
+    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (locations, zones))
+    has_x, has_y = (np.isfinite(side).astype(float) for side in (locations, zones))
+    shared, x_sum, y_sum = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    x_squares, y_squares = (x * x) @ has_y.T, has_x @ (y * y).T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        xx, yy = x_squares - x_sum**2 / shared, y_squares - y_sum**2 / shared
+        estimate = (x @ y.T - x_sum * y_sum / shared) / np.sqrt(xx * yy)
+    long_enough = shared >= min_shared_hours
+    reliable = long_enough & (xx > 1e-4 * x_squares) & (yy > 1e-4 * y_squares)
+    best = estimate.max(axis=1, keepdims=True, where=reliable, initial=-1)
+    return long_enough & (~reliable | (estimate >= best - 1e-6))
+
+
 def _compare(own: np.ndarray, zones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shared hours, correlation and hedge ratio of one series against each row of ``zones``.
 
     Both sides are measured from their first shared price. A side that is constant is then exactly zero,
     and its correlation NaN rather than rounding noise.
     """
-    both = ~np.isnan(zones)
+    both = ~np.isnan(own + zones)
     shared = both.sum(axis=1)
     first = both.argmax(axis=1, keepdims=True)
     x = np.where(both, own - own[first], 0.0)

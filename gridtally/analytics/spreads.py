@@ -10,6 +10,7 @@ from gridtally.functions.market_time import market_date
 from gridtally.operators.connected import linked_groups
 from gridtally.operators.marts import HOURLY_KEY, daily_curves
 from gridtally.operators.ordering import exact_percentiles
+from gridtally.operators.skew import salted_join
 from gridtally.schemas import HUB_NAME
 from gridtally.scratch import materialize
 
@@ -94,8 +95,8 @@ def coupled_groups(prices: DataFrame) -> DataFrame:
     days = materialize(daily_curves(prices).select("location_name", digest.alias("digest")))
 
     repeated = days.groupBy("digest").count().where(F.col("count") > 1)
-    linked = materialize(days.join(repeated, "digest", "left_semi"))
-    members = (
+    linked = materialize(salted_join(days, repeated, "digest", "left_semi"))
+    members = materialize(
         linked.groupBy("location_name")
         .agg(F.count("*").alias("linked_days"))
         .join(linked_groups(linked, member="location_name", shared="digest"), "location_name", "left")
@@ -105,7 +106,7 @@ def coupled_groups(prices: DataFrame) -> DataFrame:
     return (
         days.select("location_name")
         .distinct()
-        .join(members.join(sizes, "group_name"), "location_name", "left")
+        .join(salted_join(members, sizes, "group_name"), "location_name", "left")
         .select(
             "location_name",
             F.coalesce("group_name", "location_name").alias("group_name"),

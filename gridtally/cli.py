@@ -82,15 +82,13 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Show a market date's headline figures, both top lists and one location's hourly prices."""
     warehouse = Warehouse(spark, args.warehouse)
     daily = warehouse.daily_slice(args.date)
-    headlines = pages.headlines(daily)
-    if (headline := headlines.first()) is None:
+    if daily.isEmpty():
         print("there is no data for this date")
         return
-    headlines.show(truncate=False)
+    pages.headlines(daily).show(truncate=False)
     pages.top_by_peak(daily, args.top).orderBy("peak_rank").show(args.top, truncate=False)
     pages.top_by_average(daily, args.top).orderBy("average_rank").show(args.top, truncate=False)
-    location = headline.highest_peak_location if args.location is None else args.location
-    _show(warehouse.hourly_series(headline.market_date, location), args)
+    _show(warehouse.hourly_series(args.date, args.location), args)
 
 
 def normalize(spark: SparkSession, args: Arguments) -> None:

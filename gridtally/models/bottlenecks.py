@@ -40,7 +40,15 @@ MAX_SHADOW_PRICES = 8_000_000
 NOISE_SHARE = 0.05
 
 # A direction this much weaker than the strongest one is not a bottleneck.
-WEAKEST_PATTERN = 0.02
+WEAKEST_PATTERN = 0.04
+
+# The ridge of each search pass. It starts high, so that the holes in a series are filled from the strong
+# patterns before a weak one can form around them.
+SEARCH_RIDGES = (100, 0.09, 0.02, 0.01)
+REFINING_PASSES = 3
+
+# From then on the ridge only settles bottlenecks that never bound in a location's hours.
+FINAL_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -56,11 +64,11 @@ class Bottlenecks:
     responses: DataFrame
 
 
-def infer_bottlenecks(staged: DataFrame, most: int = 48, passes: int = 3) -> Bottlenecks:
+def infer_bottlenecks(staged: DataFrame, most: int = 96) -> Bottlenecks:
     """Find up to ``most`` bottlenecks.
 
-    The first ``passes`` find the space that the congestion series span. It is then rotated so that each
-    direction is active in few hours, and as many passes again refine it with shadow prices kept positive.
+    The search passes find the space that the congestion series span. It is then rotated so that each
+    direction is active in few hours, and refined with the shadow prices kept positive.
     """
     spark = staged.sparkSession
     congested = (F.size("hours") >= MIN_HOURS) & F.exists("values", lambda value: value != 0)
@@ -69,14 +77,7 @@ def infer_bottlenecks(staged: DataFrame, most: int = 48, passes: int = 3) -> Bot
     if len(calendar) * most > MAX_SHADOW_PRICES:
         raise ValueError(f"{len(calendar)} hours are too many for {most} bottlenecks; analyse a shorter period")
 
-    shadow = np.random.default_rng(0).normal(size=(len(calendar), min(most, len(calendar))))
-    if shadow.size:
-        for _ in range(passes):
-            shadow = _leading_directions(_sum_over_locations(series, calendar, shadow)[0])
-        shadow = _sparsest_rotation(shadow)
-        for _ in range(passes):
-            shadow = _positive_fit(shadow, *_sum_over_locations(series, calendar, shadow))
-
+    shadow = _shadow_prices(series, calendar, most) if len(calendar) else np.empty((0, 0))
     shifts = materialize(_shift_factors(series, calendar, shadow))
     scales = shifts.groupBy("bottleneck_no").agg(F.max(F.abs("shift")).alias("scale"))
     binding = zip(*np.nonzero(shadow > NOISE_SHARE * shadow.max(axis=0, initial=0)))
@@ -95,13 +96,24 @@ def infer_bottlenecks(staged: DataFrame, most: int = 48, passes: int = 3) -> Bot
     )
 
 
-def _fit_location(seen_shadow: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """One location's shift factors. A slight ridge settles bottlenecks that never bound in its hours."""
-    ridge = 1e-3 * np.eye(seen_shadow.shape[1])
-    return np.linalg.solve(seen_shadow.T @ seen_shadow + ridge, seen_shadow.T @ values)
+def _shadow_prices(series: DataFrame, calendar: np.ndarray, most: int) -> np.ndarray:
+    """One column of unit length per bottleneck, with a row for each hour of ``calendar``."""
+    shadow = np.random.default_rng(0).normal(scale=len(calendar) ** -0.5, size=(len(calendar), most))
+    for ridge in SEARCH_RIDGES:
+        shadow = _leading_directions(*_sum_over_locations(series, calendar, shadow, ridge))
+    shadow = _sparsest_rotation(shadow / np.linalg.norm(shadow, axis=0))
+    for _ in range(REFINING_PASSES):
+        shadow = _positive_fit(shadow, *_sum_over_locations(series, calendar, shadow, FINAL_RIDGE))
+    return shadow
+
+
+def _fit_location(seen_shadow: np.ndarray, values: np.ndarray, ridge: float) -> np.ndarray:
+    """One location's shift factors, by ridge regression over the hours that it has."""
+    penalty = ridge * np.eye(seen_shadow.shape[1])
+    return np.linalg.solve(seen_shadow.T @ seen_shadow + penalty, seen_shadow.T @ values)
 
 
-def _sum_over_locations(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray) -> list[np.ndarray]:
+def _sum_over_locations(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray, ridge: float) -> list[np.ndarray]:
     """The sums of congestion x shift (hours by bottlenecks) and of shift x shift over all locations."""
     shape = (shadow.shape[0] + shadow.shape[1], shadow.shape[1])
 
@@ -110,7 +122,7 @@ def _sum_over_locations(series: DataFrame, calendar: np.ndarray, shadow: np.ndar
         for batch in batches:
             for hours, values in zip(batch["hours"], batch["values"]):
                 seen = np.searchsorted(calendar, hours)
-                shift = _fit_location(shadow[seen], values)
+                shift = _fit_location(shadow[seen], values, ridge)
                 congestion = shadow @ shift  # Hours without data take the current estimate.
                 congestion[seen] = values
                 sums += np.outer(np.concatenate([congestion, shift]), shift)
@@ -126,7 +138,7 @@ def _shift_factors(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray)
             fits = []
             for name, hours, values in zip(batch["location_name"], batch["hours"], batch["values"]):
                 seen_shadow = shadow[np.searchsorted(calendar, hours)]
-                shift = _fit_location(seen_shadow, values)
+                shift = _fit_location(seen_shadow, values, FINAL_RIDGE)
                 rest = values - seen_shadow @ shift
                 fits.append((name, shift, 1 - (rest @ rest) / (values @ values)))
             yield pd.DataFrame(fits, columns=["location_name", "shifts", "explained_share"])
@@ -136,10 +148,13 @@ def _shift_factors(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray)
     return listed.withColumn("bottleneck_no", F.col("bottleneck_no") + 1)
 
 
-def _leading_directions(products: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns. Their singular values are squares of the data's."""
-    directions, squared_strengths, _ = np.linalg.svd(products, full_matrices=False)
-    return directions[:, squared_strengths > WEAKEST_PATTERN**2 * squared_strengths[0]]
+def _leading_directions(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The principal directions of the series in time, each as long as its strength relative to the first."""
+    variances, axes = np.linalg.eigh(gram)
+    used = variances > 1e-12 * variances[-1]
+    directions, strengths, _ = np.linalg.svd(products @ axes[:, used] / np.sqrt(variances[used]), full_matrices=False)
+    strengths /= strengths[0]
+    return (directions * strengths)[:, strengths > WEAKEST_PATTERN]
 
 
 def _sparsest_rotation(basis: np.ndarray, steps: int = 60) -> np.ndarray:

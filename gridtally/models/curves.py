@@ -29,7 +29,7 @@ class ShapeClusters:
     shapes: DataFrame
 
 
-def cluster_shapes(prices: DataFrame, clusters: int = 4, starts: int = 2) -> ShapeClusters:
+def cluster_shapes(prices: DataFrame, clusters: int = 4, starts: int = 3) -> ShapeClusters:
     """Sort days by their shape, the 24 prices less their mean, with the best of ``starts`` k-means runs."""
     # Exact distances from the first hour make equal shapes equal to the last bit, whatever their level.
     rises = F.transform("curve", lambda price: money.minus(price, F.col("curve")[0]).cast("double"))
@@ -49,7 +49,8 @@ def cluster_shapes(prices: DataFrame, clusters: int = 4, starts: int = 2) -> Sha
         members = days.drop("features").withColumn("cluster_id", F.lit(0))
         return ShapeClusters(members, empty_table(days.sparkSession, SHAPE_SCHEMA))
 
-    fits = [KMeans(k=clusters, seed=seed, maxIter=40, tol=0.05, predictionCol="cluster_id").fit(days) for seed in range(starts)]
+    learner = KMeans(k=clusters, maxIter=40, tol=0.05, predictionCol="cluster_id")
+    fits = [learner.setSeed(seed).fit(days) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     shapes = [(number, centre.tolist()) for number, centre in enumerate(best.clusterCenters())]
     return ShapeClusters(best.transform(days).drop("features"), small_table(days.sparkSession, shapes, SHAPE_SCHEMA))

@@ -26,6 +26,9 @@ from gridtally.sources.tables import small_table
 TEST_DAYS = 7
 HISTORY_DAYS = 14
 
+# With this many training days, the price correction is shrunk to about half of its least-squares size.
+HALF_TRUST_DAYS = 7
+
 log = logging.getLogger(__name__)
 
 
@@ -55,48 +58,61 @@ def _split(examples: DataFrame, usable: Column, priors: Sequence[tuple[list[floa
     latest = examples.agg(F.max("market_date")).first()[0]
     in_test = F.col("market_date") > F.date_sub(F.lit(latest).cast("date"), TEST_DAYS)
     assumed = small_table(examples.sparkSession, priors, "inputs array<double>, label double").coalesce(1)
-    training = examples.where(usable & ~in_test).select("inputs", "label").unionByName(assumed)
+    training = examples.where(usable & ~in_test).unionByName(assumed, allowMissingColumns=True)
     test = examples.where(usable & in_test)
     return [rows.withColumn("features", array_to_vector("inputs")) for rows in (training, test)]
 
 
-def forecast_prices(prices: DataFrame) -> Forecast:
-    """Predict hourly prices as the price 24 hours earlier plus a learned correction.
-
-    The correction pulls towards what the location usually pays at that hour, and allows for the step
-    between working days and weekends. ``prices`` are the rows of ``marts.hourly_prices``.
-    """
-    start, price, day = F.col("window_start"), F.col("price"), F.col("market_date")
+def _price_examples(prices: DataFrame) -> DataFrame:
+    """Each price with its ``anchor``, the price 24 hours earlier, and the change from there as ``label``."""
+    start, day, price = F.col("window_start"), F.col("market_date"), F.col("price").cast("double")
     same_hour = Window.partitionBy("location_name", F.pmod("hour_no", F.lit(24))).orderBy("hour_no")
-    history = prices.withColumns({"market_date": market_date(start), "hour_no": hour_number(start)}).withColumns(
-        {
-            "previous_price": F.max(price).over(same_hour.rangeBetween(-24, -24)),
-            "usual_price": F.avg(price.cast("double")).over(same_hour.rangeBetween(-24 * (TEST_DAYS + 1), -48)),
-        }
+    history = (
+        prices.repartition("location_name")  # One shuffle serves both windows.
+        .withColumns({"market_date": market_date(start), "hour_no": hour_number(start)})
+        .withColumns(
+            {
+                "previous_price": F.max("price").over(same_hour.rangeBetween(-24, -24)),
+                "usual_price": F.avg(price).over(same_hour.rangeBetween(-24 * (HISTORY_DAYS + 1), -48)),
+            }
+        )
     )
     # On the 25-hour autumn day, 24 hours before the last hour is the same market date: not known yet.
     known = F.when(market_date(add_seconds(start, -DAY)) < day, F.col("previous_price").cast("double"))
-    anchor, usual = F.col("anchor"), F.coalesce("usual_price", "anchor")
-    weekend_today, weekend_before = (is_weekend(date).cast("double") - 2 / 7 for date in (day, day - 1))
-    examples = history.withColumn("anchor", F.coalesce(known, "usual_price", F.lit(0.0))).withColumns(
-        {
-            "inputs": F.array(usual - anchor, usual * weekend_today, usual * weekend_before),
-            "label": price.cast("double") - anchor,
-        }
+    anchor, usual, day_gap = F.col("anchor"), F.coalesce("usual_price", "anchor"), F.col("day_gap")
+    weekend_step = is_weekend(day).cast("int") - is_weekend(day - 1).cast("int")
+    return (
+        history.withColumn("anchor", F.coalesce(known, "usual_price", F.lit(0.0)))
+        .withColumn("day_gap", F.avg(usual - anchor).over(Window.partitionBy("location_name", day)))
+        .withColumn("inputs", F.array(day_gap, usual - anchor - day_gap, usual * weekend_step))
+        .withColumn("label", price - anchor)
+        .select(*HOURLY_KEY, day, "price", "previous_price", anchor, "inputs", "label")
     )
-    priors = [([1.0, 0.0, 0.0], 0.3), ([0.0, 1.0, 0.0], -0.1), ([0.0, 0.0, 1.0], 0.07)]
-    training, test = _split(examples, F.col("previous_price").isNotNull(), priors)
 
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6).fit(training)
-    predictions = model.transform(test).select(
-        *HOURLY_KEY, price.alias("actual_price"), "previous_price", (anchor + F.col("prediction")).alias("predicted_price")
-    )
 
-    def error(estimate: str) -> Column:
-        return F.sqrt(F.avg((F.col(estimate).cast("double") - F.col("actual_price")) ** 2))
+def forecast_prices(prices: DataFrame) -> Forecast:
+    """Predict hourly prices as the price 24 hours earlier plus a learned correction.
+
+    The correction pulls the level and the shape of the previous day towards what is usual for the
+    location, and allows for the step into and out of a weekend. ``prices`` are the rows of
+    ``marts.hourly_prices``.
+    """
+    priors = [([1.0, 0.0, 0.0], 0.2), ([0.0, 1.0, 0.0], 0.6), ([0.0, 0.0, 1.0], -0.1)]
+    training, test = _split(_price_examples(prices), F.col("previous_price").isNotNull(), priors)
+
+    # All prices of a day move together, so the evidence is counted in days: the fewer, the stronger the ridge.
+    days, spread = training.agg(F.count_distinct("market_date"), F.stddev_pop("label")).first()
+    ridge = spread * HALF_TRUST_DAYS / max(days, 1)
+    model = LinearRegression(solver="normal", fitIntercept=False, regParam=ridge).fit(training)
+    predicted = (F.col("anchor") + F.col("prediction")).alias("predicted_price")
+    actual = F.col("price").alias("actual_price")
+    predictions = model.transform(test).select(*HOURLY_KEY, actual, "previous_price", predicted)
 
-    errors = predictions.agg(error("predicted_price").alias("model_rmse"), error("previous_price").alias("baseline_rmse"))
-    return Forecast(model, predictions, errors.first().asDict())
+    errors = [
+        F.sqrt(F.avg((F.col(estimate).cast("double") - F.col("actual_price")) ** 2)).alias(name)
+        for name, estimate in (("model_rmse", "predicted_price"), ("baseline_rmse", "previous_price"))
+    ]
+    return Forecast(model, predictions, predictions.agg(*errors).first().asDict())
 
 
 def forecast_spikes(daily: DataFrame, spike_price: int = SPIKE_PRICE) -> Forecast:
@@ -111,9 +127,8 @@ def forecast_spikes(daily: DataFrame, spike_price: int = SPIKE_PRICE) -> Forecas
     )
     by_day = Window.partitionBy("location_name").orderBy("day_no")
     day_before, recent = by_day.rangeBetween(-1, -1), by_day.rangeBetween(-HISTORY_DAYS, -1)
-    inputs = F.array(
-        F.max(height).over(day_before), F.avg(height).over(recent), F.max(height).over(recent), F.avg(label).over(recent)
-    )
+    summaries = [figure.over(recent) for figure in (F.avg(height), F.max(height), F.avg(label))]
+    inputs = F.array(F.max(height).over(day_before), *summaries)
     priors = [([0.5, 0.5, 0.6, 0.0], 0.0), ([1.0, 1.0, 1.2, 1.0], 1.0)]
     training, test = _split(days.withColumn("inputs", inputs), F.col("inputs")[0].isNotNull(), priors)
 

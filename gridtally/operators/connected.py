@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.operators.skew import salted_join
 from gridtally.scratch import materialize
 
 
@@ -15,7 +16,7 @@ def linked_groups(memberships: DataFrame, member: str, shared: str) -> DataFrame
     least one with the same value only, so a value shared by n members makes n edges rather than n^2.
     """
     leaders = memberships.groupBy(shared).agg(F.min(member).alias("low"))
-    edges = memberships.join(leaders, shared).select(F.col(member).alias("high"), "low")
+    edges = salted_join(memberships.select(member, shared), leaders, shared).select(F.col(member).alias("high"), "low")
     stars = connected_components(edges)
     return stars.select(F.col("high").alias(member), F.col("low").alias("group_name"))
 
@@ -25,11 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is the alternating large-star/small-star method (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014). The number of passes grows with the logarithm of the chain length,
-    and the number of edges never grows. Neighbours meet in ``min`` aggregates and joins, never in lists.
+    and the number of edges never grows. Neighbours meet in ``min`` aggregates and salted joins, never in lists.
     """
     edges = materialize(_proper(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -44,14 +45,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to its least neighbour, if it has a smaller one."""
     parents = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(parents, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return salted_join(edges, parents, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    rewired = edges.join(_least_neighbours(edges), "high").select(moved.alias("high"), F.col("least").alias("low"))
-    return _proper(rewired)
+    rewired = salted_join(edges, _least_neighbours(edges), "high")
+    return _proper(rewired.select(moved.alias("high"), F.col("least").alias("low")))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +85,18 @@ def late_events(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS
             (F.unix_seconds("watermark_at_arrival") - F.unix_seconds(hour_end())).alias("seconds_late"),
         )
     )
+
+
+def losses_by_delay(decoded: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """For each watermark delay in seconds, how many price events a consumer would drop as late."""
+    overdue = F.unix_seconds("watermark_at_arrival") - F.unix_seconds(hour_end())
+    events = with_arrival_watermark(decoded, delay_seconds=0).where(is_price_event()).select(overdue.alias("overdue"))
+    losses = [
+        F.struct(F.lit(delay).alias("delay_seconds"), F.count_if(F.col("overdue") >= delay).alias("dropped_events"))
+        for delay in delays
+    ]
+    return (
+        events.agg(F.array(*losses).alias("losses"), F.count("*").alias("price_events"))
+        .select(F.inline("losses"), "price_events")
+        .withColumn("dropped_share", F.try_divide("dropped_events", "price_events"))
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import money
 from gridtally.operators.connected import linked_groups
+from gridtally.operators.skew import salted_join
 from gridtally.operators.staging import LANDING_ORDER, readable
 from gridtally.schemas import LOCATION_COLUMNS
 from gridtally.scratch import materialize
@@ -110,10 +111,9 @@ def identity_groups(rows: DataFrame) -> DataFrame:
         .distinct()
     )
     groups = linked_groups(pairs, member="location_name", shared="location_id")
-    grouped = pairs.join(groups, "location_name", "left").select(
-        "location_id", "location_name", F.coalesce("group_name", "location_name").alias("group_name")
-    )
+    grouped = salted_join(pairs, groups, "location_name", "left")
+    grouped = materialize(grouped.select(*pairs.columns, F.coalesce("group_name", "location_name").alias("group_name")))
     sizes = grouped.groupBy("group_name").agg(
         F.count_distinct("location_id").alias("group_ids"), F.count_distinct("location_name").alias("group_names")
     )
-    return grouped.join(sizes, "group_name").select(*grouped.columns, "group_ids", "group_names")
+    return salted_join(grouped, sizes, "group_name").select(*grouped.columns, "group_ids", "group_names")

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators.report_layout import data_records, layout_verdicts
+from gridtally.operators.skew import salted_join
 from gridtally.plans.landing import DISPOSITIONS
 from gridtally.schemas import REPORT_VALUES, text_schema
+from gridtally.scratch import materialize
 from gridtally.sources.reports import base_name
 from gridtally.sources.tables import FolderTable
 
@@ -56,7 +58,7 @@ def lasting_requests(successful: DataFrame) -> DataFrame:
     replaces = ~F.col("write_disposition").eqNullSafe("append")
     last_replace = successful.where(replaces).groupBy("dataset_name").agg(F.max(turn).alias("last_replace"))
     return (
-        successful.join(last_replace, "dataset_name", "left")
+        salted_join(successful, last_replace, "dataset_name", "left")
         .where(F.col("last_replace").isNull() | (turn >= F.col("last_replace")))
         .drop("last_replace")
     )
@@ -83,7 +85,8 @@ class DatasetStore:
         """Store what the requests, carried out in order on empty datasets, leave behind."""
         self.failures.replace(failed_requests(requests, layout_verdicts(records)))
         lasting = lasting_requests(requests.join(self.failures.read(), "request_id", "left_anti"))
-        rows = _inputs(lasting, "dataset_name", "request_id").join(data_records(records), "file_path")
+        listed = materialize(_inputs(lasting, "dataset_name", "request_id"))
+        rows = listed.join(data_records(records.join(listed, "file_path", "left_semi")), "file_path")
         (
             rows.select(
                 "dataset_name",

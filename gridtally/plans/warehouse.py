@@ -18,7 +18,7 @@ from gridtally.operators.staging import stage_prices
 from gridtally.plans.landing import Load, land_reports
 from gridtally.quality.audits import stored_layout
 from gridtally.quality.suites import check_warehouse
-from gridtally.schemas import DAILY_SCHEMA, HOURLY_SCHEMA, RAW_SCHEMA
+from gridtally.schemas import DAILY_SCHEMA, HOURLY_SCHEMA, PRICE, RAW_SCHEMA
 from gridtally.sources.tables import DayTable, FolderTable
 
 RAW_VIEW = "raw_prices"
@@ -27,6 +27,7 @@ LOCATION_SCHEMA = (
     "location_id string, valid_from date, valid_to date, location_name string, location_type string, days_seen bigint"
 )
 TEST_RESULT_SCHEMA = "model_name string, test_name string, column_name string, failures bigint, passed boolean"
+UNTIMED_SCHEMA = f"load_id string, location_name string, lmp_total {PRICE}"
 
 ONE_DAY = dt.timedelta(days=1)
 
@@ -106,26 +107,36 @@ class Warehouse:
         Days are recomputed from the raw rows rather than added to, so repeating a refresh, whether it
         finished or not, gives the same marts.
         """
-        raw = self.raw.read()
-        start = F.col("market_timestamp_utc")
-        new_rows = stage_prices(raw.where(F.col("load_id").isin(list(load_ids))))
+        raw, start = self.raw.read(), F.col("market_timestamp_utc")
+        is_new = F.col("load_id").isin(list(load_ids))
         # At most two rows per calendar day, however large the loads are.
-        touched = new_rows.select(utc_date(start), market_date(start)).distinct().collect()
+        touched = stage_prices(raw.where(is_new)).select(utc_date(start), market_date(start)).distinct().collect()
         if not touched:
             return []
         utc_days = {utc_day for utc_day, _ in touched if utc_day}
         market_days = sorted({market_day for _, market_day in touched if market_day})
 
         # A UTC day holds hours of the market day of the same date and of the one before.
-        candidates = raw.where(_is_dated({day - back for day in utc_days for back in (dt.timedelta(), ONE_DAY)}))
+        candidates = raw.where(_is_dated(utc_days | {day - ONE_DAY for day in utc_days}))
         staged = where_parsed(stage_prices(candidates), utc_date(start).isin(utc_days))
         if (None, None) in touched:
-            # Rows without a valid hour share one partition and may be anywhere in the raw table.
-            staged = staged.unionByName(stage_prices(raw).where(start.isNull()))
+            staged = staged.unionByName(self._untimed_rows(raw, is_new), allowMissingColumns=True)
         self.hourly.replace_days(hourly_mart(staged))
         self.daily.replace_days(daily_mart(self.hours_of(market_days)))
         return market_days
 
+    def _untimed_rows(self, raw: DataFrame, is_new: Column) -> DataFrame:
+        """All typed rows without a valid hour, which share one partition of the hourly mart.
+
+        They lie anywhere in the raw table, so the first refresh gathers them and later ones add only
+        those of their own loads. They are kept hidden in the mart's folder and go when it is rebuilt.
+        """
+        gathered = FolderTable(self.spark, f"{self.hourly.path}/_untimed", UNTIMED_SCHEMA)
+        unseen = raw if gathered.read().isEmpty() else raw.where(is_new)
+        found = where_parsed(stage_prices(unseen), F.col("market_timestamp_utc").isNull())
+        gathered.replace(gathered.read().where(~is_new).unionByName(found, allowMissingColumns=True))
+        return gathered.read()
+
     def hours_of(self, market_days: Collection[dt.date]) -> DataFrame:
         """The hourly rows of some market days, read from the two UTC days that each of them spans."""
         hours = self.hourly.read_days({*market_days, *(day + ONE_DAY for day in market_days)})
@@ -139,8 +150,13 @@ class Warehouse:
         """The daily rows of one market date, by default the newest."""
         return self.daily.read_days([day or self.latest_date()])
 
-    def hourly_series(self, day: dt.date, location_name: str) -> DataFrame:
-        """The hourly curve of one location on one market day."""
+    def hourly_series(self, day: dt.date | None = None, location_name: str | None = None) -> DataFrame:
+        """One location's hourly curve on one market day; by default the newest, at its highest peak."""
+        day = day or self.latest_date()
+        if location_name is None and (headline := dashboard.headlines(self.daily_slice(day)).first()):
+            location_name = headline.highest_peak_location
+        if day is None or location_name is None:
+            return self.hourly.read_days([])
         return dashboard.hourly_series(self.hours_of([day]), day, location_name)
 
     def layout(self) -> DataFrame:

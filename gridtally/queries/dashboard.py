@@ -51,6 +51,11 @@ def location_picker(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.location_list(inputs.daily_rows(spark, data_dir))
 
 
+def default_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the chart that the dashboard opens with: the latest day's hours at its highest-peak location."""
+    return inputs.stored_marts(spark, data_dir).hourly_series()
+
+
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every dashboard selection with its headlines and top lists, from the stored marts."""
     warehouse = inputs.stored_marts(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.parsing import parse_date
 from gridtally.operators.marts import daily_mart, hourly_mart
+from gridtally.operators.messages import price_events
 from gridtally.plans.paths import compare_paths
 from gridtally.quality import audits, profiling, reconcile, suites
 from gridtally.queries import inputs
@@ -77,6 +78,12 @@ def reconcile_stream_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.compare_hours(stream_hourly_prices(spark, data_dir), batch)
 
 
+def stream_batch_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why the two paths disagree: list the prices that were lost, repeated or restated on one side."""
+    events = price_events(read_table(spark, data_dir, "price_messages"))
+    return reconcile.record_differences(events, inputs.staged_rows(spark, data_dir))
+
+
 def two_path_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the report files through the stream and the warehouse, and show per date whether they agree."""
     return compare_paths(inputs.report_folder(spark, data_dir).read(), work_folder(spark, "paths"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.parsing import parse_number
 from gridtally.functions.wire import with_json_body
-from gridtally.operators.lateness import late_events
+from gridtally.operators.lateness import late_events, losses_by_delay
 from gridtally.operators.messages import decode_messages
 from gridtally.plans.paths import run_stream_path
 from gridtally.plans.replay import publish_events
@@ -24,6 +27,9 @@ from gridtally.streaming import jobs, monitor, upserts
 from gridtally.streaming.report_watch import ReportWatch
 from gridtally.streaming.sinks import DatabaseSink, FolderSink
 
+# Watermark delays worth weighing, in seconds: from the default up to a day.
+CANDIDATE_DELAYS = (5, 3600, 7200, 10_800, 21_600, 43_200, 86_400)
+
 
 def normalized_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalized events as CSV files and read them back as text."""
@@ -75,7 +81,9 @@ def stream_dedup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate the topic by hour without the events that arrived after their hour had closed."""
     windows = upserts.OnTimeWindows(spark, work_folder(spark, "on-time"))
-    return windows.start(inputs.message_stream(spark, data_dir)).result()
+    closed = windows.start(inputs.message_stream(spark, data_dir)).result()
+    logging.getLogger(__name__).info("dropped %d late events", windows.dropped_events())
+    return closed
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +91,11 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_events(decode_messages(read_table(spark, data_dir, "price_messages")))
 
 
+def watermark_delay_tradeoff(spark: SparkSession, data_dir: str, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
+    """Show how many events each watermark delay would lose, to weigh completeness against waiting."""
+    return losses_by_delay(decode_messages(read_table(spark, data_dir, "price_messages")), delays)
+
+
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each location's last 24 hours every six hours."""
     return jobs.aggregate_trailing(inputs.message_stream(spark, data_dir), work_folder(spark, "trailing")).result()

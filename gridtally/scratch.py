@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from gridtally.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,12 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared storage that lasts as long as this application."""
+    """A new, empty folder in the shared storage. It lasts as long as this application, or as ``short_lived``."""
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    folders.make_temporary(spark, path)
+    remove = folders.make_temporary(spark, path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
     return path
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the work folders made inside the block when it ends, so that a long-running job piles up none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared storage, and read that table.
 

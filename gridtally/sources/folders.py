@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -43,14 +44,20 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when this application ends."""
+def make_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that is removed when this application ends, or when the result is called."""
     file_system, location = _open(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a name that is not in use yet."""

@@ -28,7 +28,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 REPORT_PREFIX = "WW_DALMP_ISO_"
 
 # Files up to this size are numbered inside one task. Larger ones are split across tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 
 def report_name(day: dt.date) -> str:
@@ -57,8 +57,16 @@ def file_columns(records: DataFrame) -> list[str]:
     return [column for column in records.columns if column not in RECORD_COLUMNS]
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The records of a table with one whole report per row in ``content``; null counts as empty."""
+def split_records(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of a table with one whole report per row in ``content``; null counts as empty.
+
+    The lines of a large report are dealt out to many tasks before anything parses them.
+    """
+    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > whole_file_bytes
+    return _lines(files.where(~is_large)).unionByName(_lines(files.where(is_large)).hint("rebalance"))
+
+
+def _lines(files: DataFrame) -> DataFrame:
     identity = [column for column in files.columns if column != "content"]
     lines = F.col("lines")
     final_line_end = (F.element_at(lines, -1) == "").cast("int")
@@ -158,7 +166,7 @@ def _scan(
     files = _files(spark, paths, options)
 
     small = files.where(~is_large).select(uri, F.col("content").cast("string"))
-    records = split_records(small.select(file_path, "content"))
+    records = _lines(small.select(file_path, "content"))
     if not files.where(is_large).isEmpty():
         lines = spark.read.options(**options).text(paths, lineSep="\n").where(is_large)
         numbered = _number_across_splits(lines.select(uri, "_metadata.file_block_start", "value"))

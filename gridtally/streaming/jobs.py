@@ -17,7 +17,7 @@ from gridtally.operators.ordering import exact_percentiles
 from gridtally.schemas import HUB_NAME, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
 from gridtally.scratch import materialize
 from gridtally.sources.tables import BatchTable
-from gridtally.streaming.runner import StreamJob, start
+from gridtally.streaming.runner import StreamJob, each_batch, start
 from gridtally.streaming.sinks import FolderSink, Sink
 from gridtally.streaming.windows import (
     distinct_events,
@@ -131,5 +131,5 @@ def track_hub_basis(messages: DataFrame, path: str, hub: str = HUB_NAME, *, ever
     def write(closed_hours: DataFrame, batch_id: int) -> None:
         table.write(hourly_basis(materialize(closed_hours), hub), batch_id)
 
-    query = start(messages.sparkSession, prices.writeStream.foreachBatch(write), f"{path}/checkpoint", every)
+    query = start(messages.sparkSession, each_batch(prices, write), f"{path}/checkpoint", every)
     return StreamJob(query, table.read)

@@ -12,7 +12,7 @@ from gridtally.plans.landing import new_load_id, raw_rows
 from gridtally.schemas import RAW_SCHEMA, REJECTION_SCHEMA
 from gridtally.sources.reports import ReportFolder
 from gridtally.sources.tables import BatchTable
-from gridtally.streaming.runner import StreamJob, start
+from gridtally.streaming.runner import StreamJob, each_batch, start
 
 FILES_PER_BATCH = 10_000
 
@@ -47,7 +47,7 @@ class ReportWatch:
             {"reason": F.lit("too_short"), "record_number": F.lit(1).cast("bigint")}
         )
         self.quarantine.write(empty, EMPTY_FILES_BATCH)
-        writer = self.folder.arrivals(self.files_per_batch).writeStream.foreachBatch(self.land_batch)
+        writer = each_batch(self.folder.arrivals(self.files_per_batch), self.land_batch)
         return StreamJob(start(self.folder.spark, writer, f"{self.path}/checkpoint", every), self.raw.read)
 
     def land_batch(self, arrivals: DataFrame, batch_id: int) -> None:

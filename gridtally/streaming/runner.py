@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridtally.scratch import short_lived
 from gridtally.session import default_settings, is_local, listing_defaults
 
 # Used where the session says nothing else. A query keeps the settings that it started with.
@@ -49,3 +50,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands every micro-batch and its id to ``handle``, and then frees that batch's scratch."""
+    return rows.writeStream.foreachBatch(short_lived()(handle))

@@ -21,7 +21,7 @@ from gridtally.operators.staging import readable
 from gridtally.schemas import DAILY_SCHEMA, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_SCHEMA
 from gridtally.scratch import materialize
 from gridtally.sources.tables import BatchTable, DayTable, FolderTable
-from gridtally.streaming.runner import StreamJob, start
+from gridtally.streaming.runner import StreamJob, each_batch, start
 from gridtally.streaming.windows import price_totals, window_rows
 
 TOTALS_SCHEMA = (
@@ -66,7 +66,7 @@ class LiveDailySummary:
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Consume a stream of topic messages."""
-        writer = messages.writeStream.foreachBatch(self.add_batch)
+        writer = each_batch(messages, self.add_batch)
         return StreamJob(start(self.spark, writer, f"{self.path}/checkpoint", every), self.table.read)
 
     def add_batch(self, messages: DataFrame, batch_id: int) -> None:
@@ -109,7 +109,7 @@ class OnTimeWindows:
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Consume a stream that delivers each topic partition in offset order."""
-        writer = messages.writeStream.foreachBatch(self.add_batch)
+        writer = each_batch(messages, self.add_batch)
         return StreamJob(start(self.spark, writer, f"{self.path}/checkpoint", every), self.table.read)
 
     def dropped_events(self) -> int:
@@ -171,5 +171,5 @@ def keep_price_board(messages: DataFrame, path: str, *, every: str | None = None
         changed = materialize(changed)
         board.replace(changed.unionByName(board.read().join(changed, "location_name", "left_anti")))
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = each_batch(latest, upsert).outputMode("update")
     return StreamJob(start(messages.sparkSession, writer, f"{path}/checkpoint", every), board.read)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions import money
 from gridtally.functions.fences import where_parsed
 from gridtally.operators.messages import is_price_event
 from gridtally.schemas import SPIKE_PRICE, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES

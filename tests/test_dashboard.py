@@ -61,4 +61,5 @@ def test_an_empty_warehouse_gives_empty_answers(spark, tmp_path):
     assert dashboard.answer_series(requests, daily, empty.hourly.read()).isEmpty()
     assert dashboard.available_dates(daily).isEmpty()
     assert dashboard.ranked_by_peak(empty.daily_slice()).isEmpty()
+    assert empty.hourly_series().isEmpty()
     assert empty.layout().isEmpty()

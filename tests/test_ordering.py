@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.operators import connected
 from gridtally.operators.ordering import exact_percentiles, top_per_group, with_position
 from gridtally.operators.revisions import identity_groups
+from gridtally.operators.skew import salted_join
 from gridtally.schemas import PRICE
 from gridtally.sources.tables import small_table
 from tests.builders import rows, settings
@@ -48,6 +49,17 @@ def test_a_top_list_needs_a_positive_length(spark):
         top_per_group(spark.range(1), ["id"], [F.col("id")], 0, "place")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
+    key = F.when(F.col("id") < 8000, 0).when(F.col("id") < 8100, F.col("id"))
+    table = spark.range(8105).select(key.alias("key"), "id")
+    sizes = table.where("id < 8050 OR key IS NULL").groupBy("key").count()
+    with settings(spark, MANY_TASKS):
+        joined = salted_join(table, sizes, "key", how)
+        assert rows(joined) == rows(table.join(sizes, "key", how))
+        assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 1500
+
+
 def test_components_of_a_long_chain_a_star_and_a_tangle_take_few_passes(spark, monkeypatch):
     draw = random.Random(3)
     chain = draw.sample(range(300), 300)

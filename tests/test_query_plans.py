@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from gridtally import scratch
+from gridtally.operators.report_layout import validate_reports
 from gridtally.queries import inputs
 from gridtally.queries.catalog import named_queries
+from gridtally.sources import folders
 from gridtally.sources.database import session_database
 from tests.builders import SAMPLE_DAY
 
@@ -27,8 +29,6 @@ def plan_of(capsys):
         ("staging_typed_prices", 0),
         ("staging_failed_rows", 0),
         ("component_sum_check", 0),
-        ("report_row_width_check", 0),
-        ("report_contract_check", 1),
         ("incomplete_market_days", 1),
         ("loss_factor_fit", 1),
         ("hourly_price_spread", 2),
@@ -48,6 +48,19 @@ def test_one_scan_few_shuffles_and_no_python(spark, data_dir, plan_of, name, shu
     assert not re.search("SinglePartition|Python|Join", plan)
 
 
+def test_reports_of_ordinary_size_are_landed_without_a_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(validate_reports(inputs.report_folder(spark, data_dir).read()).accepted)
+    assert not re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE)
+    assert plan.count("from_csv") == 1
+
+
+def test_only_the_lines_of_large_archive_rows_are_shuffled(spark, data_dir, plan_of):
+    for name, shuffles in (("report_row_width_check", 1), ("report_contract_check", 2)):
+        plan = plan_of(named_queries()[name](spark, data_dir))
+        assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+        assert plan.count("REBALANCE") == 1 and not re.search("SinglePartition|Python|Join", plan)
+
+
 def test_the_daily_rows_read_four_columns_and_parse_each_once(spark, data_dir, plan_of):
     plan = plan_of(inputs.daily_rows(spark, data_dir))
     read = re.findall(r"(\w+):string", re.search("ReadSchema: (.*)", plan)[1])
@@ -71,6 +84,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_short_lived_scratch_goes_with_its_block_and_other_scratch_stays(spark):
+    before = scratch.work_folder(spark, "test")
+    with scratch.short_lived():
+        inside = scratch.work_folder(spark, "test")
+        assert folders.exists(spark, inside)
+    after = scratch.work_folder(spark, "test")
+    assert [folders.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from gridtally.operators.report_layout import bad_width_records, data_records, layout_verdicts, validate_reports
 from gridtally.schemas import REPORT_VALUES
 from gridtally.sources.archive import unpack_archive
-from gridtally.sources.reports import ReportFolder, base_name, read_reports
+from gridtally.sources.reports import ReportFolder, base_name, read_reports, split_records
 from gridtally.sources.tables import small_table
 from tests.builders import FRAMING, HEADER, SAMPLE_REPORT, column, record, records_of, report, rows, settings, write_files
 
@@ -34,12 +34,12 @@ VERDICTS = {
 CONTENTS = {name: content for name, (content, _, _) in VERDICTS.items()}
 
 
-@pytest.mark.parametrize("source", ["table", "whole files", "split files"])
-def test_each_file_gets_its_first_fault(spark, tmp_path, source):
+@pytest.mark.parametrize("source", ["table", "folder"])
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["split", "whole"])
+def test_each_file_gets_its_first_fault(spark, tmp_path, source, limit):
     if source == "table":
-        records = records_of(spark, CONTENTS)
+        records = split_records(small_table(spark, CONTENTS.items(), "file_path string, content string"), limit)
     else:
-        limit = 0 if source == "split files" else 10_000
         records = read_reports(spark, [write_files(tmp_path, CONTENTS)], naming=base_name, whole_file_bytes=limit)
     expected = sorted((name, status, number) for name, (_, status, number) in VERDICTS.items())
     assert rows(layout_verdicts(records), "file_path", "status", "fault_record") == expected

@@ -23,7 +23,6 @@ from gridtally.streaming.upserts import LiveDailySummary, OnTimeWindows, keep_pr
 from tests.builders import (
     SAMPLE_DAY,
     MessageFeed,
-    column,
     event,
     flush,
     landed_row,
