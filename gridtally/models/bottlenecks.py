@@ -82,17 +82,19 @@ def infer_bottlenecks(staged: DataFrame, most: int = 96) -> Bottlenecks:
     scales = shifts.groupBy("bottleneck_no").agg(F.max(F.abs("shift")).alias("scale"))
     binding = zip(*np.nonzero(shadow > NOISE_SHARE * shadow.max(axis=0, initial=0)))
     hours = [(int(column) + 1, int(calendar[row]), shadow[row, column]) for row, column in binding]
+
+    # Only the product of the two factors is determined, so the largest shift factor is scaled to 1.
+    scale = F.col("scale")
+    start = F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start")
+    binding_hours = small_table(spark, hours, "bottleneck_no int, hour bigint, shadow double")
+    responses = shifts.join(scales, "bottleneck_no").where(F.abs("shift") > NOISE_SHARE * scale)
     return Bottlenecks(
-        binding_hours=small_table(spark, hours, "bottleneck_no int, hour bigint, shadow double")
-        .join(scales, "bottleneck_no")
-        .select(
-            "bottleneck_no",
-            F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"),
-            (F.col("shadow") * F.col("scale")).alias("shadow_price"),
+        binding_hours.join(scales, "bottleneck_no").select(
+            "bottleneck_no", start, (F.col("shadow") * scale).alias("shadow_price")
+        ),
+        responses.select(
+            "bottleneck_no", "location_name", (F.col("shift") / scale).alias("shift_factor"), "explained_share"
         ),
-        responses=shifts.join(scales, "bottleneck_no")
-        .where(F.abs("shift") > NOISE_SHARE * F.col("scale"))
-        .select("bottleneck_no", "location_name", (F.col("shift") / F.col("scale")).alias("shift_factor"), "explained_share"),
     )
 
 

@@ -21,7 +21,6 @@ from gridtally.quality.suites import check_warehouse
 from gridtally.schemas import DAILY_SCHEMA, HOURLY_SCHEMA, PRICE, RAW_SCHEMA
 from gridtally.sources.tables import DayTable, FolderTable
 
-RAW_VIEW = "raw_prices"
 STAGING_VIEW = "staged_prices"
 LOCATION_SCHEMA = (
     "location_id string, valid_from date, valid_to date, location_name string, location_type string, days_seen bigint"
@@ -32,10 +31,11 @@ UNTIMED_SCHEMA = f"load_id string, location_name string, lmp_total {PRICE}"
 ONE_DAY = dt.timedelta(days=1)
 
 
-def publish_staging(spark: SparkSession, raw_table: str = RAW_VIEW, view: str = STAGING_VIEW) -> DataFrame:
+def publish_staging(spark: SparkSession, raw_table: str, view: str = STAGING_VIEW) -> DataFrame:
     """Publish the typed rows of the table or view ``raw_table`` as the view ``view``, and return them."""
-    stage_prices(spark.table(raw_table)).createOrReplaceTempView(view)
-    return spark.table(view)
+    staged = stage_prices(spark.table(raw_table))
+    staged.createOrReplaceTempView(view)
+    return staged
 
 
 @dataclass(frozen=True)
@@ -71,9 +71,10 @@ class Warehouse:
         return FolderTable(self.spark, f"{self.path}/test_results", TEST_RESULT_SCHEMA)
 
     def staging(self) -> DataFrame:
-        """Publish the raw table and its typed rows as views, and return the typed rows."""
-        self.raw.read().createOrReplaceTempView(RAW_VIEW)
-        return publish_staging(self.spark)
+        """Publish the typed rows of the raw table as the staging view, and return them."""
+        staged = stage_prices(self.raw.read())
+        staged.createOrReplaceTempView(STAGING_VIEW)
+        return staged
 
     def build_hourly(self, staged: DataFrame) -> None:
         """Rebuild the hourly mart."""

@@ -198,8 +198,9 @@ class DayTable:
             rows = rows.withColumn(day, utc_date(F.col(self.day_field)))
         # The layout travels in the Parquet footers, so the stored table describes itself.
         layout = {"partition_field": self.day_field, "cluster_field": self.cluster_field}
+        rows = rows.withMetadata(self.cluster_field, layout)
         order = [day, *self.subfolders, self.cluster_field]
-        clustered = rows.withMetadata(self.cluster_field, layout).repartitionByRange(*order).sortWithinPartitions(*order)
+        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = clustered.write.partitionBy(day, *self.subfolders).option("partitionOverwriteMode", mode)
         with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
             writer.parquet(self.path, mode="overwrite")

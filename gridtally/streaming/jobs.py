@@ -102,7 +102,9 @@ def usual_ranges(staged: DataFrame) -> DataFrame:
     )
 
 
-def alert_on_unusual_prices(messages: DataFrame, staged: DataFrame, path: str, *, every: str | None = None) -> StreamJob:
+def alert_on_unusual_prices(
+    messages: DataFrame, staged: DataFrame, path: str, *, every: str | None = None
+) -> StreamJob:
     """Append an alert for each price outside its location's usual range. Ranges are fixed at the start."""
     price = F.col("lmp_total")
     direction = F.when(price < F.col("low_limit"), "low").when(price > F.col("high_limit"), "high")

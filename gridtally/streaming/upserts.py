@@ -153,18 +153,13 @@ def keep_price_board(messages: DataFrame, path: str, *, every: str | None = None
     full new rows of the locations that it changed, which makes repeating it harmless.
     """
     board = FolderTable(messages.sparkSession, f"{path}/rows", BOARD_SCHEMA)
-    newest = F.max(F.struct("event_time", "published_at", "message_id", F.col("lmp_total").cast("double").alias("price")))
+    price = F.col("lmp_total").cast("double").alias("lmp_total")
+    newest = F.max(F.struct("event_time", "published_at", "message_id", price))
     latest = (
         readable(price_events(messages), "lmp_total")
         .groupBy("location_name")
         .agg(newest.alias("newest"), F.count("*").alias("priced_events"))
-        .select(
-            "location_name",
-            "newest.event_time",
-            F.col("newest.price").alias("lmp_total"),
-            "newest.message_id",
-            "priced_events",
-        )
+        .select("location_name", "newest.event_time", "newest.lmp_total", "newest.message_id", "priced_events")
     )
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:

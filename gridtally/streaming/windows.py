@@ -77,7 +77,9 @@ def distinct_events(events: DataFrame, window: Column) -> DataFrame:
     return events.select(window.alias("window"), second, "location_id", "location_name", "lmp_total").dropDuplicates()
 
 
-def spike_sessions(events: DataFrame, threshold: int = SPIKE_PRICE, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def spike_sessions(
+    events: DataFrame, threshold: int = SPIKE_PRICE, gap_minutes: int = SESSION_GAP_MINUTES
+) -> DataFrame:
     """One row per spell of prices at or above ``threshold`` that lie at most ``gap_minutes`` apart."""
     if gap_minutes <= 0:
         raise ValueError(f"the session gap must be positive, not {gap_minutes}")

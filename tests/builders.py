@@ -20,7 +20,9 @@ from gridtally.sources.reports import split_records
 from gridtally.sources.tables import small_table
 
 HEADER = ",".join(["H", *VENDOR_COLUMNS])
-FRAMING = ["C,Made-up prices", "C,", "C,", "C,", HEADER, "H,Date,String,String,String,String,Number,Number,Number,Number"]
+FRAMING = [
+    "C,Made-up prices", "C,", "C,", "C,", HEADER, "H,Date,String,String,String,String,Number,Number,Number,Number"
+]
 
 
 def report(*records: str) -> str:
@@ -95,7 +97,9 @@ def staged(spark: SparkSession, landed_rows: Iterable[dict]) -> DataFrame:
 
 def landed_series(name: str, values: Iterable, measure: str = "locational_marginal_price", **more) -> list[dict]:
     """Landed rows for consecutive hours from 1 January 2026; None leaves an hour out."""
-    dated = [(dt.date(2026, 1, 1) + dt.timedelta(index // 24), index % 24 + 1, value) for index, value in enumerate(values)]
+    dated = [
+        (dt.date(2026, 1, 1) + dt.timedelta(index // 24), index % 24 + 1, value) for index, value in enumerate(values)
+    ]
     return [
         landed_row(name, 0, hour, f"{day:%m/%d/%Y}", **more) | {measure: value}
         for day, hour, value in dated

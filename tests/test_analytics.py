@@ -68,7 +68,9 @@ def test_outliers_use_the_lower_median_and_skip_flat_hours(spark):
 def test_coupling_chains_over_days_and_needs_all_24_hours(spark):
     one, two, three = ([level + hour for hour in range(24)] for level in (0, 100, 200))
     short = [None, *one[1:]]
-    prices = hourly_prices(spark, {"C": one + two, "B": one + three, "A": two + three, "D": three, "E": short, "F": short})
+    prices = hourly_prices(
+        spark, {"C": one + two, "B": one + three, "A": two + three, "D": three, "E": short, "F": short}
+    )
     alone = [(name, name, 1, 0) for name in "DEF"]
     assert rows(spreads.coupled_groups(prices)) == [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1), *alone]
 

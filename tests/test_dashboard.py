@@ -16,7 +16,9 @@ BUSY_DAY = dt.date(2026, 3, 1)
 
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
-    latest = [landed_row("b", 50), landed_row("Z", 50, 24), landed_row("Z", 0), landed_row("A", ""), landed_row("É", -3)]
+    latest = [
+        landed_row("b", 50), landed_row("Z", 50, 24), landed_row("Z", 0), landed_row("A", ""), landed_row("É", -3)
+    ]
     busy = [landed_row(f"N{place:03}", place, date="03/01/2026") for place in range(120)]
     built = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     built.build_marts(staged(spark, latest + busy))
@@ -42,8 +44,12 @@ def test_the_newest_date_is_the_default_and_the_only_one_read(warehouse):
 def test_pages_fill_in_defaults_and_hold_the_list_length_to_its_range(spark, warehouse):
     no_data = dt.date(2020, 1, 1)
     asked = [(1, None, None, None), (2, BUSY_DAY, "n001", -5), (3, BUSY_DAY, None, None), (4, BUSY_DAY, "N001", 999)]
-    pages = dashboard.answer_pages(small_table(spark, [*asked, (5, no_data, None, 10)], REQUESTS), warehouse.daily.read())
-    columns = ["request_id", "market_date", "location_count", F.size("top_by_peak"), "selected_location", "series_hours"]
+    pages = dashboard.answer_pages(
+        small_table(spark, [*asked, (5, no_data, None, 10)], REQUESTS), warehouse.daily.read()
+    )
+    columns = [
+        "request_id", "market_date", "location_count", F.size("top_by_peak"), "selected_location", "series_hours"
+    ]
     assert rows(pages, *columns) == [
         (1, SAMPLE_DAY, 4, 4, "Z", 2),
         (2, BUSY_DAY, 120, 10, "n001", 0),

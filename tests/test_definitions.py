@@ -1,14 +1,32 @@
-"""Every query that has a SQL definition returns what that definition does."""
+"""Every query that has a SQL definition returns what that definition does, on ordinary and on odd data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gridtally.queries.catalog import named_queries
 from gridtally.queries.definitions import defined_queries, definition
 from tests.comparison import assert_same_table, run_sql
+from tests.odd_market import write_odd_market
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, under way side by side: on tables this small, one query leaves most cores idle."""
+    folders = {"ordinary": data_dir, "odd": write_odd_market(spark, tmp_path_factory.mktemp("odd"))}
+
+    def compare(name, data):
+        expected = run_sql(definition(name), folders[data])
+        assert expected.num_rows > 0
+        assert_same_table(named_queries()[name](spark, folders[data]), expected)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["ordinary", "odd"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
-    expected = run_sql(definition(name), data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(named_queries()[name](spark, data_dir), expected)
+def test_query_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()

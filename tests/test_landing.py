@@ -125,7 +125,9 @@ def test_load_requests_leave_what_running_them_one_by_one_would(spark, tmp_path)
             utc("00:00") + dt.timedelta(hours=draw.randrange(4)),
             draw.choice(["", "raw", "RAW", "a/b=c", *"0123456789"]),
             draw.choice(["append"] * 5 + ["replace", None, "Append"]),
-            draw.choice([None, []] + [draw.choices([*names_in] * 6 + ["bad", "gone", None], k=k) for k in (1, 1, 2, 4)]),
+            draw.choice(
+                [None, []] + [draw.choices([*names_in] * 6 + ["bad", "gone", None], k=k) for k in (1, 1, 2, 4)]
+            ),
         )
         for request_id in range(150)
     ]
@@ -144,4 +146,6 @@ def test_load_requests_leave_what_running_them_one_by_one_would(spark, tmp_path)
     assert rows(store.read(), *columns) == sorted(row for kept in datasets.values() for row in kept)
     assert rows(store.read("raw"), *columns) == sorted(datasets["raw"])
     assert column(store.failures.read(), "request_id") == sorted(failed)
-    assert set(column(store.failures.read(), "reason")) == {"unknown_disposition", "no_input", "unknown_path", "too_short"}
+    assert set(column(store.failures.read(), "reason")) == {
+        "unknown_disposition", "no_input", "unknown_path", "too_short"
+    }

@@ -52,7 +52,8 @@ def test_the_spike_model_ranks_the_test_week_well(spark, data_dir, tmp_path):
 def test_spike_risk_needs_the_day_before_and_ignores_its_own_day(spark):
     def risks(last_peak):
         peaks = {day: 60 + 70 * (day % 3 == 0) for day in range(1, 20) if day != 16} | {18: "?", 20: last_peak}
-        daily = daily_mart(hourly_mart(staged(spark, [landed_row("A", peaks[day], date=f"1/{day}/2026") for day in peaks])))
+        given = [landed_row("A", peak, date=f"1/{day}/2026") for day, peak in peaks.items()]
+        daily = daily_mart(hourly_mart(staged(spark, given)))
         return dict(rows(forecasts.forecast_spikes(daily).predictions, F.day("market_date"), "spike_probability"))
 
     calm = risks(10)
@@ -72,7 +73,9 @@ def test_clusters_recover_planted_shapes_at_any_level(spark):
     days = {name: [level + 50 * (hour == peak) for hour in range(24)] for name, (peak, level) in peaks.items()}
     found = curves.cluster_shapes(hourly_prices(spark, days | {"incomplete": [1] * 23}))
     members = rows(found.members, "location_name", "day_mean", "cluster_id")
-    assert {name: mean for name, mean, _ in members} == pytest.approx({name: np.mean(day) for name, day in days.items()})
+    assert {name: mean for name, mean, _ in members} == pytest.approx(
+        {name: np.mean(day) for name, day in days.items()}
+    )
     assert sorted(cluster for _, cluster in {(peaks[name][0], cluster) for name, _, cluster in members}) == [0, 1, 2, 3]
     assert sorted(np.argmax(shape) for shape in column(found.shapes, "shape")) == [3, 9, 15, 21]
     assert curves.cluster_shapes(hourly_prices(spark, {"incomplete": [1]})).members.isEmpty()
@@ -80,7 +83,9 @@ def test_clusters_recover_planted_shapes_at_any_level(spark):
 
 def test_clusters_of_real_days_are_tight(spark, data_dir, tmp_path):
     members = models.daily_shape_clusters(spark, data_dir, str(tmp_path))
-    days = full_daily_curves(inputs.hourly_prices(spark, data_dir)).join(members, ["location_name", "market_date"], "full")
+    days = full_daily_curves(inputs.hourly_prices(spark, data_dir)).join(
+        members, ["location_name", "market_date"], "full"
+    )
     labels, prices = map(np.array, zip(*rows(days, "cluster_id", F.col("curve").cast("array<double>"))))
     shapes = prices - prices.mean(axis=1, keepdims=True)
     centres = np.array([shapes[labels == cluster].mean(axis=0) for cluster in range(4)])
@@ -111,7 +116,9 @@ def test_planted_bottlenecks_are_recovered_despite_holes(spark):
     congestion = (shift @ shadow.T).round(2)
     congestion[draw.random(congestion.shape) < 0.02] = np.nan
     congestion[0, :240] = np.nan
-    given = [row for place, line in enumerate(congestion) for row in landed_series(str(place), line, "congestion_component")]
+    given = [
+        row for place, line in enumerate(congestion) for row in landed_series(str(place), line, "congestion_component")
+    ]
     found = bottlenecks.infer_bottlenecks(staged(spark, given))
 
     hours, responses = np.zeros((480, 3)), np.zeros((30, 3))
@@ -139,15 +146,23 @@ def test_bottlenecks_explain_most_real_congestion(spark, data_dir):
 def test_premiums_see_through_different_coverage(spark):
     level = {day: 10 * day for day in range(1, 7)}
     listed = {"always": (0, range(1, 7)), "early": (5, range(1, 5)), "late": (-5, range(3, 7))}
-    given = [landed_row(name, level[day] + extra, date=f"1/{day}/2026") for name, (extra, days) in listed.items() for day in days]
+    given = [
+        landed_row(name, level[day] + extra, date=f"1/{day}/2026")
+        for name, (extra, days) in listed.items()
+        for day in days
+    ]
     fit = regressions.location_premiums(daily_mart(hourly_mart(staged(spark, given))))
     premiums = dict(rows(fit, "location_name", "premium"))
     assert [premiums[name] - premiums["always"] for name in ("early", "late")] == pytest.approx([5, -5], abs=1e-3)
 
 
 def test_loss_factors_need_enough_rows_and_varying_energy(spark):
-    lines = {"line": lambda x: (x, 2 + x / 4), "constant loss": lambda x: (x, 0.1), "constant energy": lambda x: (0.1, x)}
+    lines = {
+        "line": lambda x: (x, 2 + x / 4), "constant loss": lambda x: (x, 0.1), "constant energy": lambda x: (0.1, x)
+    }
     points = [(name, *line(x)) for name, line in lines.items() for x in range(24)] + [("few", x, x) for x in range(23)]
-    given = [landed_row(name, "", energy_component=x, marginal_loss_component=y) for name, x, y in [*points, ("few", 1, "")]]
+    given = [
+        landed_row(name, "", energy_component=x, marginal_loss_component=y) for name, x, y in [*points, ("few", 1, "")]
+    ]
     found = rows(regressions.loss_factors(staged(spark, given)))
     assert found == [pytest.approx(("constant loss", 24, 0, 0.1, None)), pytest.approx(("line", 24, 0.25, 2, 1))]

@@ -72,11 +72,12 @@ def test_components_of_a_long_chain_a_star_and_a_tangle_take_few_passes(spark, m
             groups[left] |= groups[right]
             groups.update(dict.fromkeys(groups[right], groups[left]))
 
-    passes, store = [], connected.materialize
-    monkeypatch.setattr(connected, "materialize", lambda edges: passes.append(edges) or store(edges))
+    passes, small_star = [], connected._small_star
+    monkeypatch.setattr(connected, "_small_star", lambda edges: passes.append(edges) or small_star(edges))
     stars = connected.connected_components(small_table(spark, map(sorted, links), "low int, high int"))
-    assert rows(stars, "high", "low") == sorted((node, min(group)) for node, group in groups.items() if node > min(group))
-    assert len(passes) < 12
+    expected = sorted((node, min(group)) for node, group in groups.items() if node > min(group))
+    assert rows(stars, "high", "low") == expected
+    assert len(passes) <= 10
 
 
 def test_an_id_is_never_linked_to_a_name_by_its_spelling(spark):

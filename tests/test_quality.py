@@ -39,7 +39,9 @@ def test_each_of_the_32_tests_catches_its_planted_fault(spark):
         planted = [clean, clean] + [clean | {"location_name": str(place)} | fault for place, fault in enumerate(faults)]
         schema = ", ".join(f"{name} {kind}" for name, kind in layer.dtypes)
         table = small_table(spark, [tuple(row.values()) for row in planted], schema)
-        assert rows(count_failures(table, checks)) == sorted((check.test_name, check.column_name, 1) for check in checks)
+        assert rows(count_failures(table, checks)) == sorted(
+            (check.test_name, check.column_name, 1) for check in checks
+        )
 
 
 def test_reconciliation_tolerates_rounding_and_nothing_else(spark):
@@ -51,7 +53,9 @@ def test_reconciliation_tolerates_rounding_and_nothing_else(spark):
         return small_table(spark, hours, schema)
 
     usual = ("1", "2", 2)
-    streamed = {"close": ("1.0000009", "2", 2), "mean": ("1.000002", "2", 2), "peak": ("1", "3", 2), "count": ("1", "2", 3)}
+    streamed = {
+        "close": ("1.0000009", "2", 2), "mean": ("1.000002", "2", 2), "peak": ("1", "3", 2), "count": ("1", "2", 3)
+    }
     streamed |= {"one null": (None, None, 2), "both null": (None, None, 1), "stream": usual}
     stored = dict.fromkeys(["close", "mean", "peak", "count", "one null", "batch", None], usual)
     stored["both null"] = (None, None, 1)
@@ -83,7 +87,9 @@ def test_one_cent_of_residual_is_rounding(spark):
 
 
 def test_incomplete_days_allow_for_clock_changes(spark):
-    full = [landed_row("A", 1, hour, date) for date in ("11/02/2025", "03/08/2026", "03/17/2026") for hour in range(1, 25)]
+    full = [
+        landed_row("A", 1, hour, date) for date in ("11/02/2025", "03/08/2026", "03/17/2026") for hour in range(1, 25)
+    ]
     holes = [landed_row("B", 1, 1), landed_row("B", 1, 1), landed_row("B", "", 2), landed_row("C", 1, 0)]
     assert rows(audits.incomplete_days(staged(spark, full + holes)).drop("market_date")) == [
         ("A", 25, 24, 24, utc("2025-11-02 06:00")),
@@ -92,11 +98,15 @@ def test_incomplete_days_allow_for_clock_changes(spark):
 
 
 def test_archive_gaps_reach_both_ends_of_the_span(spark):
-    files = [("east", 1, "too_short"), ("east", 3, "ok"), ("east", 3, "too_short"), ("east", 4, "ok"), ("east", 7, "ok")]
+    files = [
+        ("east", 1, "too_short"), ("east", 3, "ok"), ("east", 3, "too_short"), ("east", 4, "ok"), ("east", 7, "ok")
+    ]
     files += [("west", 9, "wrong_width"), ("west", 9, "too_short"), ("north", 99, "ok")]
     paths = [(f"{area}/x/WW_DALMP_ISO_202603{day:02}.csv", status) for area, day, status in files]
     verdicts = small_table(spark, [*paths, ("WW_DALMP_ISO_20260330.csv", "ok")], "file_path string, status string")
-    found = rows(audits.archive_gaps(verdicts), "area", F.day("gap_start"), F.day("gap_end"), "missing_days", "invalid_files")
+    found = rows(
+        audits.archive_gaps(verdicts), "area", F.day("gap_start"), F.day("gap_end"), "missing_days", "invalid_files"
+    )
     assert found == [("east", 1, 2, 2, 1), ("east", 5, 6, 2, 0), ("east", 8, 9, 2, 0), ("west", 1, 9, 9, 2)]
 
 

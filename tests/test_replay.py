@@ -37,7 +37,8 @@ def test_normalized_csv_has_a_header_and_utc_timestamps_and_replaces_earlier_out
     run_id = normalize_to_csv(records_of(spark, {"area/new.csv": "\n" * 6 + "\n".join(lines)}), str(tmp_path))
     assert [line for file in tmp_path.glob("*.csv") for line in file.read_text().splitlines()] == [
         ",".join(EVENT_FIELDS),
-        f'3/17/2026,24,007," A, ""B""",NODE,100,0.000000001,0,-0.5,2026-03-18 03:00:00+00:00,day-ahead,new.csv,{run_id}',
+        '3/17/2026,24,007," A, ""B""",NODE,100,0.000000001,0,-0.5,'
+        f"2026-03-18 03:00:00+00:00,day-ahead,new.csv,{run_id}",
         f"03/17/2026,25,,,,,,,,,day-ahead,new.csv,{run_id}",
     ]
 
@@ -68,7 +69,8 @@ value = st.none() | st.text(' ,"\\#\'\t\n\ra1é水😀', max_size=5)
 
 
 @given(st.lists(st.tuples(*[value] * 13), min_size=40, max_size=60))
-@example([(None,) * 13, EVENT_FIELDS, ("#", "NaN", "4001.0", " ", '""', "\\", "a\r\nb", "\r", "\n", "null", "\\N", '"', "\r")])
+@example([(None,) * 13, EVENT_FIELDS])
+@example([("#", "NaN", "4001.0", " ", '""', "\\", "a\r\nb", "\r", "\n", "null", "\\N", '"', "\r")])
 def test_any_text_survives_the_csv_hand_over(spark, tmp_path_factory, events):
     path = str(tmp_path_factory.mktemp("events"))
     write_events_csv(small_table(spark, events, text_schema(*EVENT_FIELDS)), path)

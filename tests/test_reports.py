@@ -13,7 +13,18 @@ from gridtally.schemas import REPORT_VALUES
 from gridtally.sources.archive import unpack_archive
 from gridtally.sources.reports import ReportFolder, base_name, read_reports, split_records
 from gridtally.sources.tables import small_table
-from tests.builders import FRAMING, HEADER, SAMPLE_REPORT, column, record, records_of, report, rows, settings, write_files
+from tests.builders import (
+    FRAMING,
+    HEADER,
+    SAMPLE_REPORT,
+    column,
+    record,
+    records_of,
+    report,
+    rows,
+    settings,
+    write_files,
+)
 
 # Deliberately damaged reports, made up for these tests, with the status and record that each must get.
 VERDICTS = {
@@ -62,7 +73,9 @@ def test_bad_widths_are_listed_with_their_line(spark):
 
 
 def test_an_invalid_report_is_rejected_whole(spark):
-    reports = validate_reports(records_of(spark, {"good": report(record("A", 1)), "bad": report(record("B", 1), "D,1")}))
+    reports = validate_reports(
+        records_of(spark, {"good": report(record("A", 1)), "bad": report(record("B", 1), "D,1")})
+    )
     assert rows(reports.accepted, "file_path", "location_name") == [("good", "A")]
     assert rows(reports.rejected) == [("bad", "wrong_width", 8)]
 
@@ -105,7 +118,9 @@ def test_report_dates_select_files_by_name(spark, tmp_path):
 
 def test_any_archive_path_survives_unpacking_and_stays_inside_the_folder(spark, tmp_path):
     paths = ["a/b/c.csv", "../up.csv", "/root.csv", "_x/.hidden", "a//b", "a/", "é 水+%41:[*].csv", "k=v/report.csv.gz"]
-    archive = small_table(spark, [(path, path) for path in paths] + [("none", None)], "file_path string, content string")
+    archive = small_table(
+        spark, [(path, path) for path in paths] + [("none", None)], "file_path string, content string"
+    )
     folder = unpack_archive(archive, str(tmp_path / "a folder"))
     assert [path.name for path in tmp_path.iterdir()] == ["a folder"]
     assert rows(folder.read().dropna(), "file_path", "record_text") == sorted(zip(paths, paths))

@@ -165,11 +165,16 @@ def test_the_hub_may_arrive_after_the_location(feed, path, monkeypatch):
 
 
 def test_alerts_need_a_hundred_prices_of_history(spark, feed, path):
-    history = staged(spark, [landed_row(name, price) for name, n in (("A", 200), ("B", 99)) for price in range(1, n + 1)])
-    jobs.alert_on_unusual_prices(feed.send(event("04:00", price=1), event("04:00", price=2)).stream(), history, path).result()
+    history = staged(
+        spark, [landed_row(name, price) for name, n in (("A", 200), ("B", 99)) for price in range(1, n + 1)]
+    )
+    feed.send(event("04:00", price=1), event("04:00", price=2))
+    jobs.alert_on_unusual_prices(feed.stream(), history, path).result()
     feed.send(event("01:00", price=198), event("01:00", price=199), event("01:00", "B", 999), event("01:00", price=""))
     alerts = jobs.alert_on_unusual_prices(feed.stream(), history, path).result()
-    assert rows(alerts, "lmp_total", "low_limit", "high_limit", "direction") == [(1, 2, 198, "low"), (199, 2, 198, "high")]
+    assert rows(alerts, "lmp_total", "low_limit", "high_limit", "direction") == [
+        (1, 2, 198, "low"), (199, 2, 198, "high")
+    ]
 
 
 def test_the_board_keeps_the_newest_price_through_a_crash(feed, path, monkeypatch):
@@ -228,7 +233,9 @@ def test_the_arrival_watermark_carries_across_blocks_of_offsets(spark):
         for number in range(200)
     ]
     payloads = [(*position, time and event(time)) for *position, time in messages]
-    topic = small_table(spark, payloads, "message_id bigint, topic_partition bigint, message_offset bigint, payload string")
+    topic = small_table(
+        spark, payloads, "message_id bigint, topic_partition bigint, message_offset bigint, payload string"
+    )
     found = with_arrival_watermark(decode_messages(topic), offsets_per_block=7)
 
     def watermark(partition, offset):
@@ -248,7 +255,9 @@ def test_each_arriving_report_lands_once(spark, tmp_path, path, monkeypatch):
     write_files(downloads, {"west/a.csv": content})
     crash_after(monkeypatch, ReportWatch, "land_batch", lambda: watch.start().result())
     raw = watch.start().result()
-    assert rows(raw, "file_path", "source_row_number") == [("east/[b] 1%.csv", "7"), ("east/a.csv", "7"), ("west/a.csv", "7")]
+    assert rows(raw, "file_path", "source_row_number") == [
+        ("east/[b] 1%.csv", "7"), ("east/a.csv", "7"), ("west/a.csv", "7")
+    ]
     assert rows(watch.quarantine.read()) == [("bad.csv", "wrong_width", 7), ("empty.csv", "too_short", 1)]
 
 

@@ -105,7 +105,9 @@ def test_the_files_of_a_day_hold_disjoint_ranges_of_names(spark, tmp_path):
 def test_a_refresh_rewrites_only_the_touched_days_and_equals_a_rebuild(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     dates = ["03/01/2026", "3/4/2026", "03/5/2026", "03/06/2026"]
-    adopt_rows(landed(spark, [landed_row("A", hour, hour, date) for date in dates for hour in (1, 24, 99)]), warehouse.raw)
+    adopt_rows(
+        landed(spark, [landed_row("A", hour, hour, date) for date in dates for hour in (1, 24, 99)]), warehouse.raw
+    )
     warehouse.build_marts(warehouse.staging())
     hourly_before, daily_before = files_by_day(warehouse.hourly), files_by_day(warehouse.daily)
 
@@ -127,7 +129,9 @@ def test_a_refresh_rewrites_only_the_touched_days_and_equals_a_rebuild(spark, tm
 def test_merging_reports_updates_and_inserts_and_can_be_repeated(spark, tmp_path):
     current = CurrentPrices(spark, str(tmp_path / "prices"))
     first_load = [landed_row("A", 1, hour) for hour in (1, 2, 3)] + [landed_row("A", 1, date="03/01/2026")]
-    current.start_from(staged(spark, [landed_row("A", 5, 3, load_id="2"), *first_load, landed_row("A", 1, location_id="")]))
+    current.start_from(
+        staged(spark, [landed_row("A", 5, 3, load_id="2"), *first_load, landed_row("A", 1, location_id="")])
+    )
     before = files_by_day(current.table)
 
     downloads = [
@@ -162,6 +166,8 @@ def test_price_versions_start_where_the_price_changes(spark, records_per_block):
 
 def test_returning_to_an_earlier_name_starts_a_new_period(spark):
     names = [(1, "A"), (2, "TYPO"), (2, "A"), (2, ""), (9, "A"), (10, "B"), (11, None), (12, "A")]
-    periods = revisions.location_periods(staged(spark, [landed_row(name, 1, date=f"3/{day}/2026") for day, name in names]))
+    periods = revisions.location_periods(
+        staged(spark, [landed_row(name, 1, date=f"3/{day}/2026") for day, name in names])
+    )
     found = rows(periods, F.day("valid_from"), F.day("valid_to"), "location_name", "days_seen")
     assert found == [(1, 10, "A", 3), (10, 12, "B", 1), (12, None, "A", 1)]
