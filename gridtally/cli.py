@@ -10,12 +10,13 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import dashboard as pages
 from gridtally.operators.report_layout import layout_verdicts
 from gridtally.plans import landing, paths
-from gridtally.plans.replay import FLUSH_OFFSET_SECONDS, DeliveryError, normalize_to_csv, publish_events
+from gridtally.plans.replay import FLUSH_OFFSET_SECONDS, normalize_to_csv, publish_events
 from gridtally.plans.warehouse import Warehouse, publish_staging
 from gridtally.quality.reconcile import agreement_by_date, compare_hours
 from gridtally.queries.catalog import named_queries
@@ -61,6 +62,8 @@ def build(spark: SparkSession, args: Arguments) -> int:
     """Rebuild both marts and the location table from the raw table, and run the data tests."""
     warehouse = Warehouse(spark, args.warehouse)
     staged = publish_staging(spark, args.raw_table) if args.raw_table else warehouse.staging()
+    if staged.isEmpty():
+        raise ValueError("the raw table has no rows; land reports first")
     if not args.tests_only:
         warehouse.build_marts(staged)
         warehouse.build_locations(staged)
@@ -283,6 +286,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("gridtally").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (ValueError, FileExistsError, DeliveryError) as error:
+    except (ValueError, OSError, RuntimeError, PySparkException) as error:
         print(f"error: {error}", file=sys.stderr)
         return JOB_FAILED

@@ -33,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A location needs this many hours before anything is inferred from it.
 MIN_HOURS = 48
 
+# A task holds the series of this many locations in memory at once.
+LOCATIONS_PER_MATRIX = 128
+
 # The shadow prices go to every task; this keeps them below 64 MB.
 MAX_SHADOW_PRICES = 8_000_000
 
@@ -109,10 +112,25 @@ def _shadow_prices(series: DataFrame, calendar: np.ndarray, most: int) -> np.nda
     return shadow
 
 
-def _fit_location(seen_shadow: np.ndarray, values: np.ndarray, ridge: float) -> np.ndarray:
-    """One location's shift factors, by ridge regression over the hours that it has."""
-    penalty = ridge * np.eye(seen_shadow.shape[1])
-    return np.linalg.solve(seen_shadow.T @ seen_shadow + penalty, seen_shadow.T @ values)
+def _fit_locations(
+    batches: Iterator[pd.DataFrame], calendar: np.ndarray, shadow: np.ndarray, ridge: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Names, congestion by hour (NaN where missing) and shift factors of a few locations at a time.
+
+    Each location is a ridge regression on the shadow prices, over the hours that it has.
+    """
+    all_hours = shadow.T @ shadow + ridge * np.eye(shadow.shape[1])
+    for batch in batches:
+        for first in range(0, len(batch), LOCATIONS_PER_MATRIX):
+            some = batch.iloc[first : first + LOCATIONS_PER_MATRIX]
+            congestion = np.full((len(some), len(calendar)), np.nan)
+            for row, hours, values in zip(congestion, some["hours"], some["values"]):
+                row[np.searchsorted(calendar, hours)] = values
+            shifts = np.nan_to_num(congestion) @ shadow
+            for shift, row in zip(shifts, congestion):
+                missed = shadow[np.isnan(row)]
+                shift[:] = np.linalg.solve(all_hours - missed.T @ missed, shift)
+            yield some["location_name"].to_numpy(), congestion, shifts
 
 
 def _sum_over_locations(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray, ridge: float) -> list[np.ndarray]:
@@ -121,13 +139,9 @@ def _sum_over_locations(series: DataFrame, calendar: np.ndarray, shadow: np.ndar
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(shape)
-        for batch in batches:
-            for hours, values in zip(batch["hours"], batch["values"]):
-                seen = np.searchsorted(calendar, hours)
-                shift = _fit_location(shadow[seen], values, ridge)
-                congestion = shadow @ shift  # Hours without data take the current estimate.
-                congestion[seen] = values
-                sums += np.outer(np.concatenate([congestion, shift]), shift)
+        for _, congestion, shifts in _fit_locations(batches, calendar, shadow, ridge):
+            filled = np.where(np.isnan(congestion), shifts @ shadow.T, congestion)
+            sums += np.hstack([filled, shifts]).T @ shifts
         yield pd.DataFrame({"cell": np.arange(sums.size), "part": sums.ravel()})
 
     cells = series.mapInPandas(add_up, "cell bigint, part double").groupBy("cell").agg(F.sum("part").alias("total"))
@@ -136,14 +150,10 @@ def _sum_over_locations(series: DataFrame, calendar: np.ndarray, shadow: np.ndar
 
 def _shift_factors(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray) -> DataFrame:
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            fits = []
-            for name, hours, values in zip(batch["location_name"], batch["hours"], batch["values"]):
-                seen_shadow = shadow[np.searchsorted(calendar, hours)]
-                shift = _fit_location(seen_shadow, values, FINAL_RIDGE)
-                rest = values - seen_shadow @ shift
-                fits.append((name, shift, 1 - (rest @ rest) / (values @ values)))
-            yield pd.DataFrame(fits, columns=["location_name", "shifts", "explained_share"])
+        for names, congestion, shifts in _fit_locations(batches, calendar, shadow, FINAL_RIDGE):
+            rest = congestion - shifts @ shadow.T
+            explained = 1 - np.nansum(rest**2, axis=1) / np.nansum(congestion**2, axis=1)
+            yield pd.DataFrame({"location_name": names, "shifts": list(shifts), "explained_share": explained})
 
     fitted = series.mapInPandas(fit, "location_name string, shifts array<double>, explained_share double")
     listed = fitted.select("location_name", "explained_share", F.posexplode("shifts").alias("bottleneck_no", "shift"))

@@ -44,7 +44,7 @@ class Forecast:
         """Store the model in ``<path>/model`` and its test figures in ``<path>/quality``, and log them."""
         self.model.write().save(f"{path}/model")
         figures = small_table(self.predictions.sparkSession, self.quality.items(), "measure string, value double")
-        figures.coalesce(1).write.json(f"{path}/quality")
+        figures.write.json(f"{path}/quality")
         log.info("saved the model in %s; test quality: %s", path, dict(self.quality))
 
 
@@ -57,7 +57,7 @@ def _split(examples: DataFrame, usable: Column, priors: Sequence[tuple[list[floa
     examples = materialize(examples)
     latest = examples.agg(F.max("market_date")).first()[0]
     in_test = F.col("market_date") > F.date_sub(F.lit(latest).cast("date"), TEST_DAYS)
-    assumed = small_table(examples.sparkSession, priors, "inputs array<double>, label double").coalesce(1)
+    assumed = small_table(examples.sparkSession, priors, "inputs array<double>, label double")
     training = examples.where(usable & ~in_test).unionByName(assumed, allowMissingColumns=True)
     test = examples.where(usable & in_test)
     return [rows.withColumn("features", array_to_vector("inputs")) for rows in (training, test)]

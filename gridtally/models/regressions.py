@@ -41,7 +41,9 @@ def location_premiums(daily: DataFrame, passes: int = 10) -> DataFrame:
         raise ValueError(f"at least one pass is needed, not {passes}")
     spark, price = daily.sparkSession, F.col("avg_lmp_total_day")
     values = materialize(daily.where(price.isNotNull()).select("location_name", "market_date", price))
-    by_location = values.select("*", price.cast("double").alias("y")).repartition("location_name").persist()
+    # Cached partitions are not coalesced, so take their number from the files, which were sized to the data.
+    partitions = len(values.inputFiles())
+    by_location = values.withColumn("y", price.cast("double")).repartition(partitions, "location_name").persist()
 
     def fit_levels(rows: DataFrame) -> DataFrame:
         levels = rows.groupBy("market_date").agg(F.avg(F.col("y") - F.col("premium")).alias("level"))

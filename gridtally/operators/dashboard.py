@@ -101,7 +101,8 @@ def _top_names(daily: DataFrame, measure: str, name: str) -> DataFrame:
 def answer_pages(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One page per request: headlines, both top lists and the location of the hourly chart.
 
-    Each date is summarized once, however many requests ask for it.
+    Each date is summarized once, however many requests ask for it. Most ask for the same few dates, so
+    the lists are stored first: Spark can then broadcast them or, if they are too large, split the join.
     """
     lists = _top_names(daily, PEAK, "top_by_peak").join(_top_names(daily, AVERAGE, "top_by_average"), "market_date")
     length = F.least(F.greatest(F.coalesce("top_n", F.lit(DEFAULT_TOP_N)), F.lit(MIN_TOP_N)), F.lit(MAX_TOP_N))
@@ -109,7 +110,7 @@ def answer_pages(requests: DataFrame, daily: DataFrame) -> DataFrame:
     return (
         _resolve(requests, daily)
         .join(daily.select(*DAILY_KEY, "hours_included"), list(DAILY_KEY), "left")
-        .join(lists, "market_date", "left")
+        .join(materialize(lists), "market_date", "left")
         .select(
             "request_id",
             "market_date",

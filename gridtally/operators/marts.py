@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import money
 from gridtally.functions.market_time import HOUR, add_seconds, hour_number, market_date
-from gridtally.operators.staging import readable
+from gridtally.operators.staging import placed, readable
 
 HOURLY_KEY = ("location_name", "window_start")
 DAILY_KEY = ("market_date", "location_name")
@@ -82,7 +82,7 @@ def hourly_prices(staged: DataFrame, measure: str = "lmp_total") -> DataFrame:
     series is bounded by the calendar (8,784 rows a year), however many raw rows carry its name.
     """
     return (
-        readable(staged.dropna(subset="location_name"), "market_timestamp_utc", measure)
+        placed(staged, measure)
         .groupBy("location_name", F.col("market_timestamp_utc").alias("window_start"))
         .agg(money.mean(F.col(measure)).alias("price"))
     )

@@ -37,7 +37,8 @@ def _changes(rows: DataFrame, window: WindowSpec, *columns: str) -> DataFrame:
 
 def current_prices(typed: DataFrame, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """Name and price of the last row by ``order`` for every location id and delivery hour."""
-    return last_per_key(_with_price_key(typed), PRICE_KEY, order, ["location_name", "lmp_total"])
+    # This aggregate sorts by its keys, which is quickest with the most varied one first.
+    return last_per_key(_with_price_key(typed), PRICE_KEY[::-1], order, ["location_name", "lmp_total"])
 
 
 def merge_prices(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def readable(staged: DataFrame, *columns: str) -> DataFrame:
     return where_parsed(staged, reduce(operator.and_, [F.col(column).isNotNull() for column in columns]))
 
 
+def placed(staged: DataFrame, *columns: str) -> DataFrame:
+    """The typed rows that have a location name, a valid hour and a value in each of ``columns``."""
+    return readable(staged.where(F.col("location_name").isNotNull()), "market_timestamp_utc", *columns)
+
+
 def normalize_records(values: DataFrame, run_id: str) -> DataFrame:
     """Turn data records into price events. The date keeps its text; empty values become null."""
     day = parse_date(F.col("market_date"))

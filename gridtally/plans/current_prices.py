@@ -12,7 +12,7 @@ from gridtally.operators.revisions import current_prices, merge_prices
 from gridtally.operators.staging import typed_values
 from gridtally.schemas import PRICE
 from gridtally.scratch import materialize
-from gridtally.sources.tables import DayTable
+from gridtally.sources.tables import DayTable, distinct_days
 
 SCHEMA = (
     "market_date date, hour_ending bigint, location_id string, location_name string, "
@@ -25,7 +25,7 @@ DOWNLOAD_ORDER = ("fetched_at", "file_id", "record_number")
 
 @dataclass(frozen=True)
 class CurrentPrices:
-    """The stored table. ``merge_action`` tells what the last merge that touched a row's day did to it."""
+    """The table below ``path``. ``merge_action`` tells what the last merge that touched a row's day did to it."""
 
     spark: SparkSession
     path: str
@@ -33,7 +33,7 @@ class CurrentPrices:
     @property
     def table(self) -> DayTable:
         """The rows, by market date and clustered by location id."""
-        return DayTable(self.spark, self.path, SCHEMA, "market_date", cluster_field="location_id")
+        return DayTable(self.spark, f"{self.path}/current_prices", SCHEMA, "market_date", cluster_field="location_id")
 
     def start_from(self, staged: DataFrame) -> None:
         """Fill the table with the last landed row of every key."""
@@ -46,6 +46,6 @@ class CurrentPrices:
         """
         reports = validate_reports(records)
         incoming = materialize(current_prices(typed_values(reports.accepted, *DOWNLOAD_ORDER), DOWNLOAD_ORDER))
-        days = incoming.agg(F.collect_set("market_date")).first()[0]
-        self.table.replace_days(materialize(merge_prices(self.table.read_days(days), incoming)))
+        stored = self.table.read_days(distinct_days(incoming, F.col("market_date")))
+        self.table.replace_days(materialize(merge_prices(stored, incoming)))
         return reports.rejected

@@ -18,6 +18,7 @@ from gridtally.operators.skew import salted_join
 from gridtally.plans.landing import DISPOSITIONS
 from gridtally.schemas import REPORT_VALUES, text_schema
 from gridtally.scratch import materialize
+from gridtally.session import job_settings
 from gridtally.sources.reports import base_name
 from gridtally.sources.tables import FolderTable
 
@@ -87,20 +88,19 @@ class DatasetStore:
         lasting = lasting_requests(requests.join(self.failures.read(), "request_id", "left_anti"))
         listed = materialize(_inputs(lasting, "dataset_name", "request_id"))
         rows = listed.join(data_records(records.join(listed, "file_path", "left_semi")), "file_path")
-        (
-            rows.select(
-                "dataset_name",
-                "request_id",
-                "input_position",
-                base_name(F.col("file_path")).alias("source_file"),
-                F.col("record_number").cast("string").alias("source_row_number"),
-                *REPORT_VALUES,
-                _dataset_folder(F.col("dataset_name")).alias("dataset"),
-            )
-            .hint("rebalance", "dataset")
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(f"{self.path}/rows", mode="overwrite", partitionBy="dataset")
+        stored = rows.select(
+            "dataset_name",
+            "request_id",
+            "input_position",
+            base_name(F.col("file_path")).alias("source_file"),
+            F.col("record_number").cast("string").alias("source_row_number"),
+            *REPORT_VALUES,
+            _dataset_folder(F.col("dataset_name")).alias("dataset"),
         )
+        # Rebalancing gives each dataset few files, and splits a dataset that is too large for one task.
+        writer = stored.hint("rebalance", "dataset").write.option("partitionOverwriteMode", "static")
+        with job_settings(self.spark):
+            writer.parquet(f"{self.path}/rows", mode="overwrite", partitionBy="dataset")
 
     def read(self, dataset_name: str | None = None) -> DataFrame:
         """The rows of one dataset, or of all."""

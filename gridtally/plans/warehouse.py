@@ -145,11 +145,11 @@ class Warehouse:
 
     def latest_date(self) -> dt.date | None:
         """The newest market date of the daily mart, taken from its folder names."""
-        return max(self.daily.days(), default=None)
+        return max(map(dt.date.fromisoformat, self.daily.days()), default=None)
 
     def daily_slice(self, day: dt.date | None = None) -> DataFrame:
         """The daily rows of one market date, by default the newest."""
-        return self.daily.read_days([day or self.latest_date()])
+        return self.daily.read_days([day] if day else self.daily.days()[-1:])
 
     def hourly_series(self, day: dt.date | None = None, location_name: str | None = None) -> DataFrame:
         """One location's hourly curve on one market day; by default the newest, at its highest peak."""

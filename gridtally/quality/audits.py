@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import money
 from gridtally.functions.market_time import HOUR, add_seconds, clock_instant, hour_number, hours_in_day, market_date
 from gridtally.operators.marts import DAILY_KEY, HOURLY_KEY
-from gridtally.operators.staging import LANDING_ORDER, readable
+from gridtally.operators.staging import LANDING_ORDER, placed, readable
 from gridtally.schemas import COMPONENTS
 from gridtally.scratch import materialize
 from gridtally.sources.reports import report_date
@@ -60,8 +60,8 @@ def repeat_impact(staged: DataFrame) -> DataFrame:
     """
     price = F.col("lmp_total")
     records = (
-        readable(staged.dropna(subset="location_name"), "market_timestamp_utc")
-        .groupBy("location_name", F.col("market_timestamp_utc").alias("window_start"), "hour_ending", "location_id")
+        placed(staged)
+        .groupBy(F.col("market_timestamp_utc").alias("window_start"), "location_id", "location_name", "hour_ending")
         .agg(
             F.count("*").alias("copies"),
             F.count(price).alias("priced_copies"),
@@ -103,7 +103,7 @@ def incomplete_days(staged: DataFrame) -> DataFrame:
     day, one = F.col("market_date"), F.lit(1)
     hour_index = (hour_number(F.col("market_timestamp_utc")) - hour_number(clock_instant(day, 0))).cast("int")
     days = (
-        readable(staged.dropna(subset="location_name"), "market_timestamp_utc")
+        placed(staged)
         .withColumn("hour_bit", F.call_function("shiftleft", one, hour_index))
         .groupBy(*DAILY_KEY)
         .agg(

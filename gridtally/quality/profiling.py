@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.operators.staging import readable
+from gridtally.operators.staging import placed, readable
 from gridtally.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -36,7 +36,7 @@ def coverage_sketches(staged: DataFrame) -> DataFrame:
     """Per market date: the row count, and HyperLogLog sketches of the locations and location-hours."""
     # Names are hashed first because a sketch ignores the empty string, which is a name here.
     return (
-        readable(staged.dropna(subset="location_name"), "market_timestamp_utc")
+        placed(staged)
         .groupBy("market_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import dashboard
+from gridtally.operators.staging import placed
 from gridtally.queries import inputs
 from gridtally.sources.datasets import read_table
 
 
 def market_dates_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the market dates that can be shown, ranked from the newest."""
-    return dashboard.available_dates(inputs.daily_rows(spark, data_dir))
+    # The rows that would reach the daily mart have the same dates, and need no aggregation by location.
+    return dashboard.available_dates(placed(inputs.staged_rows(spark, data_dir)))
 
 
 def daily_summary_slice(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:

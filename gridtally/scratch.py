@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.session import is_local
+from gridtally.session import is_local, job_settings
 from gridtally.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,5 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{work_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    with job_settings(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

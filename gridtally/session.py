@@ -1,6 +1,7 @@
-"""Spark sessions for the command line and the tests.
+"""Spark sessions, and the settings that suit these jobs.
 
-The library itself works in any session: it depends neither on the session time zone nor on ANSI mode.
+The library works in any session: no result depends on the session time zone, on ANSI mode or on the
+settings here, and a caller's session is left as it was.
 """
 
 from __future__ import annotations
@@ -11,11 +12,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+JOB_DEFAULTS = {
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Reports are many small files, and price text compresses well but is costly to parse.
+    # Reports are many small files. At the default cost of 4 MB each, they would make many tiny tasks.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
 }
 
@@ -23,7 +23,7 @@ SQL_DEFAULTS = {
 def build_session(
     app_name: str = "gridtally", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` and the ``spark-submit`` configuration win over ``SQL_DEFAULTS``."""
+    """Start a session that shows times in UTC. ``settings`` win over the defaults."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -32,7 +32,7 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, SQL_DEFAULTS)
+    _set_missing(spark, {"spark.sql.session.timeZone": "UTC", **JOB_DEFAULTS})
     return spark
 
 
@@ -41,15 +41,12 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
-def listing_defaults(spark: SparkSession) -> dict[str, str]:
-    """List many paths with one task per core. Spark would start one per path, up to 10,000."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-
-
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``defaults`` that the session does not set itself."""
-    applied = _set_missing(spark, defaults)
+def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """For the length of the block, apply ``JOB_DEFAULTS`` and ``more`` wherever the session sets nothing."""
+    # Spark would list many paths with one task each, up to 10,000. One task per core is much quicker.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    applied = _set_missing(spark, {**JOB_DEFAULTS, **listing, **(more or {})})
     try:
         yield
     finally:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.schemas import EVENT_FIELDS
+from gridtally.session import job_settings
 from gridtally.sources import folders
 
 # RFC 4180 quoting with all text left as it is. Spark's defaults escape with a backslash and trim values.
@@ -30,7 +31,8 @@ def write_events_csv(events: DataFrame, path: str) -> None:
     if foreign := [name for name in names if not name.startswith(("part-", "_", ".part-", "._"))]:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not earlier output")
     writer = events.select(*EVENT_FIELDS).write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", emptyValue="")
+    with job_settings(events.sparkSession):
+        writer.csv(path, mode="overwrite", emptyValue="")
 
 
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.scratch import materialize
-from gridtally.session import default_settings, listing_defaults
+from gridtally.session import job_settings
 from gridtally.sources import folders
 
 RECORD_COLUMNS = ("record_number", "record_text")
@@ -148,9 +148,9 @@ def _location(uri: Column) -> Column:
     return unescape(F.regexp_replace(uri, r"\Afile:///", "file:/"))
 
 
-def _files(spark: SparkSession, paths: list[str], options: dict[str, str]) -> DataFrame:
-    with default_settings(spark, listing_defaults(spark)):
-        return spark.read.format("binaryFile").options(**options).load(paths)
+def _files(spark: SparkSession, paths: list[str], options: dict[str, str], form: str = "binaryFile") -> DataFrame:
+    with job_settings(spark):
+        return spark.read.load(paths, form, **options)
 
 
 def _listing(files: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def _scan(
     small = files.where(~is_large).select(uri, F.col("content").cast("string"))
     records = _lines(small.select(file_path, "content"))
     if not files.where(is_large).isEmpty():
-        lines = spark.read.options(**options).text(paths, lineSep="\n").where(is_large)
+        lines = _files(spark, paths, {**options, "lineSep": "\n"}, "text").where(is_large)
         numbered = _number_across_splits(lines.select(uri, "_metadata.file_block_start", "value"))
         records = records.unionByName(numbered.select(file_path, *RECORD_COLUMNS))
     return records.unionByName(_listing(files).select(file_path), allowMissingColumns=True)

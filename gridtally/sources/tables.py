@@ -9,17 +9,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
 from gridtally.functions.market_time import utc_date
-from gridtally.session import default_settings, listing_defaults
+from gridtally.session import job_settings
 from gridtally.sources import folders
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # Writing many small day folders costs per file rather than per byte, so few bytes still deserve all cores.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -51,6 +49,11 @@ def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).fieldNames()
 
 
+def distinct_days(rows: DataFrame, day: Column) -> set[str]:
+    """The values of ``day`` in ``rows``, as ISO text. The calendar bounds their number, not the rows."""
+    return set(rows.agg(F.collect_set(day).cast("array<string>")).first()[0])
+
+
 @dataclass(frozen=True)
 class FolderTable:
     """A Parquet table whose writes appear whole or not at all.
@@ -86,7 +89,8 @@ class FolderTable:
         rows = rows.select(column_names(self.schema))
         before = folders.child_names(self.spark, self._content)
         writer = rows.withColumn("content", F.lit("current")).write.partitionBy("content")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        with job_settings(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if before and before == folders.child_names(self.spark, self._content):
             rows.limit(0).write.parquet(self._content, mode="overwrite")
         return self.read().count()
@@ -95,7 +99,8 @@ class FolderTable:
         """Add ``rows`` without touching the files that are there."""
         name = uuid.uuid4().hex
         incoming = f"{self.path}/_incoming/{name}"
-        rows.select(column_names(self.schema)).write.parquet(incoming)
+        with job_settings(rows.sparkSession):
+            rows.select(column_names(self.schema)).write.parquet(incoming)
         folders.rename(self.spark, incoming, f"{self._content}/{name}")
         return self._scan(f"{self._content}/{name}").count()
 
@@ -158,23 +163,20 @@ class DayTable:
         is_date = StructType.fromDDL(self.schema)[self.day_field].dataType == DateType()
         return self.day_field if is_date else f"{self.day_field}_day"
 
-    def days(self) -> list[dt.date | None]:
-        """The days that have a folder; None stands for the rows without a day."""
+    def days(self) -> list[str]:
+        """The days that have a folder, in order and as ISO text; the rows without a day come last."""
         prefix = f"{self.day_column}="
         names = folders.child_names(self.spark, self.path)
-        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return [None if value == NULL_PARTITION else dt.date.fromisoformat(value) for value in values]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self) -> DataFrame:
         """All rows; a table that was never written is empty."""
         return self._scan([self.path] if folders.exists(self.spark, self.path) else [])
 
-    def read_days(self, days: Iterable[dt.date | None]) -> DataFrame:
+    def read_days(self, days: Iterable[dt.date | str]) -> DataFrame:
         """The rows of some days. The folders of other days are not even listed."""
-        column = self.day_column
-        wanted = {f"{column}={day or NULL_PARTITION}" for day in days}
-        stored = folders.child_names(self.spark, self.path)
-        return self._scan([f"{self.path}/{name}" for name in stored if name in wanted])
+        prefix, wanted = f"{self.path}/{self.day_column}=", set(map(str, days))
+        return self._scan([prefix + day for day in self.days() if day in wanted])
 
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the whole table from ``rows``."""
@@ -188,7 +190,7 @@ class DayTable:
         if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        with default_settings(self.spark, listing_defaults(self.spark)):
+        with job_settings(self.spark):
             return reader.parquet(*paths).select(column_names(self.schema))
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -202,7 +204,7 @@ class DayTable:
         order = [day, *self.subfolders, self.cluster_field]
         clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = clustered.write.partitionBy(day, *self.subfolders).option("partitionOverwriteMode", mode)
-        with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+        with job_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
             writer.parquet(self.path, mode="overwrite")
 
 

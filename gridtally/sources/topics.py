@@ -69,12 +69,13 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic of unkeyed messages. It needs Spark's Kafka connector on the class path."""
+    """A Kafka topic of unkeyed messages. ``options`` go to Spark's Kafka connector, which must be installed."""
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def publish(self, payloads: DataFrame, run_id: int) -> None:
         """Send the ``payload`` column of a sorted DataFrame, waiting for all replicas to acknowledge.
@@ -85,15 +86,15 @@ class KafkaTopic:
         options = {**self._connection, "topic": self.name, "kafka.acks": "all"}
         for segment in sorted(materialize(payloads).inputFiles()):
             ordered = self.spark.read.parquet(segment).coalesce(1).sortWithinPartitions("_metadata.row_index")
-            to_kafka_records(ordered, run_id).write.format("kafka").options(**options).save()
+            to_kafka_records(ordered, run_id).write.save(format=self.connector, mode="append", **options)
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
-        return from_kafka_records(self.spark.read.format("kafka").options(**self._subscription).load())
+        return from_kafka_records(self.spark.read.format(self.connector).options(**self._subscription).load())
 
     def read_stream(self) -> DataFrame:
         """All messages, present and future."""
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self._subscription).load())
+        return from_kafka_records(self.spark.readStream.format(self.connector).options(**self._subscription).load())
 
     @property
     def _connection(self) -> dict[str, str]:

@@ -1,7 +1,7 @@
 """Jobs that append to a table as messages arrive.
 
 Each takes a stream of topic messages, starts a query and returns it. ``every`` chooses between running
-on and working off the backlog; see ``runner.start``.
+on and working off the backlog; see ``runner.start_job``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from gridtally.operators.ordering import exact_percentiles
 from gridtally.schemas import HUB_NAME, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
 from gridtally.scratch import materialize
 from gridtally.sources.tables import BatchTable
-from gridtally.streaming.runner import StreamJob, each_batch, start
+from gridtally.streaming.runner import StreamJob, each_batch, start_job
 from gridtally.streaming.sinks import FolderSink, Sink
 from gridtally.streaming.windows import (
     distinct_events,
@@ -133,5 +133,4 @@ def track_hub_basis(messages: DataFrame, path: str, hub: str = HUB_NAME, *, ever
     def write(closed_hours: DataFrame, batch_id: int) -> None:
         table.write(hourly_basis(materialize(closed_hours), hub), batch_id)
 
-    query = start(messages.sparkSession, each_batch(prices, write), f"{path}/checkpoint", every)
-    return StreamJob(query, table.read)
+    return start_job(messages.sparkSession, each_batch(prices, write), f"{path}/checkpoint", table.read, every)

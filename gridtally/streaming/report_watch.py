@@ -12,7 +12,7 @@ from gridtally.plans.landing import new_load_id, raw_rows
 from gridtally.schemas import RAW_SCHEMA, REJECTION_SCHEMA
 from gridtally.sources.reports import ReportFolder
 from gridtally.sources.tables import BatchTable
-from gridtally.streaming.runner import StreamJob, each_batch, start
+from gridtally.streaming.runner import StreamJob, each_batch, start_job
 
 FILES_PER_BATCH = 10_000
 
@@ -48,7 +48,7 @@ class ReportWatch:
         )
         self.quarantine.write(empty, EMPTY_FILES_BATCH)
         writer = each_batch(self.folder.arrivals(self.files_per_batch), self.land_batch)
-        return StreamJob(start(self.folder.spark, writer, f"{self.path}/checkpoint", every), self.raw.read)
+        return start_job(self.folder.spark, writer, f"{self.path}/checkpoint", self.raw.read, every)
 
     def land_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Validate and land the files of one micro-batch as one load."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridtally.scratch import short_lived
-from gridtally.session import default_settings, is_local, listing_defaults
+from gridtally.session import is_local, job_settings
 
 # Used where the session says nothing else. A query keeps the settings that it started with.
 STREAM_DEFAULTS = {
@@ -27,16 +27,20 @@ STREAM_DEFAULTS = {
 class StreamJob:
     """A started query, and ``read``, which returns what it has stored so far."""
 
+    spark: SparkSession
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
         """Wait until the query ends, and return what it stored."""
-        self.query.awaitTermination()
+        with job_settings(self.spark):  # File sources list with the caller's session, not with the query's own.
+            self.query.awaitTermination()
         return self.read()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start_job(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, read: Callable[[], DataFrame], every: str | None
+) -> StreamJob:
     """Start a query, or resume it from ``checkpoint``.
 
     With an interval such as ``"10 seconds"`` in ``every``, the query keeps running. Without one it works
@@ -44,12 +48,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     none of its messages is late.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = STREAM_DEFAULTS | listing_defaults(spark)
+    defaults = dict(STREAM_DEFAULTS)
     if is_local(spark):
         # Stateful queries cannot coalesce partitions, and 200 state stores swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, defaults):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with job_settings(spark, defaults):
+        return StreamJob(spark, writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(), read)
 
 
 def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

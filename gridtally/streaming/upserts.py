@@ -3,6 +3,7 @@
 No watermark ever makes their figures final, so a state store would have to hold every hour for ever.
 Instead each batch stores its own hourly totals under its batch id, and the days that it touched are
 recomputed from all stored totals. A repeated batch overwrites its totals and arrives at the same days.
+A batch reads the totals of all earlier batches of its days, so run these jobs minutes apart, not seconds.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from gridtally.operators.messages import decode_messages, is_price_event, price_
 from gridtally.operators.staging import readable
 from gridtally.schemas import DAILY_SCHEMA, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_SCHEMA
 from gridtally.scratch import materialize
-from gridtally.sources.tables import BatchTable, DayTable, FolderTable
-from gridtally.streaming.runner import StreamJob, each_batch, start
+from gridtally.sources.tables import BatchTable, DayTable, FolderTable, distinct_days
+from gridtally.streaming.runner import StreamJob, each_batch, start_job
 from gridtally.streaming.windows import price_totals, window_rows
 
 TOTALS_SCHEMA = (
@@ -67,14 +68,13 @@ class LiveDailySummary:
     def start(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Consume a stream of topic messages."""
         writer = each_batch(messages, self.add_batch)
-        return StreamJob(start(self.spark, writer, f"{self.path}/checkpoint", every), self.table.read)
+        return start_job(self.spark, writer, f"{self.path}/checkpoint", self.table.read, every)
 
     def add_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Upsert the location-days that one batch changes."""
         totals = _batch_totals(price_events(messages), batch_id)
         totals = materialize(totals.withColumn("market_date", market_date(F.col("window_start"))))
-        days = totals.agg(F.collect_set("market_date")).first()[0]
-        if days:
+        if days := distinct_days(totals, F.col("market_date")):
             self._totals.replace_days(totals)
             day_mean = F.sum(F.col("avg_lmp_total") * F.col("row_count")) / F.sum("row_count")
             self.table.replace_days(summarize_days(_merged_hours(self._totals.read_days(days)), day_mean))
@@ -110,7 +110,7 @@ class OnTimeWindows:
     def start(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Consume a stream that delivers each topic partition in offset order."""
         writer = each_batch(messages, self.add_batch)
-        return StreamJob(start(self.spark, writer, f"{self.path}/checkpoint", every), self.table.read)
+        return start_job(self.spark, writer, f"{self.path}/checkpoint", self.table.read, every)
 
     def dropped_events(self) -> int:
         """How many events were dropped as late, over all runs."""
@@ -123,22 +123,22 @@ class OnTimeWindows:
         seen = before.select("topic_partition", "event_time")
         judged = with_arrival_watermark(decode_messages(messages), self.delay_seconds, seen)
         judged = materialize(judged.withColumn("is_late", is_late()))
-        self.progress.write(
-            judged.select("topic_partition", "event_time", F.col("is_late").cast("bigint").alias("dropped_events"))
-            .unionByName(before)
-            .groupBy("topic_partition")
-            .agg(F.max("event_time").alias("event_time"), F.sum("dropped_events").alias("dropped_events")),
-            batch_id,
-        )
         self._totals.replace_days(_batch_totals(judged.where(is_price_event() & ~F.col("is_late")), batch_id))
 
-        old_watermark, watermark = self._watermark(before), self._watermark(self.progress.read(batch_id))
+        news = judged.select("topic_partition", "event_time", F.col("is_late").cast("bigint").alias("dropped_events"))
+        totals = [F.max("event_time").alias("event_time"), F.sum("dropped_events").alias("dropped_events")]
+        self.progress.write(before.unionByName(news).groupBy("topic_partition").agg(*totals), batch_id)
+
+        touched = distinct_days(judged, utc_date(F.col("event_time")))
+        self._write_closed(touched, self._watermark(before), self._watermark(self.progress.read(batch_id)))
+
+    def _write_closed(self, days: set[str], old_watermark: int | None, watermark: int | None) -> None:
+        """Rewrite the closed windows of ``days``, and of the days that had open ones at the old watermark."""
         if watermark is None:
             return
-        days = set(judged.agg(F.collect_set(utc_date(F.col("event_time")))).first()[0])
         if old_watermark is not None:
-            still_open_from = dt.date(1970, 1, 1) + dt.timedelta(seconds=old_watermark)
-            days |= {day for day in self._totals.days() if day >= still_open_from}
+            first_open_day = str(dt.date(1970, 1, 1) + dt.timedelta(seconds=max(old_watermark, 0)))
+            days = days | {day for day in self._totals.days() if day >= first_open_day}
         hours = _merged_hours(self._totals.read_days(days))
         self.table.replace_days(hours.where(F.unix_seconds("window_end") <= watermark))
 
@@ -167,4 +167,4 @@ def keep_price_board(messages: DataFrame, path: str, *, every: str | None = None
         board.replace(changed.unionByName(board.read().join(changed, "location_name", "left_anti")))
 
     writer = each_batch(latest, upsert).outputMode("update")
-    return StreamJob(start(messages.sparkSession, writer, f"{path}/checkpoint", every), board.read)
+    return start_job(messages.sparkSession, writer, f"{path}/checkpoint", board.read, every)

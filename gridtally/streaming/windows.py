@@ -71,10 +71,11 @@ def distinct_events(events: DataFrame, window: Column) -> DataFrame:
     """Each event once, with its ``window``. Copies have the same time, location and numeric price.
 
     The window stands in for the event time as the watermarked column. An event is thus remembered,
-    and accepted, for exactly as long as its window is open.
+    and accepted, for exactly as long as its window is open. Unlike ``dropDuplicates``, the aggregation
+    merges copies in every task before the shuffle, so a message sent very often makes no hot spot.
     """
     second = F.unix_seconds("event_time").alias("event_second")
-    return events.select(window.alias("window"), second, "location_id", "location_name", "lmp_total").dropDuplicates()
+    return events.groupBy(window.alias("window"), second, "location_id", "location_name", "lmp_total").count()
 
 
 def spike_sessions(

@@ -58,6 +58,13 @@ def test_whole_paths_and_database_destinations(spark, run, reports, tmp_path):
         assert "the sink holds 4 rows" in run(*stream, "--checkpoint", tmp_path / "checkpoint", "--reset")
 
 
+def test_a_mistyped_path_is_an_error_and_builds_nothing(run, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    assert "does not exist" in run("land", "--input", tmp_path / "nowhere", "--destination", warehouse, code=JOB_FAILED)
+    assert "no rows" in run("build", "--warehouse", warehouse, code=JOB_FAILED)
+    assert not warehouse.exists()
+
+
 def test_a_named_query_can_be_saved(spark, run, data_dir, tmp_path):
     run("query", "market_dates_available", "--data-dir", data_dir, "--output", tmp_path / "dates")
     assert spark.read.parquet(str(tmp_path / "dates")).where("is_default").count() == 1

@@ -14,9 +14,10 @@ from gridtally.queries.reports import normalize_reports
 from gridtally.schemas import EVENT_FIELDS, text_schema
 from gridtally.sources.normalized_csv import read_events_csv, write_events_csv
 from gridtally.sources.tables import small_table
-from gridtally.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from gridtally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tests.builders import SAMPLE_REPORT, column, records_of, report, rows, settings, utc, write_files
 from tests.comparison import assert_same_table, run_sql
+from tests.fake_kafka import FakeKafka
 
 
 def events_of(spark, *keys):
@@ -134,3 +135,16 @@ def test_kafka_records_carry_payload_and_run(spark):
     # What a broker would add, made up for this test.
     received = sent.withColumns({"partition": F.lit(2), "offset": F.lit(7), "timestamp": F.lit(utc("04:00"))})
     assert rows(from_kafka_records(received)) == [(2 * 2**48 + 7, 2, 7, utc("04:00"), 42, '{"é": 1}')]
+
+
+def test_kafka_gets_the_sorted_ranges_one_after_the_other(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.dataSource.register(FakeKafka)
+    topic = KafkaTopic(session, servers=str(tmp_path), name="prices", connector=FakeKafka.name())
+    times = [f"2026-03-17 {hour:02}:00:00+00:00" for hour in range(12)]
+
+    assert publish_events(events_of(session, *[(time,) for time in reversed(times)]), topic).delivered == 13
+    received = [json.loads(payload) for _, payload in rows(topic.read(), "message_offset", "payload")]
+    assert [message["market_timestamp_utc"] for message in received] == [*times, "2026-03-17 12:00:05+00:00"]

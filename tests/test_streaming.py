@@ -201,6 +201,13 @@ def test_the_daily_summary_takes_old_events_and_counts_a_repeated_batch_once(spa
     assert second_day[2:4] == (10.0, 10.0)
 
 
+def test_a_placeholder_time_in_the_year_one_stops_no_job(spark, feed, tmp_path):
+    placeholder = json.dumps({"market_timestamp_utc": "0001-01-01 00:00:00", "location_name": "B"})
+    feed.send(placeholder, event("04:00"), flush("06:00"))
+    for job in (LiveDailySummary(spark, str(tmp_path / "daily")), OnTimeWindows(spark, str(tmp_path / "hourly"))):
+        assert rows(job.start(feed.stream()).result(), "location_name") == [("A",), ("B",)]
+
+
 def test_late_events_are_the_same_however_the_stream_is_cut(spark, feed, tmp_path, monkeypatch):
     draw = random.Random(4)
     times = {
