@@ -1,6 +1,6 @@
 """Plain SQL statements of what the named queries return, in DuckDB's dialect.
 
-They are written for clarity rather than for scale, and read the input tables as views of the same names.
+They are meant for small tables (some compare all pairs), and read the inputs as views of the same names.
 A statement may use the tables defined in ``sql/shared``. Those built on ``raw_rows`` read the landed
 prices, unless the statement has a line such as ``-- raw_rows: landed_reports``.
 """

@@ -58,6 +58,19 @@ def test_whole_paths_and_database_destinations(spark, run, reports, tmp_path):
         assert "the sink holds 4 rows" in run(*stream, "--checkpoint", tmp_path / "checkpoint", "--reset")
 
 
+def test_a_catalog_table_can_feed_the_marts(run, reports, tmp_path):
+    run("land", "--input", reports, "--destination", "catalog", "--table", "landing.prices")
+    build = ("build", "--warehouse", tmp_path / "warehouse", "--raw-table", "landing.prices")
+    assert "0 of 32 data tests failed" in run(*build)
+    assert "0 of 32 data tests failed" in run(*build, "--tests-only")
+    assert "ALPHA" in run("dashboard", "--warehouse", tmp_path / "warehouse")
+
+
+def test_watching_twice_lands_once(run, reports, tmp_path):
+    for _ in range(2):
+        assert "holds 4 rows" in run("watch", "--folder", reports, "--output", tmp_path / "landed")
+
+
 def test_a_mistyped_path_is_an_error_and_builds_nothing(run, tmp_path):
     warehouse = tmp_path / "warehouse"
     assert "does not exist" in run("land", "--input", tmp_path / "nowhere", "--destination", warehouse, code=JOB_FAILED)

@@ -131,6 +131,17 @@ def test_copies_count_once_across_a_restart(feed, path):
     assert run(*copies, *new_events, flush("06:00")) == [("A", utc("04:00"), utc("05:00"), 20.0, 40.0, 5)]
 
 
+def test_an_event_lies_in_four_trailing_windows_each_appended_once(feed, path):
+    def run(*payloads):
+        trailing = jobs.aggregate_trailing(feed.send(*payloads).stream(), path).result()
+        return rows(trailing, "window_end", "min_lmp_total", "row_count")
+
+    first = (utc("06:00"), 10.0, 1)
+    assert run(event("05:59:59"), event("06:00:05", price=-3)) == [first]
+    both = [(utc(end), -3.0, 2) for end in ("12:00", "18:00", "2026-03-18 00:00")]
+    assert run(flush("2026-03-18 06:00:05")) == [first, *both, (utc("2026-03-18 06:00"), -3.0, 1)]
+
+
 def test_messages_are_routed_once_with_their_reason(feed, path):
     jobs.sort_messages(feed.send(event("04:00"), "{", "{}").stream(), path).result()
     found = jobs.sort_messages(feed.send(flush("05:00"), event("01:00", None)).stream(), path).result()
