@@ -6,9 +6,8 @@ WITH arrivals AS (
     FROM decoded
     QUALIFY message_kind = 'price'
 )
-SELECT delay_seconds,
-    (SELECT count(*) FROM arrivals WHERE window_end <= latest_before - to_seconds(delay_seconds)) AS dropped_events,
-    price_events, dropped_events / nullif(price_events, 0) AS dropped_share
-FROM (
-    SELECT count(*) AS price_events, unnest([5, 3600, 7200, 10800, 21600, 43200, 86400]) AS delay_seconds FROM arrivals
-)
+SELECT delay_seconds, count(*) FILTER (window_end <= latest_before - to_seconds(delay_seconds)) AS dropped_events,
+    count(window_end) AS price_events, dropped_events / nullif(count(window_end), 0) AS dropped_share
+FROM (SELECT unnest([5, 3600, 7200, 10800, 21600, 43200, 86400]) AS delay_seconds)
+LEFT JOIN arrivals ON true
+GROUP BY delay_seconds
