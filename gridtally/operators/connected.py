@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.skew import salted_join
-from gridtally.scratch import materialize
+from gridtally.scratch import discard, materialize
 
 
 def linked_groups(memberships: DataFrame, member: str, shared: str) -> DataFrame:
@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_proper(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        before, halfway = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(halfway))
+        discard(before, halfway)
     return edges
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,11 @@ from gridtally.session import is_local, job_settings
 from gridtally.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a step is stored, its shuffle files are of no use. Without this they stay until a garbage collection.
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +36,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared storage. It lasts as long as this application, or as ``short_lived``."""
+    return _removable_folder(spark, purpose)[0]
+
+
+def _removable_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     remove = folders.make_temporary(spark, path)
     if cleanup := _cleanup.get():
         cleanup.callback(remove)
-    return path
+    return path, remove
 
 
 @contextmanager
@@ -47,14 +55,32 @@ def short_lived() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared storage, and read that table.
 
     This cuts the lineage and fixes non-deterministic columns. It also tells the planner the true size
-    of the rows, so a later join broadcasts them exactly when they fit under Spark's threshold.
+    of the rows, so a later join broadcasts them exactly when they fit under Spark's threshold. With
+    ``bucket_by``, later joins and groupings on that column read the table without a shuffle.
     """
     spark = rows.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
-    with job_settings(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, remove = _removable_folder(spark, "step")
+    path = f"{folder}/rows"
+    writer = rows.write.format("parquet").option("compression", "zstd")
+    with job_settings(spark, {FREE_SHUFFLES_SETTING: "true"}):
+        if bucket_by is None:
+            writer.save(path)
+            stored = spark.read.schema(rows.schema).parquet(path)
+        else:
+            # Only a catalog table can have buckets. Its name is not needed once the scan is resolved.
+            name = f"step_{uuid.uuid4().hex}"
+            writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), bucket_by).saveAsTable(name, path=path)
+            stored = spark.table(name)
+            spark.sql(f"DROP TABLE {name}")
+    _removers[stored] = remove
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage behind results of ``materialize`` that will not be read again."""
+    for table in tables:
+        _removers.pop(table)()
