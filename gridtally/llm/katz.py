@@ -102,13 +102,13 @@ class KatzModel:
     shards: int
     chunk_bytes: int
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, per_token: bool = False) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         ``score`` is the log10 probability of all words of ``text`` and its end. All unknown words are one token,
         which has the mass withheld from the unigrams. ``base_score`` is the same under unigram counts with a half
         added. A null or empty text is the end token alone. Rows are scored one by one, whether or not their ids
-        are null or repeated, and other columns are ignored.
+        are null or repeated, and other columns are ignored. ``per_token`` adds the array ``token_scores``.
         """
         chunks = _encoded(_chunks(documents, self.chunk_bytes), self.vocabulary, self.shards)
         discounts, root = self.discounts, (self.train_tokens, self.unknown_mass)
@@ -128,25 +128,28 @@ class KatzModel:
                 sharding.answers(of.keys, received.filter(pc.equal(received["order"], sharding.key_width)), width)
                 for sharding, of, width in zip(shardings, grams, widths)
             ]
-            counts, firsts = entries[0][0][grams[0].which], bounds_of(data[0])[:-1]
+            predicted, bounds = places_within(data[0]) > 0, bounds_of(data[0] - 1)
+            counts = entries[0][0][grams[0].which[predicted]]
+            logs = np.log10(_probabilities(grams, entries, discounts, root)[0][predicted])
 
             def per_text(values: np.ndarray) -> np.ndarray:
-                values[firsts] = 0
-                return np.add.reduceat(values, firsts)
-
-            return pa.table(
-                {
-                    "doc_id": chunk["ids"][0].values,
-                    "n_tokens": data[0] - 1,
-                    "n_known": per_text(np.minimum(counts, 1)),
-                    "base_score": per_text(np.log10((counts + 0.5) / base_total)),
-                    "score": per_text(np.log10(_probabilities(grams, entries, discounts, root)[0])),
-                }
-            )
+                return np.add.reduceat(values, bounds[:-1])
+
+            scored = {
+                "doc_id": chunk["ids"][0].values,
+                "n_tokens": np.diff(bounds),
+                "n_known": per_text(np.minimum(counts, 1)),
+                "base_score": per_text(np.log10((counts + 0.5) / base_total)),
+                "score": per_text(logs),
+            }
+            if per_token:
+                scored["token_scores"] = pa.ListArray.from_arrays(bounds.astype(np.int32), logs)
+            return pa.table(scored)
 
         answers = reduce(lambda all_, more: all_.union(more), map(asked, shardings, self.tables, widths))
         id_type = documents.schema["doc_id"].dataType.simpleString()
         schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
+        schema += ", token_scores array<double>" if per_token else ""
         scores = materialize(chunks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score_chunk, schema))
         discard(chunks)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

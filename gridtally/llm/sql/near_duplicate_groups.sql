@@ -4,8 +4,9 @@ WITH RECURSIVE texts AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest(list_transform(range(1, greatest(len(words) - 2, 2)), i -> array_to_string(words[i:i + 3], ' '))) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        list_transform(range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' '))
+    ) AS shingle
     FROM texts
     WHERE len(words) > 0
 ), sizes AS (
