@@ -30,6 +30,7 @@ SENTENCE_END = r"[.!?](?<=\pL\pL.)\s|\n"
 # A word counts as evidence from this margin up to a margin of 1.
 MARGIN_FLOOR = -0.5
 STRONGEST_WORDS = 3
+WORDS_PER_INSULT = 100
 WITNESSES_PER_TEXT = 3
 STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TRAINING_WORD = 40
@@ -188,7 +189,7 @@ def _with_insertions(words: list[str]) -> list[str]:
 
 
 def _evidence_of(batches: Iterator[pa.Array], machine: WordMachine) -> Iterator[np.ndarray]:
-    """For each text: the strength of its strongest words, from 0 to 1, the density of all such words, and a one."""
+    """For each text: the strength of its strongest words, from 0 to 1, their density, and a one."""
     for texts in (batch[portion] for batch in batches for portion in portions(batch, 6 << 20)):
         tokens, rows = _tokens(texts)
         tokens = tokens.dictionary_encode()
@@ -199,8 +200,9 @@ def _evidence_of(batches: Iterator[pa.Array], machine: WordMachine) -> Iterator[
         top = ranks < STRONGEST_WORDS
         evidence = np.zeros((len(texts), STRONGEST_WORDS + 2))
         evidence[rows[hits[top]], ranks[top]] = strengths[hits[top]]
-        density = np.bincount(rows[hits], strengths[hits] ** 2, len(texts)) / (np.bincount(rows, None, len(texts)) + 1)
-        evidence[:, -2], evidence[:, -1] = np.minimum(100 * density, 1), 1
+        # One insult colours a sentence, and a few colour a text of any length.
+        needed = np.clip(np.bincount(rows, minlength=len(texts)) / WORDS_PER_INSULT, 1, STRONGEST_WORDS)
+        evidence[:, -2], evidence[:, -1] = np.minimum((evidence**2).sum(axis=1) / needed, 1), 1
         yield evidence
 
 
