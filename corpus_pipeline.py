@@ -41,10 +41,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids`` and ``n_tokens``, and whether decoding them restores the text."""
-    tokenizer, ids, text = queries.tokenizer(spark), F.col("token_ids"), F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", F.xxhash64(text).alias("checksum"), tokenizer.encode(text).alias("token_ids"))
-    restored = F.xxhash64(tokenizer.decode(ids)) == F.col("checksum")
-    return encoded.select("doc_id", ids, F.size(ids).cast("long").alias("n_tokens"), restored.alias("round_trip"))
+    text, ids = F.coalesce("text", F.lit("")), F.col("tokens.ids")
+    tokens = queries.tokenizer(spark).round_trip(text).alias("tokens")
+    return docs.select("doc_id", F.xxhash64(text).alias("checksum"), tokens).select(
+        "doc_id",
+        ids.alias("token_ids"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        (F.xxhash64("tokens.decoded") == F.col("checksum")).alias("round_trip"),
+    )
 
 
 STAGES = [

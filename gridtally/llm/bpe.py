@@ -30,6 +30,7 @@ from gridtally.llm.words import bounds_of, portions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
 DECODE_STEP_TOKENS = 4096
+MAX_REMEMBERED_MERGES = 50_000
 NO_MERGE = 1 << 32
 END_OF_PIECE = 256
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
@@ -89,6 +90,8 @@ class Transducer:
     def _merged(self, data: bytes) -> tuple[int, ...]:
         """Apply the merges to a few bytes: the lowest rank first, the leftmost on a tie."""
         if data not in self._encodings:
+            if len(self._encodings) >= MAX_REMEMBERED_MERGES:
+                self._encodings.clear()
             parts = [data[place : place + 1] for place in range(len(data))]
             while ranks := [self._ranks.get(left + right, NO_MERGE) for left, right in pairwise(parts)]:
                 if (lowest := min(ranks)) == NO_MERGE:
@@ -169,26 +172,52 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split = regex.compile(self.pattern).findall
-            ids_of = _RecentPieces(Transducer(self.tokens.value)).__getitem__
-            for texts in (batch[portion] for batch in batches for portion in portions(batch)):
-                packed = [b"".join(map(ids_of, split(one, concurrent=False))) for one in texts.to_pylist()]
-                bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-                yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
+            return self._encoded(batches)
 
         # The mark keeps Catalyst from repeating the encoding in every expression that uses its result.
-        return encode.asNondeterministic()(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return encode.asNondeterministic()(_readable(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids. A null array gives ``''``; unknown ids and cut characters give U+FFFD."""
 
         @F.arrow_udf("string")
         def decode(rows: pa.Array) -> pa.Array:
-            vocabulary = pa.array([token or REPLACEMENT for token in (*self.tokens.value, None)], pa.binary())
-            return pa.array(("".join(stream_text(row.values, vocabulary)) for row in rows), pa.string(), size=len(rows))
+            return _decoded(rows, self._vocabulary())
 
         return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of a text and the text ``decoded`` from them, with one Python worker for both."""
+
+        @F.arrow_udf("struct<ids array<int>, decoded string>")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = self._vocabulary()
+            for ids in self._encoded(batches):
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary)], ["ids", "decoded"])
+
+        return encode_and_decode.asNondeterministic()(_readable(text))
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker keeps a broadcast for as long as its tasks use it, and with it the arcs that were built so far.
+        if not hasattr(self.tokens, "recent_pieces"):
+            self.tokens.recent_pieces = _RecentPieces(Transducer(self.tokens.value))
+        split, ids_of = regex.compile(self.pattern).findall, self.tokens.recent_pieces.__getitem__
+        for texts in (batch[portion] for batch in batches for portion in portions(batch)):
+            packed = [b"".join(map(ids_of, split(one, concurrent=False))) for one in texts.to_pylist()]
+            bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
+            yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
+
+    def _vocabulary(self) -> pa.Array:
+        return pa.array([token or REPLACEMENT for token in (*self.tokens.value, None)], pa.binary())
+
+
+def _readable(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def _decoded(rows: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    return pa.array(("".join(stream_text(row.values, vocabulary)) for row in rows), pa.string(), size=len(rows))
+
 
 def stream_text(ids: pa.Array, vocabulary: pa.Array, step: int = DECODE_STEP_TOKENS) -> Iterator[str]:
     """Decode ``step`` ids at a time. The last entry of ``vocabulary`` stands for every unknown id."""

@@ -167,13 +167,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     def digest(rows: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
 
-    vocabulary, ids = tokenizer(spark), F.col("ids")
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        digest(ids).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+    round_trip = tokenizer(spark).round_trip(F.col("text")).alias("tokens")
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", round_trip)
+        .select("doc_id", "tokens.ids", F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
+        .withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": digest("ids")})
+        .select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
     )
 
 

@@ -99,5 +99,5 @@ def test_the_query_digests_every_document_in_one_pass(spark, data_dir, tokens, c
         expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))))
     digests = queries.token_digests(spark, data_dir)
     plan = plan_of(digests, capsys)
-    assert plan.count("encode(") == 1 and "Exchange" not in plan
+    assert plan.count("encode_and_decode(") == 1 and "Exchange" not in plan
     assert rows(digests) == expected
