@@ -33,7 +33,7 @@ def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int
 
     # The join borrows the names of the two result columns, so it cannot clash with any other column.
     marked = documents.drop("removed_chunks").withColumn("removed_lines", _document())
-    marked = marked.join(removals.toDF("removed_lines", "removed_chunks"), "removed_lines", "left")
+    marked = marked.join(_partitioned(removals.toDF("removed_lines", "removed_chunks")), "removed_lines", "left")
     removed = F.coalesce("removed_chunks", F.array().cast(CHUNKS))
     remaining = _each_chunk(
         lambda lines: F.array_except(chunk_spans(lines, min_lines, window), removed), lambda _, lines: lines
@@ -60,9 +60,9 @@ def _later_copies(texts: DataFrame, min_lines: int, window: int) -> DataFrame:
     all_chunks = _each_chunk(lambda lines: chunk_spans(lines, min_lines, window), hashed_chunk)
     hashed = materialize(texts.select("document", F.inline(all_chunks)).where(F.col("filled") >= min_lines))
     repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = _per_document(hashed.join(repeated, "hash", "semi"))
+    suspects = _per_document(hashed.join(_partitioned(repeated), "hash", "semi"))
     suspect_chunks = _each_chunk(lambda _: F.col("chunks"), spelled_out)
-    copies = materialize(texts.join(suspects, "document").select("document", F.inline(suspect_chunks)))
+    copies = materialize(texts.join(_partitioned(suspects), "document").select("document", F.inline(suspect_chunks)))
     originals = copies.groupBy("content").agg(F.min(F.struct("document", "chunk")).alias("first")).select("first.*")
     removals = _per_document(copies.drop("content").join(originals, ["document", "chunk"], "anti"))
     discard(hashed, repeated, suspects, copies)
@@ -122,5 +122,10 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("version"))
 
 
+def _partitioned(side: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus. It is never broadcast, and the texts it meets need no sorting."""
+    return side.hint("shuffle_hash")
+
+
 def _per_document(chunks: DataFrame) -> DataFrame:
     return materialize(chunks.groupBy("document").agg(F.collect_set("chunk").alias("chunks")))
