@@ -7,6 +7,10 @@ These helpers narrow the operands first.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +41,19 @@ def times(price: Column, count: Column) -> Column:
 def minus(left: Column, right: Column) -> Column:
     """``left - right`` exactly; null if either reaches 10^28."""
     return left.try_cast("decimal(37,9)") - right.try_cast("decimal(37,9)")
+
+
+def balance(total: Column, *parts: Column) -> Column:
+    """``total`` less all ``parts``, exactly for prices of any size; null if the result is too large for a price."""
+
+    def subtracted(view: Callable[[Column], Column]) -> Column:
+        return reduce(operator.sub, map(view, (total, *parts)))
+
+    ordinary = subtracted(lambda price: price.try_cast(f"decimal({38 - len(parts)},9)"))
+    # Near the limit, no decimal type has room for a carry. Units and fractions are then kept apart and joined as text.
+    fractions = subtracted(lambda price: F.pmod(price, F.lit(1)))
+    units, fraction = subtracted(F.floor) + F.floor(fractions), F.pmod(fractions, F.lit(1))
+    borrows = (units < 0) & (fraction > 0)
+    head = F.when(borrows, F.concat(F.lit("-"), (-units - 1).cast("string"))).otherwise(units.cast("string"))
+    tail = F.when(borrows, 2 - fraction).otherwise(1 + fraction).cast("string").substr(2, 10)
+    return F.coalesce(ordinary, F.concat(head, tail).try_cast(PRICE))

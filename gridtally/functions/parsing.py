@@ -11,6 +11,8 @@ from gridtally.schemas import PRICE
 # Exponents stop at four digits, because rescaling a number like 1e-99999999 stalls a task.
 INTEGER_FORMAT = r"\A *+[+-]?\d++ *+\z"
 NUMBER_FORMAT = r"\A *+[+-]?[\d.]++(?:[eE][+-]?0*\d{1,4})? *+\z"
+# What the cast misses although it is zero: a zero with a large exponent, and any number with a vanishing one.
+ZERO_FORMAT = r"\A *+[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d++|\d*+\.?\d*+[eE]-0*+\d{5,}+) *+\z"
 DATE_FORMAT = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 
 
@@ -21,7 +23,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A price with nine decimals, rounded half away from zero; surrounding spaces are ignored."""
-    return F.when(text.rlike(NUMBER_FORMAT), text.try_cast(PRICE))
+    zero = F.when(text.rlike(ZERO_FORMAT), F.lit(0).cast(PRICE))
+    return F.coalesce(F.when(text.rlike(NUMBER_FORMAT), text.try_cast(PRICE)), zero)
 
 
 def parse_date(text: Column) -> Column:

@@ -14,6 +14,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 UTC_OFFSET = "+00:00"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+HAS_BARE_NUMBER = r'"\s*+:\s*+-?\d'
+# Everything, whole strings included, from the last match up to a bare number after a colon; then that number.
+NEXT_BARE_NUMBER = (
+    r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d))*+:\s*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+)
+
 
 def format_timestamp(instant: Column) -> Column:
     """An instant written like ``2026-03-17 04:00:00+00:00``."""
@@ -45,10 +52,15 @@ def encode_json(fields: Sequence[str]) -> Column:
 def with_json_body(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``body``, these fields of ``payload`` as a struct of text; null unless it is one complete object.
 
-    ``from_json`` stops after the first value and would accept anything behind it. Parsing the payload
-    as the first of two array elements makes trailing text an error, or a different number of elements.
+    ``from_json`` would pass a bare number through a double, so such numbers are quoted first and keep their
+    text. It also stops after the first value and would accept anything behind it. The payload is therefore parsed
+    as the first of two array elements. The second holds the payload's hash, which no payload can supply itself.
     """
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",{}]"))
-    values = F.from_json(wrapped, f"array<struct<{text_schema(*fields)}>>", STRICT_JSON)
-    body = F.when(F.size("_values") == 2, F.get("_values", 0))
-    return messages.withColumn("_values", values).withColumn("body", computed_once(body)).drop("_values")
+    payload = F.col("payload")
+    quoted = F.when(payload.rlike(HAS_BARE_NUMBER), F.regexp_replace(payload, NEXT_BARE_NUMBER, '$1"$2"'))
+    seal = F.xxhash64(payload).cast("string")
+    wrapped = F.concat(F.lit("["), quoted.otherwise(payload), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    values = F.from_json(wrapped, f"array<struct<{text_schema(*fields, '_seal')}>>", STRICT_JSON)
+    body = F.when(F.get("_values", 1)["_seal"] == seal, F.get("_values", 0).dropFields("_seal"))
+    parsed = messages.withColumn("_values", computed_once(values))
+    return parsed.withColumn("body", computed_once(body)).drop("_values")

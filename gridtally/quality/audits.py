@@ -26,12 +26,15 @@ LAYOUT_SCHEMA = (
 
 
 def component_faults(staged: DataFrame, allowance: Decimal = ROUNDING_ALLOWANCE) -> DataFrame:
-    """The prices that lack a component or differ from the sum of their components by more than rounding."""
-    residual, missing = F.col("lmp_total"), F.lit(False)
-    for component in COMPONENTS:
-        residual = money.minus(residual, F.col(component))
-        missing |= F.col(component).isNull()
-    fault = F.when(missing, "missing_component").when(F.abs("residual") > allowance, "wrong_sum")
+    """The prices that lack a component or differ from the sum of their components by more than rounding.
+
+    A ``residual`` that is too large for a price is null, and a wrong sum.
+    """
+    components = [F.col(component) for component in COMPONENTS]
+    residual = money.balance(F.col("lmp_total"), *components)
+    missing = F.greatest(*(component.isNull() for component in components))
+    too_far = F.coalesce(F.abs("residual") > allowance, F.lit(True))
+    fault = F.when(missing, "missing_component").when(too_far, "wrong_sum")
     checked = staged.withColumn("residual", residual).select(
         "row_id", "location_name", "source_file", "lmp_total", "residual", fault.alias("fault")
     )

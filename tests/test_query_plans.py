@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from gridtally import scratch
+from gridtally.functions.parsing import DATE_FORMAT, INTEGER_FORMAT, NUMBER_FORMAT, ZERO_FORMAT
 from gridtally.operators.report_layout import validate_reports
 from gridtally.queries import inputs
 from gridtally.queries.catalog import named_queries
@@ -65,7 +66,7 @@ def test_the_daily_rows_read_four_columns_and_parse_each_once(spark, data_dir, p
     plan = plan_of(inputs.daily_rows(spark, data_dir))
     read = re.findall(r"(\w+):string", re.search("ReadSchema: (.*)", plan)[1])
     assert read == ["market_date", "hour_ending", "location_name", "locational_marginal_price"]
-    assert plan.count("RLIKE") == 3
+    assert [plan.count(pattern) for pattern in (DATE_FORMAT, INTEGER_FORMAT, NUMBER_FORMAT, ZERO_FORMAT)] == [1] * 4
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan_of):
@@ -84,6 +85,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_bucketed_step_is_grouped_without_a_shuffle_and_can_be_discarded(spark, plan_of):
+    stored = scratch.materialize(spark.range(9), bucket_by="id")
+    assert "Exchange" not in plan_of(stored.groupBy("id").count()) and stored.count() == 9
+    files = stored.inputFiles()
+    scratch.discard(stored)
+    assert not any(folders.exists(spark, file) for file in files)
+
+
 def test_short_lived_scratch_goes_with_its_block_and_other_scratch_stays(spark):
     before = scratch.work_folder(spark, "test")
     with scratch.short_lived():
