@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.report_layout import validate_reports
@@ -36,21 +36,32 @@ def new_load_id() -> str:
     return f"{seconds}.{nanoseconds // 100:07d}"
 
 
+def load_time(load_id: Column) -> Column:
+    """The second in which a load was made; null unless its id is ten digits, a point and more digits."""
+    return F.timestamp_seconds(F.regexp_extract(load_id, r"\A(\d{10})\.\d+\z", 1).try_cast("bigint"))
+
+
 def raw_rows(values: DataFrame, load_id: str) -> DataFrame:
-    """Data records with their lineage, in the columns of the raw table."""
+    """Data records with their lineage, in the columns of the raw table.
+
+    A ``row_id`` is the load, the position of the file's input path and a serial number, so within a load the
+    ids sort in the order of the paths.
+    """
+    position = F.col("input_position") if "input_position" in values.columns else F.lit(1)
+    parts = F.lit(load_id), F.lpad(position.cast("string"), 6, "0"), F.hex(F.monotonically_increasing_id())
     return values.select(
         "file_path",
         *REPORT_VALUES,
         base_name(F.col("file_path")).alias("source_file"),
         F.col("record_number").cast("string").alias("source_row_number"),
         F.lit(load_id).alias("load_id"),
-        F.concat(F.lit(f"{load_id}-"), F.hex(F.monotonically_increasing_id())).alias("row_id"),
+        F.concat_ws("-", *parts).alias("row_id"),
     )
 
 
 def raw_database_table(database: Database, name: str) -> DatabaseTable:
-    """The raw table in a database. It is read back in parallel by ranges of record numbers."""
-    return DatabaseTable(database, name, "source_row_number", "BIGINT", "source_row_number varchar(20)")
+    """The raw table in a database. It is read back in parallel by ranges of a hash of the row ids."""
+    return DatabaseTable(database, name, spread_by="row_id")
 
 
 def land_reports(records: DataFrame, table: Table, disposition: str = "replace", strict: bool = False) -> Load:

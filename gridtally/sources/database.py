@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.scratch import materialize, work_folder
 from gridtally.session import is_local
@@ -23,6 +24,8 @@ from gridtally.sources.tables import empty_table
 URL_SETTING = "spark.gridtally.jdbc.url"
 TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 STAGING_ATTEMPTS = 3
+# An embedded database shares its cores with the tasks that feed it.
+EMBEDDED_CONNECTIONS = 4
 
 
 @dataclass(frozen=True)
@@ -48,11 +51,9 @@ class Database:
         """The first row of a query."""
         return tuple(self.reader().option("query", query).load().first())
 
-    def write(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
+    def write(self, rows: DataFrame, table: str) -> None:
         """Drop ``table`` if it exists, create it and insert ``rows``."""
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
 
     def has_table(self, table: str) -> bool:
@@ -105,7 +106,7 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     home = folders.qualified(spark, work_folder(spark, "database")).removeprefix("file:")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
     try:
-        yield Database(spark, f"jdbc:derby:{home}/prices;create=true", connections=1)
+        yield Database(spark, f"jdbc:derby:{home}/prices;create=true", connections=EMBEDDED_CONNECTIONS)
     finally:
         # Derby reports a successful shutdown as an error.
         with suppress(Py4JJavaError):
@@ -116,15 +117,14 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
 class DatabaseTable:
     """One table of a database.
 
-    Reads are divided among the connections by ranges of ``split_column``, which is cast to
-    ``split_type`` first if it is stored as text. ``column_types`` overrides the database's types.
+    Reads are divided among the connections by ranges of ``split_column``, which has an index. With ``spread_by``,
+    that column is an evenly spread hash of another one; it is added on writing and hidden on reading.
     """
 
     database: Database
     name: str
-    split_column: str
-    split_type: str | None = None
-    column_types: str | None = None
+    split_column: str = "split_key"
+    spread_by: str | None = None
 
     def __post_init__(self) -> None:
         if not TABLE_NAME.fullmatch(self.name):
@@ -134,36 +134,46 @@ class DatabaseTable:
         """All rows, read in parallel."""
         database = self.database
         split = database.dialect.quoteIdentifier(self.split_column)
-        if self.split_type:
-            split = f"CAST({split} AS {self.split_type})"
         low, high = database.query_row(f"SELECT MIN({split}) AS low, MAX({split}) AS high FROM {self.name}")
-        reader = database.reader().option("dbtable", f"(SELECT t.*, {split} AS split_key FROM {self.name} t) s")
+        reader = database.reader().options(dbtable=self.name, fetchsize=10_000)
         if low != high:
             reader = reader.options(
-                partitionColumn="split_key", lowerBound=low, upperBound=high, numPartitions=database.connections
+                partitionColumn=self.split_column, lowerBound=low, upperBound=high, numPartitions=database.connections
             )
-        return reader.option("fetchsize", 10_000).load().drop("split_key")
+        return reader.load().drop(self.split_column) if self.spread_by else reader.load()
 
     def recreate(self, schema: str) -> None:
         """Drop the table and create it empty, with the NOT NULL constraints of ``schema``."""
-        self.database.write(empty_table(self.database.spark, schema), self.name, self.column_types)
+        self._create(self._spread(empty_table(self.database.spark, schema)))
 
     def replace(self, rows: DataFrame) -> int:
         """Swap the table for one that holds ``rows``."""
-        with self._staged(rows) as (staging, count):
+        with self._staged(self._spread(rows)) as (staging, count):
             drop = [f"DROP TABLE {self.name}"] if self.database.has_table(self.name) else []
-            self.database.transact(*drop, self.database.rename_statement(staging, self.name))
+            self.database.transact(self._index(staging), *drop, self.database.rename_statement(staging, self.name))
         return count
 
     def append(self, rows: DataFrame, *also: str) -> int:
         """Add ``rows``, and run the statements in ``also`` in the same transaction."""
+        rows = self._spread(rows)
         if not self.database.has_table(self.name):
-            self.database.write(rows.limit(0), self.name, self.column_types)
+            self._create(rows.limit(0))
         columns = ", ".join(map(self.database.dialect.quoteIdentifier, rows.columns))
         with self._staged(rows) as (staging, count):
             self.database.transact(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}", *also)
         return count
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.split_column, F.hash(self.spread_by)) if self.spread_by else rows
+
+    def _create(self, no_rows: DataFrame) -> None:
+        self.database.write(no_rows, self.name)
+        self.database.transact(self._index(self.name))
+
+    def _index(self, table: str) -> str:
+        split = self.database.dialect.quoteIdentifier(self.split_column)
+        return f"CREATE INDEX split_{uuid.uuid4().hex[:20]} ON {table} ({split})"
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
         """A new table that holds each of ``rows`` exactly once, and their number.
@@ -176,7 +186,7 @@ class DatabaseTable:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         try:
             for _ in range(STAGING_ATTEMPTS):
-                self.database.write(rows, staging, self.column_types)
+                self.database.write(rows, staging)
                 (stored,) = self.database.query_row(f"SELECT COUNT(*) AS stored FROM {staging}")
                 if stored == expected:
                     break

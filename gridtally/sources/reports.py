@@ -3,17 +3,18 @@
 Every reader returns a *records* table: the columns that identify a file (at least ``file_path``),
 ``record_number`` from 1 and ``record_text``. Blank lines are records. So that empty files are not
 overlooked, a file may also appear in a row without a record number.
+
+A file of any size is decoded alike. Lines end in LF or CRLF, a CR alone is text, a leading byte-order mark is
+skipped, and nothing is unpacked, whatever the file is called.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ REPORT_PREFIX = "WW_DALMP_ISO_"
 
 # Files up to this size are numbered inside one task. Larger ones are split across tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
+# Spark's line reader would unpack files with these endings rather than split them, so they are always read whole.
+PACKED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+BYTE_ORDER_MARK = "\ufeff"
+NAMES_PER_TASK = 5000
 
 
 def report_name(day: dt.date) -> str:
@@ -70,8 +75,10 @@ def _lines(files: DataFrame) -> DataFrame:
     identity = [column for column in files.columns if column != "content"]
     lines = F.col("lines")
     final_line_end = (F.element_at(lines, -1) == "").cast("int")
+    content = F.col("content")
+    content = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return (
-        files.select(*identity, F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
+        files.select(*identity, F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
         .select(*identity, F.posexplode_outer(F.slice(lines, 1, F.array_size(lines) - final_line_end)))
         .select(
             *identity,
@@ -92,7 +99,8 @@ def read_reports(
     """The records of the report files at or below ``paths``. A path listed twice is read twice.
 
     With ``dates``, only files named after one of these report dates are opened. ``naming`` turns a
-    file's full location into its ``file_path``.
+    file's full location into its ``file_path``. With several paths, ``input_position`` tells, from 1, which
+    of them a file was reached by.
     """
     if not paths:
         raise ValueError("at least one input path is needed")
@@ -100,10 +108,11 @@ def read_reports(
     if dates is not None:
         options["pathGlobFilter"] = "{" + ",".join(report_name(day) for day in dates) + "}"
 
-    mentions = Counter(paths)
-    passes = [[path for path in mentions if mentions[path] > done] for done in range(max(mentions.values()))]
-    file_path = naming(_location(F.col("uri"))).alias("file_path")
-    return reduce(DataFrame.unionByName, [_scan(spark, some, options, file_path, whole_file_bytes) for some in passes])
+    scans = [_scan(spark, [path], options, naming, whole_file_bytes) for path in paths]
+    if len(scans) == 1:
+        return scans[0]
+    placed = [scan.select(F.lit(position).alias("input_position"), "*") for position, scan in enumerate(scans, 1)]
+    return reduce(DataFrame.unionByName, placed)
 
 
 @dataclass(frozen=True)
@@ -123,7 +132,7 @@ class ReportFolder:
 
     def read_files(self, locations: Iterable[str]) -> DataFrame:
         """The records of the files at these full locations."""
-        return read_reports(self.spark, [*map(folders.literal_glob, locations)], naming=self._file_path)
+        return _scan(self.spark, [*map(folders.literal_glob, locations)], {}, self._file_path, WHOLE_FILE_BYTES)
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
         """A stream with the full location, ``path``, of every file that is or comes into the folder."""
@@ -154,38 +163,54 @@ def _files(spark: SparkSession, paths: list[str], options: dict[str, str], form:
 
 
 def _listing(files: DataFrame) -> DataFrame:
-    """The ``uri`` of every file behind a scan. The scan itself skips files of zero bytes."""
-    return files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    """The ``uri`` of every file behind a scan. The scan itself skips files of zero bytes.
+
+    The names go from the scan's own file index straight to tasks. They pass neither through Python nor through
+    the plan, and a query that needs only records never reads them.
+    """
+    spark = files.sparkSession
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    dealt = spark._jsc.sc().parallelize(names, 1 + names.size() // NAMES_PER_TASK, text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(dealt, text).toDF(), spark).toDF("uri")
 
 
 def _scan(
-    spark: SparkSession, paths: list[str], options: dict[str, str], file_path: Column, whole_file_bytes: int
+    spark: SparkSession,
+    paths: list[str],
+    options: dict[str, str],
+    naming: Callable[[Column], Column],
+    whole_file_bytes: int,
 ) -> DataFrame:
-    uri = F.col("_metadata.file_path").alias("uri")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    uri, file_path = F.col("_metadata.file_path").alias("uri"), naming(_location(F.col("uri"))).alias("file_path")
+    is_large = (F.col("_metadata.file_size") > whole_file_bytes) & ~F.col("_metadata.file_name").rlike(PACKED_NAME)
     files = _files(spark, paths, options)
 
     small = files.where(~is_large).select(uri, F.col("content").cast("string"))
     records = _lines(small.select(file_path, "content"))
     if not files.where(is_large).isEmpty():
         lines = _files(spark, paths, {**options, "lineSep": "\n"}, "text").where(is_large)
-        numbered = _number_across_splits(lines.select(uri, "_metadata.file_block_start", "value"))
-        records = records.unionByName(numbered.select(file_path, *RECORD_COLUMNS))
+        placed = lines.select(uri, "_metadata.file_size", "_metadata.file_block_start", "value")
+        records = records.unionByName(_number_across_splits(placed).select(file_path, *RECORD_COLUMNS))
     return records.unionByName(_listing(files).select(file_path), allowMissingColumns=True)
 
 
 def _number_across_splits(lines: DataFrame) -> DataFrame:
     """Number the lines of files that several tasks read: place in the split plus all earlier splits."""
-    split = ["uri", "file_block_start"]
+    split, value = ["uri", "file_size", "file_block_start"], F.col("value")
     lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
-    in_file = Window.partitionBy("uri").orderBy("file_block_start")
-    shifts = (
+    whole_file = Window.partitionBy("uri")
+    shift = F.sum("lines").over(whole_file.orderBy("file_block_start")) - F.col("last_id")
+    # The line reader hides whether the last line had a line feed. The bytes that are not accounted for tell.
+    is_ended = (F.col("file_size") - F.sum("bytes").over(whole_file)).isin(0, len(BYTE_ORDER_MARK.encode()))
+    unended = F.when(is_ended, 0).otherwise(F.sum("lines").over(whole_file))
+    size = F.sum(F.octet_length(value) + 1).alias("bytes")
+    shifts = materialize(
         lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select(*split, (F.sum("lines").over(in_file) - F.col("last_id")).alias("shift"))
-    )
-    return lines.join(materialize(shifts), split).select(
-        "uri",
-        (F.col("line_id") + F.col("shift")).alias("record_number"),
-        F.regexp_replace("value", r"\r\z", "").alias("record_text"),
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"), size)
+        .select(*split, shift.alias("shift"), unended.alias("unended"))
     )
+    number = F.col("line_id") + F.col("shift")
+    without_return = value.cast("binary").substr(F.lit(1), F.octet_length(value) - 1).cast("string")
+    text = F.when(value.endswith("\r") & (number != F.col("unended")), without_return).otherwise(value)
+    return lines.join(shifts, split).select("uri", number.alias("record_number"), text.alias("record_text"))

@@ -2,13 +2,16 @@
 
 import csv
 import datetime as dt
+import gzip
 import io
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridtally.operators.report_layout import bad_width_records, data_records, layout_verdicts, validate_reports
+from gridtally.plans.landing import raw_rows
 from gridtally.schemas import REPORT_VALUES
 from gridtally.sources.archive import unpack_archive
 from gridtally.sources.reports import ReportFolder, base_name, read_reports, split_records
@@ -102,6 +105,32 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path):
         assert rows(records) == [*[("large", *line) for line in enumerate(lines, start=1)], ("small", 1, "x")]
 
 
+def test_files_are_decoded_alike_on_both_sides_of_the_size_limit(spark, tmp_path):
+    lines = {
+        "bare return": ("a\r\nb\rc\r", ["a", "b\rc\r"]),
+        "crlf": ("a\r\r\nb\r\n", ["a\r", "b"]),
+        "mark": ("\ufeffé\r\n\ufeffb\r\n", ["é", "\ufeffb"]),
+        "mark and return": ("\ufeffa\r", ["a\r"]),
+        "mark only": ("\ufeff", []),
+        "plain.gz": ("a\n", ["a"]),
+    }
+    folder = write_files(tmp_path, {name: content for name, (content, _) in lines.items()})
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(SAMPLE_REPORT.encode()))
+    split, whole = (read_reports(spark, [folder], naming=base_name, whole_file_bytes=limit) for limit in (0, 10_000))
+    columns = "file_path", "record_number", F.col("record_text").cast("binary")
+    assert rows(split.dropna(), *columns) == rows(whole.dropna(), *columns)
+    expected = [(name, *line) for name, (_, own) in lines.items() for line in enumerate(own, start=1)]
+    assert rows(split.dropna().where("file_path != 'packed.gz'")) == expected
+    assert validate_reports(split).accepted.isEmpty()
+
+
+def test_landed_rows_keep_the_order_of_their_paths(spark, tmp_path):
+    folder = write_files(tmp_path, {name: report(record(name * size, 1)) for name, size in zip("abc", (9, 1, 5))})
+    records = read_reports(spark, [f"{folder}/{name}" for name in "bcab"])
+    landed = rows(raw_rows(validate_reports(records).accepted, "1.0"), "row_id", "source_file")
+    assert "".join(name for _, name in landed) == "bcab"
+
+
 def test_a_path_listed_twice_is_read_twice(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": report(record("A", 1)), "b.csv": report(record("B", 1))})
     records = read_reports(spark, [f"{folder}/a.csv", f"{folder}/b.csv", f"{folder}/a.csv"])
