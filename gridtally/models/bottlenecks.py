@@ -5,45 +5,39 @@ moves by that price times the location's shift factor for the limit:
 
     congestion[hour, location] = sum over bottlenecks of shadow[hour, b] * shift[location, b]
 
-Neither factor is published, so both are estimated by alternating least squares. Tasks fit the shift
-factors of their own locations and return sums from which the shadow prices are updated. Only the shadow
-prices, one number per calendar hour and bottleneck, are ever held in one place.
+Neither factor is published, so both are estimated by alternating least squares. The shadow prices are a table
+with one row per hour. Locations are dealt into bands; a task fits the shift factors of one band against that
+table and returns sums from which the table is updated. Only matrices of bottlenecks by bottlenecks are collected.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.market_time import HOUR
 from gridtally.operators.marts import hourly_prices, location_series
-from gridtally.scratch import materialize
-from gridtally.sources.tables import small_table
+from gridtally.scratch import discard, materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A location needs this many hours before anything is inferred from it.
-MIN_HOURS = 48
+# A band has at most this many locations, and this many cells of locations by hours.
+LOCATIONS_PER_BAND = 256
+CELLS_PER_BAND = 4_000_000
 
-# A task holds the series of this many locations in memory at once.
-LOCATIONS_PER_MATRIX = 128
-
-# The shadow prices go to every task; this keeps them below 64 MB.
-MAX_SHADOW_PRICES = 8_000_000
-
-# Shadow prices and shift factors below this share of their bottleneck's largest one are noise.
-NOISE_SHARE = 0.05
-
-# A direction this much weaker than the strongest one is not a bottleneck.
-WEAKEST_PATTERN = 0.04
+# The search starts with this many directions, and triples them for as long as nearly all turn out strong.
+FIRST_DIRECTIONS = 32
 
 # The ridge of each search pass. It starts high, so that the holes in a series are filled from the strong
 # patterns before a weak one can form around them.
@@ -53,139 +47,242 @@ REFINING_PASSES = 3
 # From then on the ridge only settles bottlenecks that never bound in a location's hours.
 FINAL_RIDGE = 1e-3
 
+FACTORS = "factors array<double>"
+
 
 @dataclass(frozen=True)
 class Bottlenecks:
-    """Bottlenecks are numbered from 1, the one that moves prices most first.
+    """Bottlenecks are numbered from 1, the one that moves prices most in ordinary hours first.
 
-    ``binding_hours`` has the ``shadow_price`` of each hour in which one binds, in money at its most
-    exposed location. ``responses`` has the ``shift_factor``, from -1 to 1, of each location that feels
-    it, and the ``explained_share`` of that location's congestion by all bottlenecks together.
+    ``binding_hours`` has the ``shadow_price`` of each hour in which one binds, in money at its most exposed
+    location. ``responses`` has the ``shift_factor``, from -1 to 1, of each location that feels it. ``locations``
+    has every location, with its ``hours_used`` and the ``explained_share`` of its congestion.
     """
 
     binding_hours: DataFrame
     responses: DataFrame
+    locations: DataFrame
 
 
-def infer_bottlenecks(staged: DataFrame, most: int = 96) -> Bottlenecks:
-    """Find up to ``most`` bottlenecks.
+class Band(NamedTuple):
+    """Some locations: their weighted ``congestion`` by hour (NaN where missing), fitted to the ``shadow`` prices."""
 
-    The search passes find the space that the congestion series span. It is then rotated so that each
-    direction is active in few hours, and refined with the shadow prices kept positive.
+    names: pa.Array
+    hours: np.ndarray
+    shadow: np.ndarray
+    congestion: np.ndarray
+    shifts: np.ndarray
+
+
+def infer_bottlenecks(staged: DataFrame, weakest: float = 0.04, significance: float = 3.0) -> Bottlenecks:
+    """Find all bottlenecks that are at least ``weakest`` times as strong as the strongest, however many there are.
+
+    The search passes find the space that the congestion series span. It is then rotated so that each direction
+    is active in few hours and at few locations, and refined with the shadow prices kept positive. An hour or a
+    response is reported if it moves some price by more than ``significance`` times the noise that the fit leaves.
     """
-    spark = staged.sparkSession
-    congested = (F.size("hours") >= MIN_HOURS) & F.exists("values", lambda value: value != 0)
-    series = materialize(location_series(hourly_prices(staged, "congestion_component")).where(congested))
-    calendar = np.sort(series.select(F.explode("hours")).distinct().toArrow()[0].to_numpy())
-    if len(calendar) * most > MAX_SHADOW_PRICES:
-        raise ValueError(f"{len(calendar)} hours are too many for {most} bottlenecks; analyse a shorter period")
-
-    shadow = _shadow_prices(series, calendar, most) if len(calendar) else np.empty((0, 0))
-    shifts = materialize(_shift_factors(series, calendar, shadow))
-    scales = shifts.groupBy("bottleneck_no").agg(F.max(F.abs("shift")).alias("scale"))
-    binding = zip(*np.nonzero(shadow > NOISE_SHARE * shadow.max(axis=0, initial=0)))
-    hours = [(int(column) + 1, int(calendar[row]), shadow[row, column]) for row, column in binding]
-
-    # Only the product of the two factors is determined, so the largest shift factor is scaled to 1.
-    scale = F.col("scale")
-    start = F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start")
-    binding_hours = small_table(spark, hours, "bottleneck_no int, hour bigint, shadow double")
-    responses = shifts.join(scales, "bottleneck_no").where(F.abs("shift") > NOISE_SHARE * scale)
+    grid = _Grid.of(materialize(location_series(hourly_prices(staged, "congestion_component"))))
+    shadow = materialize(_shadow_prices(grid, weakest))
+
+    def describe(band: Band) -> pa.Table:
+        rest = band.congestion - band.shifts @ band.shadow.T
+        return pa.table(
+            {
+                "location_name": band.names,
+                "shifts": _lists(band.shifts),
+                "hours_used": np.isfinite(rest).sum(axis=1),
+                "unexplained": np.nansum(rest**2, axis=1),
+                "energy": np.nansum(band.congestion**2, axis=1),
+            }
+        )
+
+    schema = "location_name string, shifts array<double>, hours_used bigint, unexplained double, energy double"
+    fits = materialize(grid.each_band(shadow, FINAL_RIDGE, describe, schema))
+    fits = fits.withColumn("explained_share", 1 - F.try_divide("unexplained", "energy"))
+    (noise,) = fits.where("energy > 0").agg(F.sqrt(F.sum("unexplained") / F.sum("hours_used"))).first()
+
+    # Only the product of the two factors is determined, so each bottleneck's largest shift factor is scaled to 1.
+    index, value = F.col("index"), F.col("value")
+    shifts = fits.select("location_name", "explained_share", F.posexplode("shifts").alias("index", "value"))
+    prices = shadow.select("hour", "weight", F.posexplode("factors").alias("index", "value"))
+    largest_shift, largest_price = (
+        F.lit([most for _, most in sorted(cells.groupBy(index).agg(F.max(F.abs(value))).collect())] or [0.0])[index]
+        for cells in (shifts, prices)
+    )
+    number, threshold = (index + 1).alias("bottleneck_no"), significance * (noise or 0.0)
     return Bottlenecks(
-        binding_hours.join(scales, "bottleneck_no").select(
-            "bottleneck_no", start, (F.col("shadow") * scale).alias("shadow_price")
+        prices.where(value * largest_shift > threshold).select(
+            number,
+            F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"),
+            (value * largest_shift / F.col("weight")).alias("shadow_price"),
         ),
-        responses.select(
-            "bottleneck_no", "location_name", (F.col("shift") / scale).alias("shift_factor"), "explained_share"
+        shifts.where(F.abs(value) * largest_price > threshold).select(
+            number, "location_name", (value / largest_shift).alias("shift_factor"), "explained_share"
         ),
+        fits.select("location_name", "hours_used", "explained_share"),
     )
 
 
-def _shadow_prices(series: DataFrame, calendar: np.ndarray, most: int) -> np.ndarray:
-    """One column of unit length per bottleneck, with a row for each hour of ``calendar``."""
-    shadow = np.random.default_rng(0).normal(scale=len(calendar) ** -0.5, size=(len(calendar), most))
-    for ridge in SEARCH_RIDGES:
-        shadow = _leading_directions(*_sum_over_locations(series, calendar, shadow, ridge))
-    shadow = _sparsest_rotation(shadow / np.linalg.norm(shadow, axis=0))
+@dataclass(frozen=True)
+class _Grid:
+    """The locations' ``series`` in ``bands``, and the ``calendar`` of their hours."""
+
+    series: DataFrame
+    bands: int
+    calendar: DataFrame
+    hours: int
+
+    @classmethod
+    def of(cls, series: DataFrame) -> _Grid:
+        """Each hour gets a ``weight`` that keeps the most congested ones from drowning all others."""
+        cells = series.select(F.inline(F.arrays_zip("hours", "values"))).toDF("hour", "value")
+        sizes = materialize(cells.groupBy("hour").agg(F.sqrt(F.avg(F.col("value") ** 2)).alias("size")))
+        hours, usual = sizes.agg(F.count("*"), F.percentile(F.nullif("size", F.lit(0.0)), 0.9)).first()
+        weight = F.least(F.lit(1.0), F.try_divide(F.lit(2 * (usual or 0.0)), "size")).alias("weight")
+        bands = max(1, math.ceil(series.count() * max(1 / LOCATIONS_PER_BAND, hours / CELLS_PER_BAND)))
+        banded = materialize(series.withColumn("band", F.pmod(F.hash("location_name"), F.lit(bands))), "band")
+        discard(series)
+        return cls(banded, bands, sizes.select("hour", weight), hours)
+
+    def each_band(self, shadow: DataFrame, ridge: float, use: Callable[[Band], pa.Table], schema: str) -> DataFrame:
+        """``use`` every band, with each location as a ridge regression on the shadow prices of its own hours."""
+
+        def fit(series: pa.Table, prices: pa.Table) -> pa.Table:
+            prices = prices.sort_by("hour")
+            hours, factors = prices["hour"].to_numpy(), _matrix(prices["factors"])
+            congestion = np.full((len(series), len(hours)), np.nan)
+            for row, own_hours, values in zip(congestion, series["hours"], series["values"]):
+                row[np.searchsorted(hours, own_hours.values)] = values.values
+            congestion *= prices["weight"].to_numpy()
+            shifts = np.nan_to_num(congestion) @ factors
+            all_hours = factors.T @ factors + ridge * np.eye(factors.shape[1])
+            for shift, row in zip(shifts, congestion):
+                missed = factors[np.isnan(row)]
+                shift[:] = np.linalg.solve(all_hours - missed.T @ missed, shift)
+            return use(Band(series["location_name"], hours, factors, congestion, shifts))
+
+        dealt = shadow.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(self.bands - 1))))
+        return self.series.groupBy("band").cogroup(dealt.groupBy("band")).applyInArrow(fit, schema)
+
+    def sums(self, shadow: DataFrame, ridge: float) -> tuple[DataFrame, np.ndarray]:
+        """Over all locations: congestion x shift as the ``factors`` of each hour, and the matrix shift x shift."""
+
+        def add_up(band: Band) -> pa.Table:
+            filled = np.where(np.isnan(band.congestion), band.shifts @ band.shadow.T, band.congestion)
+            sums = np.hstack([filled, band.shifts]).T @ band.shifts
+            rows = np.append(band.hours, np.arange(sums.shape[1]))
+            return pa.table({"is_hour": np.arange(len(rows)) < len(band.hours), "hour": rows, "parts": _lists(sums)})
+
+        totals = materialize(
+            self.each_band(shadow, ridge, add_up, "is_hour boolean, hour bigint, parts array<double>")
+            .select("is_hour", "hour", F.posexplode("parts"))
+            .groupBy("is_hour", "hour", "pos")
+            .agg(F.sum("col").alias("total"))
+            .groupBy("is_hour", "hour")
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("factors"))
+        )
+        gram = _matrix(totals.where("NOT is_hour").toArrow().sort_by("hour")["factors"])
+        return self.calendar.join(totals.where("is_hour").drop("is_hour"), "hour"), gram
+
+
+def _shadow_prices(grid: _Grid, weakest: float) -> DataFrame:
+    """The calendar with ``factors``, one per bottleneck. Over all hours, each has length one."""
+    tried = FIRST_DIRECTIONS
+    while True:
+        noise = F.transform(F.sequence(F.lit(1), F.lit(tried)), lambda seed: F.xxhash64("hour", seed) / 2.0**63)
+        start = grid.calendar.withColumn("factors", F.transform(noise, lambda x: x * (3 / max(grid.hours, 1)) ** 0.5))
+        shadow, strengths = _leading_directions(*grid.sums(start, SEARCH_RIDGES[0]), weakest)
+        if len(strengths) <= 0.85 * tried:
+            break
+        tried *= 3
+    if not len(strengths):
+        return shadow
+    for ridge in SEARCH_RIDGES[1:]:
+        shadow, strengths = _leading_directions(*grid.sums(shadow, ridge), weakest)
+    shadow = _sparsest_rotation(grid, _mapped(shadow, lambda rows: rows / strengths))
     for _ in range(REFINING_PASSES):
-        shadow = _positive_fit(shadow, *_sum_over_locations(series, calendar, shadow, FINAL_RIDGE))
+        shadow = _positive_fit(shadow, *grid.sums(shadow, FINAL_RIDGE))
     return shadow
 
 
-def _fit_locations(
-    batches: Iterator[pd.DataFrame], calendar: np.ndarray, shadow: np.ndarray, ridge: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Names, congestion by hour (NaN where missing) and shift factors of a few locations at a time.
+def _leading_directions(products: DataFrame, gram: np.ndarray, weakest: float) -> tuple[DataFrame, np.ndarray]:
+    """The principal directions of the series in time, each as long as its strength relative to the first."""
+    if not gram.any():
+        return _mapped(products, lambda rows: rows[:, :0]), np.zeros(0)
+    variances, axes = np.linalg.eigh(gram)
+    used = variances > 1e-12 * variances[-1]
+    whitening = axes[:, used] / np.sqrt(variances[used])
+    energies, turns = np.linalg.eigh(_summed(products, lambda rows: (rows @ whitening).T @ (rows @ whitening)))
+    strong = np.flatnonzero(energies > weakest**2 * energies[-1])[::-1]
+    turn = whitening @ turns[:, strong] / np.sqrt(energies[-1])
+    return _mapped(products, lambda rows: rows @ turn), np.sqrt(energies[strong] / energies[-1])
+
+
+def _sparsest_rotation(grid: _Grid, basis: DataFrame, steps: int = 60) -> DataFrame:
+    """Rotate both factors to the greatest sum of fourth powers (quartimax), and keep each column's main sign."""
+    basis = materialize(basis)
+    shifts = materialize(
+        grid.each_band(basis, SEARCH_RIDGES[1], lambda band: pa.table({"factors": _lists(band.shifts)}), FACTORS)
+    )
+    lengths = np.sqrt(_summed(shifts, lambda rows: (rows**2).sum(axis=0, keepdims=True))[0])
+    unit_shifts = F.zip_with("factors", F.lit(lengths.tolist()), lambda shift, length: shift / length)
+    both = materialize(basis.select("factors").union(shifts.select(unit_shifts)).hint("rebalance"))
+    turn, reached = np.eye(len(lengths)), 0.0
+    for _ in range(steps):
+        left, gains, right = np.linalg.svd(_summed(both, lambda rows, by=turn: rows.T @ _cubed(rows @ by)))
+        turn, reached, before = left @ right, gains.sum(), reached
+        if reached < 1.001 * before:
+            break
+    signed = turn * np.sign(_summed(basis, lambda rows: _cubed(rows @ turn).sum(axis=0, keepdims=True)))
+    return _mapped(basis, lambda rows: np.maximum(rows @ signed, 0))
 
-    Each location is a ridge regression on the shadow prices, over the hours that it has.
-    """
-    all_hours = shadow.T @ shadow + ridge * np.eye(shadow.shape[1])
-    for batch in batches:
-        for first in range(0, len(batch), LOCATIONS_PER_MATRIX):
-            some = batch.iloc[first : first + LOCATIONS_PER_MATRIX]
-            congestion = np.full((len(some), len(calendar)), np.nan)
-            for row, hours, values in zip(congestion, some["hours"], some["values"]):
-                row[np.searchsorted(calendar, hours)] = values
-            shifts = np.nan_to_num(congestion) @ shadow
-            for shift, row in zip(shifts, congestion):
-                missed = shadow[np.isnan(row)]
-                shift[:] = np.linalg.solve(all_hours - missed.T @ missed, shift)
-            yield some["location_name"].to_numpy(), congestion, shifts
 
+def _cubed(values: np.ndarray) -> np.ndarray:
+    return values * values * values
 
-def _sum_over_locations(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray, ridge: float) -> list[np.ndarray]:
-    """The sums of congestion x shift (hours by bottlenecks) and of shift x shift over all locations."""
-    shape = (shadow.shape[0] + shadow.shape[1], shadow.shape[1])
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(shape)
-        for _, congestion, shifts in _fit_locations(batches, calendar, shadow, ridge):
-            filled = np.where(np.isnan(congestion), shifts @ shadow.T, congestion)
-            sums += np.hstack([filled, shifts]).T @ shifts
-        yield pd.DataFrame({"cell": np.arange(sums.size), "part": sums.ravel()})
+def _positive_fit(shadow: DataFrame, products: DataFrame, gram: np.ndarray, steps: int = 10) -> DataFrame:
+    """Non-negative least squares by coordinate descent; returns unit columns, the most influential first."""
 
-    cells = series.mapInPandas(add_up, "cell bigint, part double").groupBy("cell").agg(F.sum("part").alias("total"))
-    return np.split(cells.toArrow().sort_by("cell")["total"].to_numpy().reshape(shape), [len(calendar)])
+    def descend(rows: np.ndarray) -> np.ndarray:
+        prices, wanted = np.split(rows.copy(), 2, axis=1)
+        for column in np.tile(np.flatnonzero(gram.diagonal()), steps):
+            step = (wanted[:, column] - prices @ gram[:, column]) / gram[column, column]
+            prices[:, column] = np.maximum(prices[:, column] + step, 0)
+        return prices
+
+    both = shadow.join(products.select("hour", F.col("factors").alias("wanted")), "hour")
+    fitted = materialize(_mapped(both.withColumn("factors", F.concat("factors", "wanted")), descend))
+    (squares,) = _summed(fitted, lambda rows: (rows**2).sum(axis=0, keepdims=True))
+    influence = squares * gram.diagonal()
+    order = np.argsort(-influence)[: np.count_nonzero(influence)]
+    return _mapped(fitted, lambda rows: rows[:, order] / np.sqrt(squares[order]))
 
 
-def _shift_factors(series: DataFrame, calendar: np.ndarray, shadow: np.ndarray) -> DataFrame:
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for names, congestion, shifts in _fit_locations(batches, calendar, shadow, FINAL_RIDGE):
-            rest = congestion - shifts @ shadow.T
-            explained = 1 - np.nansum(rest**2, axis=1) / np.nansum(congestion**2, axis=1)
-            yield pd.DataFrame({"location_name": names, "shifts": list(shifts), "explained_share": explained})
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), len(lists[0]) if len(lists) else 0)
 
-    fitted = series.mapInPandas(fit, "location_name string, shifts array<double>, explained_share double")
-    listed = fitted.select("location_name", "explained_share", F.posexplode("shifts").alias("bottleneck_no", "shift"))
-    return listed.withColumn("bottleneck_no", F.col("bottleneck_no") + 1)
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
-def _leading_directions(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """The principal directions of the series in time, each as long as its strength relative to the first."""
-    variances, axes = np.linalg.eigh(gram)
-    used = variances > 1e-12 * variances[-1]
-    directions, strengths, _ = np.linalg.svd(products @ axes[:, used] / np.sqrt(variances[used]), full_matrices=False)
-    strengths /= strengths[0]
-    return (directions * strengths)[:, strengths > WEAKEST_PATTERN]
 
+def _mapped(hours: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The hours with their ``factors`` changed, a matrix of rows at a time."""
 
-def _sparsest_rotation(basis: np.ndarray, steps: int = 60) -> np.ndarray:
-    """Rotate a basis to the greatest sum of fourth powers (quartimax), and keep each column's main sign."""
-    rotated = basis
-    for _ in range(steps):
-        left, _, right = np.linalg.svd(basis.T @ (rotated * rotated * rotated))
-        rotated = basis @ (left @ right)
-    return np.maximum(rotated * np.sign((rotated**3).sum(axis=0)), 0)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.set_column(2, "factors", _lists(change(_matrix(batch["factors"])))) for batch in batches)
 
+    return hours.select("hour", "weight", "factors").mapInArrow(apply, f"hour bigint, weight double, {FACTORS}")
 
-def _positive_fit(shadow: np.ndarray, products: np.ndarray, gram: np.ndarray, steps: int = 10) -> np.ndarray:
-    """Non-negative least squares by coordinate descent; returns unit columns, the most influential first."""
-    shadow = shadow.copy()
-    for _ in range(steps):
-        for column in np.flatnonzero(gram.diagonal()):
-            step = (products[:, column] - shadow @ gram[:, column]) / gram[column, column]
-            shadow[:, column] = np.maximum(shadow[:, column] + step, 0)
-    lengths = np.linalg.norm(shadow, axis=0)
-    influence = lengths**2 * gram.diagonal()
-    order = np.argsort(-influence)[: np.count_nonzero(influence)]
-    return shadow[:, order] / lengths[order]
+
+def _summed(hours: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of a small matrix over all batches of hours. Each task adds up its own."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if np.ndim(total := sum(term(_matrix(batch["factors"])) for batch in batches)):
+            yield pa.record_batch({"row": np.arange(len(total)), "cells": _lists(total)})
+
+    parts = hours.select("factors").mapInArrow(add_up, "row bigint, cells array<double>").toArrow()
+    cells = _matrix(parts["cells"])
+    return cells.reshape(-1, pc.max(parts["row"]).as_py() + 1, cells.shape[1]).sum(axis=0)

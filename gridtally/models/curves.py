@@ -9,7 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import money
@@ -42,18 +42,41 @@ def cluster_shapes(prices: DataFrame, clusters: int = 4, starts: int = 3) -> Sha
             "location_name",
             "market_date",
             (F.col("curve")[0] + F.col("mean_rise")).alias("day_mean"),
-            array_to_vector(F.transform("rises", lambda rise: rise - F.col("mean_rise"))).alias("features"),
+            F.transform("rises", lambda rise: rise - F.col("mean_rise")).alias("shape"),
         )
-    )
+    ).withColumn("features", array_to_vector("shape"))
     if days.isEmpty():
-        members = days.drop("features").withColumn("cluster_id", F.lit(0))
+        members = days.drop("features", "shape").withColumn("cluster_id", F.lit(0))
         return ShapeClusters(members, empty_table(days.sparkSession, SHAPE_SCHEMA))
 
     learner = KMeans(k=clusters, maxIter=40, tol=0.05, predictionCol="cluster_id")
     fits = [learner.setSeed(seed).fit(days) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    shapes = [(number, centre.tolist()) for number, centre in enumerate(best.clusterCenters())]
-    return ShapeClusters(best.transform(days).drop("features"), small_table(days.sparkSession, shapes, SHAPE_SCHEMA))
+    centres = _fill_clusters(days, [centre.tolist() for centre in best.clusterCenters()], clusters)
+    members = days.withColumn("cluster_id", _nearest(centres)["cluster_id"]).drop("features", "shape")
+    return ShapeClusters(members, small_table(days.sparkSession, enumerate(centres), SHAPE_SCHEMA))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` of a day's shape from the nearest centre, and that centre's ``cluster_id``."""
+
+    def measured(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("shape", centre, lambda own, other: (own - other) * (own - other))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("cluster_id"))
+
+    return F.array_min(F.transform(F.lit(centres), measured))
+
+
+def _fill_clusters(days: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """K-means may miss rare shapes. While clusters are missing, the shape farthest from all centres seeds one."""
+    while True:
+        placed = days.select("shape", _nearest(centres).alias("nearest")).groupBy("nearest.cluster_id")
+        farthest = dict(placed.agg(F.max(F.struct("nearest.distance", "shape"))).collect())
+        centres, (distance, shape) = [centres[number] for number in sorted(farthest)], max(farthest.values())
+        if len(centres) == clusters or distance == 0:
+            return centres
+        centres.append(shape)
 
 
 def curve_factors(prices: DataFrame, factors: int = 3) -> DataFrame:

@@ -51,15 +51,17 @@ class Forecast:
 def _split(examples: DataFrame, usable: Column, priors: Sequence[tuple[list[float], float]]) -> list[DataFrame]:
     """The training and test rows among the usable examples, with their ``inputs`` as a feature vector.
 
-    ``priors`` are a few assumed examples. They vanish among real ones, but keep a model defined when
-    the history is empty or has only one outcome.
+    ``priors`` are a few assumed examples. They are used only if the history cannot fit a model, because it is
+    empty or has only one outcome.
     """
     examples = materialize(examples)
     latest = examples.agg(F.max("market_date")).first()[0]
     in_test = F.col("market_date") > F.date_sub(F.lit(latest).cast("date"), TEST_DAYS)
-    assumed = small_table(examples.sparkSession, priors, "inputs array<double>, label double")
-    training = examples.where(usable & ~in_test).unionByName(assumed, allowMissingColumns=True)
-    test = examples.where(usable & in_test)
+    training, test = examples.where(usable & ~in_test), examples.where(usable & in_test)
+    if not training.agg(F.min("label") < F.max("label")).first()[0]:
+        log.warning("the history has too few outcomes to learn from; assumed examples stand in")
+        assumed = small_table(examples.sparkSession, priors, "inputs array<double>, label double")
+        training = training.unionByName(assumed, allowMissingColumns=True)
     return [rows.withColumn("features", array_to_vector("inputs")) for rows in (training, test)]
 
 

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.models import bottlenecks, curves, forecasts, regressions
 from gridtally.queries import inputs
-from gridtally.scratch import work_folder
+
+
+def _model_folder(spark: SparkSession, name: str) -> str:
+    """A new folder that outlasts the application, below the session's warehouse folder."""
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/models/{name}/{time.time_ns()}"
+    logging.getLogger(__name__).info("the model goes to %s", folder)
+    return folder
 
 
 def loss_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,21 +32,21 @@ def location_premium_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_price_forecast(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save a forecast of the next day's hourly prices, and return it for the last week."""
     forecast = forecasts.forecast_prices(inputs.hourly_prices(spark, data_dir))
-    forecast.save(model_path or work_folder(spark, "price-forecast"))
+    forecast.save(model_path or _model_folder(spark, "price-forecast"))
     return forecast.predictions
 
 
 def next_day_spike_risk(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save a model of the chance of a price spike on the next day, and return it for the last week."""
     forecast = forecasts.forecast_spikes(inputs.daily_rows(spark, data_dir))
-    forecast.save(model_path or work_folder(spark, "spike-forecast"))
+    forecast.save(model_path or _model_folder(spark, "spike-forecast"))
     return forecast.predictions
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Sort location-days into four typical price shapes, and save the shapes."""
     clusters = curves.cluster_shapes(inputs.hourly_prices(spark, data_dir))
-    clusters.shapes.write.parquet(f"{model_path or work_folder(spark, 'clusters')}/shapes")
+    clusters.shapes.write.parquet(f"{model_path or _model_folder(spark, 'shape-clusters')}/shapes")
     return clusters.members
 
 
@@ -47,8 +56,9 @@ def daily_curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the grid's bottlenecks: one row per hour in which one binds and per location that responds."""
+    """Infer the grid's bottlenecks: the hours in which each binds, who responds, and how well each location fits."""
     found = bottlenecks.infer_bottlenecks(inputs.staged_rows(spark, data_dir))
-    hours = found.binding_hours.select(F.lit("binding_hour").alias("row_kind"), "*")
-    responses = found.responses.withColumn("row_kind", F.lit("location_response"))
-    return hours.unionByName(responses, allowMissingColumns=True)
+    rows = found.binding_hours.select(F.lit("binding_hour").alias("row_kind"), "*")
+    for kind, more in (("location_response", found.responses), ("location_fit", found.locations)):
+        rows = rows.unionByName(more.withColumn("row_kind", F.lit(kind)), allowMissingColumns=True)
+    return rows

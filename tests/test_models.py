@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from gridtally.models import bottlenecks, curves, forecasts, regressions
 from gridtally.operators.marts import daily_mart, full_daily_curves, hourly_mart
 from gridtally.queries import inputs, models
+from gridtally.schemas import PRICE
+from gridtally.scratch import materialize
 from tests.builders import column, hourly_prices, landed_row, landed_series, rows, staged, utc
 
 
@@ -81,6 +84,13 @@ def test_clusters_recover_planted_shapes_at_any_level(spark):
     assert curves.cluster_shapes(hourly_prices(spark, {"incomplete": [1]})).members.isEmpty()
 
 
+def test_rare_shapes_get_the_clusters_that_would_stay_empty(spark):
+    bumps = {str(bump): [bump * (hour == 7) for hour in range(24)] for bump in (5000, 50, 0.5)}
+    found = curves.cluster_shapes(hourly_prices(spark, bumps | {f"flat {n}": [3] * 24 for n in range(200)}))
+    assert sorted(count for _, count in rows(found.members.groupBy("cluster_id").count())) == [1, 1, 1, 200]
+    assert column(found.shapes, "cluster_id") == [0, 1, 2, 3]
+
+
 def test_clusters_of_real_days_are_tight(spark, data_dir, tmp_path):
     members = models.daily_shape_clusters(spark, data_dir, str(tmp_path))
     days = full_daily_curves(inputs.hourly_prices(spark, data_dir)).join(
@@ -109,17 +119,27 @@ def test_factors_equal_a_local_decomposition(spark):
     assert curves.curve_factors(hourly_prices(spark, {"A": days[:3].ravel()})).isEmpty()
 
 
-def test_planted_bottlenecks_are_recovered_despite_holes(spark):
+def congested(spark, congestion):
+    """Typed rows from a matrix of locations by hours, in which NaN leaves an hour out."""
+    places, hours = np.nonzero(np.isfinite(congestion))
+    cells = spark.createDataFrame(pa.table({"place": places, "hour": hours, "value": congestion[places, hours]}))
+    return materialize(cells).select(
+        F.col("place").cast("string").alias("location_name"),
+        F.timestamp_seconds(utc("2026-01-01 05:00").timestamp() + 3600 * F.col("hour")).alias("market_timestamp_utc"),
+        F.col("value").cast(PRICE).alias("congestion_component"),
+    )
+
+
+def test_planted_bottlenecks_are_recovered_despite_holes_and_an_extreme_hour(spark):
     draw = np.random.default_rng(3)
     shadow = draw.uniform(10, 60, (480, 3)) * (draw.random((480, 3)) < 0.15)
     shift = draw.uniform(0.3, 1, (30, 3)) * draw.choice([-1, 0, 0, 1], (30, 3))
+    shadow[100], shift[1] = (50_000, 0, 0), (0.5, -0.6, 0.7)
     congestion = (shift @ shadow.T).round(2)
     congestion[draw.random(congestion.shape) < 0.02] = np.nan
-    congestion[0, :240] = np.nan
-    given = [
-        row for place, line in enumerate(congestion) for row in landed_series(str(place), line, "congestion_component")
-    ]
-    found = bottlenecks.infer_bottlenecks(staged(spark, given))
+    congestion[0, :240] = congestion[1] = np.nan
+    congestion[1, :24] = shadow[:24] @ shift[1]
+    found = bottlenecks.infer_bottlenecks(congested(spark, congestion))
 
     hours, responses = np.zeros((480, 3)), np.zeros((30, 3))
     for number, start, price in rows(found.binding_hours.where("bottleneck_no <= 3")):
@@ -127,10 +147,24 @@ def test_planted_bottlenecks_are_recovered_despite_holes(spark):
     for number, name, factor, explained in rows(found.responses.where("bottleneck_no <= 3")):
         responses[int(name), number - 1] = factor
         assert explained > 0.97
-    matches = np.corrcoef(shadow.T, hours.T)[:3, 3:]
+    matches = np.corrcoef(np.delete(shadow, 100, 0).T, np.delete(hours, 100, 0).T)[:3, 3:]
     assert sorted(matches.argmax(axis=1)) == [0, 1, 2] and matches.max(axis=1).min() > 0.98
     np.testing.assert_allclose(responses[:, matches.argmax(axis=1)], shift / np.abs(shift).max(axis=0), atol=0.1)
     assert set(column(found.responses, "bottleneck_no")) == {1, 2, 3}
+    assert (hours[:, matches.argmax(axis=1)][shadow > 0] > 0).all() and hours[100].max() > 40_000
+    used = dict(rows(found.locations, "location_name", "hours_used"))
+    assert len(used) == 30 and used["1"] == 24
+
+
+def test_the_number_of_bottlenecks_has_no_limit(spark):
+    draw = np.random.default_rng(4)
+    shadow = draw.uniform(10, 60, (720, 150)) * (draw.random((720, 150)) < 0.04)
+    shift = np.repeat(np.eye(150), 3, axis=0) * draw.uniform(0.4, 1, (450, 1))
+    found = bottlenecks.infer_bottlenecks(congested(spark, (shift @ shadow.T).round(2)))
+    strongest = found.responses.groupBy("location_name").agg(F.max_by("bottleneck_no", F.abs("shift_factor")))
+    planted = {(int(name) // 3, number) for name, number in rows(strongest)}
+    assert strongest.count() == 450 and len(planted) == len({number for _, number in planted}) == 150
+    assert min(column(found.locations, "explained_share")) > 0.95
 
 
 def test_an_uncongested_grid_has_no_bottlenecks(spark):
