@@ -23,7 +23,9 @@ from gridtally.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SHARED_HOURS = 48
-SERIES_PER_TILE = 256
+# Each side of a tile holds at most this many series, and this many prices once its series share one calendar.
+SERIES_PER_TILE = 1024
+CELLS_PER_TILE = 4_000_000
 
 # Correlations that agree to this many decimals are a tie, which goes to the least zone name.
 COMPARED_DECIMALS = 9
@@ -33,7 +35,10 @@ HEDGE_SCHEMA = "location_name string, zone_name string, shared_hours bigint, cor
 
 
 def best_hedges(
-    staged: DataFrame, min_shared_hours: int = MIN_SHARED_HOURS, series_per_tile: int = SERIES_PER_TILE
+    staged: DataFrame,
+    min_shared_hours: int = MIN_SHARED_HOURS,
+    series_per_tile: int = SERIES_PER_TILE,
+    cells_per_tile: int = CELLS_PER_TILE,
 ) -> DataFrame:
     """For each location that is not a zone: its best zone, their correlation and the hedge ratio.
 
@@ -49,7 +54,9 @@ def best_hedges(
     )
     is_zone = F.col("is_zone")
     counts = series.agg(F.count_if(~is_zone), F.count_if(is_zone)).first()
-    rows, columns = (max(1, math.ceil(count / series_per_tile)) for count in counts)
+    calendar_hours = series.select(F.explode("hours")).distinct().count()
+    side = max(1, min(series_per_tile, cells_per_tile // max(calendar_hours, 1)))
+    rows, columns = (max(1, math.ceil(count / side)) for count in counts)
 
     # A location lies in every tile of one row of the grid, and a zone in every tile of one column.
     row, column = (F.pmod(F.hash("location_name"), F.lit(size)) for size in (rows, columns))

@@ -48,7 +48,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     """One row per group and ``pct``: the ``value`` at ascending place ceiling(pct * n / 100), at least 1.
 
     ``value_count`` is n, the number of non-null values. A histogram first finds the bucket that holds
-    each wanted place; only the distinct values of those buckets are then sorted. ``rows`` is read twice.
+    each wanted place; only the distinct values of those buckets are then sorted, by as many tasks as they
+    need. ``rows`` is read twice.
     """
     number = F.col(value).cast("double")
     bucket = [*keys, "_bucket"]
@@ -75,12 +76,14 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
         .where(F.size("percents") > 0)
         .select(*bucket, "percents", "value_count", (F.col("through") - F.col("count")).alias("before"))
     )
-    in_bucket = Window.partitionBy(*bucket).orderBy(value)
+    candidates = values.groupBy(*bucket, value).count().join(wanted, bucket)
+    ordered = materialize(candidates.orderBy(*bucket, value).withColumn("_task", F.spark_partition_id()))
+    block, size = [*bucket, "_task"], F.sum("count")
+    earlier = F.sum(size).over(Window.partitionBy(*bucket).orderBy("_task")) - size
+    in_block = F.sum("count").over(Window.partitionBy(*block).orderBy(value))
     return (
-        values.groupBy(*bucket, value)
-        .count()
-        .join(wanted, bucket)
-        .withColumn("through", F.col("before") + F.sum("count").over(in_bucket))
+        ordered.join(ordered.groupBy(*block).agg(earlier.alias("earlier")), block)
+        .withColumn("through", F.col("before") + F.col("earlier") + in_block)
         .select(*keys, F.explode(reached(F.col("percents"))).alias("pct"), value, "value_count")
     )
 
