@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import json
 import logging
 import sys
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.operators import dashboard as pages
 from gridtally.operators.report_layout import layout_verdicts
 from gridtally.plans import landing, paths
+from gridtally.plans.publishing import NamedModels
 from gridtally.plans.replay import FLUSH_OFFSET_SECONDS, normalize_to_csv, publish_events
-from gridtally.plans.warehouse import Warehouse, publish_staging
-from gridtally.quality.reconcile import agreement_by_date, compare_hours
+from gridtally.plans.warehouse import Warehouse
+from gridtally.quality.reconcile import agreement_by_window, repeated_hours
 from gridtally.queries.catalog import named_queries
 from gridtally.schemas import RAW_SCHEMA, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
 from gridtally.scratch import materialize
@@ -30,7 +32,7 @@ from gridtally.sources.tables import CatalogTable, FolderTable, Table
 from gridtally.sources.topics import FolderTopic, KafkaTopic, Topic
 from gridtally.streaming import jobs, monitor
 from gridtally.streaming.report_watch import ReportWatch
-from gridtally.streaming.sinks import DatabaseSink, FolderSink, Sink
+from gridtally.streaming.sinks import DatabaseSink, FolderSink, Sink, window_table
 
 # Exit codes: the data failed a check, or the job could not do what was asked.
 CHECK_FAILED = 1
@@ -48,20 +50,20 @@ def check(spark: SparkSession, args: Arguments) -> int:
 
 def land(spark: SparkSession, args: Arguments) -> None:
     """Validate reports and land their records as text in a raw table."""
-    load = landing.land_reports(_reports(spark, args), _raw_table(spark, args), args.write_disposition, args.strict)
-    _report_load(load, args)
+    table = _raw_table(spark, args.destination, args.table, args)
+    _report_load(landing.land_reports(_reports(spark, args), table, args.write_disposition, args.strict), args)
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
-    """Land each report that appears in a folder exactly once."""
-    raw = ReportWatch(ReportFolder(spark, args.folder), args.output).start(args.every).result()
-    print(f"the raw table holds {raw.count()} rows")
+    """Land each report that appears in a folder exactly once, in the raw table of a warehouse folder."""
+    job = ReportWatch(ReportFolder(spark, args.folder), args.output, refresh_marts=args.refresh).start(args.every)
+    print(f"the raw table holds {job.result().count()} rows")
 
 
 def build(spark: SparkSession, args: Arguments) -> int:
     """Rebuild both marts and the location table from the raw table, and run the data tests."""
-    warehouse = Warehouse(spark, args.warehouse)
-    staged = publish_staging(spark, args.raw_table) if args.raw_table else warehouse.staging()
+    warehouse = _fed_warehouse(spark, args)
+    staged = warehouse.staging()
     if staged.isEmpty():
         raise ValueError("the raw table has no rows; land reports first")
     if not args.tests_only:
@@ -72,10 +74,24 @@ def build(spark: SparkSession, args: Arguments) -> int:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rewrite only the mart days that appended loads touch."""
-    days = Warehouse(spark, args.warehouse).refresh_marts(args.load_id)
+    days = _fed_warehouse(spark, args).refresh_marts(args.load_id)
     print(f"refreshed {len(days)} market dates: {' '.join(map(str, days))}")
 
 
+def rollback(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw all loads made since a given time from the raw table and both marts."""
+    withdrawn = _fed_warehouse(spark, args).roll_back(args.since)
+    print(f"{withdrawn.count()} location-days lost rows")
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish staging and both marts in the catalog, and show on which dates the marts lag behind."""
+    models = NamedModels(spark, args.dataset)
+    if args.raw_table:
+        models.publish(args.raw_table)
+    _show(models.freshness().orderBy("market_date"), args)
+
+
 def layout(spark: SparkSession, args: Arguments) -> None:
     """Show how the marts are partitioned and clustered."""
     _show(Warehouse(spark, args.warehouse).layout().orderBy("model_name", "partition_date"), args)
@@ -110,16 +126,24 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Aggregate a topic into closed windows per location, reporting the job's health after each batch."""
     aggregate = jobs.aggregate_distinct if args.distinct else jobs.aggregate_windows
     messages, sink = _topic(spark, args).read_stream(), _sink(spark, args)
-    job = aggregate(messages, sink, args.window_minutes, delay_seconds=args.delay_seconds, every=args.every)
-    for health in monitor.follow(job.query):
+    timing = {"delay_seconds": args.delay_seconds, "every": args.every}
+    job = aggregate(messages, sink, args.window_minutes, **timing, monitored=True)
+    for health in monitor.follow(job):
         print(json.dumps(health._asdict(), default=str))
-    print(f"the sink holds {job.result().count()} rows")
+    print(f"the sink holds {job.read().count()} rows")
 
 
 def reconcile(spark: SparkSession, args: Arguments) -> int:
-    """Compare a stream's folder sink with the hourly mart, per market date."""
-    streamed, stored = FolderSink(args.sink).read(spark), Warehouse(spark, args.warehouse).hourly.read()
-    return _report_agreement(agreement_by_date(compare_hours(streamed, stored)), args)
+    """Compare a stream's sink with the hourly mart, per window, and list the hours that it holds twice."""
+    if args.sink.startswith("jdbc:"):
+        streamed = materialize(window_table(_database(spark, args.sink, args), args.sink_table).read())
+    else:
+        streamed = FolderSink(args.sink).read(spark)
+    code = _report_agreement(agreement_by_window(streamed, Warehouse(spark, args.warehouse).hourly.read()), args)
+    if (repeated := repeated_hours(streamed)).isEmpty():
+        return code
+    _show(repeated.orderBy("window_start", "location_name"), args)
+    return CHECK_FAILED
 
 
 def run_warehouse(spark: SparkSession, args: Arguments) -> int:
@@ -131,8 +155,10 @@ def run_warehouse(spark: SparkSession, args: Arguments) -> int:
 
 
 def run_stream(spark: SparkSession, args: Arguments) -> None:
-    """Run, or resume, the whole streaming path: normalize, publish and aggregate."""
-    windows = paths.run_stream_path(_reports(spark, args), args.output, args.window_minutes)
+    """Send the reports that no earlier run published down the streaming path: normalize, publish and aggregate."""
+    path = paths.StreamPath(spark, args.output, args.window_minutes, _topic(spark, args) if args.topic else None)
+    windows = path.run(_reports(spark, args))
+    _show(path.runs().orderBy("run_no"), args)
     print(f"the sink holds {windows.count()} rows")
 
 
@@ -143,7 +169,10 @@ def run_both(spark: SparkSession, args: Arguments) -> int:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on the input tables of a data folder."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    run, options = named_queries()[args.name], {"model_path": args.model_path} if args.model_path else {}
+    if not options.keys() <= inspect.signature(run).parameters.keys():
+        raise ValueError(f"{args.name} saves no model")
+    result = run(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -158,16 +187,33 @@ def _database(spark: SparkSession, url: str, args: Arguments) -> Database:
     return Database(spark, url, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {})
 
 
-def _raw_table(spark: SparkSession, args: Arguments) -> Table:
-    if args.destination.startswith("jdbc:"):
-        return landing.raw_database_table(_database(spark, args.destination, args), args.table)
-    if args.destination == "catalog":
-        return CatalogTable(spark, args.table)
-    return FolderTable(spark, f"{args.destination}/{args.table}", RAW_SCHEMA)
+def _raw_table(spark: SparkSession, place: str, name: str, args: Arguments) -> Table:
+    if place.startswith("jdbc:"):
+        return landing.raw_database_table(_database(spark, place, args), name)
+    return CatalogTable(spark, name) if place == "catalog" else FolderTable(spark, f"{place}/{name}", RAW_SCHEMA)
+
+
+def _fed_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    place = args.raw_source or ("catalog" if args.raw_table else args.warehouse)
+    return Warehouse(spark, args.warehouse, _raw_table(spark, place, args.raw_table or "raw_prices", args))
 
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
-    return KafkaTopic(spark, args.brokers, args.topic) if args.brokers else FolderTopic(spark, args.topic)
+    if not args.brokers:
+        return FolderTopic(spark, args.topic)
+    return KafkaTopic(spark, args.brokers, args.topic, kafka_options(args))
+
+
+def kafka_options(args: Arguments) -> dict[str, str]:
+    """The connector options that a command's Kafka arguments stand for."""
+    options = {}
+    if args.group_id:
+        options["kafka.group.id"] = args.group_id
+    if args.ack_timeout_seconds:
+        # A producer refuses to start unless one request fits into the time allowed for the whole delivery.
+        options["kafka.delivery.timeout.ms"] = str(1000 * args.ack_timeout_seconds)
+        options["kafka.request.timeout.ms"] = str(500 * args.ack_timeout_seconds)
+    return options | dict(option.split("=", 1) for option in args.kafka_option)
 
 
 def _sink(spark: SparkSession, args: Arguments) -> Sink:
@@ -203,10 +249,10 @@ def _report_tests(results: DataFrame, args: Arguments) -> int:
     return CHECK_FAILED
 
 
-def _report_agreement(dates: DataFrame, args: Arguments) -> int:
-    dates = materialize(dates)
-    _show(dates.orderBy("agrees", "market_date"), args)
-    return 0 if dates.where("NOT agrees").isEmpty() else CHECK_FAILED
+def _report_agreement(periods: DataFrame, args: Arguments) -> int:
+    periods = materialize(periods)
+    _show(periods.orderBy("agrees", periods.columns[0]), args)
+    return 0 if periods.where("NOT agrees").isEmpty() else CHECK_FAILED
 
 
 def _positive(text: str) -> int:
@@ -215,6 +261,11 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _instant(text: str) -> dt.datetime:
+    instant = dt.datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="gridtally", description=__doc__)
@@ -227,14 +278,22 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options.add_argument
 
-    reports, warehouse, topic, jdbc, windows, live, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(10))
+    reports, warehouse, raw, topic, kafka, sink, jdbc, windows, live, output = groups
     reports.add_argument("--input", action="append", required=True, help="a report file or folder; repeatable")
     reports.add_argument(
         "--report-date", action="append", type=dt.date.fromisoformat, help="read only this YYYYMMDD; repeatable"
     )
     warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse tables")
     topic.add_argument("--topic", required=True, help="a folder, or with --brokers the name of a Kafka topic")
-    topic.add_argument("--brokers", help="Kafka bootstrap servers")
+    raw.add_argument("--raw-source", help='where the rows were landed: a folder, a JDBC URL or "catalog"')
+    raw.add_argument("--raw-table", help="the name of the raw table; without --raw-source, a catalog table")
+    kafka.add_argument("--brokers", help="Kafka bootstrap servers")
+    kafka.add_argument("--group-id", help="the Kafka consumer group")
+    kafka.add_argument("--ack-timeout-seconds", type=_positive, help="how long a message may wait for acknowledgement")
+    kafka.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="repeatable")
+    sink.add_argument("--sink", required=True, help="a folder or a JDBC URL")
+    sink.add_argument("--sink-table", default="hourly_windows", help="the table of a database sink")
     jdbc.add_argument("--jdbc-properties", type=Path, help="a JSON file with user, password and other JDBC options")
     windows.add_argument("--window-minutes", type=_positive, default=WINDOW_MINUTES)
     live.add_argument("--every", help='keep running at an interval like "10 seconds" instead of ending')
@@ -246,36 +305,41 @@ def build_parser() -> argparse.ArgumentParser:
     option("--table", default="raw_prices", help="the table name, or dataset.table")
     option("--write-disposition", choices=landing.DISPOSITIONS, default="replace")
     option("--strict", action="store_true", help="fail the whole load if any report is invalid")
-    command(watch, output, live)("--folder", required=True, help="the download folder")
-    option = command(build, warehouse)
-    option("--raw-table", help="a catalog table to read instead of the warehouse's own raw table")
+    option = command(watch, output, live)
+    option("--folder", required=True, help="the download folder")
+    option("--refresh", action="store_true", help="also rewrite the mart days that the arriving reports touch")
+    option = command(build, warehouse, raw, jdbc)
     option("--tests-only", action="store_true", help="test the stored marts without rebuilding them")
-    command(refresh, warehouse)("--load-id", action="append", required=True, help="as printed by land; repeatable")
+    option = command(refresh, warehouse, raw, jdbc)
+    option("--load-id", action="append", required=True, help="as printed by land; repeatable")
+    command(rollback, warehouse, raw, jdbc)("--since", type=_instant, required=True, help="an ISO time; UTC by default")
+    option = command(publish)
+    option("--dataset", required=True, help="the catalog schema that holds the models")
+    option("--raw-table", help="the catalog table to publish from; without it, only show which dates lag")
     command(layout, warehouse)
     option = command(dashboard, warehouse)
     option("--date", type=dt.date.fromisoformat, help="the market date; by default the latest")
     option("--location", help="the location of the hourly prices; by default the one with the highest peak")
     option("--top", type=_positive, default=pages.DEFAULT_TOP_N)
     command(normalize, reports, output)
-    option = command(replay, topic)
+    option = command(replay, topic, kafka)
     option("--input", required=True, help="a normalized CSV file or folder")
     option("--flush", action=argparse.BooleanOptionalAction, default=True, help="end with a flush record")
     option("--flush-offset-seconds", type=_positive, default=FLUSH_OFFSET_SECONDS)
-    option = command(stream, topic, jdbc, windows, live)
-    option("--sink", required=True, help="a folder or a JDBC URL")
-    option("--sink-table", default="hourly_windows", help="the table of a database sink")
+    option = command(stream, topic, kafka, sink, jdbc, windows, live)
     option("--checkpoint", help="the folder for the checkpoints of a database sink")
     option("--reset", action="store_true", help="recreate a database sink and read from the earliest message")
     option("--delay-seconds", type=int, default=WATERMARK_DELAY_SECONDS, help="how far the watermark trails")
     option("--distinct", action="store_true", help="count copies of an event once")
-    command(reconcile, warehouse)("--sink", required=True, help="the folder of the stream's sink")
+    command(reconcile, warehouse, sink, jdbc)
     command(run_warehouse, reports, warehouse)
-    command(run_stream, reports, output, windows)
+    command(run_stream, reports, output, windows, kafka)("--topic", help="by default a folder below the output")
     command(run_both, reports, output)
     option = command(query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     option("--data-dir", required=True, help="the folder of the input tables")
     option("--output", help="write the result as Parquet instead of printing it")
+    option("--model-path", help="where a model query saves its model")
     return parser
 
 

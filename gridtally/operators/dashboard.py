@@ -11,6 +11,7 @@ from gridtally.functions import money
 from gridtally.functions.market_time import clock_instant, market_date
 from gridtally.operators.marts import DAILY_KEY
 from gridtally.operators.ordering import top_per_group, with_position
+from gridtally.operators.skew import salted_join
 from gridtally.scratch import materialize
 
 # The length of the top lists: the default, and the range that a selection is held to.
@@ -83,13 +84,14 @@ def hourly_series(hourly: DataFrame, day: dt.date, location_name: str) -> DataFr
 
 
 def _resolve(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """Fill in each request's default date and location, and attach the headlines of its date."""
+    """Fill in each request's default date and location, and attach the headlines of its date.
+
+    Most requests ask for the same few dates and locations, so all joins of requests are salted.
+    """
     latest = daily.agg(F.max("market_date")).scalar()
-    return (
-        requests.withColumn("market_date", F.coalesce("market_date", latest))
-        .join(headlines(daily), "market_date", "left")
-        .withColumn("location_name", F.coalesce("location_name", "highest_peak_location"))
-    )
+    dated = requests.withColumn("market_date", F.coalesce("market_date", latest))
+    headed = salted_join(dated, headlines(daily), "market_date", "left")
+    return materialize(headed.withColumn("location_name", F.coalesce("location_name", "highest_peak_location")))
 
 
 def _top_names(daily: DataFrame, measure: str, name: str) -> DataFrame:
@@ -102,27 +104,22 @@ def _top_names(daily: DataFrame, measure: str, name: str) -> DataFrame:
 def answer_pages(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One page per request: headlines, both top lists and the location of the hourly chart.
 
-    Each date is summarized once, however many requests ask for it. Most ask for the same few dates, so
-    the lists are stored first: Spark can then broadcast them or, if they are too large, split the join.
+    Each date of ``daily`` is summarized once, however many requests ask for it.
     """
     lists = _top_names(daily, PEAK, "top_by_peak").join(_top_names(daily, AVERAGE, "top_by_average"), "market_date")
     length = F.least(F.greatest(F.coalesce("top_n", F.lit(DEFAULT_TOP_N)), F.lit(MIN_TOP_N)), F.lit(MAX_TOP_N))
     no_names = F.array().cast("array<string>")
-    return (
-        _resolve(requests, daily)
-        .join(daily.select(*DAILY_KEY, "hours_included"), list(DAILY_KEY), "left")
-        .join(materialize(lists), "market_date", "left")
-        .select(
-            "request_id",
-            "market_date",
-            F.coalesce("location_count", F.lit(0)).alias("location_count"),
-            "mean_daily_lmp",
-            "highest_peak",
-            F.coalesce(F.slice("top_by_peak", 1, length), no_names).alias("top_by_peak"),
-            F.coalesce(F.slice("top_by_average", 1, length), no_names).alias("top_by_average"),
-            F.col("location_name").alias("selected_location"),
-            F.coalesce("hours_included", F.lit(0)).alias("series_hours"),
-        )
+    selections = salted_join(_resolve(requests, daily), daily.select(*DAILY_KEY, "hours_included"), DAILY_KEY, "left")
+    return salted_join(materialize(selections), lists, "market_date", "left").select(
+        "request_id",
+        "market_date",
+        F.coalesce("location_count", F.lit(0)).alias("location_count"),
+        "mean_daily_lmp",
+        "highest_peak",
+        F.coalesce(F.slice("top_by_peak", 1, length), no_names).alias("top_by_peak"),
+        F.coalesce(F.slice("top_by_average", 1, length), no_names).alias("top_by_average"),
+        F.col("location_name").alias("selected_location"),
+        F.coalesce("hours_included", F.lit(0)).alias("series_hours"),
     )
 
 
@@ -130,6 +127,6 @@ def answer_series(requests: DataFrame, daily: DataFrame, hourly: DataFrame) -> D
     """The hourly rows of the location and market day that each request selects."""
     selections = _resolve(requests, daily).select("request_id", *DAILY_KEY)
     hours = hourly.withColumn("market_date", market_date(F.col("window_start")))
-    return selections.join(hours, list(DAILY_KEY)).select(
+    return salted_join(selections, hours, DAILY_KEY).select(
         "request_id", *DAILY_KEY, "window_start", "window_end", "avg_lmp_total", "max_lmp_total", "row_count"
     )

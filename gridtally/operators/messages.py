@@ -18,10 +18,12 @@ CONSUMED_FIELDS = ("market_timestamp_utc", "location_name", "lmp_total", CONTROL
 def ordered_payloads(events: DataFrame) -> DataFrame:
     """One ``payload`` per event, by time, location id and name as text, and then by ``row_seq``.
 
-    Encoding comes after the sort, so the shuffle carries the values without their JSON keys.
+    Each comes with the ``event_time`` that consumers will give it. Encoding comes after the sort, so the shuffle
+    carries the values without their JSON keys.
     """
     order = [F.coalesce(field, F.lit("")) for field in REPLAY_ORDER]
-    return events.orderBy(*order, "row_seq").select(wire.encode_json(EVENT_FIELDS).alias("payload"))
+    event_time = wire.event_time(F.col("market_timestamp_utc")).alias("event_time")
+    return events.orderBy(*order, "row_seq").select(wire.encode_json(EVENT_FIELDS).alias("payload"), event_time)
 
 
 def replay_manifest(events: DataFrame, flush_offset_seconds: int) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, key, how)`` for an inner, left or semi join, with every key spread over many tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, on, how)`` for an inner, left or semi join, with every key spread over many tasks.
 
     Spark splits a skewed join by itself only if both sides come straight from a shuffle, which a
-    ``lookup`` that was just grouped by ``key`` does not. Here the rows get a salt from their content. A
+    ``lookup`` that was just grouped by the key does not. Here the rows get a salt from their content. A
     lookup row is copied only for the salts that its key really has, so rare keys cost nothing extra.
     """
+    key = [on] if isinstance(on, str) else list(on)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -42,9 +42,9 @@ def failed_requests(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
         .when(F.col("status").isNull(), "unknown_path")
         .otherwise(F.col("status"))
     )
+    listed = _inputs(requests, "request_id", "write_disposition")
     return (
-        _inputs(requests, "request_id", "write_disposition")
-        .join(verdicts.select("file_path", "status"), "file_path", "left")
+        salted_join(listed, verdicts.select("file_path", "status"), "file_path", "left")
         .withColumn("reason", reason)
         .where(F.col("reason") != "ok")
         .groupBy("request_id")

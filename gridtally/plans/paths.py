@@ -2,40 +2,101 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.wire import event_time
 from gridtally.plans.landing import land_reports
 from gridtally.plans.replay import flush_offset, normalize_to_csv, publish_events
 from gridtally.plans.warehouse import Warehouse
 from gridtally.quality.reconcile import agreement_by_date, compare_hours
 from gridtally.schemas import WINDOW_MINUTES
+from gridtally.scratch import materialize
 from gridtally.sources.normalized_csv import read_events_csv
-from gridtally.sources.tables import FolderTable, small_table
-from gridtally.sources.topics import FolderTopic
+from gridtally.sources.tables import FolderTable
+from gridtally.sources.topics import FolderTopic, Topic
 from gridtally.streaming.jobs import aggregate_windows
 from gridtally.streaming.sinks import FolderSink
 
+RECEIPT_SCHEMA = "file_path string, run_no int, run_id bigint, closed_until bigint, late_records bigint"
+
+log = logging.getLogger(__name__)
 
-def run_stream_path(records: DataFrame, path: str, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Normalize, publish and aggregate reports below the folder ``path``, and return the sink.
 
-    Called again with the same folder, it picks up where it stopped. A replay counts once its delivery
-    is verified and recorded; the messages of an attempt that did not get that far are never consumed.
+@dataclass(frozen=True)
+class StreamPath:
+    """Normalizes, publishes and aggregates reports below the folder ``path``, run after run.
+
+    ``topic`` is where the messages go, with its own publisher options; by default a folder below ``path``.
     """
-    spark = records.sparkSession
-    topic = FolderTopic(spark, f"{path}/topic")
-    receipt = FolderTable(spark, f"{path}/verified_replay", "run_id bigint")
-    if verified := receipt.read().first():
-        run_id = verified.run_id
-    else:
-        normalize_to_csv(records, f"{path}/normalized")
-        events = read_events_csv(spark, f"{path}/normalized")
-        run_id = publish_events(events, topic, flush_offset_seconds=flush_offset(window_minutes)).run_id
-        receipt.replace(small_table(spark, [(run_id,)], receipt.schema))
-
-    messages = topic.read_stream().where(F.col("run_id") == run_id)
-    return aggregate_windows(messages, FolderSink(f"{path}/windows"), window_minutes).result()
+
+    spark: SparkSession
+    path: str
+    window_minutes: int = WINDOW_MINUTES
+    topic: Topic | None = None
+
+    def run(self, records: DataFrame) -> DataFrame:
+        """Publish the files whose ``file_path`` no earlier run published, continue the stream, and return the sink.
+
+        A replay counts once its delivery is verified and recorded; the messages of an attempt that did not get
+        that far are never consumed. So a run may be stopped and repeated at any point. Records of windows that an
+        earlier run closed are late: they are dropped, counted in ``runs`` and logged.
+        """
+        if earlier := self.runs().collect():
+            # An earlier run may have stopped before its stream ended. Its windows must close before new ones open.
+            windows = self._consume()
+            records = records.join(self._receipts.read().select("file_path"), "file_path", "anti")
+            if records.isEmpty():
+                return windows
+        closed_until = max((run.closed_until for run in earlier if run.closed_until), default=None)
+        self._publish(records, len(earlier) + 1, closed_until)
+        return self._consume()
+
+    def runs(self) -> DataFrame:
+        """Per run: its number, its replay, the Unix second up to which it closed windows, and its late records."""
+        return self._receipts.read().drop("file_path").distinct()
+
+    def with_run_numbers(self, windows: DataFrame) -> DataFrame:
+        """Sink rows with ``run_no``, the run that wrote them: the first one that closed their window."""
+        ends = self.runs().agg(F.sort_array(F.collect_list(F.struct("run_no", "closed_until")))).scalar()
+        closing = F.filter("run_no", lambda run: run["closed_until"] >= F.unix_seconds("window_end"))
+        return windows.withColumn("run_no", ends).withColumn("run_no", F.get(closing, 0)["run_no"])
+
+    @property
+    def _receipts(self) -> FolderTable:
+        return FolderTable(self.spark, f"{self.path}/published_files", RECEIPT_SCHEMA)
+
+    @property
+    def _topic(self) -> Topic:
+        return self.topic or FolderTopic(self.spark, f"{self.path}/topic")
+
+    def _publish(self, records: DataFrame, run_no: int, closed_until: int | None) -> None:
+        hand_over, size = f"{self.path}/normalized/run-{run_no}", 60 * self.window_minutes
+        normalize_to_csv(records, hand_over)
+        events = read_events_csv(self.spark, hand_over)
+        events = materialize(events.withColumn("row_seq", F.monotonically_increasing_id()))
+        window_end = (F.floor(F.unix_seconds(event_time(F.col("market_timestamp_utc"))) / size) + 1) * size
+        last_end, late = events.agg(F.max(window_end), F.count_if(window_end <= F.lit(closed_until))).first()
+        offset = flush_offset(self.window_minutes)
+        replay = publish_events(events, self._topic, flush=last_end is not None, flush_offset_seconds=offset)
+
+        receipt = {"run_id": replay.run_id, "closed_until": last_end, "late_records": late}
+        figures = (F.lit(value).cast("bigint").alias(name) for name, value in receipt.items())
+        self._receipts.append(records.select("file_path", F.lit(run_no).alias("run_no"), *figures).distinct())
+        log.log(logging.WARNING if late else logging.INFO, "run %d: %d records were late and dropped", run_no, late)
+
+    def _consume(self) -> DataFrame:
+        verified = [run.run_id for run in self.runs().collect()]
+        messages = self._topic.read_stream().where(F.col("run_id").isin(verified))
+        return aggregate_windows(messages, FolderSink(f"{self.path}/windows"), self.window_minutes).result()
+
+
+def run_stream_path(records: DataFrame, path: str, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """One run of the ``StreamPath`` below ``path``."""
+    return StreamPath(records.sparkSession, path, window_minutes).run(records)
 
 
 def compare_paths(records: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from gridtally.operators.messages import ordered_payloads, replay_manifest
 from gridtally.operators.report_layout import data_records
 from gridtally.operators.staging import events_to_text, normalize_records
 from gridtally.schemas import WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
+from gridtally.scratch import materialize
 from gridtally.sources.normalized_csv import write_events_csv
 from gridtally.sources.tables import small_table
 from gridtally.sources.topics import Topic
@@ -56,11 +57,12 @@ def publish_events(
     """
     if flush_offset_seconds <= 0:
         raise ValueError(f"the flush offset must be positive, not {flush_offset_seconds}")
+    if "row_seq" not in events.columns:
+        # Stored, so that text files are parsed once and not again for the manifest, the sort's sample and the sort.
+        events = materialize(events.withColumn("row_seq", F.monotonically_increasing_id()))
     input_rows, flush_payload = replay_manifest(events, flush_offset_seconds).first()
     if flush and flush_payload is None:
         raise ValueError("a flush record needs at least one event with a readable timestamp")
-    if "row_seq" not in events.columns:
-        events = events.withColumn("row_seq", F.monotonically_increasing_id())
 
     run_id = time.time_ns()
     topic.publish(ordered_payloads(events), run_id)

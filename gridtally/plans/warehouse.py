@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from gridtally.functions.fences import where_parsed
 from gridtally.functions.market_time import market_date, utc_date
 from gridtally.operators import dashboard
-from gridtally.operators.marts import daily_mart, hourly_mart
+from gridtally.operators.marts import DAILY_KEY, daily_mart, hourly_mart
 from gridtally.operators.revisions import location_periods
-from gridtally.operators.staging import stage_prices
-from gridtally.plans.landing import Load, land_reports
+from gridtally.operators.staging import placed, stage_prices
+from gridtally.plans.landing import Load, land_reports, load_time
 from gridtally.quality.audits import stored_layout
 from gridtally.quality.suites import check_warehouse
 from gridtally.schemas import DAILY_SCHEMA, HOURLY_SCHEMA, PRICE, RAW_SCHEMA
-from gridtally.sources.tables import DayTable, FolderTable
+from gridtally.scratch import materialize
+from gridtally.sources.database import DatabaseTable
+from gridtally.sources.tables import DayTable, FolderTable, Table, distinct_days
 
 STAGING_VIEW = "staged_prices"
 LOCATION_SCHEMA = (
@@ -40,15 +42,19 @@ def publish_staging(spark: SparkSession, raw_table: str, view: str = STAGING_VIE
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables below one folder, and the jobs that keep them."""
+    """The tables below one folder, and the jobs that keep them.
+
+    ``landed_in`` names a raw table that lies elsewhere: in a database, in the catalog or in another folder.
+    """
 
     spark: SparkSession
     path: str
+    landed_in: Table | None = None
 
     @property
-    def raw(self) -> FolderTable:
+    def raw(self) -> Table:
         """The landed report text."""
-        return FolderTable(self.spark, f"{self.path}/raw_prices", RAW_SCHEMA)
+        return self.landed_in or FolderTable(self.spark, f"{self.path}/raw_prices", RAW_SCHEMA)
 
     @property
     def hourly(self) -> DayTable:
@@ -72,10 +78,14 @@ class Warehouse:
 
     def staging(self) -> DataFrame:
         """Publish the typed rows of the raw table as the staging view, and return them."""
-        staged = stage_prices(self.raw.read())
+        staged = stage_prices(self._raw_rows())
         staged.createOrReplaceTempView(STAGING_VIEW)
         return staged
 
+    def _raw_rows(self) -> DataFrame:
+        """The raw rows. A job scans them several times, so those of a database are fetched once."""
+        return materialize(self.raw.read()) if isinstance(self.raw, DatabaseTable) else self.raw.read()
+
     def build_hourly(self, staged: DataFrame) -> None:
         """Rebuild the hourly mart."""
         self.hourly.replace(hourly_mart(staged))
@@ -97,10 +107,14 @@ class Warehouse:
     def rebuild_from_reports(self, records: DataFrame) -> Load:
         """Land reports, build the marts and test them. Each step replaces its table, so a rerun is safe."""
         load = land_reports(records, self.raw)
+        self.build()
+        return load
+
+    def build(self) -> DataFrame:
+        """Rebuild both marts from the raw table, test them, and return the outcome of the tests."""
         staged = self.staging()
         self.build_marts(staged)
-        self.run_tests(staged)
-        return load
+        return self.run_tests(staged)
 
     def refresh_marts(self, load_ids: Collection[str]) -> list[dt.date]:
         """Rewrite the days of both marts that these loads touch, and return the market dates.
@@ -108,10 +122,31 @@ class Warehouse:
         Days are recomputed from the raw rows rather than added to, so repeating a refresh, whether it
         finished or not, gives the same marts.
         """
-        raw, start = self.raw.read(), F.col("market_timestamp_utc")
-        is_new = F.col("load_id").isin(list(load_ids))
+        raw, is_new = self._raw_rows(), F.col("load_id").isin(list(load_ids))
+        return self._recompute_days(stage_prices(raw.where(is_new)), raw, is_new)
+
+    def roll_back(self, since: dt.datetime) -> DataFrame:
+        """Withdraw all loads made at or after ``since``, and return the ``withdrawn_rows`` per location and date.
+
+        The marts are corrected first and the raw rows go last. So until the rollback is complete, repeating it
+        finds the same rows and the same days. A load whose id tells no time stays.
+        """
+        raw = self._raw_rows()
+        goes = F.coalesce(load_time(F.col("load_id")) >= F.lit(since), F.lit(False))
+        withdrawn = materialize(stage_prices(raw.where(goes)).select(*DAILY_KEY, "market_timestamp_utc"))
+        if not withdrawn.isEmpty():
+            self._recompute_days(withdrawn, raw.where(~goes), goes)
+            if isinstance(self.raw, FolderTable):
+                self.raw.delete(goes)
+            else:
+                self.raw.replace(materialize(raw.where(~goes)))
+        return placed(withdrawn).groupBy(*DAILY_KEY).agg(F.count("*").alias("withdrawn_rows"))
+
+    def _recompute_days(self, changed: DataFrame, raw: DataFrame, is_changed: Column) -> list[dt.date]:
+        """Recompute from ``raw`` the mart days of the typed rows ``changed``, whose loads ``is_changed`` selects."""
+        start = F.col("market_timestamp_utc")
         # At most two rows per calendar day, however large the loads are.
-        touched = stage_prices(raw.where(is_new)).select(utc_date(start), market_date(start)).distinct().collect()
+        touched = changed.select(utc_date(start), market_date(start)).distinct().collect()
         if not touched:
             return []
         utc_days = {utc_day for utc_day, _ in touched if utc_day}
@@ -121,9 +156,9 @@ class Warehouse:
         candidates = raw.where(_is_dated(utc_days | {day - ONE_DAY for day in utc_days}))
         staged = where_parsed(stage_prices(candidates), utc_date(start).isin(utc_days))
         if (None, None) in touched:
-            staged = staged.unionByName(self._untimed_rows(raw, is_new), allowMissingColumns=True)
-        self.hourly.replace_days(hourly_mart(staged))
-        self.daily.replace_days(daily_mart(self.hours_of(market_days)))
+            staged = staged.unionByName(self._untimed_rows(raw, is_changed), allowMissingColumns=True)
+        self.hourly.rewrite_days({utc_day for utc_day, _ in touched}, hourly_mart(staged))
+        self.daily.rewrite_days(market_days, daily_mart(self.hours_of(market_days)))
         return market_days
 
     def _untimed_rows(self, raw: DataFrame, is_new: Column) -> DataFrame:
@@ -160,6 +195,21 @@ class Warehouse:
             return self.hourly.read_days([])
         return dashboard.hourly_series(self.hours_of([day]), day, location_name)
 
+    def answer_pages(self, requests: DataFrame) -> DataFrame:
+        """One dashboard page per request, from the folders of the requested days only."""
+        return dashboard.answer_pages(requests, self.daily.read_days(self._requested_days(requests)))
+
+    def answer_series(self, requests: DataFrame) -> DataFrame:
+        """The hourly curve of each request, from the folders of the requested days only."""
+        days = self._requested_days(requests)
+        return dashboard.answer_series(requests, self.daily.read_days(days), self.hours_of(days))
+
+    def _requested_days(self, requests: DataFrame) -> list[dt.date]:
+        stored = self.daily.days()
+        latest = F.lit(max(stored, default=None)).cast("date")
+        asked = distinct_days(requests, F.coalesce("market_date", latest))
+        return [dt.date.fromisoformat(day) for day in stored if day in asked]
+
     def layout(self) -> DataFrame:
         """How both marts are partitioned and clustered, and what each partition holds."""
         hourly = stored_layout(self.hourly).select(F.lit("hourly").alias("model_name"), "*")

@@ -60,12 +60,9 @@ def default_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every dashboard selection with its headlines and top lists, from the stored marts."""
-    warehouse = inputs.stored_marts(spark, data_dir)
-    return dashboard.answer_pages(read_table(spark, data_dir, "dashboard_requests"), warehouse.daily.read())
+    return inputs.stored_marts(spark, data_dir).answer_pages(read_table(spark, data_dir, "dashboard_requests"))
 
 
 def hourly_series_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every dashboard selection with its hourly price curve, from the stored marts."""
-    warehouse = inputs.stored_marts(spark, data_dir)
-    requests = read_table(spark, data_dir, "dashboard_requests")
-    return dashboard.answer_series(requests, warehouse.daily.read(), warehouse.hourly.read())
+    return inputs.stored_marts(spark, data_dir).answer_series(read_table(spark, data_dir, "dashboard_requests"))

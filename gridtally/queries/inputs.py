@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import marts
 from gridtally.operators.staging import stage_prices
+from gridtally.plans.landing import adopt_rows
 from gridtally.plans.warehouse import Warehouse
 from gridtally.scratch import work_folder
 from gridtally.sources.archive import unpack_archive
@@ -54,3 +55,10 @@ def stored_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.build_marts(staged_rows(spark, data_dir))
     return warehouse
+
+
+def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with its own copy of the landed rows, and both marts built from them."""
+    warehouse = stored_marts(spark, data_dir)
+    adopt_rows(read_table(spark, data_dir, "landed_prices"), warehouse.raw)
+    return warehouse

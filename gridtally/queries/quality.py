@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from gridtally.quality import audits, profiling, reconcile, suites
 from gridtally.queries import inputs
 from gridtally.queries.streams import stream_hourly_prices
 from gridtally.scratch import materialize, work_folder
+from gridtally.sources.database import session_database
 from gridtally.sources.datasets import read_table
+from gridtally.streaming.jobs import aggregate_windows
+from gridtally.streaming.sinks import DatabaseSink
 
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +83,19 @@ def reconcile_stream_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.compare_hours(stream_hourly_prices(spark, data_dir), batch)
 
 
+def reconcile_database_sink(spark: SparkSession, data_dir: str, table_name: str = "hourly_windows") -> DataFrame:
+    """Stream the closed hours into a database table, and compare it with the stored hourly mart window by window."""
+    warehouse = inputs.new_warehouse(spark)
+    warehouse.build_hourly(inputs.staged_rows(spark, data_dir))
+    with session_database(spark) as database:
+        sink = DatabaseSink(database, table_name, work_folder(spark, "checkpoints"))
+        sink.reset()
+        windows = materialize(aggregate_windows(inputs.message_stream(spark, data_dir), sink).result())
+    if repeated := reconcile.repeated_hours(windows).count():
+        logging.getLogger(__name__).warning("%s holds %d location-hours more than once", table_name, repeated)
+    return reconcile.agreement_by_window(windows, warehouse.hourly.read())
+
+
 def stream_batch_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why the two paths disagree: list the prices that were lost, repeated or restated on one side."""
     events = price_events(read_table(spark, data_dir, "price_messages"))

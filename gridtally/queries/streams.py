@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
@@ -12,12 +13,13 @@ from gridtally.functions.parsing import parse_number
 from gridtally.functions.wire import with_json_body
 from gridtally.operators.lateness import late_events, losses_by_delay
 from gridtally.operators.messages import decode_messages
-from gridtally.plans.paths import run_stream_path
+from gridtally.plans.paths import StreamPath, run_stream_path
 from gridtally.plans.replay import publish_events
 from gridtally.quality.reconcile import window_profile
 from gridtally.queries import inputs
 from gridtally.schemas import CONTROL_FIELD, EVENT_FIELDS
 from gridtally.scratch import materialize, work_folder
+from gridtally.sources.archive import unpack_archive
 from gridtally.sources.database import session_database
 from gridtally.sources.datasets import read_table
 from gridtally.sources.normalized_csv import read_events_csv, write_events_csv
@@ -29,6 +31,7 @@ from gridtally.streaming.sinks import DatabaseSink, FolderSink
 
 # Watermark delays worth weighing, in seconds: from the default up to a day.
 CANDIDATE_DELAYS = (5, 3600, 7200, 10_800, 21_600, 43_200, 86_400)
+DEFAULT_SECOND_RUN = dt.datetime(2026, 3, 19, tzinfo=dt.UTC)
 
 
 def normalized_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,14 @@ def reports_to_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream_path(inputs.report_folder(spark, data_dir).read(), work_folder(spark, "stream-path"))
 
 
+def incremental_stream_path(spark: SparkSession, data_dir: str, cut: dt.datetime = DEFAULT_SECOND_RUN) -> DataFrame:
+    """Run the streaming path on the reports fetched before a given time and then on all, and return the sink."""
+    archive, downloads = read_table(spark, data_dir, "report_files"), work_folder(spark, "reports")
+    path, is_early = StreamPath(spark, work_folder(spark, "stream-path")), F.col("fetched_at") < F.lit(cut)
+    path.run(unpack_archive(archive.where(is_early), downloads).read())
+    return path.with_run_numbers(path.run(unpack_archive(archive.where(~is_early), downloads).read()))
+
+
 def stream_hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate the topic into mean, maximum and count per location for every closed hour."""
     sink = FolderSink(work_folder(spark, "hourly"))
@@ -148,10 +159,9 @@ def stream_land_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_live_progress(spark: SparkSession, data_dir: str, batches: int = 5) -> DataFrame:
-    """Run the hourly job over the topic in its order of arrival, and report its health after every batch."""
-    folder = work_folder(spark, "monitored")
-    topic = read_table(spark, data_dir, "price_messages")
-    messages = monitor.stream_in_arrival_order(topic, f"{folder}/topic", batches)
-    job = jobs.aggregate_windows(messages, FolderSink(f"{folder}/windows"))
-    return small_table(spark, monitor.follow(job.query, published=topic.count), monitor.HEALTH_SCHEMA)
+def stream_backlog_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the topic's backlog with the hourly job, and report the job's health after every batch."""
+    sink = FolderSink(work_folder(spark, "monitored"))
+    job = jobs.aggregate_windows(inputs.message_stream(spark, data_dir), sink, monitored=True)
+    health = monitor.follow(job, published=read_table(spark, data_dir, "price_messages").count)
+    return small_table(spark, health, monitor.HEALTH_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.schemas import EVENT_FIELDS, LANDED_COLUMNS, MESSAGE_SCHEMA, text_schema
+from gridtally.sources.tables import batch_limit
 
 TABLE_SCHEMAS = {
     "landed_prices": text_schema(*LANDED_COLUMNS),
@@ -31,5 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream, from its first row."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(spark, f"{data_dir}/{name}.parquet"))
     # A file stream takes a folder or a pattern; this pattern also matches a table that is one file.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

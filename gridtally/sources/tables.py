@@ -9,18 +9,25 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
 from gridtally.functions.market_time import utc_date
+from gridtally.scratch import materialize
 from gridtally.session import job_settings
 from gridtally.sources import folders
 
 # Writing many small day folders costs per file rather than per byte, so few bytes still deserve all cores.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# A stream reads at most this much stored input per core in one batch.
+BATCH_BYTES_PER_CORE = 256 << 20
+
+# How Spark names the folder of a null partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table(Protocol):
     """A destination for a load. Both writes return the number of rows that they stored."""
@@ -54,6 +61,12 @@ def distinct_days(rows: DataFrame, day: Column) -> set[str]:
     return set(rows.agg(F.collect_set(day).cast("array<string>")).first()[0])
 
 
+def batch_limit(spark: SparkSession, path: str) -> dict[str, int]:
+    """The option that cuts a stream of the files at ``path`` into bounded batches, if they exceed one batch."""
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": limit} if folders.total_bytes(spark, path) > limit else {}
+
+
 @dataclass(frozen=True)
 class FolderTable:
     """A Parquet table whose writes appear whole or not at all.
@@ -74,13 +87,16 @@ class FolderTable:
         """All rows; a table that was never written is empty."""
         return self._scan(self._content)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """All rows, and those appended later, as a stream."""
         folders.make(self.spark, self._content)
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._content)
+        reader = self.spark.readStream.schema(self.schema).options(**batch_limit(self.spark, self._content))
+        return reader.parquet(self._content, recursiveFileLookup=True)
+
+    def last_append(self) -> DataFrame:
+        """The rows of the append with the greatest name, in a table that was only ever appended to."""
+        names = folders.child_names(self.spark, self._content)
+        return self._scan(f"{self._content}/{names[-1]}") if names else empty_table(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> int:
         """Swap the content for ``rows``."""
@@ -95,14 +111,31 @@ class FolderTable:
             rows.limit(0).write.parquet(self._content, mode="overwrite")
         return self.read().count()
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` without touching the files that are there."""
-        name = uuid.uuid4().hex
-        incoming = f"{self.path}/_incoming/{name}"
-        with job_settings(rows.sparkSession):
-            rows.select(column_names(self.schema)).write.parquet(incoming)
-        folders.rename(self.spark, incoming, f"{self._content}/{name}")
-        return self._scan(f"{self._content}/{name}").count()
+    def append(self, rows: DataFrame, name: str | None = None) -> int:
+        """Add ``rows`` without touching the files that are there. An append with a ``name`` happens only once."""
+        incoming, target = f"{self.path}/_incoming/{uuid.uuid4().hex}", f"{self._content}/{name or uuid.uuid4().hex}"
+        if not folders.exists(self.spark, target):
+            with job_settings(rows.sparkSession):
+                rows.select(column_names(self.schema)).write.parquet(incoming)
+            folders.rename(self.spark, incoming, target)
+        return self._scan(target).count()
+
+    def read_append(self, name: str) -> DataFrame:
+        """The rows of one named append."""
+        return self._scan(f"{self._content}/{name}")
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows that meet ``condition``. If they make up whole appends, no other file is rewritten."""
+        goes = F.coalesce(condition, F.lit(False))
+        append = F.regexp_extract(F.input_file_name(), r"/content=current/([\w-]+)/[^/]+\z", 1).alias("append")
+        # One row per append that is hit.
+        hit = self.read().select(append, goes.alias("goes")).groupBy("append").agg(F.max("goes"), F.min("goes"))
+        hit = hit.toDF("append", "partly", "wholly").where("partly").collect()
+        if all(row.append and row.wholly for row in hit):
+            for row in hit:
+                empty_table(self.spark, self.schema).write.parquet(f"{self._content}/{row.append}", mode="overwrite")
+        else:
+            self.replace(self.read().where(~goes))
 
     def _scan(self, path: str) -> DataFrame:
         if not folders.exists(self.spark, path):
@@ -141,6 +174,24 @@ class CatalogTable:
         rows.write.saveAsTable(self.name, mode=mode)
 
 
+def _day_column(schema: StructType, day_field: str) -> str:
+    return day_field if schema[day_field].dataType == DateType() else f"{day_field}_day"
+
+
+def day_writer(
+    rows: DataFrame, day_field: str, cluster_field: str = "location_name", subfolders: tuple[str, ...] = ()
+) -> DataFrameWriter:
+    """A writer of ``rows`` in the layout of a ``DayTable``."""
+    day = _day_column(rows.schema, day_field)
+    if day != day_field:
+        rows = rows.withColumn(day, utc_date(F.col(day_field)))
+    # The layout travels in the Parquet footers, so the stored table describes itself.
+    rows = rows.withMetadata(cluster_field, {"partition_field": day_field, "cluster_field": cluster_field})
+    order = [day, *subfolders, cluster_field]
+    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return clustered.write.format("parquet").partitionBy(day, *subfolders)
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A Parquet table with one folder per day, clustered by one column.
@@ -160,14 +211,15 @@ class DayTable:
     @property
     def day_column(self) -> str:
         """The partition column that names the day folders."""
-        is_date = StructType.fromDDL(self.schema)[self.day_field].dataType == DateType()
-        return self.day_field if is_date else f"{self.day_field}_day"
+        return _day_column(StructType.fromDDL(self.schema), self.day_field)
 
     def days(self) -> list[str]:
-        """The days that have a folder, in order and as ISO text; the rows without a day come last."""
+        """The days that have rows, in order and as ISO text; the rows without a day come last."""
         prefix = f"{self.day_column}="
+        markers = folders.matching(self.spark, f"{folders.literal_glob(self.path)}/{prefix}*/_SUCCESS")
+        cleared = {marker.split("/")[-2] for marker in markers}
         names = folders.child_names(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix) and name not in cleared]
 
     def read(self) -> DataFrame:
         """All rows; a table that was never written is empty."""
@@ -186,6 +238,20 @@ class DayTable:
         """Rewrite the partitions that occur in ``rows`` and leave the others untouched."""
         self._overwrite(rows, "dynamic")
 
+    def rewrite_days(self, days: Iterable[dt.date | None], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``days``, among which None stands for the rows without a day.
+
+        The folder of a day that has no rows left is overwritten with nothing. Only Spark's success marker stays
+        in it, which shows that the day is gone until it is written again.
+        """
+        rows, day = materialize(rows), F.col(self.day_field)
+        self.replace_days(rows)
+        left = rows.select(day if self.day_column == self.day_field else utc_date(day)).distinct().collect()
+        nothing = empty_table(self.spark, self.schema).write.partitionBy(self.cluster_field)
+        nothing = nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        for emptied in set(days) - {row[0] for row in left}:
+            nothing.parquet(f"{self.path}/{self.day_column}={emptied or NO_DAY}", mode="overwrite")
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
@@ -194,18 +260,9 @@ class DayTable:
             return reader.parquet(*paths).select(column_names(self.schema))
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        day = self.day_column
-        rows = rows.select(column_names(self.schema))
-        if day != self.day_field:
-            rows = rows.withColumn(day, utc_date(F.col(self.day_field)))
-        # The layout travels in the Parquet footers, so the stored table describes itself.
-        layout = {"partition_field": self.day_field, "cluster_field": self.cluster_field}
-        rows = rows.withMetadata(self.cluster_field, layout)
-        order = [day, *self.subfolders, self.cluster_field]
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = clustered.write.partitionBy(day, *self.subfolders).option("partitionOverwriteMode", mode)
+        writer = day_writer(rows.select(column_names(self.schema)), self.day_field, self.cluster_field, self.subfolders)
         with job_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
-            writer.parquet(self.path, mode="overwrite")
+            writer.option("partitionOverwriteMode", mode).save(self.path, mode="overwrite")
 
 
 @dataclass(frozen=True)
@@ -227,5 +284,12 @@ class BatchTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(path).select(column_names(self.schema))
 
+    def read_others(self, batch_id: int) -> DataFrame:
+        """The rows of all batches but one."""
+        if not folders.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
+        return rows.where(F.col("batch_id") != batch_id).drop("batch_id")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.ordering import TASK_BITS, close_gaps
 from gridtally.schemas import MESSAGE_SCHEMA
-from gridtally.scratch import materialize
+from gridtally.scratch import short_lived, work_folder
 from gridtally.sources.tables import FolderTable
 
 
@@ -42,7 +44,9 @@ class FolderTopic:
 
     def publish(self, payloads: DataFrame, run_id: int) -> None:
         """Append the ``payload`` column of a sorted DataFrame, keeping its order."""
-        last = self.read().agg(F.max("message_offset")).first()[0]
+        # Publishes are named after their first offset, so only the last one is read, unless it was empty.
+        recent = self._table.last_append()
+        last = (self.read() if recent.isEmpty() else recent).agg(F.max("message_offset")).first()[0]
         first = 0 if last is None else ((last >> TASK_BITS) + 1) << TASK_BITS
         messages = payloads.withColumn("message_offset", F.monotonically_increasing_id() + first).withColumns(
             {
@@ -52,7 +56,7 @@ class FolderTopic:
                 "run_id": F.lit(run_id).cast("bigint"),
             }
         )
-        self._table.append(messages)
+        self._table.append(messages, f"{first:020}-{time.time_ns()}")
 
     def read(self) -> DataFrame:
         """The messages published so far."""
@@ -76,17 +80,30 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    messages_per_task: int = 50_000
 
     def publish(self, payloads: DataFrame, run_id: int) -> None:
-        """Send the ``payload`` column of a sorted DataFrame, waiting for all replicas to acknowledge.
+        """Send the ``payload`` column, waiting for all replicas to acknowledge.
 
-        Sorting and encoding run in parallel, but the sorted ranges are sent one after the other: sent
-        together, a late hour would close the consumers' windows for the earlier ones.
+        The payloads of one ``event_time`` are sent by many tasks at once. The times follow one another, because a
+        late hour sent too soon would close the consumers' windows for the earlier ones.
         """
+        if "event_time" not in payloads.columns:
+            self._send(payloads, run_id)
+            return
+        second = F.coalesce(F.unix_seconds("event_time"), F.lit(-(2**62))).alias("second")
+        with short_lived():
+            path = f"{work_folder(self.spark, 'outbox')}/slices"
+            payloads.select("payload", second).write.partitionBy("second").parquet(path)
+            reader = self.spark.read.schema("payload string, second bigint")
+            # One row per distinct event time, so the calendar bounds them.
+            for instant, count in sorted(reader.parquet(path).groupBy("second").count().collect()):
+                tasks = math.ceil(count / self.messages_per_task)
+                self._send(reader.parquet(f"{path}/second={instant}").repartition(tasks), run_id)
+
+    def _send(self, payloads: DataFrame, run_id: int) -> None:
         options = {**self._connection, "topic": self.name, "kafka.acks": "all"}
-        for segment in sorted(materialize(payloads).inputFiles()):
-            ordered = self.spark.read.parquet(segment).coalesce(1).sortWithinPartitions("_metadata.row_index")
-            to_kafka_records(ordered, run_id).write.save(format=self.connector, mode="append", **options)
+        to_kafka_records(payloads, run_id).write.save(format=self.connector, mode="append", **options)
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""

@@ -1,11 +1,13 @@
 """Jobs that append to a table as messages arrive.
 
 Each takes a stream of topic messages, starts a query and returns it. ``every`` chooses between running
-on and working off the backlog; see ``runner.start_job``.
+on and working off the backlog; see ``runner.start_job``. No message of a backlog is late, however it is cut.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from gridtally.functions import money
 from gridtally.operators.marts import HOURLY_KEY
 from gridtally.operators.messages import decode_messages, is_price_event, price_events
 from gridtally.operators.ordering import exact_percentiles
+from gridtally.operators.skew import salted_join
 from gridtally.schemas import HUB_NAME, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
 from gridtally.scratch import materialize
 from gridtally.sources.tables import BatchTable
+from gridtally.streaming.backlog import start_windowed
+from gridtally.streaming.monitor import counting_events
 from gridtally.streaming.runner import StreamJob, each_batch, start_job
 from gridtally.streaming.sinks import FolderSink, Sink
 from gridtally.streaming.windows import (
@@ -29,12 +34,32 @@ from gridtally.streaming.windows import (
 )
 
 BASIS_SCHEMA = f"location_name string, window_start timestamp, location_price {PRICE}, hub_price {PRICE}, basis {PRICE}"
+ALERT_SCHEMA = (
+    f"message_id bigint, location_name string, event_time timestamp, lmp_total {PRICE}, low_limit {PRICE}, "
+    f"high_limit {PRICE}, direction string"
+)
 
 # A location's usual range: from its 1st to its 99th percentile, once it has this many prices.
 USUAL_PERCENTILES = (1, 99)
 MIN_HISTORY = 100
 
 
+def _append_closed(
+    messages: DataFrame,
+    sink: Sink,
+    summarize: Callable[[DataFrame], DataFrame],
+    every: str | None,
+    delay_seconds: int = WATERMARK_DELAY_SECONDS,
+    more_fields: tuple[str, ...] = (),
+) -> StreamJob:
+    """Append what ``summarize`` makes of the watermarked price events."""
+
+    def start(source: DataFrame, delay: str) -> StreamJob:
+        return sink.start(summarize(watermarked(decode_messages(source, *more_fields), delay)), every)
+
+    return start_windowed(messages, f"{sink.checkpoint()}-backlog", start, delay_seconds, live=every is not None)
+
+
 def aggregate_windows(
     messages: DataFrame,
     sink: Sink,
@@ -42,13 +67,19 @@ def aggregate_windows(
     *,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
     every: str | None = None,
+    monitored: bool = False,
 ) -> StreamJob:
     """Append mean, maximum and count per location for each window that the watermark has closed.
 
-    Messages that cannot be decoded are skipped; an unreadable price is counted but not averaged.
+    Messages that cannot be decoded are skipped; an unreadable price is counted but not averaged. A ``monitored``
+    job also takes the counts from which ``monitor.follow`` tells the dropped events.
     """
-    events = watermarked(decode_messages(messages), delay_seconds)
-    return sink.start(window_rows(window_totals(events, time_window(window_minutes))), every)
+    window = time_window(window_minutes)
+
+    def summarize(events: DataFrame) -> DataFrame:
+        return window_rows(window_totals(counting_events(events, window_minutes) if monitored else events, window))
+
+    return _append_closed(messages, sink, summarize, every, delay_seconds)
 
 
 def aggregate_distinct(
@@ -58,20 +89,28 @@ def aggregate_distinct(
     *,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
     every: str | None = None,
+    monitored: bool = False,
 ) -> StreamJob:
     """Like ``aggregate_windows``, but retried messages and repeated replays count once."""
-    events = watermarked(decode_messages(messages, "location_id"), delay_seconds)
-    totals = window_totals(distinct_events(events, time_window(window_minutes)), F.col("window"))
-    return sink.start(window_rows(totals), every)
+    window = time_window(window_minutes)
+
+    def summarize(events: DataFrame) -> DataFrame:
+        distinct = distinct_events(counting_events(events, window_minutes) if monitored else events, window)
+        return window_rows(window_totals(distinct, F.col("window")))
+
+    return _append_closed(messages, sink, summarize, every, delay_seconds, ("location_id",))
 
 
 def aggregate_trailing(
     messages: DataFrame, path: str, hours: int = 24, step_hours: int = 6, *, every: str | None = None
 ) -> StreamJob:
     """Append a summary of the last ``hours`` per location every ``step_hours``."""
-    lowest = F.min("lmp_total").cast("double").alias("min_lmp_total")
-    totals = window_totals(watermarked(decode_messages(messages)), time_window(hours * 60, step_hours * 60), lowest)
-    return FolderSink(path).start(window_rows(totals, "min_lmp_total"), every)
+    window, lowest = time_window(hours * 60, step_hours * 60), F.min("lmp_total").cast("double").alias("min_lmp_total")
+
+    def summarize(events: DataFrame) -> DataFrame:
+        return window_rows(window_totals(events, window, lowest), "min_lmp_total")
+
+    return _append_closed(messages, FolderSink(path), summarize, every)
 
 
 def sort_messages(messages: DataFrame, path: str, *, every: str | None = None) -> StreamJob:
@@ -88,7 +127,7 @@ def sort_messages(messages: DataFrame, path: str, *, every: str | None = None) -
 
 def alert_on_spikes(messages: DataFrame, path: str, *, every: str | None = None) -> StreamJob:
     """Append one alert per spell of high prices at a location, once the spell is over."""
-    return FolderSink(path).start(spike_sessions(watermarked(decode_messages(messages))), every)
+    return _append_closed(messages, FolderSink(path), spike_sessions, every)
 
 
 def usual_ranges(staged: DataFrame) -> DataFrame:
@@ -108,14 +147,14 @@ def alert_on_unusual_prices(
     """Append an alert for each price outside its location's usual range. Ranges are fixed at the start."""
     price = F.col("lmp_total")
     direction = F.when(price < F.col("low_limit"), "low").when(price > F.col("high_limit"), "high")
-    alerts = (
-        price_events(messages)
-        .join(materialize(usual_ranges(staged)), "location_name")
-        .select("message_id", "location_name", "event_time", price, "low_limit", "high_limit")
-        .withColumn("direction", direction)
-        .where(F.col("direction").isNotNull())
-    )
-    return FolderSink(path).start(alerts, every)
+    ranges, table = materialize(usual_ranges(staged)), BatchTable(messages.sparkSession, f"{path}/rows", ALERT_SCHEMA)
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        judged = salted_join(materialize(events), ranges, "location_name").withColumn("direction", direction)
+        table.write(judged.where(F.col("direction").isNotNull()), batch_id)
+
+    events = price_events(messages).select("message_id", "location_name", "event_time", price)
+    return start_job(table.spark, each_batch(events, write), f"{path}/checkpoint", table.read, every)
 
 
 def track_hub_basis(messages: DataFrame, path: str, hub: str = HUB_NAME, *, every: str | None = None) -> StreamJob:
@@ -125,12 +164,14 @@ def track_hub_basis(messages: DataFrame, path: str, hub: str = HUB_NAME, *, ever
     within that batch, whichever arrived first, and the join needs no state of its own.
     """
     table = BatchTable(messages.sparkSession, f"{path}/rows", BASIS_SCHEMA)
-    totals = window_totals(watermarked(decode_messages(messages)), time_window())
-    prices = totals.where(F.col("priced_rows") > 0).select(
-        *HOURLY_KEY, money.divide(F.col("price_sum"), F.col("priced_rows")).alias("price")
-    )
+    price = money.divide(F.col("price_sum"), F.col("priced_rows")).alias("price")
 
     def write(closed_hours: DataFrame, batch_id: int) -> None:
         table.write(hourly_basis(materialize(closed_hours), hub), batch_id)
 
-    return start_job(messages.sparkSession, each_batch(prices, write), f"{path}/checkpoint", table.read, every)
+    def start(source: DataFrame, delay: str) -> StreamJob:
+        totals = window_totals(watermarked(decode_messages(source), delay), time_window())
+        prices = totals.where(F.col("priced_rows") > 0).select(*HOURLY_KEY, price)
+        return start_job(table.spark, each_batch(prices, write), f"{path}/checkpoint", table.read, every)
+
+    return start_windowed(messages, f"{path}/checkpoint-backlog", start, WATERMARK_DELAY_SECONDS, every is not None)

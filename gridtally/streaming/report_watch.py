@@ -1,7 +1,8 @@
-"""Land reports as they appear in the download folder, each exactly once."""
+"""Land reports as they appear in the download folder, each exactly once, and keep the marts current."""
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,32 +10,38 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.report_layout import validate_reports
 from gridtally.plans.landing import new_load_id, raw_rows
-from gridtally.schemas import RAW_SCHEMA, REJECTION_SCHEMA
+from gridtally.plans.warehouse import Warehouse
+from gridtally.schemas import REJECTION_SCHEMA
+from gridtally.scratch import materialize
 from gridtally.sources.reports import ReportFolder
-from gridtally.sources.tables import BatchTable
+from gridtally.sources.tables import BatchTable, FolderTable, empty_table
 from gridtally.streaming.runner import StreamJob, each_batch, start_job
 
 FILES_PER_BATCH = 10_000
 
-# Files of zero bytes reach no micro-batch. They are quarantined under this number instead.
-EMPTY_FILES_BATCH = -1
-
 
 @dataclass(frozen=True)
 class ReportWatch:
-    """Watches ``folder`` and keeps a raw table and a quarantine below ``path``.
+    """Watches ``folder``, and appends to the raw table of the warehouse at ``path``, beside a quarantine.
 
-    The checkpoint remembers which paths were seen. Downloads must appear whole, by a rename.
+    With ``refresh_marts``, each batch also rewrites the mart days that it touches. The checkpoint remembers which
+    paths were seen. Downloads must appear whole, by a rename.
     """
 
     folder: ReportFolder
     path: str
     files_per_batch: int = FILES_PER_BATCH
+    refresh_marts: bool = False
+
+    @property
+    def warehouse(self) -> Warehouse:
+        """The warehouse that the reports go to."""
+        return Warehouse(self.folder.spark, self.path)
 
     @property
-    def raw(self) -> BatchTable:
-        """The rows of the valid reports."""
-        return BatchTable(self.folder.spark, f"{self.path}/raw_prices", RAW_SCHEMA)
+    def raw(self) -> FolderTable:
+        """The rows of the valid reports, after any that were landed before."""
+        return self.warehouse.raw
 
     @property
     def quarantine(self) -> BatchTable:
@@ -43,17 +50,27 @@ class ReportWatch:
 
     def start(self, every: str | None = None) -> StreamJob:
         """Start watching, or resume."""
-        empty = self.folder.empty_files().withColumns(
-            {"reason": F.lit("too_short"), "record_number": F.lit(1).cast("bigint")}
-        )
-        self.quarantine.write(empty, EMPTY_FILES_BATCH)
-        writer = each_batch(self.folder.arrivals(self.files_per_batch), self.land_batch)
-        return start_job(self.folder.spark, writer, f"{self.path}/checkpoint", self.raw.read, every)
+        spark = self.folder.spark
+        # A file of zero bytes starts no batch. So a clock adds a row without a path, as the cue to look for them.
+        clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        arrivals = self.folder.arrivals(self.files_per_batch).union(clock.select(F.lit(None).cast("string")))
+        return start_job(spark, each_batch(arrivals, self.land_batch), f"{self.path}/checkpoint", self.raw.read, every)
 
     def land_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Validate and land the files of one micro-batch as one load."""
+        """Validate and land the files of one micro-batch as one load. Any part of this may be repeated."""
         # The stream carries only the names, at most ``files_per_batch``, so large files can be split.
-        if paths := [arrival.path for arrival in arrivals.collect()]:
+        arrived = [arrival.path for arrival in arrivals.collect()]
+        rejected = empty_table(self.folder.spark, REJECTION_SCHEMA)
+        if paths := sorted(filter(None, arrived)):
             reports = validate_reports(self.folder.read_files(paths))
-            self.quarantine.write(reports.rejected, batch_id)
-            self.raw.write(raw_rows(reports.accepted, new_load_id()), batch_id)
+            rejected, name = reports.rejected, hashlib.sha256(repr(paths).encode()).hexdigest()[:32]
+            if self.raw.append(raw_rows(reports.accepted, new_load_id()), name) and self.refresh_marts:
+                self.warehouse.refresh_marts([self.raw.read_append(name).first().load_id])
+        if None in arrived:
+            rejected = materialize(rejected.unionByName(self._new_empty_files(batch_id)))
+        if not rejected.isEmpty():
+            self.quarantine.write(rejected, batch_id)
+
+    def _new_empty_files(self, batch_id: int) -> DataFrame:
+        new = self.folder.empty_files().join(self.quarantine.read_others(batch_id), "file_path", "anti")
+        return new.withColumns({"reason": F.lit("too_short"), "record_number": F.lit(1).cast("bigint")})

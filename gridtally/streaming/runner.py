@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +25,27 @@ STREAM_DEFAULTS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started query, and ``read``, which returns what it has stored so far."""
+    """A started query, and ``read``, which returns what it has stored so far.
+
+    If the job has more to do once that query has ended, ``sequel`` starts it.
+    """
 
     spark: SparkSession
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    sequel: Callable[[], Iterator[StreamingQuery]] | None = None
 
-    def result(self) -> DataFrame:
-        """Wait until the query ends, and return what it stored."""
+    def queries(self) -> Iterator[StreamingQuery]:
+        """The job's queries as they start. Each is waited for before the next one is started."""
+        yield self.query
         with job_settings(self.spark):  # File sources list with the caller's session, not with the query's own.
             self.query.awaitTermination()
+        if self.sequel:
+            yield from self.sequel()
+
+    def result(self) -> DataFrame:
+        """Wait until the job has ended by itself, and return what it stored. After stopping it, use ``read``."""
+        list(self.queries())
         return self.read()
 
 
@@ -44,8 +55,7 @@ def start_job(
     """Start a query, or resume it from ``checkpoint``.
 
     With an interval such as ``"10 seconds"`` in ``every``, the query keeps running. Without one it works
-    off what is waiting and ends. Unless the source limits its batches, that backlog is one batch, so
-    none of its messages is late.
+    off what is waiting and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     defaults = dict(STREAM_DEFAULTS)

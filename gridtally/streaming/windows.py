@@ -1,8 +1,8 @@
 """Event-time windows over decoded messages.
 
 Every message with an event time moves the watermark, flush records above all. Spark would push a
-filter on the message kind below the watermark and so hide them from it. These aggregations therefore
-keep such messages, under a null name, and count them as nothing.
+plain filter on the message kind below the watermark and so hide them from it. They are therefore dropped
+behind a fence, after they have moved the watermark and before they could open a window.
 """
 
 from __future__ import annotations
@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.fences import where_parsed
 from gridtally.operators.messages import is_price_event
-from gridtally.schemas import SPIKE_PRICE, WATERMARK_DELAY_SECONDS, WINDOW_MINUTES
+from gridtally.schemas import SPIKE_PRICE, WINDOW_MINUTES
 
 SESSION_GAP_MINUTES = 90
 
 
-def watermarked(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """The messages with an event time, under a watermark. Only price events keep their name."""
-    return (
-        where_parsed(decoded, F.col("event_time").isNotNull())
-        .withColumn("location_name", F.when(is_price_event(), F.col("location_name")))
-        .withWatermark("event_time", f"{delay_seconds} seconds")
-    )
+def watermarked(decoded: DataFrame, delay: str) -> DataFrame:
+    """The price events, under a watermark that trails all messages with an event time by ``delay``."""
+    timed = where_parsed(decoded, F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    return where_parsed(timed, is_price_event())
 
 
 def time_window(minutes: int = WINDOW_MINUTES, slide_minutes: int | None = None) -> Column:
@@ -48,7 +45,6 @@ def window_totals(events: DataFrame, window: Column, *more: Column) -> DataFrame
     return (
         events.groupBy("location_name", window.alias("window"))
         .agg(*price_totals(), *more)
-        .where(F.col("row_count") > 0)
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .drop("window")
     )
@@ -84,11 +80,9 @@ def spike_sessions(
     """One row per spell of prices at or above ``threshold`` that lie at most ``gap_minutes`` apart."""
     if gap_minutes <= 0:
         raise ValueError(f"the session gap must be positive, not {gap_minutes}")
-    is_spike = F.col("location_name").isNotNull() & (F.col("lmp_total") >= threshold)
-    # A message with a gap of zero moves the watermark but joins no session.
-    gap = F.make_interval(mins=F.when(is_spike, gap_minutes).otherwise(0))
     return (
-        events.groupBy("location_name", F.session_window("event_time", gap))
+        where_parsed(events, F.col("lmp_total") >= threshold)
+        .groupBy("location_name", F.session_window("event_time", f"{gap_minutes} minutes"))
         .agg(
             F.min("event_time").alias("first_spike"),
             F.max("event_time").alias("last_spike"),

@@ -1,8 +1,9 @@
-"""A stand-in for Spark's Kafka connector: one partition, kept as a file in the folder given as the servers."""
+"""A stand-in for Spark's Kafka connector: one partition, kept as one file per writer in a folder."""
 
 import datetime as dt
 import pickle
 import sys
+import time
 from pathlib import Path
 
 from pyspark import cloudpickle
@@ -30,16 +31,18 @@ class FakeKafka(DataSource):
 
 
 class Partition(DataSourceReader, DataSourceWriter):
-    def __init__(self, file):
-        self.file = file
+    def __init__(self, folder):
+        self.folder = folder
 
-    def records(self):
-        return pickle.loads(self.file.read_bytes()) if self.file.exists() else []
+    def writes(self):
+        return [pickle.loads(file.read_bytes()) for file in sorted(self.folder.glob("*"))]
 
     def read(self, partition):
-        return iter([(*record, 0, offset, dt.datetime.now()) for offset, record in enumerate(self.records())])
+        records = [record for sent in self.writes() for record in sent]
+        return iter([(*record, 0, offset, dt.datetime.now()) for offset, record in enumerate(records)])
 
     def write(self, iterator):
         sent = [(row.value, [tuple(header) for header in row.headers]) for row in iterator]
-        self.file.write_bytes(pickle.dumps(self.records() + sent))
+        self.folder.mkdir(exist_ok=True)
+        (self.folder / str(time.time_ns())).write_bytes(pickle.dumps(sent))
         return WriterCommitMessage()

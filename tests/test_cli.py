@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridtally.cli import CHECK_FAILED, JOB_FAILED, main
+from gridtally.cli import CHECK_FAILED, JOB_FAILED, build_parser, kafka_options, main
 from gridtally.sources.database import session_database
 from tests.builders import record, report, write_files
 
@@ -57,6 +57,16 @@ def test_whole_paths_and_database_destinations(spark, run, reports, tmp_path):
         assert "needs --checkpoint" in run(*stream, code=JOB_FAILED)
         assert "the sink holds 4 rows" in run(*stream, "--checkpoint", tmp_path / "checkpoint", "--reset")
 
+        from_database = ("--warehouse", tmp_path / "from database", "--raw-source", database.url)
+        assert "0 of 32 data tests failed" in run("build", *from_database)
+        reconcile = ("reconcile", *from_database[:2], "--sink", database.url)
+        run(*reconcile)
+        database.transact("INSERT INTO hourly_windows SELECT * FROM hourly_windows")
+        assert "copies" in run(*reconcile, code=CHECK_FAILED)
+        appended = run("land", "--input", reports, "--destination", database.url, "--write-disposition", "append")
+        load_id = re.search(r"load (\S+):", appended)[1]
+        assert "refreshed 2 market dates" in run("refresh", *from_database, "--load-id", load_id)
+
 
 def test_a_catalog_table_can_feed_the_marts(run, reports, tmp_path):
     run("land", "--input", reports, "--destination", "catalog", "--table", "landing.prices")
@@ -64,11 +74,21 @@ def test_a_catalog_table_can_feed_the_marts(run, reports, tmp_path):
     assert "0 of 32 data tests failed" in run(*build)
     assert "0 of 32 data tests failed" in run(*build, "--tests-only")
     assert "ALPHA" in run("dashboard", "--warehouse", tmp_path / "warehouse")
+    assert "2026-03-18" in run("publish", "--dataset", "models", "--raw-table", "landing.prices")
 
 
 def test_watching_twice_lands_once(run, reports, tmp_path):
     for _ in range(2):
         assert "holds 4 rows" in run("watch", "--folder", reports, "--output", tmp_path / "landed")
+    assert "0 of 32" in run("build", "--warehouse", tmp_path / "marts", "--raw-source", tmp_path / "landed")
+    assert "4 location-days" in run("rollback", "--warehouse", tmp_path / "landed", "--since", "2020-01-01")
+
+
+def test_kafka_arguments_become_connector_options():
+    given = "replay --input i --topic t --brokers b --group-id g --ack-timeout-seconds 8 --kafka-option kafka.a=b=c"
+    assert kafka_options(build_parser().parse_args(given.split())) == {
+        "kafka.group.id": "g", "kafka.delivery.timeout.ms": "8000", "kafka.request.timeout.ms": "4000", "kafka.a": "b=c"
+    }
 
 
 def test_a_mistyped_path_is_an_error_and_builds_nothing(run, tmp_path):

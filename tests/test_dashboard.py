@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.operators import dashboard
 from gridtally.plans.warehouse import Warehouse
 from gridtally.sources.tables import small_table
-from tests.builders import SAMPLE_DAY, landed_row, rows, staged, utc
+from tests.builders import SAMPLE_DAY, landed_row, rows, settings, staged, utc
 
 REQUESTS = "request_id bigint, market_date date, location_name string, top_n int"
 BUSY_DAY = dt.date(2026, 3, 1)
@@ -59,6 +59,22 @@ def test_pages_fill_in_defaults_and_hold_the_list_length_to_its_range(spark, war
     ]
 
 
+def test_only_the_folders_of_requested_days_are_read(spark, warehouse):
+    for day, folders in ((BUSY_DAY, {"2026-03-01"}), (None, {"2026-03-17", "2026-03-18"})):
+        series = warehouse.answer_series(small_table(spark, [(1, day, None, None)], REQUESTS))
+        assert {path.split("/")[-2][-10:] for path in series.inputFiles() if "_prices/" in path} == folders
+    pages = warehouse.answer_pages(small_table(spark, [(1, BUSY_DAY, None, None)], REQUESTS))
+    assert {path.split("/")[-2] for path in pages.inputFiles() if "_prices/" in path} == {"market_date=2026-03-01"}
+
+
+def test_requests_for_one_date_and_location_are_spread_over_all_tasks(spark, warehouse):
+    requests = small_table(spark, [(number, None, None, None) for number in range(800)], REQUESTS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        for answers in (warehouse.answer_pages(requests), warehouse.answer_series(requests)):
+            sizes = answers.rdd.glom().map(len).collect()
+            assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+
 def test_an_empty_warehouse_gives_empty_answers(spark, tmp_path):
     empty = Warehouse(spark, str(tmp_path))
     empty.build_marts(staged(spark, []))

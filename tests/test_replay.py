@@ -7,7 +7,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridtally.plans.paths import run_stream_path
+from gridtally.plans.paths import StreamPath, run_stream_path
 from gridtally.plans.replay import DeliveryError, normalize_to_csv, publish_events
 from gridtally.queries.definitions import with_shared_tables
 from gridtally.queries.reports import normalize_reports
@@ -15,9 +15,9 @@ from gridtally.schemas import EVENT_FIELDS, text_schema
 from gridtally.sources.normalized_csv import read_events_csv, write_events_csv
 from gridtally.sources.tables import small_table
 from gridtally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from tests.builders import SAMPLE_REPORT, column, records_of, report, rows, settings, utc, write_files
+from tests.builders import SAMPLE_REPORT, column, record, records_of, report, rows, settings, utc, write_files
 from tests.comparison import assert_same_table, run_sql
-from tests.fake_kafka import FakeKafka
+from tests.fake_kafka import FakeKafka, Partition
 
 
 def events_of(spark, *keys):
@@ -130,6 +130,16 @@ def test_the_stream_path_resumes_after_a_failed_delivery_without_repeats(spark,
         assert [window[-1] for window in windows] == [2, 1, 1, 1, 1, 1, 1]
 
 
+def test_a_later_run_adds_new_reports_and_counts_their_late_records(spark, tmp_path):
+    path, files = StreamPath(spark, str(tmp_path)), {"a.csv": report(record("A", 1, 1), record("A", 2, 2))}
+    first = rows(path.run(records_of(spark, files)))
+    files["b.csv"] = report(record("B", 3, 2), record("B", 4, 3), record("B", 5, "?"))
+    for _ in range(2):
+        windows = rows(path.with_run_numbers(path.run(records_of(spark, files))))
+        assert windows == [*[(*row, 1) for row in first], ("B", utc("06:00"), utc("07:00"), 4.0, 4.0, 1, 2)]
+    assert len(first) == 2 and rows(path.runs(), "run_no", "late_records") == [(1, 0), (2, 1)]
+
+
 def test_kafka_records_carry_payload_and_run(spark):
     sent = to_kafka_records(small_table(spark, [('{"é": 1}',)], "payload string"), run_id=42)
     # What a broker would add, made up for this test.
@@ -137,14 +147,13 @@ def test_kafka_records_carry_payload_and_run(spark):
     assert rows(from_kafka_records(received)) == [(2 * 2**48 + 7, 2, 7, utc("04:00"), 42, '{"é": 1}')]
 
 
-def test_kafka_gets_the_sorted_ranges_one_after_the_other(spark, tmp_path):
+def test_kafka_gets_each_hour_from_several_writers_and_the_hours_in_order(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", 3)
     session.dataSource.register(FakeKafka)
-    topic = KafkaTopic(session, servers=str(tmp_path), name="prices", connector=FakeKafka.name())
-    times = [f"2026-03-17 {hour:02}:00:00+00:00" for hour in range(12)]
+    topic = KafkaTopic(session, str(tmp_path), "prices", connector=FakeKafka.name(), messages_per_task=10)
+    times = [f"2026-03-17 {hour:02}:00:00+00:00" for hour in range(3) for _ in range(30)]
 
-    assert publish_events(events_of(session, *[(time,) for time in reversed(times)]), topic).delivered == 13
+    assert publish_events(events_of(session, *[(time,) for time in reversed(times)]), topic).delivered == 91
     received = [json.loads(payload) for _, payload in rows(topic.read(), "message_offset", "payload")]
-    assert [message["market_timestamp_utc"] for message in received] == [*times, "2026-03-17 12:00:05+00:00"]
+    assert [message["market_timestamp_utc"] for message in received] == [*times, "2026-03-17 03:00:05+00:00"]
+    assert [len(sent) for sent in Partition(tmp_path / "prices").writes()] == [10] * 9 + [1]

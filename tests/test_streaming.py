@@ -2,7 +2,9 @@
 
 import json
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from gridtally.operators.lateness import with_arrival_watermark
 from gridtally.operators.messages import decode_messages
-from gridtally.queries.streams import stream_live_progress
+from gridtally.queries.definitions import definition
+from gridtally.queries.streams import stream_backlog_progress
+from gridtally.schemas import MESSAGE_SCHEMA
 from gridtally.sources.database import Database, session_database
 from gridtally.sources.datasets import read_table
 from gridtally.sources.reports import ReportFolder
@@ -29,10 +33,12 @@ from tests.builders import (
     record,
     report,
     rows,
+    settings,
     staged,
     utc,
     write_files,
 )
+from tests.comparison import assert_same_table, run_sql
 
 COUNTS = ("location_name", "window_start", "row_count")
 
@@ -47,6 +53,13 @@ def path(tmp_path):
     return str(tmp_path / "job")
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
 def crash_after(monkeypatch, owner, method, run):
     """Run a job that dies after ``method`` has written, but before Spark has committed the batch."""
     original = getattr(owner, method)
@@ -279,23 +292,82 @@ def test_each_arriving_report_lands_once(spark, tmp_path, path, monkeypatch):
     assert rows(watch.quarantine.read()) == [("bad.csv", "wrong_width", 7), ("empty.csv", "too_short", 1)]
 
 
-def test_the_monitor_reports_open_windows_and_dropped_rows(feed, path):
+def test_an_empty_file_that_arrives_during_the_watch_is_quarantined(spark, tmp_path, path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    watch = ReportWatch(ReportFolder(spark, str(downloads)), path)
+    query = watch.start(every="100 milliseconds").query
+    try:
+        wait_until(lambda: query.lastProgress)
+        write_files(downloads, {"empty.csv": ""})
+        arrival = query.lastProgress.batchId
+        wait_until(lambda: query.lastProgress.batchId > arrival + 2)
+    finally:
+        query.stop()
+    assert rows(watch.quarantine.read()) == [("empty.csv", "too_short", 1)]
+
+
+def test_the_marts_follow_the_watch_through_a_stop_between_landing_and_refresh(spark, tmp_path, path, monkeypatch):
+    downloads = write_files(tmp_path / "downloads", {"a.csv": report(record("A", 1), record("A", 1, "?"))})
+    watch = ReportWatch(ReportFolder(spark, downloads), path, refresh_marts=True)
+    crash_after(monkeypatch, FolderTable, "append", lambda: watch.start().result())
+    watch.start().result()
+    assert rows(watch.warehouse.hourly.read(), *COUNTS) == [("A", None, 1), ("A", utc("04:00"), 1)]
+    assert rows(watch.warehouse.daily.read(), "market_date", "source_rows_included") == [(SAMPLE_DAY, 1)]
+
+
+def test_a_backlog_read_file_by_file_with_a_stop_loses_nothing(spark, data_dir, tmp_path):
+    read_table(spark, data_dir, "price_messages").repartition(5).write.parquet(f"{tmp_path}/topic")
+    starters = {
+        "stream_hourly_prices": lambda messages, path: jobs.aggregate_windows(messages, FolderSink(path)),
+        "stream_sized_windows": lambda messages, path: jobs.aggregate_windows(messages, FolderSink(path), 180),
+        "stream_dedup_hourly": lambda messages, path: jobs.aggregate_distinct(messages, FolderSink(path)),
+        "stream_sliding_average": jobs.aggregate_trailing,
+        "stream_hub_basis": jobs.track_hub_basis,
+        "stream_spike_sessions": jobs.alert_on_spikes,
+    }
+
+    def work_off(name):
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/topic")
+        stopped = starters[name](messages, f"{tmp_path}/{name}").query
+        wait_until(lambda: stopped.lastProgress)
+        stopped.stop()
+        assert len(stopped.recentProgress) < 5
+        assert_same_table(starters[name](messages, f"{tmp_path}/{name}").result(), run_sql(definition(name), data_dir))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}), ThreadPoolExecutor(3) as pool:
+        list(pool.map(work_off, starters))
+
+
+def test_a_backlog_closes_at_its_latest_event_wherever_that_came(spark, feed, path):
+    def run():
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
+        job = jobs.aggregate_windows(reader.parquet(f"{feed.folder}/price_messages.parquet"), FolderSink(path))
+        return rows(job.result(), *COUNTS)
+
+    feed.send(event("07:00:04")).send(event("04:00")).send(event("06:00"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 1, "spark.sql.streaming.numRecentProgressUpdates": 2}):
+        assert run() == [("A", utc("04:00"), 1)]
+    feed.send(flush("07:00:05")).send(event("04:30"), event("06:30"))
+    assert run() == [("A", utc("04:00"), 1), ("A", utc("06:00"), 2)]
+
+
+def test_the_monitor_reports_open_windows_and_every_dropped_event(feed, path):
     def health(*payloads):
-        job = jobs.aggregate_windows(feed.send(*payloads).stream(), FolderSink(path))
-        return list(monitor.follow(job.query, published=lambda: len(payloads)))
+        job = jobs.aggregate_windows(feed.send(*payloads).stream(), FolderSink(path), monitored=True)
+        return list(monitor.follow(job, published=lambda: len(payloads)))
 
-    reading, closing = health(event("04:00"), event("04:00", "B"), event("06:00"))
-    assert (reading.input_messages, reading.backlog_messages, reading.open_windows) == (3, 0, 3)
+    reading, closing = health(event("04:00"), event("04:00", "B"), event("05:00"), flush("06:00"))
+    assert (reading.input_messages, reading.backlog_messages, reading.open_windows) == (4, 0, 3)
     assert (closing.watermark_lag_seconds, closing.open_windows, closing.closed_windows) == (5, 1, 2)
-    assert [batch.dropped_rows for batch in health(event("04:30"))] == [1]
+    assert [batch.dropped_events for batch in health(*[event("04:30")] * 500, flush("04:30"), event("05:10"))] == [500]
 
 
 def test_progress_query_works_the_backlog_down_to_nothing(spark, data_dir):
-    batches = rows(stream_live_progress(spark, data_dir), "batch_id", "input_messages", "backlog_messages", "watermark")
-    _, inputs, backlogs, watermarks = map(list, zip(*batches))
-    assert sum(inputs) == read_table(spark, data_dir, "price_messages").count()
-    assert backlogs == sorted(backlogs, reverse=True) and backlogs[0] > backlogs[-1] == 0
-    assert watermarks[0] is None and watermarks[1:] == sorted(watermarks[1:])
+    health = stream_backlog_progress(spark, data_dir)
+    _, inputs, backlogs, closed = zip(*rows(health, "batch_id", "input_messages", "backlog_messages", "closed_windows"))
+    assert sum(inputs) == read_table(spark, data_dir, "price_messages").count() and backlogs[-1] == 0
+    assert sum(closed) == run_sql(definition("stream_hourly_prices"), data_dir).num_rows
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, feed, path):
