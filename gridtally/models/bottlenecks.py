@@ -224,9 +224,11 @@ def _sparsest_rotation(grid: _Grid, basis: DataFrame, steps: int = 60) -> DataFr
     shifts = materialize(
         grid.each_band(basis, SEARCH_RIDGES[1], lambda band: pa.table({"factors": _lists(band.shifts)}), FACTORS)
     )
+    # At this scale, hours and locations count by their kurtosis, however many there are of each.
     lengths = np.sqrt(_summed(shifts, lambda rows: (rows**2).sum(axis=0, keepdims=True))[0])
-    unit_shifts = F.zip_with("factors", F.lit(lengths.tolist()), lambda shift, length: shift / length)
-    both = materialize(basis.select("factors").union(shifts.select(unit_shifts)).hint("rebalance"))
+    lengths *= (grid.hours / shifts.count()) ** 0.25
+    scaled = F.zip_with("factors", F.lit(lengths.tolist()), lambda shift, length: shift / length)
+    both = materialize(basis.select("factors").union(shifts.select(scaled)).hint("rebalance"))
     turn, reached = np.eye(len(lengths)), 0.0
     for _ in range(steps):
         left, gains, right = np.linalg.svd(_summed(both, lambda rows, by=turn: rows.T @ _cubed(rows @ by)))
