@@ -265,6 +265,37 @@ class DayTable:
             writer.option("partitionOverwriteMode", mode).save(self.path, mode="overwrite")
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A Parquet table with one row per ``key``, in one folder per hash bucket of the keys."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    buckets: int = 32
+
+    def read(self) -> DataFrame:
+        """All rows; a table that was never written is empty."""
+        return self._scan().drop("bucket")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace or add the rows of some keys. Only their buckets are read and rewritten."""
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets)).alias("bucket")
+        rows = materialize(rows.select(*column_names(self.schema), bucket))
+        touched = [row.bucket for row in rows.select("bucket").distinct().collect()]
+        others = self._scan().where(F.col("bucket").isin(touched)).join(rows, self.key, "anti")
+        writer = rows.unionByName(others).hint("rebalance", "bucket").write.partitionBy("bucket")
+        with job_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def _scan(self) -> DataFrame:
+        schema = f"{self.schema}, bucket int"
+        if not folders.exists(self.spark, self.path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with one folder per micro-batch. A repeated batch replaces its own rows."""

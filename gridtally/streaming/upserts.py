@@ -1,17 +1,17 @@
 """Jobs whose rows can still change after they were first written.
 
 No watermark ever makes their figures final, so a state store would have to hold every hour for ever.
-Instead each batch stores its own hourly totals under its batch id, and the days that it touched are
-recomputed from all stored totals. A repeated batch overwrites its totals and arrives at the same days.
-A batch reads the totals of all earlier batches of its days, so run these jobs minutes apart, not seconds.
+Instead each batch adds its events to stored hourly totals, and the days that it touched are recomputed from
+those. A repeated batch starts from the same totals as before and arrives at the same days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.market_time import HOUR, add_seconds, floor_to_hour, market_date, utc_date
@@ -21,31 +21,63 @@ from gridtally.operators.messages import decode_messages, is_price_event, price_
 from gridtally.operators.staging import readable
 from gridtally.schemas import DAILY_SCHEMA, PRICE, WATERMARK_DELAY_SECONDS, WINDOW_SCHEMA
 from gridtally.scratch import materialize
-from gridtally.sources.tables import BatchTable, DayTable, FolderTable, distinct_days
+from gridtally.sources.tables import BatchTable, DayTable, KeyedTable, distinct_days
 from gridtally.streaming.runner import StreamJob, each_batch, start_job
 from gridtally.streaming.windows import price_totals, window_rows
 
 TOTALS_SCHEMA = (
-    f"location_name string, window_start timestamp, price_sum {PRICE}, priced_rows bigint, "
-    f"max_lmp_total {PRICE}, row_count bigint, batch_id bigint"
+    f"day date, location_name string, window_start timestamp, price_sum {PRICE}, priced_rows bigint, "
+    f"max_lmp_total {PRICE}, row_count bigint, batch_id bigint, slot int"
 )
 PARTITION_PROGRESS_SCHEMA = "topic_partition bigint, event_time timestamp, dropped_events bigint"
 BOARD_SCHEMA = "location_name string, event_time timestamp, lmp_total double, message_id bigint, priced_events bigint"
 
 
-def _batch_totals(events: DataFrame, batch_id: int) -> DataFrame:
-    hours = events.groupBy("location_name", floor_to_hour(F.col("event_time")).alias("window_start"))
-    return hours.agg(*price_totals(), F.lit(batch_id).alias("batch_id"))
+@dataclass(frozen=True)
+class RunningTotals:
+    """Totals per location and hour over all batches so far, by the day that ``day_of`` gives an hour.
 
+    Each day has two slots. A batch reads the one that was last written before it and overwrites the other, so its
+    work does not grow with the number of earlier batches, and what it started from survives a crash.
+    """
 
-def _merged_hours(totals: DataFrame) -> DataFrame:
-    merged = totals.groupBy(*HOURLY_KEY).agg(
-        F.try_sum("price_sum").alias("price_sum"),
-        F.sum("priced_rows").alias("priced_rows"),
-        F.max("max_lmp_total").alias("max_lmp_total"),
-        F.sum("row_count").alias("row_count"),
-    )
-    return window_rows(merged.withColumn("window_end", add_seconds(F.col("window_start"), HOUR)))
+    spark: SparkSession
+    path: str
+    day_of: Callable[[Column], Column]
+
+    @property
+    def table(self) -> DayTable:
+        """Both slots of every day."""
+        return DayTable(self.spark, self.path, TOTALS_SCHEMA, "day", subfolders=("slot",))
+
+    def add(self, events: DataFrame, batch_id: int) -> set[str]:
+        """Add the price events of one batch, and return the days that they touch."""
+        hour = floor_to_hour(F.col("event_time")).alias("window_start")
+        new = events.groupBy("location_name", hour).agg(*price_totals())
+        new = materialize(new.withColumn("day", self.day_of(F.col("window_start"))))
+        if days := distinct_days(new, F.col("day")):
+            earlier, in_slot_zero = self._as_of(days, batch_id - 1)
+            merged = new.unionByName(earlier.select(new.columns)).groupBy("day", *HOURLY_KEY).agg(
+                F.try_sum("price_sum").alias("price_sum"),
+                F.sum("priced_rows").alias("priced_rows"),
+                F.max("max_lmp_total").alias("max_lmp_total"),
+                F.sum("row_count").alias("row_count"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            self.table.replace_days(materialize(merged.withColumn("slot", in_slot_zero.cast("int"))))
+        return days
+
+    def hours(self, days: set[str], batch_id: int) -> DataFrame:
+        """The windows of some days as they stand after a batch."""
+        totals, _ = self._as_of(days, batch_id)
+        return window_rows(totals.withColumn("window_end", add_seconds(F.col("window_start"), HOUR)))
+
+    def _as_of(self, days: set[str], batch_id: int) -> tuple[DataFrame, Column]:
+        """The totals of some days after a batch, and the condition that a day has them in slot 0."""
+        stored, day = self.table.read_days(days).where(F.col("batch_id") <= batch_id), F.col("day").cast("string")
+        slots = stored.groupBy(day).agg(F.max_by("slot", "batch_id")).collect()
+        in_slot_zero = day.isin([name for name, slot in slots if slot == 0])
+        return stored.where((F.col("slot") == 0) == in_slot_zero), in_slot_zero
 
 
 @dataclass(frozen=True)
@@ -60,11 +92,6 @@ class LiveDailySummary:
         """The summary: the daily mart's columns, with doubles for prices."""
         return DayTable(self.spark, f"{self.path}/rows", DAILY_SCHEMA.replace(PRICE, "double"), "market_date")
 
-    @property
-    def _totals(self) -> DayTable:
-        schema = f"market_date date, {TOTALS_SCHEMA}"
-        return DayTable(self.spark, f"{self.path}/totals", schema, "market_date", subfolders=("batch_id",))
-
     def start(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Consume a stream of topic messages."""
         writer = each_batch(messages, self.add_batch)
@@ -72,12 +99,10 @@ class LiveDailySummary:
 
     def add_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Upsert the location-days that one batch changes."""
-        totals = _batch_totals(price_events(messages), batch_id)
-        totals = materialize(totals.withColumn("market_date", market_date(F.col("window_start"))))
-        if days := distinct_days(totals, F.col("market_date")):
-            self._totals.replace_days(totals)
+        totals = RunningTotals(self.spark, f"{self.path}/totals", market_date)
+        if days := totals.add(price_events(messages), batch_id):
             day_mean = F.sum(F.col("avg_lmp_total") * F.col("row_count")) / F.sum("row_count")
-            self.table.replace_days(summarize_days(_merged_hours(self._totals.read_days(days)), day_mean))
+            self.table.replace_days(summarize_days(totals.hours(days, batch_id), day_mean))
 
 
 @dataclass(frozen=True)
@@ -104,8 +129,8 @@ class OnTimeWindows:
         return BatchTable(self.spark, f"{self.path}/progress", PARTITION_PROGRESS_SCHEMA)
 
     @property
-    def _totals(self) -> DayTable:
-        return DayTable(self.spark, f"{self.path}/totals", TOTALS_SCHEMA, "window_start", subfolders=("batch_id",))
+    def _totals(self) -> RunningTotals:
+        return RunningTotals(self.spark, f"{self.path}/totals", utc_date)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Consume a stream that delivers each topic partition in offset order."""
@@ -123,27 +148,26 @@ class OnTimeWindows:
         seen = before.select("topic_partition", "event_time")
         judged = with_arrival_watermark(decode_messages(messages), self.delay_seconds, seen)
         judged = materialize(judged.withColumn("is_late", is_late()))
-        self._totals.replace_days(_batch_totals(judged.where(is_price_event() & ~F.col("is_late")), batch_id))
+        touched = self._totals.add(judged.where(is_price_event() & ~F.col("is_late")), batch_id)
 
         news = judged.select("topic_partition", "event_time", F.col("is_late").cast("bigint").alias("dropped_events"))
         totals = [F.max("event_time").alias("event_time"), F.sum("dropped_events").alias("dropped_events")]
         self.progress.write(before.unionByName(news).groupBy("topic_partition").agg(*totals), batch_id)
+        self._write_closed(touched, batch_id)
 
-        touched = distinct_days(judged, utc_date(F.col("event_time")))
-        self._write_closed(touched, self._watermark(before), self._watermark(self.progress.read(batch_id)))
-
-    def _write_closed(self, days: set[str], old_watermark: int | None, watermark: int | None) -> None:
-        """Rewrite the closed windows of ``days``, and of the days that had open ones at the old watermark."""
+    def _write_closed(self, days: set[str], batch_id: int) -> None:
+        """Rewrite the closed windows of ``days``, and of the days that had open ones before the batch."""
+        old_watermark, watermark = self._watermark(batch_id - 1), self._watermark(batch_id)
         if watermark is None:
             return
         if old_watermark is not None:
             first_open_day = str(dt.date(1970, 1, 1) + dt.timedelta(seconds=max(old_watermark, 0)))
-            days = days | {day for day in self._totals.days() if day >= first_open_day}
-        hours = _merged_hours(self._totals.read_days(days))
+            days = days | {day for day in self._totals.table.days() if day >= first_open_day}
+        hours = self._totals.hours(days, batch_id)
         self.table.replace_days(hours.where(F.unix_seconds("window_end") <= watermark))
 
-    def _watermark(self, progress: DataFrame) -> int | None:
-        return progress.agg(F.unix_seconds(F.max("event_time")) - self.delay_seconds).first()[0]
+    def _watermark(self, batch_id: int) -> int | None:
+        return self.progress.read(batch_id).agg(F.unix_seconds(F.max("event_time")) - self.delay_seconds).first()[0]
 
 
 def keep_price_board(messages: DataFrame, path: str, *, every: str | None = None) -> StreamJob:
@@ -152,7 +176,7 @@ def keep_price_board(messages: DataFrame, path: str, *, every: str | None = None
     This state is one row per location, so it does live in the state store. Each batch hands over the
     full new rows of the locations that it changed, which makes repeating it harmless.
     """
-    board = FolderTable(messages.sparkSession, f"{path}/rows", BOARD_SCHEMA)
+    board = KeyedTable(messages.sparkSession, f"{path}/rows", BOARD_SCHEMA, "location_name")
     price = F.col("lmp_total").cast("double").alias("lmp_total")
     newest = F.max(F.struct("event_time", "published_at", "message_id", price))
     latest = (
@@ -161,10 +185,5 @@ def keep_price_board(messages: DataFrame, path: str, *, every: str | None = None
         .agg(newest.alias("newest"), F.count("*").alias("priced_events"))
         .select("location_name", "newest.event_time", "newest.lmp_total", "newest.message_id", "priced_events")
     )
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        changed = materialize(changed)
-        board.replace(changed.unionByName(board.read().join(changed, "location_name", "left_anti")))
-
-    writer = each_batch(latest, upsert).outputMode("update")
+    writer = each_batch(latest, lambda changed, _: board.upsert(changed)).outputMode("update")
     return start_job(messages.sparkSession, writer, f"{path}/checkpoint", board.read, every)

@@ -19,7 +19,7 @@ from gridtally.schemas import MESSAGE_SCHEMA
 from gridtally.sources.database import Database, session_database
 from gridtally.sources.datasets import read_table
 from gridtally.sources.reports import ReportFolder
-from gridtally.sources.tables import BatchTable, FolderTable, small_table
+from gridtally.sources.tables import BatchTable, FolderTable, KeyedTable, small_table
 from gridtally.streaming import jobs, monitor
 from gridtally.streaming.report_watch import ReportWatch
 from gridtally.streaming.sinks import DatabaseSink, FolderSink
@@ -208,7 +208,7 @@ def test_the_board_keeps_the_newest_price_through_a_crash(feed, path, monkeypatc
     feed.send(event("05:00", price=1), event("05:00", "B", 2), event("05:00", "C", 3))
     run()
     feed.send(event("04:00", price=4), event("06:00", price="?"), event("05:00", "B", 5))
-    crash_after(monkeypatch, FolderTable, "replace", run)
+    crash_after(monkeypatch, KeyedTable, "upsert", run)
     assert run() == [("A", utc("05:00"), 1.0, 0, 2), ("B", utc("05:00"), 5.0, 5, 2), ("C", utc("05:00"), 3.0, 2, 1)]
 
 
@@ -223,6 +223,9 @@ def test_the_daily_summary_takes_old_events_and_counts_a_repeated_batch_once(spa
     first_day, second_day = run()
     assert first_day == (SAMPLE_DAY, "A", 22.5, 30.0, utc("04:00"), utc("05:00"), 3, 4)
     assert second_day[2:4] == (10.0, 10.0)
+    feed.send(event("06:00", price=30))
+    assert run()[0][-2:] == (4, 5)
+    assert len(list(Path(path, "totals", "day=2026-03-17").glob("slot=*"))) == 2
 
 
 def test_a_placeholder_time_in_the_year_one_stops_no_job(spark, feed, tmp_path):
