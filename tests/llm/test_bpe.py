@@ -96,7 +96,8 @@ def test_the_query_digests_every_document_in_one_pass(spark, data_dir, tokens, c
     library, expected = library_for(tokens), []
     for doc_id, text in rows(queries.read_table(spark, data_dir, "documents"), "doc_id", "text"):
         ids = library.encode_ordinary(text)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))))
+        both = (hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
+        expected.append((doc_id, len(ids), *both))
     digests = queries.token_digests(spark, data_dir)
     plan = plan_of(digests, capsys)
     assert plan.count("encode_and_decode(") == 1 and "Exchange" not in plan

@@ -33,7 +33,8 @@ CASES = [
     ("http://tie.net/a", "tie.net", "/a", "tie.net", None, "block"),
     ("http://" + "a." * 50_000 + "com/de/", "a." * 50_000 + "com", "/de/", "com/de/", None, "block"),
 ]
-ODD_RULES = [("allow", "TIE.net", None), ("block", "tie.net", ""), ("block", None, ""), ("ban", "borg", ""), (None,) * 3]
+ODD_RULES = [("allow", "TIE.net", None), ("block", "tie.net", ""), ("block", None, ""), ("ban", "borg", "")]
+ODD_RULES += [(None, None, None)]
 
 
 def lists(spark, rules, sites):
