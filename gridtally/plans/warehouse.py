@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.fences import where_parsed
@@ -123,30 +123,30 @@ class Warehouse:
         finished or not, gives the same marts.
         """
         raw, is_new = self._raw_rows(), F.col("load_id").isin(list(load_ids))
-        return self._recompute_days(stage_prices(raw.where(is_new)), raw, is_new)
+        return self._recompute_days(_days_of(stage_prices(raw.where(is_new))), raw, is_new)
 
     def roll_back(self, since: dt.datetime) -> DataFrame:
         """Withdraw all loads made at or after ``since``, and return the ``withdrawn_rows`` per location and date.
 
-        The marts are corrected first and the raw rows go last. So until the rollback is complete, repeating it
-        finds the same rows and the same days. A load whose id tells no time stays.
+        The marts are corrected first and the raw table is replaced last. So until the rollback is complete,
+        repeating it finds the same rows. Only the touched days are recomputed, unless one of them may lose all its
+        rows; then the marts are rebuilt. A load whose id tells no time stays.
         """
         raw = self._raw_rows()
         goes = F.coalesce(load_time(F.col("load_id")) >= F.lit(since), F.lit(False))
         withdrawn = materialize(stage_prices(raw.where(goes)).select(*DAILY_KEY, "market_timestamp_utc"))
-        if not withdrawn.isEmpty():
-            self._recompute_days(withdrawn, raw.where(~goes), goes)
-            if isinstance(self.raw, FolderTable):
-                self.raw.delete(goes)
+        if touched := _days_of(withdrawn):
+            remaining = raw.where(~goes)
+            if touched <= _days_of(stage_prices(remaining.where(_is_dated(day for _, day in touched if day)))):
+                self._recompute_days(touched, remaining, goes)
             else:
-                self.raw.replace(materialize(raw.where(~goes)))
+                self.build_marts(stage_prices(remaining))
+            self.raw.replace(remaining if isinstance(self.raw, FolderTable) else materialize(remaining))
         return placed(withdrawn).groupBy(*DAILY_KEY).agg(F.count("*").alias("withdrawn_rows"))
 
-    def _recompute_days(self, changed: DataFrame, raw: DataFrame, is_changed: Column) -> list[dt.date]:
-        """Recompute from ``raw`` the mart days of the typed rows ``changed``, whose loads ``is_changed`` selects."""
+    def _recompute_days(self, touched: set[Row], raw: DataFrame, is_changed: Column) -> list[dt.date]:
+        """Recompute from ``raw`` the mart days that the loads in ``is_changed`` have ``touched``."""
         start = F.col("market_timestamp_utc")
-        # At most two rows per calendar day, however large the loads are.
-        touched = changed.select(utc_date(start), market_date(start)).distinct().collect()
         if not touched:
             return []
         utc_days = {utc_day for utc_day, _ in touched if utc_day}
@@ -157,8 +157,8 @@ class Warehouse:
         staged = where_parsed(stage_prices(candidates), utc_date(start).isin(utc_days))
         if (None, None) in touched:
             staged = staged.unionByName(self._untimed_rows(raw, is_changed), allowMissingColumns=True)
-        self.hourly.rewrite_days({utc_day for utc_day, _ in touched}, hourly_mart(staged))
-        self.daily.rewrite_days(market_days, daily_mart(self.hours_of(market_days)))
+        self.hourly.replace_days(hourly_mart(staged))
+        self.daily.replace_days(daily_mart(self.hours_of(market_days)))
         return market_days
 
     def _untimed_rows(self, raw: DataFrame, is_new: Column) -> DataFrame:
@@ -216,6 +216,12 @@ class Warehouse:
         return hourly.unionByName(stored_layout(self.daily).withColumn("model_name", F.lit("daily")))
 
 
+def _days_of(staged: DataFrame) -> set[Row]:
+    """The pairs of UTC day and market date in typed rows: at most two per calendar day, however many rows there are."""
+    start = F.col("market_timestamp_utc")
+    return set(staged.select(utc_date(start), market_date(start)).distinct().collect())
+
+
 def _is_dated(days: Iterable[dt.date]) -> Column:
     """A filter on the raw date text, in every padding. Unlike one on the parsed date, it reaches the scan."""
     spellings = {

@@ -68,12 +68,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that a wildcard pattern names."""
-    file_system, location = _open(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder; 0 if there is none."""
     file_system, location = _open(spark, path)

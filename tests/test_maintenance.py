@@ -20,23 +20,29 @@ def test_a_stopped_rollback_can_be_repeated_and_empties_its_days(spark, tmp_path
     warehouse = Warehouse(spark, str(tmp_path))
     old = [landed_row("A", 1, load_id="1600000000.1"), landed_row("B", 2, load_id="99999999999.1")]
     adopt_rows(landed(spark, old), warehouse.raw)
-    old_files = set(warehouse.raw.read().inputFiles())
     later = records_of(spark, {"a.csv": report(record("A", 9), record("A", 9, date="03/20/2026"), record("A", 9, "?"))})
     land_reports(later, warehouse.raw, "append")
     warehouse.build_marts(warehouse.staging())
 
     with monkeypatch.context() as patched, pytest.raises(TypeError):
-        patched.setattr(FolderTable, "delete", None)
+        patched.setattr(FolderTable, "replace", None)
         warehouse.roll_back(utc("2021-01-01 00:00"))
     assert rows(warehouse.roll_back(utc("2021-01-01 00:00"))) == [(SAMPLE_DAY, "A", 1), (dt.date(2026, 3, 20), "A", 1)]
     assert warehouse.roll_back(utc("2021-01-01 00:00")).isEmpty()
-    assert warehouse.raw.read().count() == 2 and old_files <= set(warehouse.raw.read().inputFiles())
+    assert warehouse.raw.read().count() == 2
     assert rows(warehouse.hourly.read()) == rows(hourly_mart(staged(spark, old)))
     assert rows(warehouse.daily.read()) == rows(daily_mart(hourly_mart(staged(spark, old))))
     assert warehouse.latest_date() == SAMPLE_DAY
 
-    warehouse.refresh_marts([land_reports(later, warehouse.raw, "append").load_id])
-    assert warehouse.latest_date() == dt.date(2026, 3, 20) and warehouse.hourly.read().count() == 4
+
+def test_withdrawing_a_correction_leaves_the_other_days_alone(spark, tmp_path):
+    warehouse, old = Warehouse(spark, str(tmp_path)), [landed_row("A", 1), landed_row("A", 2, date="03/01/2026")]
+    adopt_rows(landed(spark, [*old, landed_row("A", 9, load_id="1700000000.0")]), warehouse.raw)
+    warehouse.build_marts(warehouse.staging())
+    untouched = warehouse.daily_slice(dt.date(2026, 3, 1)).inputFiles()
+    assert rows(warehouse.roll_back(dt.datetime.fromtimestamp(1_700_000_000, dt.UTC))) == [(SAMPLE_DAY, "A", 1)]
+    assert rows(warehouse.daily.read()) == rows(daily_mart(hourly_mart(staged(spark, old))))
+    assert warehouse.daily_slice(dt.date(2026, 3, 1)).inputFiles() == untouched
 
 
 def test_another_session_reads_the_same_staging_rows_by_name(spark, tmp_path):
