@@ -16,6 +16,7 @@ to be counted or looked up. Neither the vocabulary nor any table is ever broadca
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,13 +26,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm.sharded import (
     BLOCKS,
     Columns,
     Sharding,
+    distinct,
     each_block,
     joined,
     look_up,
@@ -100,26 +102,49 @@ class KatzModel:
     train_words: int
     unknown_mass: int
     shards: int
+    shard_tokens: int
     chunk_bytes: int
 
-    def score(self, documents: DataFrame, per_token: bool = False) -> DataFrame:
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder. Until then, its tables last only as long as the application."""
+        for number, table in enumerate([self.vocabulary, *self.tables]):
+            table.write.parquet(f"{path}/table-{number}")
+        figures = {name: value for name, value in vars(self).items() if isinstance(value, int)}
+        text = json.dumps(figures | {"discounts": [discounts.units for discounts in self.discounts]})
+        self.vocabulary.sparkSession.range(1, numPartitions=1).select(F.lit(text)).write.text(f"{path}/figures")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KatzModel:
+        """A saved model, with its tables partitioned for this session."""
+        figures = json.loads(spark.read.text(f"{path}/figures").first()[0])
+        discounts = [Discounts(tuple(units)) for units in figures.pop("discounts")]
+        saved = (spark.read.parquet(f"{path}/table-{number}") for number in range(len(discounts) + 1))
+        vocabulary, *tables = (materialize(table, bucket_by="part") for table in saved)
+        return cls(vocabulary, tables, discounts, **figures)
+
+    def score(self, documents: DataFrame, per_token: bool = False, passes: int = 2) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         ``score`` is the log10 probability of all words of ``text`` and its end. All unknown words are one token,
         which has the mass withheld from the unigrams. ``base_score`` is the same under unigram counts with a half
         added. A null or empty text is the end token alone. Rows are scored one by one, whether or not their ids
         are null or repeated, and other columns are ignored. ``per_token`` adds the array ``token_scores``.
+
+        The chunks take turns in ``passes`` passes, so only that share of all lookups is on disk at any time. A corpus
+        many times larger than the training text gets more passes, so that the lookups of one shard fit in a task.
         """
-        chunks = _encoded(_chunks(documents, self.chunk_bytes), self.vocabulary, self.shards)
+        hashed = _chunks(documents, self.chunk_bytes)
+        passes = max(passes, math.ceil(_token_count(hashed) / (4 * self.shards * self.shard_tokens)))
+        chunks = _encoded(hashed, self.vocabulary, self.shards)
         discounts, root = self.discounts, (self.train_tokens, self.unknown_mass)
         base_total = self.train_tokens + 0.5 * (self.train_words + 1)
         shardings = [Sharding(self.shards, order) for order in range(1, len(self.tables) + 1)]
         widths = [3] * (len(shardings) - 1) + [1]
 
-        def asked(sharding: Sharding, table: DataFrame, width: int) -> DataFrame:
+        def asked(some: DataFrame, sharding: Sharding) -> DataFrame:
             order = sharding.key_width
-            requests = each_block(chunks, lambda chunk, data: sharding.deal(chunk, _grams(data, order)[-1].keys))
-            return look_up(table, requests, width).withColumn("order", F.lit(order))
+            requests = each_block(some, lambda chunk, data: sharding.deal(chunk, _grams(data, order)[-1].keys))
+            return look_up(self.tables[order - 1], requests, widths[order - 1]).withColumn("order", F.lit(order))
 
         def score_chunk(chunk: pa.Table, received: pa.Table) -> pa.Table:
             data = joined(chunk)
@@ -146,13 +171,19 @@ class KatzModel:
                 scored["token_scores"] = pa.ListArray.from_arrays(bounds.astype(np.int32), logs)
             return pa.table(scored)
 
-        answers = reduce(lambda all_, more: all_.union(more), map(asked, shardings, self.tables, widths))
         id_type = documents.schema["doc_id"].dataType.simpleString()
         schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
         schema += ", token_scores array<double>" if per_token else ""
-        scores = materialize(chunks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score_chunk, schema))
+        scores = []
+        for some in (chunks.where(F.pmod(F.xxhash64("part"), F.lit(passes)) == turn) for turn in range(passes)):
+            answers = _union([asked(some, sharding) for sharding in shardings]).groupBy("part")
+            scores.append(materialize(some.groupBy("part").cogroup(answers).applyInArrow(score_chunk, schema)))
         discard(chunks)
-        return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+        return _union(scores).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.union(more), tables)
 
 
 def fit(
@@ -170,7 +201,7 @@ def fit(
     of ``chunk_bytes`` of text, or one shard with the n-grams of ``shard_tokens`` tokens.
     """
     hashed = _chunks(documents, chunk_bytes)
-    tokens = hashed.agg(F.sum("tokens")).first()[0] or 0
+    tokens = _token_count(hashed)
     shards = max(1, math.ceil(tokens / shard_tokens))
     vocabulary = _vocabulary(hashed, shards)
     chunks = _encoded(hashed, vocabulary, shards)
@@ -184,7 +215,12 @@ def fit(
         tables[level] = _with_masses(counts, tables[level + 1], sharding, discounts[level], discounts[level + 1])
         discard(counts)
     unknown_mass = sum(units * number for units, number in zip(discounts[0].units, having[0]))
-    return KatzModel(vocabulary, tables, discounts, tokens, sum(having[0]), unknown_mass, shards, chunk_bytes)
+    words = sum(having[0])
+    return KatzModel(vocabulary, tables, discounts, tokens, words, unknown_mass, shards, shard_tokens, chunk_bytes)
+
+
+def _token_count(chunks: DataFrame) -> int:
+    return chunks.agg(F.sum("tokens")).first()[0] or 0
 
 
 def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -218,7 +254,7 @@ def _vocabulary(hashed: DataFrame, shards: int) -> DataFrame:
 
     def number(shard: int, columns: Columns) -> Columns:
         hashes, counts = columns
-        return [hashes[np.argsort(-counts, kind="stable")], np.arange(len(hashes)) * shards + shard + 1]
+        return [hashes, np.argsort(np.argsort(-counts, kind="stable")) * shards + shard + 1]
 
     counted = each_block(hashed, lambda chunk, data: sharding.deal(chunk, [data[1], np.bincount(data[2])]))
     return summed(counted, 1, number)
@@ -231,7 +267,7 @@ def _encoded(hashed: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame
 
     def encode(chunk: pa.Table, received: pa.Table) -> pa.Table:
         lengths, hashes, places = joined(chunk)
-        ids, moved = np.unique(sharding.answers([hashes], received, 1)[0], return_inverse=True)
+        ids, moved = distinct(sharding.answers([hashes], received, 1)[0])
         return pa.table({"part": chunk["part"], "ids": chunk["ids"], "data": [pack([lengths, ids, moved[places]])]})
 
     schema = hashed.select("part", "ids", "data").schema
@@ -246,7 +282,7 @@ def _grams(chunk: Columns, order: int) -> list[Grams]:
     depths, levels = places_within(lengths), [Grams([ids], np.arange(len(tokens)), tokens)]
     for length in range(2, order + 1):
         shorter, places = levels[-1], np.flatnonzero(depths >= length - 1)
-        codes, which = np.unique(_contexts(shorter, places) * len(ids) + tokens[places], return_inverse=True)
+        codes, which = distinct(_contexts(shorter, places) * len(ids) + tokens[places])
         contexts, last = np.divmod(codes, len(ids))
         levels.append(Grams([*(column[contexts] for column in shorter.keys), ids[last]], places, which))
     return levels
@@ -304,8 +340,8 @@ def _with_masses(
 
 def _suffixes(counted: Columns) -> tuple[Columns, np.ndarray]:
     """The distinct keys of a shard's n-grams without their first token, and which of them each n-gram has."""
-    distinct, which = np.unique(row_codes(counted[1:-1]), return_inverse=True)
-    rows = np.zeros(len(distinct), np.int64)
+    codes, which = distinct(row_codes(counted[1:-1]))
+    rows = np.zeros(len(codes), np.int64)
     rows[which] = np.arange(len(which))
     return [column[rows] for column in counted[1:-1]], which
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridtally.llm.words import GOLDEN, bounds_of, mix
+from gridtally.llm.words import GOLDEN
 from gridtally.scratch import materialize
 
 BLOCKS = "part long, sender long, data binary"
@@ -22,12 +23,17 @@ Columns = list[np.ndarray]
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Integer arrays as one block. Bytes of equal significance lie together, which is what compresses."""
+    """Integer arrays as one block.
+
+    Sorted arrays are stored as their steps, and bytes of equal significance lie together, which is what compresses.
+    """
     shapes, planes = [len(columns)], []
     for column in columns:
         column = np.asarray(column, np.int64).view(np.uint64)
+        if is_sorted := (column[1:] >= column[:-1]).all():
+            column = np.concatenate([column[:1], column[1:] - column[:-1]])
         column = column.astype(np.min_scalar_type(column.max(initial=0)).newbyteorder("<"))
-        shapes += [len(column), column.itemsize]
+        shapes += [len(column), column.itemsize, is_sorted]
         planes.append(column.view(np.uint8).reshape(-1, column.itemsize).T.copy())
     return np.array(shapes, "<u4").tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
@@ -35,14 +41,15 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 def unpack(block: bytes) -> Columns:
     """The arrays of a block, as 64-bit integers."""
     count = int.from_bytes(block[:4], "little")
-    shapes = np.frombuffer(block, "<u4", 2 * count, 4).reshape(-1, 2).tolist()
-    size = sum(length * width for length, width in shapes)
-    data, columns = np.frombuffer(pa.decompress(block[4 + 8 * count :], size, "zstd"), np.uint8), []
-    for length, width in shapes:
-        values = np.zeros((length, 8), np.uint8)
+    shapes = np.frombuffer(block, "<u4", 3 * count, 4).reshape(-1, 3).tolist()
+    size = sum(length * width for length, width, _ in shapes)
+    data, columns = np.frombuffer(pa.decompress(block[4 + 12 * count :], size, "zstd"), np.uint8), []
+    for length, width, is_sorted in shapes:
+        values = np.empty((length, width), np.uint8)
         for place in range(width):
             values[:, place], data = data[:length], data[length:]
-        columns.append(values.view("<i8").ravel())
+        column = values.view(f"<u{width}").ravel().astype(np.int64)
+        columns.append(column.cumsum() if is_sorted else column)
     return columns
 
 
@@ -57,6 +64,18 @@ def joined(table: pa.Table) -> Columns:
     return [np.concatenate(pieces) for pieces in zip(*(unpack(block.as_py()) for block in table["data"]))]
 
 
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse. Where a code and its place fit into one number, a plain sort does for both."""
+    bits = len(codes).bit_length()
+    if not len(codes) or codes.min() < 0 or int(codes.max()) >> (63 - bits):
+        return np.unique(codes, return_inverse=True)
+    both = np.sort(codes << bits | np.arange(len(codes)))
+    ordered, which = both >> bits, np.empty_like(codes)
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    which[both & ((1 << bits) - 1)] = is_new.cumsum() - 1
+    return ordered[is_new], which
+
+
 def row_codes(keys: Columns) -> np.ndarray:
     """One number per row that sorts and compares as the rows do. Keys of several columns must not be negative."""
     codes = keys[0]
@@ -78,23 +97,24 @@ class Sharding:
     def deal(self, sender: int, columns: Columns) -> pa.Table:
         """One block for each shard that has some of these rows."""
         order, shards = self._route(columns)
-        starts = np.flatnonzero(np.diff(shards.astype(np.int64), prepend=-1))
-        data = [pack([column[rows] for column in columns]) for rows in np.split(order, starts)[1:]]
+        starts, columns = np.flatnonzero(np.diff(shards, prepend=-1)), [column[order] for column in columns]
+        data = [pack([column[start:stop] for column in columns]) for start, stop in pairwise([*starts, len(order)])]
         return blocks(shards[starts], sender, data)
 
     def answers(self, keys: Columns, received: pa.Table, values: int) -> Columns:
         """The values that came back for dealt ``keys``, in the order of the keys."""
-        found = np.zeros((values, len(keys[0])), np.int64)
-        if received.num_rows:
-            found[:, self._route(keys)[0]] = joined(received.sort_by("sender"))
-        return list(found)
+        found, order = list(np.zeros((values, len(keys[0])), np.int64)), self._route(keys)[0]
+        for column, answered in zip(found, joined(received.sort_by("sender"))):
+            column[order] = answered
+        return found
 
     def _route(self, columns: Columns) -> tuple[np.ndarray, np.ndarray]:
         """The order in which rows are dealt, and the shard of each in that order."""
         hashes = np.zeros(len(columns[0]), np.uint64)
         for column in columns[: self.key_width]:
-            hashes = (hashes + column.view(np.uint64)) * GOLDEN
-        shards = (mix(hashes) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
+            hashes += column.view(np.uint64)
+            hashes *= GOLDEN
+        shards = ((hashes >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shards, kind="stable")
         return order, shards[order]
 
@@ -111,7 +131,7 @@ def each_block(rows: DataFrame, send: Callable[[int, Columns], pa.Table]) -> Dat
 
 
 def summed(dealt: DataFrame, key_width: int, finish: Callable[[int, Columns], Columns] | None = None) -> DataFrame:
-    """Store the sums of dealt rows, one block per shard, sorted by key. ``finish`` may rework a shard before that."""
+    """Store the sums of dealt rows, one block per shard, sorted by key. ``finish`` may rework a shard's values."""
 
     def add_up(received: pa.Table) -> pa.Table:
         shard, columns = received["part"][0].as_py(), joined(received)
@@ -138,12 +158,29 @@ def look_up(table: DataFrame, asked: DataFrame, values: int) -> DataFrame:
         wanted = [unpack(block.as_py()) for block in requests["data"]]
         width = len(wanted[0])
         stored = joined(shard) or [np.zeros(0, np.int64)] * (width + values)
-        codes = row_codes([np.concatenate(pieces) for pieces in zip(stored, *wanted)])
-        distinct, places = np.unique(codes, return_inverse=True)
-        known, *places = np.split(places, bounds_of([len(keys[0]) for keys in (stored, *wanted)])[1:-1])
-        found = np.zeros((values, len(distinct)), np.int64)
-        found[:, known] = stored[width : width + values]
-        data = [pack([column[rows] for column in found]) for rows in places]
+        row_of, columns = _row_finder(stored[:width]), [np.append(column, 0) for column in stored[width:][:values]]
+        data = [pack([column[rows] for column in columns]) for rows in map(row_of, wanted)]
         return blocks(requests["sender"], requests["part"][0].as_py(), data)
 
     return asked.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(answer, BLOCKS)
+
+
+def _row_finder(stored: Columns) -> Callable[[Columns], np.ndarray]:
+    """A function that gives the row of each key among distinct sorted ones, or -1. It searches column by column."""
+    levels, prefixes = [], np.zeros(len(stored[0]), np.int64)
+    for column in stored:
+        base = int(column.max(initial=0)) + 2 if levels else 0
+        codes = prefixes * base + column
+        is_new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
+        levels.append((base, codes[is_new]))
+        prefixes = is_new.cumsum() - 1
+
+    def row_of(keys: Columns) -> np.ndarray:
+        rows = np.full(len(keys[0]), -1)
+        for (base, known), column in zip(levels, keys) if len(stored[0]) else ():
+            codes = rows * base + np.minimum(column, base - 1) if base else column
+            places = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+            rows = np.where(known[places] == codes, places, -1)
+        return rows
+
+    return row_of

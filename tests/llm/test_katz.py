@@ -65,9 +65,10 @@ def test_scores_follow_the_textbook_across_chunks_and_shards(spark, order):
     assert dict(found) == pytest.approx({number: score(text) for number, text in enumerate(texts)}, rel=1e-4)
 
 
-def test_every_distribution_adds_up_to_one(spark):
+def test_every_distribution_of_a_saved_model_adds_up_to_one(spark, tmp_path):
     training = [*zipf_texts(3, 100), *["rare pair"] * 9]
-    model = katz.fit(documents(spark, enumerate(training)), shard_tokens=700)
+    katz.fit(documents(spark, enumerate(training)), shard_tokens=700).save(str(tmp_path))
+    model = katz.KatzModel.load(spark, str(tmp_path))
     tokens = [*{word for text in training for word in text.split()}, "?"]
     contexts = ["", "w0", "w0 w0", "w1 w0", "w0 w40", "rare", "rare pair", "w0 ?"]
     names = [text for context in contexts for text in (context, *(f"{context} {token}" for token in tokens))]
