@@ -55,12 +55,13 @@ def short_lived() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared storage, and read that table.
 
     This cuts the lineage and fixes non-deterministic columns. It also tells the planner the true size
     of the rows, so a later join broadcasts them exactly when they fit under Spark's threshold. With
-    ``bucket_by``, later joins and groupings on that column read the table without a shuffle.
+    ``bucket_by``, later joins and groupings on that column read the table without a shuffle. There are as
+    many ``buckets`` as shuffle partitions by default.
     """
     spark = rows.sparkSession
     folder, remove = _removable_folder(spark, "step")
@@ -73,7 +74,8 @@ def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         else:
             # Only a catalog table can have buckets. Its name is not needed once the scan is resolved.
             name = f"step_{uuid.uuid4().hex}"
-            writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), bucket_by).saveAsTable(name, path=path)
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            writer.bucketBy(buckets, bucket_by).saveAsTable(name, path=path)
             stored = spark.table(name)
             spark.sql(f"DROP TABLE {name}")
     _removers[stored] = remove
