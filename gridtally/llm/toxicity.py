@@ -132,7 +132,8 @@ def _fit_machine(labelled: DataFrame, max_words: int, landmarks: int) -> WordMac
     vocabulary = materialize(uses.groupBy("word").agg(*tally))
     witnesses = _first_words(_witnesses(uses, vocabulary), F.col("count"), max_words)
     innocent = vocabulary.where((4 * F.col("clean") > F.col("toxic")) & ~F.col("word").isin(witnesses))
-    toxic, common, hard = witnesses + _with_insertions(witnesses), _first_words(innocent, F.col("clean"), max_words), []
+    toxic = witnesses + _with_insertions(witnesses)[:max_words]
+    common, hard = _first_words(innocent, F.col("clean"), max_words), []
     machine = subsequences.train(toxic, common, witnesses[: landmarks // 2])
     for _ in range(MINING_PASSES if witnesses else 0):
         mistaken = innocent.withColumn("margin", _margin(machine, F.col("word"))).where(F.col("margin") > MARGIN_FLOOR)
@@ -179,13 +180,13 @@ def _witnesses(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _with_insertions(words: list[str]) -> list[str]:
-    """Each word once with a letter doubled and once with a foreign letter inside, as further toxic examples."""
-    chance, variants = random.Random(0), []
-    for word in (word for word in words if len(word) > 3):
-        doubled, split = chance.randrange(len(word)), chance.randrange(1, len(word))
-        variants.append(word[: doubled + 1] + word[doubled:])
-        variants.append(word[:split] + chance.choice(string.ascii_lowercase) + word[split:])
-    return variants
+    """Each word with a random letter inserted at each inner place in turn, as further toxic examples."""
+    chance = random.Random(0)
+    return [
+        word[:place] + chance.choice(string.ascii_lowercase) + word[place:]
+        for word in words
+        for place in range(1, len(word) if len(word) > 3 else 0)
+    ]
 
 
 def _evidence_of(batches: Iterator[pa.Array], machine: WordMachine) -> Iterator[np.ndarray]:
