@@ -39,10 +39,12 @@ from gridtally.llm.sharded import (
     look_up,
     pack,
     row_codes,
+    run_sums,
+    store,
     summed,
     unpack,
 )
-from gridtally.llm.words import bounds_of, places_within, portions, word_hashes
+from gridtally.llm.words import bounds_of, portions, word_hashes
 from gridtally.scratch import discard, materialize
 
 UNIT = 1 << 16
@@ -51,11 +53,15 @@ BOUNDARY = 0
 
 
 class Grams(NamedTuple):
-    """The n-grams of one order in a chunk: the ``keys`` of the distinct ones, and ``which`` one ends at ``places``."""
+    """The distinct n-grams of one order in a chunk.
+
+    ``which`` of them ends at each token is -1 where the text is too short so far. ``contexts`` tells which of the
+    next shorter n-grams each one begins with.
+    """
 
     keys: Columns
-    places: np.ndarray
     which: np.ndarray
+    contexts: np.ndarray | None
 
 
 @dataclass(frozen=True)
@@ -119,7 +125,7 @@ class KatzModel:
         figures = json.loads(spark.read.text(f"{path}/figures").first()[0])
         discounts = [Discounts(tuple(units)) for units in figures.pop("discounts")]
         saved = (spark.read.parquet(f"{path}/table-{number}") for number in range(len(discounts) + 1))
-        vocabulary, *tables = (materialize(table, bucket_by="part") for table in saved)
+        vocabulary, *tables = map(store, saved)
         return cls(vocabulary, tables, discounts, **figures)
 
     def score(self, documents: DataFrame, per_token: bool = False, passes: int = 2) -> DataFrame:
@@ -153,7 +159,7 @@ class KatzModel:
                 sharding.answers(of.keys, received.filter(pc.equal(received["order"], sharding.key_width)), width)
                 for sharding, of, width in zip(shardings, grams, widths)
             ]
-            predicted, bounds = places_within(data[0]) > 0, bounds_of(data[0] - 1)
+            predicted, bounds = _predicted(data[0]), bounds_of(data[0] - 1)
             counts = entries[0][0][grams[0].which[predicted]]
             logs = np.log10(_probabilities(grams, entries, discounts, root)[0][predicted])
 
@@ -233,8 +239,9 @@ def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], chunk_bytes)):
             words = word_hashes(rows["text"])
             tokens = np.insert(words.values.view(np.int64), np.repeat(words.bounds, 2)[1:-1], BOUNDARY)
-            hashes, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-            by_count = np.argsort(-counts, kind="stable")
+            numbered = pa.array(tokens).dictionary_encode()
+            hashes, places = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+            by_count = np.argsort(-np.bincount(places), kind="stable")
             yield pa.record_batch(
                 {
                     "ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
@@ -245,7 +252,7 @@ def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
 
     schema = f"ids array<{documents.schema['doc_id'].dataType.simpleString()}>, tokens long, data binary"
     chunks = documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(cut, schema)
-    return materialize(chunks.withColumn("part", F.monotonically_increasing_id()), bucket_by="part")
+    return store(chunks.withColumn("part", F.monotonically_increasing_id()))
 
 
 def _vocabulary(hashed: DataFrame, shards: int) -> DataFrame:
@@ -271,7 +278,7 @@ def _encoded(hashed: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame
         return pa.table({"part": chunk["part"], "ids": chunk["ids"], "data": [pack([lengths, ids, moved[places]])]})
 
     schema = hashed.select("part", "ids", "data").schema
-    chunks = materialize(hashed.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(encode, schema), "part")
+    chunks = store(hashed.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(encode, schema))
     discard(hashed)
     return chunks
 
@@ -279,27 +286,29 @@ def _encoded(hashed: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame
 def _grams(chunk: Columns, order: int) -> list[Grams]:
     """The n-grams of an encoded chunk for each n up to ``order``. None reaches across two texts."""
     lengths, ids, tokens = chunk
-    depths, levels = places_within(lengths), [Grams([ids], np.arange(len(tokens)), tokens)]
-    for length in range(2, order + 1):
-        shorter, places = levels[-1], np.flatnonzero(depths >= length - 1)
-        codes, which = distinct(_contexts(shorter, places) * len(ids) + tokens[places])
-        contexts, last = np.divmod(codes, len(ids))
-        levels.append(Grams([*(column[contexts] for column in shorter.keys), ids[last]], places, which))
+    levels, firsts, bits = [Grams([ids], tokens, None)], bounds_of(lengths)[:-1], len(ids).bit_length()
+    for _ in range(1, order):
+        before = np.roll(levels[-1].which, 1)
+        before[firsts] = -1
+        # All tokens without a full context share the code 0, which sorts first and is then dropped.
+        codes, which = distinct(((before + 1) << bits | tokens) * (before >= 0))
+        contexts, last = (codes[1:] >> bits) - 1, codes[1:] & ((1 << bits) - 1)
+        levels.append(Grams([*(column[contexts] for column in levels[-1].keys), ids[last]], which - 1, contexts))
     return levels
 
 
-def _contexts(shorter: Grams, places: np.ndarray) -> np.ndarray:
-    """Which of the shorter n-grams ends just before each of ``places``."""
-    ending_at = np.zeros(shorter.places.max(initial=0) + 1, np.int64)
-    ending_at[shorter.places] = shorter.which
-    return ending_at[places - 1]
+def _predicted(lengths: np.ndarray) -> np.ndarray:
+    """Marks all tokens of a chunk but the boundaries that texts begin with."""
+    predicted = np.ones(lengths.sum(), bool)
+    predicted[bounds_of(lengths)[:-1]] = False
+    return predicted
 
 
 def _counts(chunks: DataFrame, sharding: Sharding) -> DataFrame:
     def count(chunk: int, data: Columns) -> pa.Table:
-        grams = _grams(data, sharding.key_width)[-1]
-        predicted = places_within(data[0])[grams.places] > 0
-        return sharding.deal(chunk, [*grams.keys, np.bincount(grams.which[predicted], minlength=len(grams.keys[0]))])
+        keys, which, _ = _grams(data, sharding.key_width)[-1]
+        counts = np.bincount(which[_predicted(data[0]) & (which >= 0)], minlength=len(keys[0]))
+        return sharding.deal(chunk, [*keys, counts])
 
     return summed(each_block(chunks, count), sharding.key_width)
 
@@ -329,7 +338,7 @@ def _with_masses(
         covered = discounts.kept(sharding.answers(suffixes, received, 1)[0])[which]
         # A shard is sorted by key, so the n-grams of one context are neighbours and can be added up here.
         starts = np.flatnonzero(np.append(True, np.any([np.diff(column) for column in keys[:-1]], axis=0)))
-        sums = [np.add.reduceat(mass, starts) for mass in (longer_discounts.withheld(seen), covered)]
+        sums = [run_sums(mass, starts) for mass in (longer_discounts.withheld(seen), covered)]
         contexts = [column[starts] for column in keys[:-1]]
         return sharding.deal(shard["part"][0].as_py(), [*contexts, np.zeros_like(starts), *sums])
 
@@ -353,21 +362,22 @@ def _probabilities(
 
     ``root`` is the count and the withheld mass of the empty context.
     """
-    order = len(grams)
-    level, kept = grams[-1], discounts[order - 1].kept(entries[order - 1][0])[grams[-1].which]
+    order, level = len(grams), grams[-1]
+    kept = discounts[order - 1].kept(entries[order - 1][0])
     if order == 1:
         total, withheld = _masses(*root)
-        return np.where(kept > 0, kept, withheld) / total, np.full(len(kept), total)
+        return (np.where(kept > 0, kept, withheld) / total)[level.which], np.full(len(level.which), total)
 
-    probabilities, totals = _probabilities(grams[:-1], entries, discounts, root)
-    contexts = _contexts(grams[-2], level.places)
-    known = entries[order - 2][0][contexts] > 0
-    places, kept = level.places[known], kept[known]
-    count, withheld, covered = (column[contexts[known]] for column in entries[order - 2])
+    lower, lower_totals = _probabilities(grams[:-1], entries, discounts, root)
+    count, withheld, covered = entries[order - 2]
     total, withheld = _masses(count, withheld)
-    backed_off = withheld * probabilities[places] * (totals[places] / (totals[places] - covered))
-    probabilities[places], totals[places] = np.where(kept > 0, kept, backed_off) / total, total
-    return probabilities, totals
+    # The appended zero serves the tokens that have no n-gram of this order.
+    kept, totals = (np.append(mass, 0)[level.which] for mass in (kept, (total * (count > 0))[level.contexts]))
+    probabilities = np.divide(kept, totals, out=lower, where=kept > 0)
+    unseen = np.flatnonzero((kept == 0) & (totals > 0))
+    contexts, shorter = level.contexts[level.which[unseen]], lower_totals[unseen]
+    probabilities[unseen] *= withheld[contexts] / totals[unseen] * (shorter / (shorter - covered[contexts]))
+    return probabilities, np.where(totals > 0, totals, lower_totals)
 
 
 def _masses(count: np.ndarray | int, withheld: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:

@@ -69,11 +69,20 @@ def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = len(codes).bit_length()
     if not len(codes) or codes.min() < 0 or int(codes.max()) >> (63 - bits):
         return np.unique(codes, return_inverse=True)
-    both = np.sort(codes << bits | np.arange(len(codes)))
-    ordered, which = both >> bits, np.empty_like(codes)
-    is_new = np.append(True, ordered[1:] != ordered[:-1])
-    which[both & ((1 << bits) - 1)] = is_new.cumsum() - 1
-    return ordered[is_new], which
+    both, which = codes << bits, np.arange(len(codes))
+    both |= which
+    both.sort()
+    ordered = both >> bits
+    both &= (1 << bits) - 1
+    is_new = _changes(ordered)
+    which[both] = is_new.cumsum()
+    which -= 1
+    return ordered[np.flatnonzero(is_new)], which
+
+
+def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sums of the runs of integers that begin at ``starts``. For short runs this beats ``np.add.reduceat``."""
+    return np.diff(values.cumsum()[np.append(starts[1:], len(values)) - 1], prepend=0)
 
 
 def row_codes(keys: Columns) -> np.ndarray:
@@ -119,6 +128,18 @@ class Sharding:
         return order, shards[order]
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Store blocks in buckets of their ``part``."""
+    return materialize(rows, "part", _buckets(rows))
+
+
+def _buckets(rows: DataFrame) -> int:
+    """Blocks are several times denser than rows, so a quarter of the shuffle partitions do, if that fills the cores."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions // 4, min(partitions, 2 * spark.sparkContext.defaultParallelism))
+
+
 def each_block(rows: DataFrame, send: Callable[[int, Columns], pa.Table]) -> DataFrame:
     """The blocks that ``send`` makes of the part number and the columns of each block in ``rows``."""
 
@@ -137,13 +158,13 @@ def summed(dealt: DataFrame, key_width: int, finish: Callable[[int, Columns], Co
         shard, columns = received["part"][0].as_py(), joined(received)
         codes = row_codes(columns[:key_width])
         order = np.argsort(codes)
-        codes = codes[order]
-        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        keys = [column[order[starts]] for column in columns[:key_width]]
-        sums = keys + [np.add.reduceat(column[order], starts) for column in columns[key_width:]]
+        starts = np.flatnonzero(_changes(codes[order]))
+        firsts = order[starts]
+        sums = [column[firsts] for column in columns[:key_width]]
+        sums += [run_sums(column[order], starts) for column in columns[key_width:]]
         return blocks([shard], shard, [pack(finish(shard, sums) if finish else sums)])
 
-    return materialize(dealt.groupBy("part").applyInArrow(add_up, BLOCKS), bucket_by="part")
+    return store(dealt.repartition(_buckets(dealt), "part").groupBy("part").applyInArrow(add_up, BLOCKS))
 
 
 def look_up(table: DataFrame, asked: DataFrame, values: int) -> DataFrame:
@@ -158,29 +179,37 @@ def look_up(table: DataFrame, asked: DataFrame, values: int) -> DataFrame:
         wanted = [unpack(block.as_py()) for block in requests["data"]]
         width = len(wanted[0])
         stored = joined(shard) or [np.zeros(0, np.int64)] * (width + values)
-        row_of, columns = _row_finder(stored[:width]), [np.append(column, 0) for column in stored[width:][:values]]
+        row_of, columns = row_finder(stored[:width]), [np.append(column, 0) for column in stored[width:][:values]]
         data = [pack([column[rows] for column in columns]) for rows in map(row_of, wanted)]
         return blocks(requests["sender"], requests["part"][0].as_py(), data)
 
     return asked.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(answer, BLOCKS)
 
 
-def _row_finder(stored: Columns) -> Callable[[Columns], np.ndarray]:
-    """A function that gives the row of each key among distinct sorted ones, or -1. It searches column by column."""
-    levels, prefixes = [], np.zeros(len(stored[0]), np.int64)
-    for column in stored:
-        base = int(column.max(initial=0)) + 2 if levels else 0
-        codes = prefixes * base + column
-        is_new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
-        levels.append((base, codes[is_new]))
-        prefixes = is_new.cumsum() - 1
-
-    def row_of(keys: Columns) -> np.ndarray:
-        rows = np.full(len(keys[0]), -1)
-        for (base, known), column in zip(levels, keys) if len(stored[0]) else ():
-            codes = rows * base + np.minimum(column, base - 1) if base else column
-            places = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            rows = np.where(known[places] == codes, places, -1)
-        return rows
-
-    return row_of
+def row_finder(stored: Columns) -> Callable[[Columns], np.ndarray]:
+    """A function that gives the row of each key among distinct sorted ones, or -1.
+
+    Columns are combined into one number while that fits. Otherwise the first is replaced by its rank.
+    """
+    first, *rest = stored
+    if not len(first):
+        return lambda keys: np.full(len(keys[0]), -1)
+    if not rest:
+
+        def search(keys: Columns) -> np.ndarray:
+            places = np.searchsorted(first[:-1], keys[0])
+            return np.where(first[places] == keys[0], places, -1)
+
+        return search
+
+    base, beyond = int(rest[0].max()) + 2, int(first[-1]) + 1
+    if (beyond + 1) * base < 1 << 63:
+        find = row_finder([first * base + rest[0], *rest[1:]])
+        return lambda keys: find([np.minimum(keys[0], beyond) * base + np.minimum(keys[1], base - 1), *keys[2:]])
+    is_new = _changes(first)
+    rank_of, find = row_finder([first[is_new]]), row_finder([is_new.cumsum() - 1, *rest])
+    return lambda keys: find([rank_of(keys[:1]), *keys[1:]])
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])

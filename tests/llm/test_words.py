@@ -1,11 +1,13 @@
 """Word hashes, and the blocks that integer tables are packed into."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridtally.llm.sharded import pack, row_codes, unpack
+from gridtally.llm.sharded import row_finder, pack, row_codes, unpack
 from gridtally.llm.words import portions, word_hashes
 from tests.llm.corpus import words_of
 
@@ -41,3 +43,11 @@ def test_row_codes_stay_exact_where_the_columns_exceed_64_bits():
     keys = list(np.random.default_rng(0).choice([0, 1, 2**40, 2**40 + 1], (3, 200)))
     by_code = [row for _, row in sorted(set(zip(row_codes(keys), zip(*keys))))]
     assert by_code == sorted(set(zip(*keys))) and len(by_code) == len(set(row_codes(keys)))
+
+
+@settings(max_examples=100)
+@given(st.sets(st.tuples(*[st.sampled_from([0, 1, 5, 2**40])] * 3)))
+def test_keys_of_any_width_are_found_or_missed_exactly(keys):
+    stored, asked = sorted(keys), list(product([0, 1, 2, 5, 2**40, 2**41], repeat=3))
+    row_of = row_finder(list(np.array(stored, np.int64).reshape(-1, 3).T))
+    assert row_of(list(np.array(asked).T)).tolist() == [stored.index(key) if key in keys else -1 for key in asked]
