@@ -33,6 +33,7 @@ from gridtally.llm.sharded import (
     BLOCKS,
     Columns,
     Sharding,
+    bucket_count,
     distinct,
     each_block,
     joined,
@@ -183,7 +184,7 @@ class KatzModel:
         scores = []
         for some in (chunks.where(F.pmod(F.xxhash64("part"), F.lit(passes)) == turn) for turn in range(passes)):
             answers = _union([asked(some, sharding) for sharding in shardings]).groupBy("part")
-            scores.append(materialize(some.groupBy("part").cogroup(answers).applyInArrow(score_chunk, schema)))
+            scores.append(store(some.groupBy("part").cogroup(answers).applyInArrow(score_chunk, schema), None))
         discard(chunks)
         return _union(scores).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -252,7 +253,7 @@ def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
 
     schema = f"ids array<{documents.schema['doc_id'].dataType.simpleString()}>, tokens long, data binary"
     chunks = documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(cut, schema)
-    return store(chunks.withColumn("part", F.monotonically_increasing_id()))
+    return materialize(chunks.withColumn("part", F.monotonically_increasing_id()), "part", bucket_count(chunks))
 
 
 def _vocabulary(hashed: DataFrame, shards: int) -> DataFrame:

@@ -17,10 +17,19 @@ from pyspark.sql import DataFrame
 
 from gridtally.llm.words import GOLDEN
 from gridtally.scratch import materialize
+from gridtally.session import job_settings
 
 BLOCKS = "part long, sender long, data binary"
 Columns = list[np.ndarray]
 
+# A stored block has megabytes, so Spark's usual batches of thousands of rows would hold a whole bucket in memory.
+FEW_BLOCKS_AT_ONCE = {
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Integer arrays as one block.
@@ -128,12 +137,13 @@ class Sharding:
         return order, shards[order]
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Store blocks in buckets of their ``part``."""
-    return materialize(rows, "part", _buckets(rows))
+def store(rows: DataFrame, bucket_by: str | None = "part") -> DataFrame:
+    """Store rows that are computed from blocks, by default in buckets of their ``part``."""
+    with job_settings(rows.sparkSession, FEW_BLOCKS_AT_ONCE):
+        return materialize(rows, bucket_by, bucket_count(rows))
 
 
-def _buckets(rows: DataFrame) -> int:
+def bucket_count(rows: DataFrame) -> int:
     """Blocks are several times denser than rows, so a quarter of the shuffle partitions do, if that fills the cores."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -164,7 +174,7 @@ def summed(dealt: DataFrame, key_width: int, finish: Callable[[int, Columns], Co
         sums += [run_sums(column[order], starts) for column in columns[key_width:]]
         return blocks([shard], shard, [pack(finish(shard, sums) if finish else sums)])
 
-    return store(dealt.repartition(_buckets(dealt), "part").groupBy("part").applyInArrow(add_up, BLOCKS))
+    return store(dealt.repartition(bucket_count(dealt), "part").groupBy("part").applyInArrow(add_up, BLOCKS))
 
 
 def look_up(table: DataFrame, asked: DataFrame, values: int) -> DataFrame:
