@@ -16,7 +16,7 @@ from gridtally.quality.reconcile import agreement_by_date, compare_hours
 from gridtally.schemas import WINDOW_MINUTES
 from gridtally.scratch import materialize
 from gridtally.sources.normalized_csv import read_events_csv
-from gridtally.sources.tables import FolderTable
+from gridtally.sources.tables import FolderTable, small_table
 from gridtally.sources.topics import FolderTopic, Topic
 from gridtally.streaming.jobs import aggregate_windows
 from gridtally.streaming.sinks import FolderSink
@@ -85,7 +85,9 @@ class StreamPath:
 
         receipt = {"run_id": replay.run_id, "closed_until": last_end, "late_records": late}
         figures = (F.lit(value).cast("bigint").alias(name) for name, value in receipt.items())
-        self._receipts.append(records.select("file_path", F.lit(run_no).alias("run_no"), *figures).distinct())
+        # The row without a path records a first run that found no files.
+        files = records.select("file_path").union(small_table(self.spark, [(None,)], "file_path string")).distinct()
+        self._receipts.append(files.select("file_path", F.lit(run_no).alias("run_no"), *figures))
         log.log(logging.WARNING if late else logging.INFO, "run %d: %d records were late and dropped", run_no, late)
 
     def _consume(self) -> DataFrame:

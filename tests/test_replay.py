@@ -140,6 +140,12 @@ def test_a_later_run_adds_new_reports_and_counts_their_late_records(spark, tmp_p
     assert len(first) == 2 and rows(path.runs(), "run_no", "late_records") == [(1, 0), (2, 1)]
 
 
+def test_a_first_run_without_files_still_counts(spark, tmp_path):
+    path = StreamPath(spark, str(tmp_path))
+    assert path.run(records_of(spark, {})).isEmpty()
+    assert column(path.with_run_numbers(path.run(records_of(spark, {"a": report(record("A", 1))}))), "run_no") == [2]
+
+
 def test_kafka_records_carry_payload_and_run(spark):
     sent = to_kafka_records(small_table(spark, [('{"é": 1}',)], "payload string"), run_id=42)
     # What a broker would add, made up for this test.
