@@ -39,8 +39,8 @@ def times(price: Column, count: Column) -> Column:
 
 
 def minus(left: Column, right: Column) -> Column:
-    """``left - right`` exactly; null if either reaches 10^28."""
-    return left.try_cast("decimal(37,9)") - right.try_cast("decimal(37,9)")
+    """``left - right`` exactly; null only if the difference is too large for a price."""
+    return balance(left, right)
 
 
 def balance(total: Column, *parts: Column) -> Column:
