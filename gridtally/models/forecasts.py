@@ -8,7 +8,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,6 +30,7 @@ HISTORY_DAYS = 14
 
 # With this many training days, the price correction is shrunk to about half of its least-squares size.
 HALF_TRUST_DAYS = 7
+PRICE_INPUTS = ("level_gap", "shape_gap", "weekend_step")
 
 log = logging.getLogger(__name__)
 
@@ -92,15 +95,43 @@ def _price_examples(prices: DataFrame) -> DataFrame:
     )
 
 
+def choose_inputs(training: DataFrame, width: int) -> list[int]:
+    """The places in ``inputs`` whose ridge fit best predicts each ``market_date`` from all the other dates.
+
+    One aggregation gives the sums of products per date, so the calendar bounds what is collected. Ties go to the
+    larger set, and with fewer than two dates all ``width`` inputs are kept.
+    """
+    values = [*(F.col("inputs")[place] for place in range(width)), F.col("label")]
+    products = F.array(*(F.sum(left * right) for left in values for right in values))
+    by_date = training.groupBy("market_date").agg(products).collect()
+    if len(by_date) < 2:
+        return list(range(width))
+    days = np.array([sums for _, sums in by_date]).reshape(-1, width + 1, width + 1)
+    others = (days.sum(axis=0) - days) * (1 + np.eye(width + 1) * HALF_TRUST_DAYS / (len(days) - 1))
+
+    def held_out_error(places: list[int]) -> float:
+        weights = np.zeros((len(days), width + 1, 1))
+        weights[:, places] = np.linalg.pinv(others[:, places][:, :, places]) @ others[:, places, width:]
+        weights[:, width] = -1
+        return (weights.transpose(0, 2, 1) @ days @ weights).sum()
+
+    subsets = (list(places) for size in range(width, 0, -1) for places in combinations(range(width), size))
+    return min(subsets, key=held_out_error)
+
+
 def forecast_prices(prices: DataFrame) -> Forecast:
     """Predict hourly prices as the price 24 hours earlier plus a learned correction.
 
-    The correction pulls the level and the shape of the previous day towards what is usual for the
-    location, and allows for the step into and out of a weekend. ``prices`` are the rows of
-    ``marts.hourly_prices``.
+    The correction may pull the level and the shape of the previous day towards what is usual for the
+    location, and allow for the step into and out of a weekend. The training dates alone decide which of
+    these ``PRICE_INPUTS`` it uses; the others get the weight zero. ``prices`` are the rows of ``marts.hourly_prices``.
     """
     priors = [([1.0, 0.0, 0.0], 0.2), ([0.0, 1.0, 0.0], 0.6), ([0.0, 0.0, 1.0], -0.1)]
     training, test = _split(_price_examples(prices), F.col("previous_price").isNotNull(), priors)
+    chosen = choose_inputs(training, len(PRICE_INPUTS))
+    log.info("the price correction uses %s", ", ".join(PRICE_INPUTS[place] for place in chosen))
+    used = F.transform("inputs", lambda value, place: F.when(place.isin(chosen), value).otherwise(0.0))
+    training = training.withColumn("features", array_to_vector(used))
 
     # All prices of a day move together, so the evidence is counted in days: the fewer, the stronger the ridge.
     days, spread = training.agg(F.count_distinct("market_date"), F.stddev_pop("label")).first()

@@ -14,6 +14,7 @@ from gridtally.operators.marts import daily_mart, full_daily_curves, hourly_mart
 from gridtally.queries import inputs, models
 from gridtally.schemas import PRICE
 from gridtally.scratch import materialize
+from gridtally.sources.tables import small_table
 from tests.builders import column, hourly_prices, landed_row, landed_series, rows, staged, utc
 
 
@@ -31,6 +32,19 @@ def test_the_price_forecast_beats_yesterdays_price_on_the_test_week(spark, data_
     assert LinearRegressionModel.load(f"{tmp_path}/model").numFeatures == 3
 
 
+def test_an_input_that_misleads_on_other_dates_is_not_chosen(spark):
+    draw = np.random.default_rng(2)
+    examples = [
+        (day, [steady, fickle], steady + fickle * (8 if day == 0 else -1))
+        for day in range(6)
+        for steady, fickle in draw.normal(size=(500, 2)).tolist()
+    ]
+    training = small_table(spark, examples, "market_date int, inputs array<double>, label double")
+    assert forecasts.choose_inputs(training, 2) == [0]
+    assert forecasts.choose_inputs(training.where("market_date > 0"), 2) == [0, 1]
+    assert forecasts.choose_inputs(training.where("market_date = 0"), 2) == [0, 1]
+
+
 def test_no_price_forecast_sees_its_own_day_even_when_that_has_25_hours(spark):
     history = np.random.default_rng(1).normal(50, 10, 20 * 24).tolist()
 
