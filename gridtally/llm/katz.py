@@ -26,7 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm.sharded import (
@@ -51,6 +51,8 @@ from gridtally.scratch import discard, materialize
 UNIT = 1 << 16
 # The hash that stands for the boundary token, which is the context of a text's first word and ends the text.
 BOUNDARY = 0
+CHUNK_BYTES = 4 << 20
+SHARD_TOKENS = 1 << 20
 
 
 class Grams(NamedTuple):
@@ -98,8 +100,9 @@ class Discounts:
 class KatzModel:
     """A fitted model.
 
-    ``vocabulary`` maps the hash of a word to its id; id 0 is the unknown word. ``tables[n - 1]`` maps an n-gram
-    to its count and, below the top order, to its withheld and covered mass as a context.
+    ``vocabulary`` maps the hash of a word to its id, and any other word has id 0. ``tables[n - 1]`` maps an n-gram
+    to its count and, below the top order, to its withheld and covered mass as a context. A word without a count
+    is unknown, whatever its id.
     """
 
     vocabulary: DataFrame
@@ -140,9 +143,12 @@ class KatzModel:
         The chunks take turns in ``passes`` passes, so only that share of all lookups is on disk at any time. A corpus
         many times larger than the training text gets more passes, so that the lookups of one shard fit in a task.
         """
-        hashed = _chunks(documents, self.chunk_bytes)
-        passes = max(passes, math.ceil(_token_count(hashed) / (4 * self.shards * self.shard_tokens)))
-        chunks = _encoded(hashed, self.vocabulary, self.shards)
+        hashed = _chunks(documents, F.lit(False), self.chunk_bytes)
+        passes = max(passes, math.ceil(_token_counts(hashed)[0] / (4 * self.shards * self.shard_tokens)))
+        return self._score_chunks(_encoded(hashed, self.vocabulary, self.shards), per_token, passes)
+
+    def _score_chunks(self, chunks: DataFrame, per_token: bool, passes: int) -> DataFrame:
+        """Score stored chunks of word ids, and free them."""
         discounts, root = self.discounts, (self.train_tokens, self.unknown_mass)
         base_total = self.train_tokens + 0.5 * (self.train_words + 1)
         shardings = [Sharding(self.shards, order) for order in range(1, len(self.tables) + 1)]
@@ -178,7 +184,7 @@ class KatzModel:
                 scored["token_scores"] = pa.ListArray.from_arrays(bounds.astype(np.int32), logs)
             return pa.table(scored)
 
-        id_type = documents.schema["doc_id"].dataType.simpleString()
+        id_type = chunks.schema["ids"].dataType.elementType.simpleString()
         schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
         schema += ", token_scores array<double>" if per_token else ""
         scores = []
@@ -197,8 +203,8 @@ def fit(
     documents: DataFrame,
     order: int = 3,
     max_discounted: int = 5,
-    chunk_bytes: int = 4 << 20,
-    shard_tokens: int = 1 << 20,
+    chunk_bytes: int = CHUNK_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> KatzModel:
     """Count all n-grams of ``text`` up to ``order``, and derive their discounts and backoff masses.
 
@@ -207,13 +213,38 @@ def fit(
     token has probability zero. Without any documents, every token has probability one. A task holds one chunk
     of ``chunk_bytes`` of text, or one shard with the n-grams of ``shard_tokens`` tokens.
     """
-    hashed = _chunks(documents, chunk_bytes)
-    tokens = _token_count(hashed)
-    shards = max(1, math.ceil(tokens / shard_tokens))
+    model, chunks = _fit(documents, F.lit(True), order, max_discounted, chunk_bytes, shard_tokens)
+    discard(chunks)
+    return model
+
+
+def fit_and_score(
+    documents: DataFrame,
+    training: Column,
+    order: int = 3,
+    max_discounted: int = 5,
+    chunk_bytes: int = CHUNK_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
+    passes: int = 2,
+) -> tuple[KatzModel, DataFrame]:
+    """``fit`` on the rows where ``training`` is true, not false or null, and that model's ``score`` of all rows.
+
+    The results are those of the two calls, but the texts are read, split into words and numbered only once.
+    """
+    model, chunks = _fit(documents, training, order, max_discounted, chunk_bytes, shard_tokens)
+    return model, model._score_chunks(chunks, False, passes)
+
+
+def _fit(
+    documents: DataFrame, training: Column, order: int, max_discounted: int, chunk_bytes: int, shard_tokens: int
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the training rows, and the encoded chunks of all rows."""
+    hashed = _chunks(documents, training, chunk_bytes)
+    all_tokens, tokens = _token_counts(hashed)
+    shards = max(1, math.ceil(all_tokens / shard_tokens))
     vocabulary = _vocabulary(hashed, shards)
     chunks = _encoded(hashed, vocabulary, shards)
     tables = [_counts(chunks, Sharding(shards, length)) for length in range(1, order + 1)]
-    discard(chunks)
 
     having = [_counts_of_counts(table, max_discounted + 2) for table in tables]
     discounts = [Discounts.good_turing(numbers[:-1]) for numbers in having]
@@ -223,15 +254,17 @@ def fit(
         discard(counts)
     unknown_mass = sum(units * number for units, number in zip(discounts[0].units, having[0]))
     words = sum(having[0])
-    return KatzModel(vocabulary, tables, discounts, tokens, words, unknown_mass, shards, shard_tokens, chunk_bytes)
+    model = KatzModel(vocabulary, tables, discounts, tokens, words, unknown_mass, shards, shard_tokens, chunk_bytes)
+    return model, chunks
 
 
-def _token_count(chunks: DataFrame) -> int:
-    return chunks.agg(F.sum("tokens")).first()[0] or 0
+def _token_counts(chunks: DataFrame) -> list[int]:
+    """The number of all tokens, and of those in training texts."""
+    return [count or 0 for count in chunks.agg(F.sum("tokens"), F.sum("train_tokens")).first()]
 
 
-def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Runs of texts as blocks of their lengths, their distinct word hashes, and their tokens as places among those.
+def _chunks(documents: DataFrame, training: Column, chunk_bytes: int) -> DataFrame:
+    """Runs of texts as blocks: lengths, distinct word hashes, tokens as places among those, and training marks.
 
     Each text has a boundary token at both ends. Frequent words come first, because small numbers pack well.
     """
@@ -243,16 +276,19 @@ def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
             numbered = pa.array(tokens).dictionary_encode()
             hashes, places = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
             by_count = np.argsort(-np.bincount(places), kind="stable")
+            trains = rows["training"].fill_null(False).to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
                     "ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                     "tokens": [len(tokens) - len(rows)],
-                    "data": [pack([words.lengths + 2, hashes[by_count], np.argsort(by_count)[places]])],
+                    "train_tokens": [(words.lengths + 1)[trains].sum()],
+                    "data": [pack([words.lengths + 2, hashes[by_count], np.argsort(by_count)[places], trains])],
                 }
             )
 
-    schema = f"ids array<{documents.schema['doc_id'].dataType.simpleString()}>, tokens long, data binary"
-    chunks = documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(cut, schema)
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select("doc_id", F.col("text").cast("binary"), training.alias("training"))
+    chunks = texts.mapInArrow(cut, f"ids array<{id_type}>, tokens long, train_tokens long, data binary")
     return materialize(chunks.withColumn("part", F.monotonically_increasing_id()), "part", bucket_count(chunks))
 
 
@@ -274,9 +310,10 @@ def _encoded(hashed: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame
     answers = look_up(vocabulary, each_block(hashed, lambda chunk, data: sharding.deal(chunk, data[1:2])), 1)
 
     def encode(chunk: pa.Table, received: pa.Table) -> pa.Table:
-        lengths, hashes, places = joined(chunk)
+        lengths, hashes, places, trains = joined(chunk)
         ids, moved = distinct(sharding.answers([hashes], received, 1)[0])
-        return pa.table({"part": chunk["part"], "ids": chunk["ids"], "data": [pack([lengths, ids, moved[places]])]})
+        data = pack([lengths, ids, moved[places], trains])
+        return pa.table({"part": chunk["part"], "ids": chunk["ids"], "data": [data]})
 
     schema = hashed.select("part", "ids", "data").schema
     chunks = store(hashed.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(encode, schema))
@@ -286,7 +323,7 @@ def _encoded(hashed: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame
 
 def _grams(chunk: Columns, order: int) -> list[Grams]:
     """The n-grams of an encoded chunk for each n up to ``order``. None reaches across two texts."""
-    lengths, ids, tokens = chunk
+    lengths, ids, tokens, _ = chunk
     levels, firsts, bits = [Grams([ids], tokens, None)], bounds_of(lengths)[:-1], len(ids).bit_length()
     for _ in range(1, order):
         before = np.roll(levels[-1].which, 1)
@@ -308,8 +345,10 @@ def _predicted(lengths: np.ndarray) -> np.ndarray:
 def _counts(chunks: DataFrame, sharding: Sharding) -> DataFrame:
     def count(chunk: int, data: Columns) -> pa.Table:
         keys, which, _ = _grams(data, sharding.key_width)[-1]
-        counts = np.bincount(which[_predicted(data[0]) & (which >= 0)], minlength=len(keys[0]))
-        return sharding.deal(chunk, [*keys, counts])
+        lengths, _, _, trains = data
+        counts = np.bincount(which[_predicted(lengths) & np.repeat(trains > 0, lengths) & (which >= 0)])
+        seen = np.flatnonzero(counts)
+        return sharding.deal(chunk, [column[seen] for column in (*keys, counts)])
 
     return summed(each_block(chunks, count), sharding.key_width)
 

@@ -108,9 +108,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a trigram model of the four fifths that are not held out, and by their unigrams."""
-    documents = read_table(spark, data_dir, "documents")
-    model = katz.fit(documents.where(~held_out(5)))
-    return model.score(documents).select(
+    model, scores = katz.fit_and_score(read_table(spark, data_dir, "documents"), ~held_out(5))
+    return scores.select(
         "doc_id",
         held_out(5).alias("held_out"),
         "n_tokens",

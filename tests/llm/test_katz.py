@@ -80,11 +80,24 @@ def test_every_distribution_of_a_saved_model_adds_up_to_one(spark, tmp_path):
         assert sum(chances) == pytest.approx(1, abs=1e-12) and min(chances) > 0
 
 
+def test_rows_that_are_only_scored_leave_no_trace_in_the_model(spark):
+    texts = [*zipf_texts(4, 240), None, "", "w0 novel words w1", "novel words"]
+    given = documents(spark, enumerate(texts)).withColumn("training", F.lit("clash"))
+    training = F.when(F.col("doc_id") < 240, F.col("doc_id") % 3 > 0)
+    model, scores = katz.fit_and_score(given, training, chunk_bytes=2000, shard_tokens=700)
+    learned = [text for number, text in enumerate(texts[:240]) if number % 3]
+    score = textbook_model(learned, 3)
+    assert dict(rows(scores, "doc_id", "score")) == pytest.approx(dict(enumerate(map(score, texts))), rel=1e-4)
+    assert model.train_words == len({END, *" ".join(learned).split()})
+
+
 def test_odd_rows_and_empty_tables(spark):
     given = documents(spark, [(None, "a b"), (1, None), (1, None)]).withColumns({"part": F.lit(0), "data": F.lit(0)})
     model = katz.fit(given.limit(0), order=2)
     assert rows(model.score(given)) == [(None, 3, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1)]
     assert model.score(given.limit(0)).isEmpty()
+    _, untrained = katz.fit_and_score(given, F.lit(False), order=2)
+    assert rows(untrained) == [(None, 3, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1)]
 
 
 def test_the_query_learns_from_four_fifths_and_scores_all(spark, data_dir):
