@@ -57,7 +57,9 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     with settings(spark, MANY_TASKS):
         joined = salted_join(table, sizes, "key", how)
         assert rows(joined) == rows(table.join(sizes, "key", how))
-        assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 1500
+        # Unless a looked-up column is used, Spark drops a left join to unique keys.
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.count(joined.columns[-1]))
+        assert max(size for _, size, _ in rows(per_task)) < 1500
 
 
 def test_components_of_a_long_chain_a_star_and_a_tangle_take_few_passes(spark, monkeypatch):
