@@ -2,7 +2,9 @@
 
 Each text is cut into chunks of whole lines wherever a rolling hash of its line hashes has a local minimum.
 A cut thus depends on the few lines around it, not on their position, and a block that two documents share
-is cut alike in both. Chunk hashes only nominate repeats; what is removed has been compared byte for byte.
+is cut alike in both, except near its ends. To catch those ends, and blocks too short to hold a whole chunk, the
+shortest passage that begins at each line is looked up too. Hashes only nominate repeats; what is removed has been
+compared byte for byte.
 """
 
 from __future__ import annotations
@@ -15,17 +17,23 @@ from pyspark.sql import functions as F
 from gridtally.scratch import discard, materialize
 
 CHUNKS = "array<struct<start int, size int>>"
+RESULTS = ("text", "removed_chunks", "removed_lines")
 
 
 def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Cut the later copies of repeated chunks from ``text``, and add ``removed_chunks`` and ``removed_lines``.
-
-    Lines end at ``\\n``. The rolling hash covers ``window`` lines. A chunk has at least ``min_lines`` lines,
-    ``2 * min_lines - 1`` on average, and is never removed if fewer than ``min_lines`` of them hold more than
-    white space. The copy in the least ``doc_id`` stays, the earliest if there are several; a null id counts as
-    the least. Rows with equal id and text are one document and get the same result. Null and empty texts pass
-    unchanged, a text that loses all its lines becomes empty, and each input row gives one output row. Columns
-    with the names of the results are replaced.
+    """Cut the later copies of repeated blocks from ``text``, and add ``removed_chunks`` and ``removed_lines``.
+
+    Lines end at ``\\n``, and are filled if they hold more than white space. Every block with at least ``min_lines``
+    filled lines that came earlier goes, from its first filled line to its last, whatever surrounds it. Blank lines
+    around it go if they are part of a repeated chunk with that many filled lines. The rolling hash covers ``window``
+    lines. A chunk has at least ``min_lines`` lines, ``2 * min_lines - 1`` on average, and ``removed_chunks`` counts
+    those that lost any.
+
+    The first copy is that in the least ``doc_id``, the earliest if there are several; a null id counts as the least.
+    A copy that overlaps the first one is no repeat, and the first occurrence of a line always stays. Rows with equal
+    id and text are one document and get the same result. Null and empty texts pass unchanged, a text that loses all
+    its lines becomes empty, and each input row gives one output row. Columns with the names of the results are
+    replaced.
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("a chunk needs at least 2 lines, and the window 1 to 64")
@@ -35,40 +43,82 @@ def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int
     marked = documents.drop("removed_chunks").withColumn("removed_lines", _document())
     marked = marked.join(_partitioned(removals.toDF("removed_lines", "removed_chunks")), "removed_lines", "left")
     removed = F.coalesce("removed_chunks", F.array().cast(CHUNKS))
-    remaining = _each_chunk(
-        lambda lines: F.array_except(chunk_spans(lines, min_lines, window), removed), lambda _, lines: lines
-    )
-    return marked.drop("removed_lines").withColumns(
-        {
-            "text": F.when(F.size(removed) > 0, F.array_join(F.flatten(remaining), "\n")).otherwise(F.col("text")),
-            "removed_chunks": F.size(removed),
-            "removed_lines": F.aggregate(removed, F.lit(0), lambda total, chunk: total + chunk["size"]),
-        }
-    )
+    untouched = F.struct("text", F.lit(0).alias("removed_chunks"), F.lit(0).alias("removed_lines"))
+    outcome = F.when(F.size(removed) > 0, _without(removed, min_lines, window)).otherwise(untouched)
+    marked = marked.drop("removed_lines").withColumn("removed_chunks", outcome)
+    return marked.withColumns({name: F.col("removed_chunks")[name] for name in RESULTS})
+
+
+def _without(spans: Column, min_lines: int, window: int) -> Column:
+    """The ``RESULTS`` of cutting ``spans``, which may overlap, from ``text``."""
+    covered = F.transform(spans, lambda span: F.sequence(span["start"], _last_line(span)))
+
+    def outcome(lines: Column, gone: Column) -> Column:
+        kept = F.transform(F.array_except(_line_numbers(lines), gone), lambda number: F.element_at(lines, number))
+        starts = F.transform(chunk_spans(lines, min_lines, window), lambda at: F.array_repeat(at["start"], at["size"]))
+        cut = _let(F.flatten(starts), lambda chunk_of: F.transform(gone, lambda number: F.element_at(chunk_of, number)))
+        values = F.array_join(kept, "\n"), F.size(F.array_distinct(cut)), F.size(gone)
+        return F.struct(*(value.alias(name) for name, value in zip(RESULTS, values)))
+
+    numbers = F.array_distinct(F.flatten(covered))
+    return _let(F.split("text", "\n"), lambda lines: _let(numbers, lambda gone: outcome(lines, gone)))
 
 
 def _later_copies(texts: DataFrame, min_lines: int, window: int) -> DataFrame:
-    """For each ``document`` that has any, the ``chunks`` whose bytes came earlier in the corpus."""
+    """For each ``document`` that has any, the ``chunks`` and passages whose bytes came earlier in the corpus."""
 
     def hashed_chunk(chunk: Column, lines: Column) -> Column:
-        filled = F.size(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != ""))
-        return F.struct(chunk.alias("chunk"), filled.alias("filled"), F.xxhash64(lines).alias("hash"))
+        return F.struct(chunk.alias("chunk"), F.xxhash64(lines).alias("hash"))
 
     def spelled_out(chunk: Column, lines: Column) -> Column:
         return F.struct(chunk.alias("chunk"), F.array_join(lines, "\n").cast("binary").alias("content"))
 
-    all_chunks = _each_chunk(lambda lines: chunk_spans(lines, min_lines, window), hashed_chunk)
-    hashed = materialize(texts.select("document", F.inline(all_chunks)).where(F.col("filled") >= min_lines))
+    all_chunks = _each_chunk(lambda lines: _candidate_spans(lines, min_lines, window), hashed_chunk)
+    hashed = materialize(texts.select("document", F.inline(all_chunks)))
     repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = _per_document(hashed.join(_partitioned(repeated), "hash", "semi"))
+    discard(hashed, repeated)
     suspect_chunks = _each_chunk(lambda _: F.col("chunks"), spelled_out)
     copies = materialize(texts.join(_partitioned(suspects), "document").select("document", F.inline(suspect_chunks)))
-    originals = copies.groupBy("content").agg(F.min(F.struct("document", "chunk")).alias("first")).select("first.*")
-    removals = _per_document(copies.drop("content").join(originals, ["document", "chunk"], "anti"))
-    discard(hashed, repeated, suspects, copies)
+
+    digest = F.xxhash64("content").alias("hash")
+    originals = copies.groupBy("content").agg(F.min(F.struct("document", "chunk")).alias("first"))
+    originals = originals.select("first", digest.alias("first_hash"))
+    overlaps_original = (
+        (F.col("document") == F.col("first.document"))
+        & (F.col("hash") == F.col("first_hash"))
+        & F.col("chunk.start").between(F.col("first.chunk.start"), _last_line(F.col("first.chunk")))
+    )
+    places = copies.select("document", "chunk", digest)
+    removals = _per_document(places.join(_partitioned(originals), overlaps_original, "anti"))
+    discard(suspects, copies)
     return removals
 
 
+def _candidate_spans(lines: Column, min_lines: int, window: int) -> Column:
+    """The passages and the chunks with enough filled lines. None is listed twice, or it would nominate itself."""
+
+    def exceeds_a_passage(chunk: Column) -> Column:
+        filled = F.size(F.filter(F.slice(lines, chunk["start"], chunk["size"]), _is_filled))
+        tight = _is_filled(F.element_at(lines, chunk["start"])) & _is_filled(F.element_at(lines, _last_line(chunk)))
+        return filled >= min_lines + tight.cast("int")
+
+    chunks = F.filter(chunk_spans(lines, min_lines, window), exceeds_a_passage)
+    return F.concat(chunks, _passage_spans(lines, min_lines))
+
+
+def _passage_spans(lines: Column, min_lines: int) -> Column:
+    """Every run of ``min_lines`` filled lines, with the blank lines between them."""
+
+    def runs(filled: Column) -> Column:
+        def starting_at(start: Column, place: Column) -> Column:
+            return F.struct(start.alias("start"), (F.get(filled, place + min_lines - 1) - start + 1).alias("size"))
+
+        return F.filter(F.transform(filled, starting_at), lambda span: span["size"].isNotNull())
+
+    return _let(F.filter(_line_numbers(lines), lambda number: _is_filled(F.element_at(lines, number))), runs)
+
+
 def chunk_spans(lines: Column, min_lines: int = 2, window: int = 2) -> Column:
     """The chunks of an array of lines, each as its first line's number, from 1, and its size."""
     count = F.size(lines)
@@ -112,6 +162,18 @@ def _each_chunk(chunks_of: Callable[[Column], Column], describe: Callable[[Colum
     return _let(F.split("text", "\n"), described)
 
 
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
+def _line_numbers(lines: Column) -> Column:
+    return F.sequence(F.lit(1), F.size(lines))
+
+
+def _last_line(span: Column) -> Column:
+    return span["start"] + span["size"] - 1
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even where ``body`` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,7 +1,7 @@
 """Content-defined line chunks against a plain version. All lines are made up."""
 
 import random
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -30,14 +30,19 @@ def plain_chunks(lines, least, window):
 
 
 def plain_dedup(texts, least=2, window=2):
-    seen, result = set(), []
+    firsts, result = {}, []
     for doc_id, text in texts:
-        kept, removed = [], []
-        for chunk in plain_chunks(text.split("\n"), least, window):
-            counts = sum(bool(line.strip(" \t\r")) for line in chunk) >= least
-            (removed if counts and chunk in seen else kept).append(chunk)
-            seen.add(chunk)
-        result.append((doc_id, "\n".join(map("\n".join, kept)), len(removed), sum(map(len, removed))))
+        lines, gone = text.split("\n"), set()
+        chunks = list(pairwise(accumulate(map(len, plain_chunks(lines, least, window)), initial=0)))
+        filled = [place for place, line in enumerate(lines) if line.strip(" \t\r")]
+        for start, end in sorted(chunks + [(first, last + 1) for first, last in zip(filled, filled[least - 1 :])]):
+            block = tuple(lines[start:end])
+            first_id, first_end = firsts.setdefault(block, (doc_id, end))
+            counts = sum(bool(line.strip(" \t\r")) for line in block) >= least
+            if counts and (first_id != doc_id or first_end <= start):
+                gone.update(range(start, end))
+        kept = [line for place, line in enumerate(lines) if place not in gone]
+        result.append((doc_id, "\n".join(kept), sum(not gone.isdisjoint(range(*at)) for at in chunks), len(gone)))
     return result
 
 
@@ -56,6 +61,25 @@ def test_later_copies_go_and_everything_else_stays(spark, least, window):
     assert expected[61][1] == "one line" and expected[62][3] > 9900
 
 
+@pytest.mark.parametrize(("least", "gap"), [(2, "\n"), (2, "\n\n"), (3, "\n")])
+def test_short_passages_go_whole_between_different_neighbours(spark, least, gap):
+    given, expected = [], []
+    for number in range(120):
+        size = number % 6 + 1
+        passage = gap.join(f"passage {number} line {place}" for place in range(size))
+        for copy in range(2):
+            before, after = ([f"{side} {number} {copy} {place}" for place in range(number % 5)] for side in "ab")
+            given.append("\n".join([*before, passage, *after]))
+            expected.append("\n".join(before + after) if copy and size >= least else given[-1])
+    found = remove_repeated_chunks(documents(spark, enumerate(given)), least)
+    assert rows(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_passage_that_overlaps_itself_keeps_its_first_copy(spark):
+    found = remove_repeated_chunks(documents(spark, enumerate(["a\na\na", "b\nb\nb\nb\nb", "c\nd\nc\nd\nc\ne"])))
+    assert rows(found, "doc_id", "text") == [(0, "a\na\na"), (1, "b\nb"), (2, "c\nd\ne")]
+
+
 def test_an_inserted_line_moves_only_the_cuts_next_to_it(spark):
     lines = made_up_words(3, 300)
     given = documents(spark, [(0, "\n".join(lines)), (1, "\n".join(["new", *lines]))])
