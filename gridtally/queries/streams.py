@@ -21,7 +21,7 @@ from gridtally.schemas import CONTROL_FIELD, EVENT_FIELDS
 from gridtally.scratch import materialize, work_folder
 from gridtally.sources.archive import unpack_archive
 from gridtally.sources.database import session_database
-from gridtally.sources.datasets import read_table
+from gridtally.sources.datasets import read_table, stream_messages_by_offset
 from gridtally.sources.normalized_csv import read_events_csv, write_events_csv
 from gridtally.sources.tables import small_table
 from gridtally.sources.topics import FolderTopic
@@ -92,9 +92,10 @@ def stream_dedup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate the topic by hour without the events that arrived after their hour had closed."""
     windows = upserts.OnTimeWindows(spark, work_folder(spark, "on-time"))
-    closed = windows.start(inputs.message_stream(spark, data_dir)).result()
+    for messages in stream_messages_by_offset(spark, data_dir):
+        windows.start(messages).result()
     logging.getLogger(__name__).info("dropped %d late events", windows.dropped_events())
-    return closed
+    return windows.table.read()
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.schemas import EVENT_FIELDS, LANDED_COLUMNS, MESSAGE_SCHEMA, text_schema
-from gridtally.sources.tables import batch_limit
+from gridtally.scratch import work_folder
+from gridtally.session import job_settings
+from gridtally.sources import folders
+from gridtally.sources.tables import batch_count, batch_limit
 
 TABLE_SCHEMAS = {
     "landed_prices": text_schema(*LANDED_COLUMNS),
@@ -35,3 +41,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(spark, f"{data_dir}/{name}.parquet"))
     # A file stream takes a folder or a pattern; this pattern also matches a table that is one file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_messages_by_offset(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The stored topic as one stream, given anew each time that it has grown by a bounded range of offsets.
+
+    A consumer that catches up each time gets every topic partition in offset order. Spark's own batches follow the
+    times of the files, which say nothing about offsets, so a topic of several batches is first copied into ranges.
+    """
+    batches, cores = batch_count(spark, f"{data_dir}/price_messages.parquet"), spark.sparkContext.defaultParallelism
+    if batches <= 1:
+        yield stream_table(spark, data_dir, "price_messages")
+        return
+    folder, messages = work_folder(spark, "offset-ranges"), read_table(spark, data_dir, "price_messages")
+    ranges = messages.repartitionByRange(batches * cores, "message_offset", "topic_partition")
+    numbered = ranges.withColumn("batch", F.floor(F.spark_partition_id() / cores))
+    with job_settings(spark):
+        numbered.write.partitionBy("batch").parquet(f"{folder}/waiting")
+    for number in range(batches):
+        if folders.exists(spark, waiting := f"{folder}/waiting/batch={number}"):
+            folders.rename(spark, waiting, f"{folder}/released/{number}")
+            yield spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/released", recursiveFileLookup=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -61,10 +62,18 @@ def distinct_days(rows: DataFrame, day: Column) -> set[str]:
     return set(rows.agg(F.collect_set(day).cast("array<string>")).first()[0])
 
 
+def batch_count(spark: SparkSession, path: str) -> int:
+    """How many bounded batches the files at ``path`` fill."""
+    return math.ceil(folders.total_bytes(spark, path) / _batch_bytes(spark))
+
+
 def batch_limit(spark: SparkSession, path: str) -> dict[str, int]:
     """The option that cuts a stream of the files at ``path`` into bounded batches, if they exceed one batch."""
-    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return {"maxBytesPerTrigger": limit} if folders.total_bytes(spark, path) > limit else {}
+    return {"maxBytesPerTrigger": _batch_bytes(spark)} if batch_count(spark, path) > 1 else {}
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The streaming jobs, on real queries that are stopped and restarted between sends."""
 
 import json
+import os
 import random
 import time
 from collections import defaultdict
@@ -14,8 +15,9 @@ from pyspark.errors import StreamingQueryException
 from gridtally.operators.lateness import with_arrival_watermark
 from gridtally.operators.messages import decode_messages
 from gridtally.queries.definitions import definition
-from gridtally.queries.streams import stream_backlog_progress
+from gridtally.queries.streams import stream_backlog_progress, stream_drop_late
 from gridtally.schemas import MESSAGE_SCHEMA
+from gridtally.sources import tables
 from gridtally.sources.database import Database, session_database
 from gridtally.sources.datasets import read_table
 from gridtally.sources.reports import ReportFolder
@@ -260,6 +262,30 @@ def test_late_events_are_the_same_however_the_stream_is_cut(spark, feed, tmp_pat
         assert job.dropped_events() == dropped > 0
 
 
+def test_a_large_topic_is_judged_by_its_offsets_not_by_its_file_times(spark, feed, monkeypatch):
+    for hour in range(4, 7):
+        for partition in range(2):
+            feed.send(*[event(f"{hour:02}:30")] * 20, event(f"{hour - 1:02}:30"), partition=partition)
+    feed.send(flush("09:00"))
+    files = list((feed.folder / "price_messages.parquet").iterdir())
+    for file in files:
+        os.utime(file, (time.time() - 60 * int(file.stem),) * 2)
+    at_once = stream_drop_late(spark, str(feed.folder))
+    assert rows(at_once, *COUNTS) == [("A", utc(f"{hour:02}:00"), 40) for hour in range(4, 7)]
+
+    sizes, add_batch = [], OnTimeWindows.add_batch
+
+    def counting(job, messages, batch_id):
+        sizes.append(messages.count())
+        add_batch(job, messages, batch_id)
+
+    a_third = sum(file.stat().st_size for file in files) // (3 * spark.sparkContext.defaultParallelism) + 1
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", a_third)
+    monkeypatch.setattr(OnTimeWindows, "add_batch", counting)
+    assert rows(stream_drop_late(spark, str(feed.folder))) == rows(at_once)
+    assert sum(sizes) == feed.sent and len(sizes) > 1
+
+
 def test_the_arrival_watermark_carries_across_blocks_of_offsets(spark):
     draw = random.Random(5)
     messages = [
