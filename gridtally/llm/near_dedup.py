@@ -34,6 +34,7 @@ class Settings:
     """Documents are linked if their sets of ``shingle_words``-grams have a Jaccard similarity of ``percent`` or more.
 
     Each collection has ``halves`` half-keys of ``half_rows`` minhashes. A task connects ``task_links`` links.
+    The followers of a leader are tried against its components in blocks of about ``block_components``.
     """
 
     shingle_words: int = 5
@@ -41,6 +42,7 @@ class Settings:
     halves: int = 18
     half_rows: int = 3
     task_links: int = 1 << 20
+    block_components: int = 256
 
     def linked(self, common: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets of these sizes with ``common`` shared members are similar enough."""
@@ -203,11 +205,32 @@ def pairs_within_reach(compared: DataFrame, components: DataFrame, settings: Set
     best_case = followers.groupBy("leader", "component").agg(F.min("size"), F.max("common"), F.max("extra"))
     groups = materialize(best_case.toDF("leader", "other_component", "other_size", "other_common", "other_extra"))
     others = followers.toDF("leader", "other_component", "other", "other_size", "other_common", "other_extra")
+    near_groups = _groups_within_reach(followers, groups, settings)
+    pairs = near_groups.join(others, ["leader", "other_component"])
+    return pairs.where(_within_reach(settings)).select("id", "other").distinct()
+
+
+def _groups_within_reach(followers: DataFrame, groups: DataFrame, settings: Settings) -> DataFrame:
+    """Each follower with every lesser ``other_component`` of its leader that the bound cannot rule out.
+
+    A leader's components are dealt into blocks and its followers are copied to each, so that a leader with many
+    components is spread over many tasks. A leader with few has one block, and nothing is copied.
+    """
+    count = F.ceil(F.count("*") / settings.block_components).alias("blocks")
+    split = materialize(groups.groupBy("leader").agg(count).where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = groups.join(split, "leader", "left").withColumn("block", F.pmod(F.xxhash64("other_component"), blocks))
+    spread = followers.join(split, "leader", "left").repartition("id")
+    copied = spread.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # A broadcast would leave all blocks of a leader to the few tasks that read its followers.
+    tried = copied.drop("blocks").join(dealt.drop("blocks").hint("shuffle_hash"), ["leader", "block"])
+    near = tried.where((F.col("component") > F.col("other_component")) & _within_reach(settings))
+    return near.select(*followers.columns, "other_component")
+
+
+def _within_reach(settings: Settings) -> Column:
     most_shared = F.least("common", "other_common") + F.least("extra", "other_extra")
-    within_reach = settings.linked(most_shared, F.col("size"), F.col("other_size"))
-    near_groups = followers.join(groups, "leader").where((F.col("component") > F.col("other_component")) & within_reach)
-    pairs = near_groups.drop("other_size", "other_common", "other_extra").join(others, ["leader", "other_component"])
-    return pairs.where(within_reach).select("id", "other").distinct()
+    return settings.linked(most_shared, F.col("size"), F.col("other_size"))
 
 
 def _components(links: DataFrame, settings: Settings) -> DataFrame:

@@ -69,6 +69,34 @@ def test_large_groups_and_shared_passages_are_not_expanded_into_pairs(spark, mon
     assert counted[0] < 1000
 
 
+def test_the_unconnected_followers_of_one_leader_are_tried_in_many_tasks(spark, monkeypatch):
+    compared = spark.range(1, 1501).selectExpr(
+        "id", "0L AS leader", "100L AS size", "100L AS other_size", "sequence(1L, 30L) AS outside", "70L AS common"
+    )
+    unconnected, tried, join = spark.range(0).selectExpr("id", "id AS component"), [], type(compared).join
+
+    def watching(left, right, *arguments):
+        if "id" in left.columns and "other_component" in left.columns:
+            tried.append(left)
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(compared), "join", watching)
+    uncoalesced = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, uncoalesced):
+        pairs = near_dedup.pairs_within_reach(compared, unconnected, Settings()).count()
+        per_task = [count for _, count in rows(tried[0].select(F.spark_partition_id()).groupBy(1).count())]
+    assert pairs == sum(per_task) == 1500 * 1499 // 2
+    assert len(per_task) >= 3 and max(per_task) < 0.6 * pairs
+
+
+def test_blocks_of_components_lose_no_link(spark):
+    draw, base = random.Random(3), made_up_words(4, 90)
+    variants = [edited(draw, base, 3) for _ in range(40)]
+    texts = [" ".join(words) for words in (base, *variants, *(edited(draw, words, 1) for words in variants))]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), Settings(block_components=2))
+    assert rows(found) == plain_groups(texts, 5)
+
+
 @pytest.mark.parametrize("common", [50, 80])
 def test_half_keys_agree_as_often_as_three_minhashes_should(common):
     own = (100 - common) // 2
