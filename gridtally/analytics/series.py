@@ -15,6 +15,7 @@ from gridtally.functions import money
 from gridtally.functions.market_time import HOUR, add_seconds, hour_number
 from gridtally.operators.marts import HOURLY_KEY, daily_curves
 from gridtally.schemas import SPIKE_PRICE
+from gridtally.sizing import deal_by
 
 # Smoothing weights are rescaled before they fall below this, far from the limits of a double.
 SMALLEST_WEIGHT = 1e-100
@@ -96,8 +97,10 @@ def exponential_trend(prices: DataFrame, weight: float = 0.1) -> DataFrame:
     in_block = in_block.rowsBetween(Window.unboundedPreceding, 0)
     faded = F.pow(F.lit(decay), (step - 1) % block_rows + 1)
     share = F.col("price").cast("double") * F.when(step == 1, 1.0).otherwise(weight)
+    # A task holds its rows once for each of the four windows.
     return (
-        prices.withColumn("step_no", F.row_number().over(by_time).cast("bigint"))
+        deal_by(prices, "location_name")
+        .withColumn("step_no", F.row_number().over(by_time).cast("bigint"))
         .withColumn("own_level", F.sum(share / faded).over(in_block) * faded)
         .withColumn("level_before", F.lag("own_level", default=0.0).over(by_time))
         .withColumn("smoothed", F.col("own_level") + F.first("level_before").over(in_block) * faded)
