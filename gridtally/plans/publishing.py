@@ -13,6 +13,7 @@ from gridtally.functions.parsing import DATE_FORMAT, INTEGER_FORMAT, NUMBER_FORM
 from gridtally.operators.marts import daily_mart, hourly_mart
 from gridtally.schemas import COMPONENTS, LOCATION_COLUMNS, MARKET_TYPE, MARKET_ZONE, PRICE
 from gridtally.session import job_settings
+from gridtally.sizing import small_tasks
 from gridtally.sources.tables import SPREAD_SMALL_WRITES, day_writer
 
 
@@ -91,5 +92,5 @@ class NamedModels:
         return _quoted(f"{self.dataset}.{model}")
 
     def _store(self, model: str, rows: DataFrame, day_field: str) -> None:
-        with job_settings(self.spark, SPREAD_SMALL_WRITES):
+        with job_settings(self.spark, SPREAD_SMALL_WRITES), small_tasks(rows):
             day_writer(rows, day_field).saveAsTable(self._name(model), mode="overwrite")

@@ -7,9 +7,13 @@ times their stored size in a hash table or a sort. Here, more input makes more t
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
+from gridtally.session import job_settings
+
 TASK_BYTES = 8 << 20
 
 
@@ -28,3 +32,29 @@ def deal_by(rows: DataFrame, *keys: str) -> DataFrame:
     """
     tasks = task_count(rows)
     return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """For the length of the block, which writes ``rows``, scans and shuffles are cut at ``TASK_BYTES`` or less."""
+    spark, tasks = rows.sparkSession, task_count(rows)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as restore:
+        for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+            if (own := spark.conf.get(key, None)) is None:
+                restore.callback(spark.conf.unset, key)
+            elif as_bytes(own) > TASK_BYTES:
+                restore.callback(spark.conf.set, key, own)
+            else:
+                continue
+            spark.conf.set(key, str(TASK_BYTES))
+        # Spark merges shuffle partitions that turn out small, but does not split large ones.
+        if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            first_cut = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
+            restore.enter_context(job_settings(spark, first_cut))
+        yield
+
+
+def small_row_groups() -> dict[str, int]:
+    """Writer options for Parquet files that small tasks can share. A scan cannot split a row group."""
+    return {"parquet.block.size": TASK_BYTES}

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, StructType
 from gridtally.functions.market_time import utc_date
 from gridtally.scratch import materialize
 from gridtally.session import job_settings
+from gridtally.sizing import small_row_groups, small_tasks
 from gridtally.sources import folders
 
 # Writing many small day folders costs per file rather than per byte, so few bytes still deserve all cores.
@@ -113,7 +114,7 @@ class FolderTable:
         # only partitions that receive rows, so an empty input needs the plain one after all.
         rows = rows.select(column_names(self.schema))
         before = folders.child_names(self.spark, self._content)
-        writer = rows.withColumn("content", F.lit("current")).write.partitionBy("content")
+        writer = rows.withColumn("content", F.lit("current")).write.options(**small_row_groups()).partitionBy("content")
         with job_settings(rows.sparkSession):
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if before and before == folders.child_names(self.spark, self._content):
@@ -125,7 +126,7 @@ class FolderTable:
         incoming, target = f"{self.path}/_incoming/{uuid.uuid4().hex}", f"{self._content}/{name or uuid.uuid4().hex}"
         if not folders.exists(self.spark, target):
             with job_settings(rows.sparkSession):
-                rows.select(column_names(self.schema)).write.parquet(incoming)
+                rows.select(column_names(self.schema)).write.options(**small_row_groups()).parquet(incoming)
             folders.rename(self.spark, incoming, target)
         return self._scan(target).count()
 
@@ -241,7 +242,7 @@ class DayTable:
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = day_writer(rows.select(column_names(self.schema)), self.day_field, self.cluster_field, self.subfolders)
-        with job_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+        with job_settings(rows.sparkSession, SPREAD_SMALL_WRITES), small_tasks(rows):
             writer.option("partitionOverwriteMode", mode).save(self.path, mode="overwrite")
 
 

@@ -1,8 +1,14 @@
 """More input makes more tasks, not larger ones."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from gridtally import sizing
 from gridtally.analytics.series import exponential_trend
-from tests.builders import hourly_prices, rows
+from gridtally.sources.tables import DayTable, FolderTable
+from tests.builders import SAMPLE_DAY, column, hourly_prices, rows, settings
 
 
 def test_a_table_of_unknown_size_is_left_to_spark(spark):
@@ -17,3 +23,21 @@ def test_smoothing_takes_more_tasks_for_more_locations_and_gives_the_same_rows(s
     monkeypatch.setattr(sizing, "TASK_BYTES", 2000)
     assert exponential_trend(many).rdd.getNumPartitions() > 3 * exponential_trend(few).rdd.getNumPartitions()
     assert rows(exponential_trend(many)) == expected
+
+
+def test_days_are_rewritten_in_small_tasks_from_one_large_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 64 << 10)
+    names = spark.range(20_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("location_name"))
+    raw = FolderTable(spark, f"{tmp_path}/raw", "location_name string")
+    raw.replace(names)
+    raw.append(names)
+
+    table = DayTable(spark, f"{tmp_path}/days", "day date, location_name string, scan_task int", "day")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
+        before = spark.conf.getAll
+        table.replace_days(raw.read().withColumns({"day": F.lit(SAMPLE_DAY), "scan_task": F.spark_partition_id()}))
+        assert spark.conf.getAll == before
+    scanned = column(table.read().groupBy("scan_task").count(), "count")
+    written = [pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")]
+    assert sum(scanned) == sum(written) == 40_000
+    assert max(scanned) < 2500 and max(written) < 2500
