@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.operators.report_layout import validate_reports
 from gridtally.plans.landing import new_load_id, raw_rows
 from gridtally.plans.warehouse import Warehouse
 from gridtally.schemas import REJECTION_SCHEMA
 from gridtally.scratch import materialize
+from gridtally.sizing import small_tasks
+from gridtally.sources import folders
 from gridtally.sources.reports import ReportFolder
 from gridtally.sources.tables import BatchTable, FolderTable, empty_table
 from gridtally.streaming.runner import StreamJob, each_batch, start_job
 
 FILES_PER_BATCH = 10_000
 
+# A refresh reads all raw rows of its days. After every batch of a backlog, that would cost the square of its length.
+# So until a backlog ends, the marts follow only when it has reached one of these numbers of loads.
+BACKLOG_REFRESHES = frozenset(8**power for power in range(1, 11))
+
 
 @dataclass(frozen=True)
 class ReportWatch:
     """Watches ``folder``, and appends to the raw table of the warehouse at ``path``, beside a quarantine.
 
-    With ``refresh_marts``, each batch also rewrites the mart days that it touches. The checkpoint remembers which
-    paths were seen. Downloads must appear whole, by a rename.
+    With ``refresh_marts``, the mart days that a batch touches are rewritten too. Full batches are a backlog and share
+    their refreshes; the last one follows as soon as the backlog has landed. The checkpoint remembers which paths were
+    seen. Downloads must appear whole, by a rename.
     """
 
     folder: ReportFolder
@@ -54,23 +63,60 @@ class ReportWatch:
         # A file of zero bytes starts no batch. So a clock adds a row without a path, as the cue to look for them.
         clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         arrivals = self.folder.arrivals(self.files_per_batch).union(clock.select(F.lit(None).cast("string")))
-        return start_job(spark, each_batch(arrivals, self.land_batch), f"{self.path}/checkpoint", self.raw.read, every)
+        job = start_job(spark, each_batch(arrivals, self.land_batch), f"{self.path}/checkpoint", self.raw.read, every)
+
+        def after_last_batch() -> Iterator[StreamingQuery]:
+            self._catch_up(set())
+            yield from ()
+
+        return replace(job, sequel=after_last_batch) if self.refresh_marts else job
 
     def land_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Validate and land the files of one micro-batch as one load. Any part of this may be repeated."""
         # The stream carries only the names, at most ``files_per_batch``, so large files can be split.
         arrived = [arrival.path for arrival in arrivals.collect()]
-        rejected = empty_table(self.folder.spark, REJECTION_SCHEMA)
+        rejected, landed = empty_table(self.folder.spark, REJECTION_SCHEMA), set()
         if paths := sorted(filter(None, arrived)):
-            reports = validate_reports(self.folder.read_files(paths))
-            rejected, name = reports.rejected, hashlib.sha256(repr(paths).encode()).hexdigest()[:32]
-            if self.raw.append(raw_rows(reports.accepted, new_load_id()), name) and self.refresh_marts:
-                self.warehouse.refresh_marts([self.raw.read_append(name).first().load_id])
+            records = self.folder.read_files(paths)
+            # Spark packs the largest files together, so with one task per core all would wait for the first.
+            with small_tasks(records):
+                reports = validate_reports(records)
+                rejected, name = reports.rejected, hashlib.sha256(repr(paths).encode()).hexdigest()[:32]
+                if self.raw.append(raw_rows(reports.accepted, new_load_id()), name) and self.refresh_marts:
+                    landed.add(self.raw.read_append(name).first().load_id)
+        # Files of zero bytes take places in a batch without showing in it, so more than half counts as full.
+        if len(paths) > self.files_per_batch / 2:
+            self._extend_backlog(landed)
+        elif self.refresh_marts:
+            self._catch_up(landed)
         if None in arrived:
             rejected = materialize(rejected.unionByName(self._new_empty_files(batch_id)))
         if not rejected.isEmpty():
             self.quarantine.write(rejected, batch_id)
 
+    def _extend_backlog(self, landed: set[str]) -> None:
+        """Note the load of a full batch, so that its refresh is not forgotten after a stop."""
+        self._mark("landed", landed)
+        if landed and len(backlog := self._backlog()) in BACKLOG_REFRESHES:
+            self.warehouse.refresh_marts(backlog)
+
+    def _catch_up(self, landed: set[str]) -> None:
+        """Refresh the marts for these loads and for the backlog before them."""
+        backlog = self._backlog()
+        if loads := backlog | landed:
+            self.warehouse.refresh_marts(loads)
+        self._mark("refreshed", backlog)
+
+    def _backlog(self) -> set[str]:
+        return self._marked("landed") - self._marked("refreshed")
+
+    def _marked(self, state: str) -> set[str]:
+        return set(folders.child_names(self.folder.spark, f"{self.path}/backlog/{state}"))
+
+    def _mark(self, state: str, load_ids: set[str]) -> None:
+        for load_id in load_ids:
+            folders.make(self.folder.spark, f"{self.path}/backlog/{state}/{load_id}")
+
     def _new_empty_files(self, batch_id: int) -> DataFrame:
         new = self.folder.empty_files().join(self.quarantine.read_others(batch_id), "file_path", "anti")
         return new.withColumns({"reason": F.lit("too_short"), "record_number": F.lit(1).cast("bigint")})

@@ -13,7 +13,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridtally.operators.lateness import with_arrival_watermark
+from gridtally.operators.marts import daily_mart, hourly_mart
 from gridtally.operators.messages import decode_messages
+from gridtally.plans.warehouse import Warehouse
 from gridtally.queries.definitions import definition
 from gridtally.queries.streams import stream_backlog_progress, stream_drop_late
 from gridtally.schemas import MESSAGE_SCHEMA
@@ -345,6 +347,36 @@ def test_the_marts_follow_the_watch_through_a_stop_between_landing_and_refresh(s
     assert rows(watch.warehouse.daily.read(), "market_date", "source_rows_included") == [(SAMPLE_DAY, 1)]
 
 
+def test_a_backlog_of_reports_shares_its_refreshes(spark, tmp_path, path, monkeypatch):
+    refreshed, downloads = [], tmp_path / "downloads"
+    monkeypatch.setattr(Warehouse, "refresh_marts", lambda _, load_ids: refreshed.append(len(load_ids)))
+    write_files(downloads, {f"{number}.csv": report(record("A", number)) for number in range(24)})
+    write_files(downloads, {"empty.csv": ""})
+    os.utime(downloads / "empty.csv", (time.time() - 60,) * 2)
+    watch = ReportWatch(ReportFolder(spark, str(downloads)), path, files_per_batch=3, refresh_marts=True)
+    watch.start().result()
+    assert refreshed == [8, 9]
+
+    write_files(downloads, {"later.csv": report(record("A", 1))})
+    assert watch.start().result().count() == 25
+    assert refreshed == [8, 9, 1]
+
+
+def test_the_marts_catch_up_with_a_stopped_backlog_that_ends_in_a_full_batch(spark, tmp_path, path, monkeypatch):
+    contents = {f"{day}.csv": report(record("A", day, date=f"03/{day}/2026"), record("A", 1, "?")) for day in (11, 15)}
+    downloads = write_files(tmp_path / "downloads", contents)
+    watch = ReportWatch(ReportFolder(spark, downloads), path, files_per_batch=1, refresh_marts=True)
+    crash_after(monkeypatch, ReportWatch, "land_batch", lambda: watch.start().result())
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(Warehouse, "hours_of", None)
+        watch.start().result()
+
+    assert watch.start().result().count() == 4
+    hourly = hourly_mart(watch.warehouse.staging())
+    assert rows(watch.warehouse.hourly.read()) == rows(hourly)
+    assert rows(watch.warehouse.daily.read()) == rows(daily_mart(hourly))
+
+
 def test_a_backlog_read_file_by_file_with_a_stop_loses_nothing(spark, data_dir, tmp_path):
     read_table(spark, data_dir, "price_messages").repartition(5).write.parquet(f"{tmp_path}/topic")
     starters = {
