@@ -1,5 +1,6 @@
 """More input makes more tasks, not larger ones."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from gridtally import sizing
 from gridtally.analytics.series import exponential_trend
-from gridtally.sources.tables import DayTable, FolderTable
-from tests.builders import SAMPLE_DAY, column, hourly_prices, rows, settings
+from gridtally.queries.reports import land_reports_append
+from gridtally.sources.datasets import TABLE_SCHEMAS
+from gridtally.sources.tables import DayTable, FolderTable, small_table
+from tests.builders import SAMPLE_DAY, column, hourly_prices, landed, landed_row, record, report, rows, settings, utc
 
 
 def test_a_table_of_unknown_size_is_left_to_spark(spark):
@@ -25,6 +28,21 @@ def test_smoothing_takes_more_tasks_for_more_locations_and_gives_the_same_rows(s
     assert rows(exponential_trend(many)) == expected
 
 
+def test_the_row_ids_of_a_large_raw_table_are_dealt_out_before_any_task_gathers_them(
+    spark, tmp_path, monkeypatch, capsys
+):
+    earlier = [landed_row("A", 1, row_id=row_id) for row_id in ("x", "x", "y", None)]
+    landed(spark, earlier).write.parquet(f"{tmp_path}/landed_prices.parquet")
+    download = (1, "east/a.csv", utc("01:00"), report(record("A", 1), record("A", 1)))
+    small_table(spark, [download], TABLE_SCHEMAS["report_files"]).write.parquet(f"{tmp_path}/report_files.parquet")
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4000 // spark.sparkContext.defaultParallelism)
+
+    counts = land_reports_append(spark, str(tmp_path))
+    counts.explain()
+    assert re.search(r"hashpartitioning\(source_file#\d+, row_id.*\n(?!.*Aggregate)", capsys.readouterr().out)
+    assert rows(counts) == [("a.csv", 4, 2, 6, 2, 4)]
+
+
 def test_days_are_rewritten_in_small_tasks_from_one_large_load(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_BYTES", 64 << 10)
     names = spark.range(20_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("location_name"))
